@@ -1,3 +1,10 @@
 """Spokeline turns published bike-share ride histories into analysis-ready tables on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task functions travel with each job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spokeline.functions import csv_text
-from spokeline.functions.sql import exprs, literal
+from spokeline.functions.sql import NULL_TEXT, exprs, literal
 from spokeline.operators.holidays import HOLIDAY_COLUMNS
 from spokeline.operators.stations import TRIP_CODES, join_stations
 from spokeline.operators.timestamps import TRIP_TIMES, feature_types
@@ -52,20 +52,27 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 def column_types(files: DataFrame) -> DataFrame:
     """The narrowest of ``VALUE_TYPES`` that holds all values, per usable trip file and column."""
-    carried = {name: name for name in ("file_id", "system_tag", "column_names")}
+    usable = trip_files.usable_trip_files(files)
+    per_file = ["file_id", "system_tag"]
     cells = (
-        csv_files.read_fields(trip_files.usable_trip_files(files), carried)
-        .selectExpr("file_id", "system_tag", "inline(arrays_zip(column_names, fields)) AS (name, raw)")
-        .selectExpr("*", f"{csv_text.field_value('raw')} AS value")
+        csv_files.read_fields(usable, {name: name for name in (*per_file, "column_names")})
+        .selectExpr(*per_file, "inline(arrays_zip(column_names, fields)) AS (column_name, raw)")
+        .selectExpr(*per_file, "column_name", f"{csv_text.field_value('raw')} AS value", "1 AS n_cells")
     )
+    # These rows count no cell, and keep the columns of a file without records in the result.
+    declared = usable.selectExpr(*per_file, "explode(column_names)", NULL_TEXT, "0")
     number = literal(r"\A-?\d+(?:\.\d+)?\z")
     width = f"""CASE WHEN value IS NULL THEN 1 WHEN NOT value RLIKE {number} THEN 4
                      WHEN contains(value, '.') THEN 3 ELSE 2 END"""
-    return cells.groupBy("file_id", *exprs("name AS column_name"), "system_tag").agg(
-        *exprs(
-            f"elt(max({width}), {', '.join(map(literal, VALUE_TYPES))}) AS inferred_type",
-            "count(value) AS n_values",
-            "count(*) - count(value) AS n_nulls",
+    return (
+        cells.union(declared)
+        .groupBy("file_id", "column_name", "system_tag")
+        .agg(
+            *exprs(
+                f"elt(max({width}), {', '.join(map(literal, VALUE_TYPES))}) AS inferred_type",
+                "count(value) AS n_values",
+                "sum(n_cells) - count(value) AS n_nulls",
+            )
         )
     )
 

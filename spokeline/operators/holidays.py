@@ -97,6 +97,15 @@ def system_holidays(holidays: DataFrame, systems: Sequence[System]) -> DataFrame
     )
 
 
+def with_holiday_flag(frame: DataFrame, holidays: DataFrame, systems: Sequence[System]) -> DataFrame:
+    """Add ``is_holiday``: whether ``dt`` is a holiday in the region of the row's system."""
+    days = holidays.selectExpr("region AS _region", "holiday_date AS _dt").distinct()
+    same_day = F.expr(f"{system_setting(systems, 'region')} = _region AND dt = _dt")
+    return frame.join(days, same_day, "left").selectExpr(
+        "* EXCEPT (_region, _dt)", "_dt IS NOT NULL AS is_holiday"
+    )
+
+
 def holiday_distances(holidays: DataFrame) -> DataFrame:
     """Every ``region`` and date ``dt`` within the horizon of a holiday, with the holiday columns.
 

@@ -23,7 +23,10 @@ _DERIVED = {
 }
 
 ROUTE_KEY = ["system_tag", "start_code", "end_code"]
-HAS_ROUTE = "start_code IS NOT NULL AND end_code IS NOT NULL"
+HAS_ROUTE = "start_station_code IS NOT NULL AND end_station_code IS NOT NULL"
+# One number for the two stations of a trip in either direction; null if one of them is unknown.
+STATION_PAIR = f"""IF({HAS_ROUTE},
+    xxhash64(least(start_code, end_code), greatest(start_code, end_code)), NULL)"""
 
 
 def typed_rides(trips: DataFrame, *columns: str) -> DataFrame:

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.sql import quoted
+from spokeline.functions.geo import is_usable_position
+from spokeline.functions.sql import exprs, quoted
 from spokeline.functions.values import clean_code
 from spokeline.operators.columns import make_room, rename, require_columns
 from spokeline.plans.joins import BROADCAST, lookup_strategy
@@ -36,6 +37,23 @@ def distinct_stations(stations: DataFrame) -> DataFrame:
     return with_clean_codes(stations).distinct()
 
 
+def located_stations(stations: DataFrame) -> DataFrame:
+    """Each source's non-null clean codes that have exactly one usable ``position``, with it."""
+    return (
+        with_clean_codes(stations.where(is_usable_position("latitude", "longitude")))
+        .where("code IS NOT NULL")
+        .groupBy(*SOURCE_KEY, "code")
+        .agg(
+            *exprs(
+                "struct(min(latitude) AS latitude, min(longitude) AS longitude) AS position",
+                "min(latitude) = max(latitude) AND min(longitude) = max(longitude) AS agreed",
+            )
+        )
+        .where("agreed")
+        .drop("agreed")
+    )
+
+
 def join_stations(trips: DataFrame, stations: DataFrame, strategy: str | None = None) -> DataFrame:
     """Add every attribute of the start station, then of the end station with the suffix ``_end``.
 

@@ -10,16 +10,10 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import spokeline
-
-# Task functions travel with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(spokeline)
-
 RANGE_BYTES_SETTING = "spark.spokeline.fileRangeBytes"
 DEFAULT_RANGE_BYTES = 16 << 20
 _TASK_BYTES = 128 << 20

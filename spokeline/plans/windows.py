@@ -2,7 +2,8 @@
 
 Both helpers cut a group into blocks along its order, run the window inside each block, and carry
 one summary row per block across. ``block`` names a column that never decreases along ``order``,
-such as the date of a timestamp. Keys and blocks must not be null.
+such as the date of a timestamp. Keys and blocks must not be null. The input is read twice, so it
+should be stored or materialized.
 """
 
 from __future__ import annotations
@@ -15,22 +16,23 @@ from spokeline.functions.sql import exprs
 
 
 def with_running_total(
-    frame: DataFrame, keys: Sequence[str], block: str, order: str, value: str, name: str
+    frame: DataFrame, keys: Sequence[str], block: str, order: str, value: str
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the group up to and including the row."""
-    group = ", ".join(keys)
+    """Add the group's ``total`` of ``value``, and its ``running_total`` up to and with the row."""
+    group = f"PARTITION BY {', '.join(keys)}"
     earlier_blocks = (
         frame.groupBy(*keys, block)
         .agg(*exprs(f"sum({value}) AS subtotal"))
         .selectExpr(
             *keys,
             block,
-            f"sum(subtotal) OVER (PARTITION BY {group} ORDER BY {block}) - subtotal AS carried",
+            f"sum(subtotal) OVER ({group} ORDER BY {block}) - subtotal AS carried",
+            f"sum(subtotal) OVER ({group}) AS total",
         )
     )
-    within = f"sum({value}) OVER (PARTITION BY {group}, {block} ORDER BY {order})"
+    within = f"sum({value}) OVER ({group}, {block} ORDER BY {order})"
     return frame.join(earlier_blocks, [*keys, block]).selectExpr(
-        "* EXCEPT (carried)", f"carried + {within} AS {name}"
+        "* EXCEPT (carried)", f"carried + {within} AS running_total"
     )
 
 

@@ -8,6 +8,7 @@ from spokeline.functions.times import parse_time
 from spokeline.operators import holidays, stations, timestamps
 from spokeline.operators.enrich import enrich
 from spokeline.operators.rides import typed_rides
+from spokeline.operators.time_recovery import recover_times
 from spokeline.plans.workspace import new_folder
 from spokeline.settings import SOURCE_KEY, has_station_lists
 from spokeline.sinks.parquet_tables import publish
@@ -34,6 +35,11 @@ def parse_timestamps(spark: SparkSession, data_dir: str, *, strict: bool = False
     )
 
 
+def recover_odd_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's times read in any recognisable form, with the form that each was taken to have."""
+    return recover_times(Tables(spark, data_dir)["trips"])
+
+
 def split_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date, clock, fraction-of-day and weekday features of each trip's start and end."""
     trips = Tables(spark, data_dir)["trips"]

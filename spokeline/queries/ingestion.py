@@ -29,7 +29,7 @@ from spokeline.sinks.csv_folders import DEFAULT_CHUNK_SIZE
 from spokeline.sinks.parquet_tables import publish
 from spokeline.sinks.store import TripStore
 from spokeline.sources import archives, landing, storage
-from spokeline.sources.tables import Tables
+from spokeline.sources.tables import Tables, landed_before
 
 
 def expand_archives(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -145,7 +145,7 @@ def incremental_ingest(
     tables = Tables(spark, data_dir)
     ingest = continued_ingest(tables)
     with _landed(tables) as manifest:
-        visible = [_landed_before(manifest, first_run_at), manifest, manifest]
+        visible = [manifest.where(landed_before(first_run_at)), manifest, manifest]
         added = [
             ingest.run(landed).where("chosen").selectExpr("*", f"{number} AS run_number")
             for number, landed in enumerate(visible, start=1)
@@ -169,8 +169,8 @@ def resume_ingest(
     tables = Tables(spark, data_dir)
     ingest = continued_ingest(tables)
     with _landed(tables) as manifest:
-        stopped = ingest.write(_landed_before(manifest, written_before))
-        ingest.store.record(_landed_before(stopped, recorded_before))
+        stopped = ingest.write(manifest.where(landed_before(written_before)))
+        ingest.store.record(stopped.where(landed_before(recorded_before)))
         ingest.run(manifest)
     counts = ingest.store.trips().groupBy(*SOURCE_KEY, "start_dt").count()
     return counts.withColumnRenamed("count", "n_rows")
@@ -220,7 +220,3 @@ def _store(spark: SparkSession, output_dir: str | None) -> TripStore:
 def _landed(tables: Tables) -> Iterator[DataFrame]:
     with scratch_folder(tables.spark, "landing") as folder:
         yield landing.land_table(tables["archives"], folder)
-
-
-def _landed_before(manifest: DataFrame, moment: str) -> DataFrame:
-    return manifest.where(f"landed_at < TIMESTAMP_NTZ '{moment}'")

@@ -63,7 +63,7 @@ def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """Per source, counted from its files: ``n_rows``, ``n_files`` with a row, ``max_file_rows``."""
     rows = _scan(spark, path, StructType.fromDDL("system_tag string, source_id string"))
     return (
-        rows.groupBy(*SOURCE_KEY, "_metadata.file_name")
+        rows.groupBy(*SOURCE_KEY, "_file_name")
         .agg(*exprs("count(*) AS n"))
         .groupBy(*SOURCE_KEY)
         .agg(*exprs("sum(n) AS n_rows", "count(*) AS n_files", "max(n) AS max_file_rows"))
@@ -79,4 +79,6 @@ def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # With one declared column that is never selected, the parser picks fields by position and
     # does not treat further fields as an error.
     declared = StructType(list(schema)).add("_unread", "string")
-    return spark.read.options(**_DIALECT).csv(path, declared, header=True, multiLine=True)
+    rows = spark.read.options(**_DIALECT).csv(path, declared, header=True, multiLine=True)
+    # Spark files an empty partition value under null.
+    return rows.selectExpr("*", "_metadata.file_name AS _file_name").fillna("", SOURCE_KEY)

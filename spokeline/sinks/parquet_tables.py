@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from spokeline.functions.sql import quoted
 from spokeline.plans.joins import in_partitions
 from spokeline.plans.workspace import exists, materialize
 
@@ -28,8 +29,7 @@ class ParquetTable:
         """The rows that are stored now."""
         if not self.exists():
             return empty_frame(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return stored.selectExpr(*self.schema.names) if self.partition_by else stored
+        return self._in_order(self.spark.read.schema(self.schema).parquet(self.path))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -57,8 +57,12 @@ class ParquetTable:
         """Insert ``batch`` in place of the rows with the same keys. A key keeps its partition."""
         self.merge(batch, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        names = self.schema.names
+        return rows if rows.columns == names else rows.selectExpr(*map(quoted, names))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.selectExpr(*self.schema.names)
+        rows = self._in_order(rows)
         if self.partition_by:
             # Rebalancing gives a partition a few full files and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)

@@ -8,6 +8,7 @@ member is sequential; its records are parsed by many tasks afterwards.
 from __future__ import annotations
 
 import codecs
+import errno
 import hashlib
 import lzma
 import struct
@@ -29,10 +30,6 @@ from spokeline.sources.file_tree import JUNK_FOLDER
 
 _MEMBER_COLUMNS = f"""fault string, file_path string, location string, n_bytes bigint,
     sha256 string, is_utf8 boolean, {csv_files.HEADER_COLUMNS}"""
-# What damaged, encrypted or exotic content raises. Storage errors are not among them: they fail
-# the task, and Spark tries it again.
-_DAMAGE = (BadZipFile, EOFError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error)
-_BZIP2_DAMAGE = "Invalid data stream"
 
 
 def unpack(archives: DataFrame, staging: str, *, stage_bare_files: bool = False) -> DataFrame:
@@ -92,12 +89,23 @@ def _unzip_range(location: str, n_bytes: int, offsets: range, folder: str) -> It
                 if member.header_offset in offsets:
                     with _open_member(archive, member) as content:
                         yield _stage(content, member.filename, number, folder)
-    except (*_DAMAGE, OSError) as error:
-        if not isinstance(error, _DAMAGE) and str(error) != _BZIP2_DAMAGE:
+    except Exception as error:
+        if not _is_damage(error):
             raise
         yield f"{type(error).__name__}: {error}", *[None] * 7
 
 
+def _is_damage(error: Exception) -> bool:
+    """Whether damaged, encrypted or exotic content caused the error, rather than the storage.
+
+    A storage error must not refuse an archive: it fails the task, and Spark tries that again.
+    """
+    if isinstance(error, OSError):
+        return error.errno == errno.EINVAL or str(error) == "Invalid data stream"
+    unreadable = (BadZipFile, EOFError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error)
+    return isinstance(error, unreadable)
+
+
 def _files_in(archive: ZipFile) -> list[ZipInfo]:
     last_per_path = {member.filename: member for member in archive.infolist()}
     return [m for path, m in last_per_path.items() if not m.is_dir() and JUNK_FOLDER not in path]

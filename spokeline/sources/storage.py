@@ -6,6 +6,7 @@ that is not percent-encoded.
 
 from __future__ import annotations
 
+import errno
 import io
 import re
 import uuid
@@ -32,10 +33,20 @@ def numbered_name(number: int, name: str) -> str:
     return f"{number}-{safe_name(name[-50:])}"
 
 
+class _File(io.BufferedReader):
+    """Refuses a position before the start with the error of a local file, as ``zipfile`` expects."""
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return super().seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise OSError(errno.EINVAL, str(error)) from error
+
+
 def open_file(location: str) -> io.BufferedReader:
     """Open a file for reading at any offset."""
     filesystem, path = _resolve(location)
-    return io.BufferedReader(filesystem.open_input_file(path), buffer_size=1 << 18)
+    return _File(filesystem.open_input_file(path), buffer_size=1 << 18)
 
 
 @contextmanager
@@ -55,6 +66,12 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
     filesystem.move(unfinished, path)
 
 
+def create_folder(location: str) -> None:
+    """Make sure that a folder exists."""
+    filesystem, path = _resolve(location)
+    filesystem.create_dir(path, recursive=True)
+
+
 def list_folder(location: str, *, recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
     """The entries below a folder, each with its relative path; none if the folder is missing."""
     filesystem, path = _resolve(location.rstrip("/"))

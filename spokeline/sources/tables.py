@@ -72,6 +72,11 @@ class Tables:
         return sorted(rows, key=lambda row: row[0])
 
 
+def landed_before(moment: str) -> str:
+    """SQL for whether a row's ``landed_at`` lies before a date or time such as ``2021-01-01``."""
+    return f"landed_at < TIMESTAMP_NTZ {literal(moment)}"
+
+
 def inline_table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     """A few rows of configuration as a constant table, which no Python task has to produce."""
     schema = StructType.fromDDL(ddl)
