@@ -140,17 +140,19 @@ def demand_features(trips: DataFrame, holidays: DataFrame, systems: Sequence[Sys
         .join(service_days, ["system_tag", "day_no"])
     )
 
-    def earlier(farthest: int, nearest: int) -> str:
-        days = f"RANGE BETWEEN {farthest} PRECEDING AND {nearest} PRECEDING"
+    def departures_between(first: str, last: str) -> str:
+        days = f"RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING"
         return f"coalesce(sum(n_departures) OVER ({_BY_STATION} ORDER BY dt {days}), 0)"
 
+    # Two running totals cost one addition per row, where a sliding frame would cost 28.
+    four_weeks = f"{departures_between('UNBOUNDED', '1')} - {departures_between('UNBOUNDED', '29')}"
     return filled.selectExpr(
         *STATION_KEY,
         "dt",
         "n_departures",
-        f"{earlier(1, 1)} AS lag_1",
-        f"{earlier(7, 7)} AS lag_7",
-        f"{earlier(28, 1)} / 28 AS mean_28",
+        f"{departures_between('1', '1')} AS lag_1",
+        f"{departures_between('7', '7')} AS lag_7",
+        f"({four_weeks}) / 28 AS mean_28",
         f"{iso_weekday('dt')} AS day_of_week",
         "next_delay",
         "prev_delay",

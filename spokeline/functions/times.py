@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from spokeline.functions.sql import literal
 
-_YEAR = r"(?:19|[2-9]\d)\d\d"
-_CLOCK = r"(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?"
-_DASHED = literal(rf"\A *{_YEAR}-\d\d?-\d\d?{_CLOCK} *\z")
-_SLASHED = literal(rf"\A *\d\d?/\d\d?/{_YEAR}{_CLOCK} *\z")
-_SLASHED_DATE = literal(r"\A *(\d+)/(\d+)/(\d+)")
+_YEAR = r"(?:[2-9]\d|19)\d\d"
+_CLOCK = r"(?:[ T]\d\d?+:\d\d(?::\d\d(?:\.\d++)?+)?+)?+"
+_DASHED = literal(rf"\A *+{_YEAR}-\d\d?+-\d\d?+{_CLOCK} *+\z")
+_SLASHED = literal(rf"\A *+\d\d?+/\d\d?+/{_YEAR}{_CLOCK} *+\z")
+_SLASHED_DATE = literal(r"\A *+(\d++)/(\d++)/(\d++)")
 
 TIME_FEATURE_TYPES = {
     "dt": "date",

@@ -32,16 +32,13 @@ def travel_times(trips: DataFrame) -> DataFrame:
         "IF(code = hub_code, struct(0L AS travel_sec, 0 AS n_legs), NULL) AS best",
         "code = hub_code AS improved",
     )
-    reached = propagate(legs.drop("n_trips"), materialize(start), _relax, "improved", steps_per_check=5)
-    return reached.join(hubs, "system_tag").select(*STATION_KEY, "hub_code", "best.*")
-
-
-def _relax(received: DataFrame) -> DataFrame:
-    """Only stations that improved in the last step offer their routes again."""
     onward = "struct(best.travel_sec + p50_sec AS travel_sec, best.n_legs + 1 AS n_legs)"
     offer = f"min(IF(is_loop, best, {onward}))"
-    return (
-        received.where("is_loop OR improved")
-        .groupBy(*STATION_KEY)
-        .agg(*exprs(f"{offer} AS best", f"NOT {offer} <=> min(IF(is_loop, best, NULL)) AS improved"))
+    reached = propagate(
+        legs.drop("n_trips"),
+        start,
+        [f"{offer} AS best", f"NOT {offer} <=> min(IF(is_loop, best, NULL)) AS improved"],
+        sends="improved",
+        unsettled="improved",
     )
+    return reached.join(hubs, "system_tag").select(*STATION_KEY, "hub_code", "best.*")

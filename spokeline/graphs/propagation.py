@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from spokeline.functions.sql import exprs
 from spokeline.plans.workspace import spill
 from spokeline.settings import STATION_KEY
 
@@ -17,35 +18,42 @@ def route_stations(routes: DataFrame) -> DataFrame:
 
 def propagate(
     routes: DataFrame,
-    state: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
+    stations: DataFrame,
+    update: Sequence[str],
+    *,
     unsettled: str,
-    steps_per_check: int,
+    sends: str = "true",
+    steps_per_check: int = 6,
 ) -> DataFrame:
-    """Apply ``step`` until no row of the state is ``unsettled``.
+    """Give each station its state after repeating ``update`` until none is ``unsettled``.
 
-    ``step`` receives each station's state joined to its outgoing routes, and to one loop back to
-    itself (``is_loop``), with ``code`` naming the receiving station. It groups them by station into
-    the next state. Routes are partitioned once, so a step costs one pre-aggregated shuffle.
+    In each step, every station receives one row per incoming route, with that route's columns and
+    the state of its start station, and one row with its own state and ``is_loop``. A step is one
+    join and one pre-aggregated shuffle on station numbers, so a hub is no burden to any one task.
 
     Args:
-        state: One row per station. It is read twice, so it should be materialized.
-        steps_per_check: Steps between two checkpoints of the state.
+        stations: One row per station; its further columns are the initial state.
+        update: Named aggregates over the received rows that make up the next state.
+        sends: Condition on a station's state under which it sends along its routes.
+        steps_per_check: Steps after which the state is stored, which cuts the lineage, and checked.
     """
-    loops = state.selectExpr(*STATION_KEY, "code AS end_code", "true AS is_loop")
-    links = (
-        routes.selectExpr("* EXCEPT (start_code)", "start_code AS code", "false AS is_loop")
-        .unionByName(loops, allowMissingColumns=True)
-        .repartition(*STATION_KEY)
-        .persist()
+    numbered = spill(stations.selectExpr("*", "monotonically_increasing_id() AS node"))
+    starts = numbered.selectExpr("system_tag", "code AS start_code", "node AS sender")
+    ends = numbered.selectExpr("system_tag", "code AS end_code", "node AS receiver")
+    links = spill(
+        routes.join(starts, ["system_tag", "start_code"])
+        .join(ends, ["system_tag", "end_code"])
+        .selectExpr("* EXCEPT (system_tag, start_code, end_code)", "false AS is_loop")
+        .unionByName(
+            numbered.selectExpr("node AS sender", "node AS receiver", "true AS is_loop"),
+            allowMissingColumns=True,
+        )
     )
-    try:
-        while True:
-            for _ in range(steps_per_check):
-                sent = links.join(state.hint("shuffle_hash"), STATION_KEY)
-                state = step(sent.selectExpr("* EXCEPT (code, end_code)", "end_code AS code"))
-            state = spill(state)
-            if state.where(unsettled).isEmpty():
-                return state
-    finally:
-        links.unpersist()
+    sent, receiver, *next_state = exprs(f"sender = node AND (is_loop OR {sends})", "receiver node", *update)
+    state = numbered.drop(*STATION_KEY)
+    while True:
+        for _ in range(steps_per_check):
+            state = links.join(state.hint("shuffle_hash"), sent).groupBy(receiver).agg(*next_state)
+        state = spill(state)
+        if state.where(unsettled).isEmpty():
+            return numbered.select(*STATION_KEY, "node").join(state, "node").drop("node")

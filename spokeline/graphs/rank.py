@@ -22,16 +22,14 @@ def station_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be from 0 to below 1, not {damping}")
     routes = materialize(route_counts(trips))
-    update = exprs(
-        f"1 + {damping}D * sum(IF(is_loop, 0, weight * origin_share)) AS weight",
-        "sum(IF(is_loop, weight, 0)) AS previous",
-    )
     weights = propagate(
         with_origin_share(routes).drop("n_trips"),
-        materialize(route_stations(routes).selectExpr("*", f"{1 / (1 - damping)}D AS weight")),
-        lambda received: received.groupBy(*STATION_KEY).agg(*update),
+        route_stations(routes).selectExpr("*", f"{1 / (1 - damping)}D AS weight"),
+        [
+            f"1 + {damping}D * sum(IF(is_loop, 0, weight * origin_share)) AS weight",
+            "sum(IF(is_loop, weight, 0)) AS previous",
+        ],
         unsettled=f"abs(weight - previous) > {tolerance / 2}D",
-        steps_per_check=8,
     )
     totals = weights.groupBy("system_tag").agg(*exprs("sum(weight) AS total"))
     return weights.join(totals, "system_tag").selectExpr(*STATION_KEY, "weight / total AS score")

@@ -43,6 +43,7 @@ class JobConfig:
         aliases: Further header spellings, each with its canonical name.
         day_first: Read dates with slashes as day, month, year.
         strict: Fail on an unreadable time instead of giving it null features.
+        station_columns: Station attributes to add beyond name and position.
     """
 
     years: str = "-"
@@ -55,6 +56,7 @@ class JobConfig:
     aliases: Mapping[str, str] = field(default_factory=dict)
     day_first: bool = False
     strict: bool = False
+    station_columns: Sequence[str] = ()
 
     @classmethod
     def load(cls, path: str) -> JobConfig:
@@ -96,10 +98,11 @@ def run_job(spark: SparkSession, tag: str, config: JobConfig | str) -> DataFrame
     recipe = Recipe(
         [system],
         origin.holidays(system),
-        {**origin.aliases, **config.aliases},
-        config.chunk_size or None,
-        config.day_first,
-        config.strict,
+        aliases={**origin.aliases, **config.aliases},
+        chunk_size=config.chunk_size or None,
+        day_first=config.day_first,
+        strict=config.strict,
+        station_columns=config.station_columns,
     )
     if config.urls is None:
         links = listed_urls(origin.pages(system), [system])

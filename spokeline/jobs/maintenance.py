@@ -83,7 +83,7 @@ def merge_rides(trips: DataFrame, path: str) -> DataFrame:
     )
     table.replace_partitions(merged)
     for emptied in touched - _months(merged):
-        table.clear_partition(emptied)
+        merged.drop("landed_month").limit(0).write.parquet(f"{path}/landed_month={emptied}", "overwrite")
     return table.read().drop("landed_month")
 
 

@@ -31,6 +31,7 @@ class Recipe:
         chunk_size: Most rows in one output file, or None for no limit.
         day_first: Read dates with slashes as day, month, year.
         strict: Fail on an unreadable time instead of giving it null features.
+        station_columns: Canonical names of station attributes to add beyond name and position.
     """
 
     systems: Sequence[System]
@@ -39,6 +40,7 @@ class Recipe:
     chunk_size: int | None = csv_folders.DEFAULT_CHUNK_SIZE
     day_first: bool = False
     strict: bool = False
+    station_columns: Sequence[str] = ()
 
     def enrich(
         self, trips: DataFrame, stations: DataFrame | None, strategy: str | None = None
@@ -63,7 +65,7 @@ def write_enriched(files: DataFrame, recipe: Recipe, path: str) -> DataFrame:
     usable = trip_files.usable_trip_files(files)
     stations, own = concurrently(
         files.sparkSession,
-        lambda: materialize(trip_files.read_stations(files)),
+        lambda: materialize(trip_files.read_stations(files, recipe.station_columns)),
         lambda: _own_columns(usable),
     )
     overflow = OVERFLOW_COLUMN if len(own) > MAX_OWN_COLUMNS else None
@@ -75,7 +77,8 @@ def write_enriched(files: DataFrame, recipe: Recipe, path: str) -> DataFrame:
     enriched = recipe.enrich(
         records.toDF(*SOURCE_KEY, *trip_files.TRIP_COLUMNS, *slots), stations, strategy
     )
-    common = [*SOURCE_KEY, *OUTPUT_COLUMN_TYPES, "name_trip"]
+    common = [*SOURCE_KEY, *OUTPUT_COLUMN_TYPES]
+    common += [name for name in enriched.columns if name not in common + slots]
     free_names = make_room(own, [*common, ""])
     rows = enriched.selectExpr(
         *common,

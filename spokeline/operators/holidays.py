@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spokeline.functions.sql import exprs
 from spokeline.plans.columns import with_computed
 from spokeline.settings import System, system_setting
+from spokeline.sources.tables import inline_table
 
 HORIZON_DAYS = 365
 HOLIDAY_COLUMN_TYPES = {
@@ -88,11 +89,10 @@ def extend_holidays(holidays: DataFrame, additions: DataFrame) -> DataFrame:
 
 def system_holidays(holidays: DataFrame, systems: Sequence[System]) -> DataFrame:
     """The holidays that apply to each system: ``system_tag``, ``dt`` and ``holiday_name``."""
-    regions = F.create_map(*(F.lit(text) for s in systems for text in (s.system_tag, s.region)))
+    homes = [(system.system_tag, system.region) for system in systems]
     return (
         one_per_day(holidays)
-        .select("*", F.explode(regions.cast("map<string,string>")).alias("system_tag", "home"))
-        .where("region = home")
+        .join(inline_table(holidays.sparkSession, homes, "system_tag string, region string"), "region")
         .selectExpr("system_tag", "holiday_date AS dt", "holiday_name")
     )
 

@@ -75,19 +75,22 @@ def join_stations(trips: DataFrame, stations: DataFrame, strategy: str | None =
 
 
 def join_station(trips: DataFrame, stations: DataFrame, code_column: str, suffix: str) -> DataFrame:
-    """Left-join stations with clean codes to one end of the trips."""
-    lookup = stations.selectExpr(
-        "system_tag AS _list_system",
-        "source_id AS _list_source",
-        "code AS _list_code",
-        *(f"{quoted(name)} AS {quoted(name + suffix)}" for name in _attributes(stations)),
-    )
+    """Left-join stations with clean codes to one end of the trips.
+
+    The attributes get their names after the join, so that both ends share one broadcast or shuffle.
+    """
+    slots = {f"_list_{i}": name for i, name in enumerate(_attributes(stations))}
+    keys = {"_list_system": "system_tag", "_list_source": "source_id", "_list_code": "code"}
+    lookup = stations.selectExpr(*(f"{quoted(name)} AS {slot}" for slot, name in (keys | slots).items()))
     code = clean_code(f"CAST({code_column} AS STRING)")
     match = "system_tag = _list_system AND source_id = _list_source AND _trip_code <=> _list_code"
     return (
         trips.selectExpr("*", f"{code} AS _trip_code")
         .join(lookup, F.expr(match), "left")
-        .drop("_trip_code", "_list_system", "_list_source", "_list_code")
+        .selectExpr(
+            f"* EXCEPT (_trip_code, {', '.join(keys | slots)})",
+            *(f"{slot} AS {quoted(name + suffix)}" for slot, name in slots.items()),
+        )
     )
 
 

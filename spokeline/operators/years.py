@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spokeline.functions.sql import exprs, literal
+from spokeline.functions.sql import exprs
 from spokeline.settings import System
+from spokeline.sources.tables import inline_table
 
 EARLIEST_YEAR = 2010
 
@@ -22,9 +23,9 @@ def wanted_years(
     system without any range gets the range that is open at both ends.
     """
     current_year = current_year or datetime.date.today().year
-    tags = ", ".join(literal(system.system_tag) for system in systems)
+    tags = [(system.system_tag,) for system in systems]
     return (
-        ranges.sparkSession.sql(f"SELECT explode(CAST(array({tags}) AS ARRAY<STRING>)) system_tag")
+        inline_table(ranges.sparkSession, tags, "system_tag string")
         .join(ranges, "system_tag", "left")
         .selectExpr(
             "system_tag",

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeline.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -24,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
         if not (current or "").startswith(qualify(spark, configured)):
             context.setCheckpointDir(configured)
     elif current is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spokeline-"))
     return context.getCheckpointDir()
@@ -52,15 +54,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spill(frame: DataFrame, purpose: str = "spill") -> DataFrame:
-    """Compute ``frame`` once into a scratch table.
+def spill(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a scratch table, which is removed when the application ends.
 
     Slower to start than :func:`materialize`, but readers get column pruning and the true size of
     the data rather than an estimate.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = new_folder(spark, "spill")
     frame.write.parquet(folder)
+    filesystem, path = _hadoop_path(spark, folder)
+    filesystem.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.analytics import quality
+from spokeline.operators.discovery import listed_links, with_source_identity
 from spokeline.queries.discovery import stored_years
 from spokeline.settings import has_station_lists
 from spokeline.sources.tables import Tables
@@ -42,3 +43,27 @@ def year_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted trips that choosing sources by name misses, and the unwanted ones it brings."""
     tables = Tables(spark, data_dir)
     return quality.year_filter_audit(tables["trips"], stored_years(tables))
+
+
+def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources repeat the rides of which earlier ones, so that loading both counts them twice."""
+    return quality.source_overlap(Tables(spark, data_dir)["trips"])
+
+
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's trips took to arrive, which tells when its figures can be trusted."""
+    return quality.delivery_lag(Tables(spark, data_dir)["trips"])
+
+
+def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source has come: listed, landed, unpacked, read into rows, or finished."""
+    tables = Tables(spark, data_dir)
+    return quality.source_inventory(
+        {
+            "n_listings": with_source_identity(listed_links(tables["listing_pages"], tables.systems)),
+            "n_archives": with_source_identity(tables["archives"]),
+            "n_files": tables["source_files"],
+            "n_trips": tables["trips"],
+            "n_ledger_entries": tables["ingest_ledger"],
+        }
+    )

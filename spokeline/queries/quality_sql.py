@@ -65,3 +65,26 @@ SELECT system_tag, source_id,
     n_wanted, n_unwanted, n_unreadable
 FROM counted c
 """
+
+REPEATED_RIDES = """
+WITH deliveries AS (
+    SELECT DISTINCT system_tag, ride_id, start_date, end_date, start_station_code, end_station_code,
+        bike_id, source_id,
+        first(source_id) OVER (
+            PARTITION BY system_tag, ride_id, start_date, end_date, start_station_code,
+                end_station_code, bike_id
+            ORDER BY landed_at, source_id
+        ) AS first_source_id
+    FROM trips
+)
+SELECT system_tag, source_id, first_source_id, count(*) AS n_rides
+FROM deliveries WHERE source_id != first_source_id GROUP BY ALL
+"""
+
+DAYS_UNTIL_LANDING = f"""{WITH_TYPED_TABLES}
+SELECT system_tag, date_trunc('month', dt)::DATE AS start_month, count(*) AS n_trips,
+    count(*) FILTER (landed_at::DATE > dt + 90) AS n_late, avg(landed_at::DATE - dt) AS mean_lag_days,
+    max(landed_at::DATE - dt)::INT AS max_lag_days,
+    min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM rides WHERE dt IS NOT NULL GROUP BY ALL
+"""

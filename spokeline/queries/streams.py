@@ -69,7 +69,7 @@ def stream_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_station_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per station and day, kept up to date however late a source lands."""
-    return _replay_trips(Tables(spark, data_dir), trips.count_departures).drop("start_year")
+    return _replay_trips(Tables(spark, data_dir), trips.count_departures).drop("start_month")
 
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:

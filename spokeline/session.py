@@ -13,16 +13,32 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs leave a checkpoint per step; Spark drops those that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same stages per step, batch and system; these let them share compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine, checksum files, a job per folder listing, coarse input splits and a class loader
+# per session cost more than they help.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("spokeline")
+    builder = SparkSession.builder.appName("spokeline").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        if is_local(master):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return master.partition("[")[0] == "local"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokeline.functions.sql import exprs, literal
 from spokeline.functions.times import parse_time
@@ -121,17 +122,12 @@ def read_typed_trips(files: DataFrame, keep: Sequence[str] = tuple(FILE_KEY)) ->
     )
 
 
-def read_stations(files: DataFrame) -> DataFrame:
-    """Each source's distinct stations over all its usable station files, whatever their headers."""
-    records = csv_files.read_records(
-        usable_station_files(files), SOURCE_KEY, ["code", "name", "latitude", "longitude"]
-    )
-    return distinct_stations(
-        records.selectExpr(
-            *SOURCE_KEY,
-            "code",
-            "name",
-            f"{decimal_number('latitude')} AS latitude",
-            f"{decimal_number('longitude')} AS longitude",
-        )
-    )
+def read_stations(files: DataFrame, further_columns: Sequence[str] = ()) -> DataFrame:
+    """Each source's distinct stations over all its usable station files, whatever their headers.
+
+    Beyond ``code``, ``name``, ``latitude`` and ``longitude``, only the ``further_columns`` are read.
+    """
+    columns = ["code", "name", "latitude", "longitude", *further_columns]
+    records = csv_files.read_records(usable_station_files(files), SOURCE_KEY, columns)
+    degrees = {name: F.expr(decimal_number(name)) for name in ("latitude", "longitude")}
+    return distinct_stations(records.withColumns(degrees))

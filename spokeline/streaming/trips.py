@@ -33,8 +33,8 @@ def enrich_stream(
 
 def count_departures(trips: DataFrame, folder: str) -> StreamJob:
     """Keep the departures per station and day up to date; a late row updates its own day."""
-    totals = daily_departures(trips).selectExpr("*", "year(dt) AS start_year")
-    return upserting(totals, [*STATION_KEY, "dt"], ["system_tag", "start_year"], folder)
+    totals = daily_departures(trips).selectExpr("*", "trunc(dt, 'month') AS start_month")
+    return upserting(totals, [*STATION_KEY, "dt"], ["start_month"], folder)
 
 
 def track_bikes(trips: DataFrame, folder: str) -> StreamJob:

@@ -5,6 +5,7 @@ import itertools
 import warnings
 import zipfile
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -68,6 +69,7 @@ def trip(start="2019-06-03 08:00", end="2019-06-03 08:10", origin="1", destinati
         "end_date": end,
         "start_station_code": origin,
         "end_station_code": destination,
+        **dict.fromkeys(["ride_id", "name", "end_name", "duration_sec", "bike_id", "user_type"]),
         **columns,
     }
 
@@ -85,3 +87,8 @@ def zipped(members, compression=zipfile.ZIP_DEFLATED):
         for path, content in members.items() if isinstance(members, dict) else members:
             archive.writestr(zipfile.ZipInfo(path), content, compression)
     return buffer.getvalue()
+
+
+def file_versions(folder):
+    """When each data file below a folder was last written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

@@ -1,13 +1,15 @@
 """The listing queries against the standard library's HTML parser."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from spokeline.queries import discovery, streams
+from spokeline.queries import discovery, quality, streams
 from tests.support import plain_listings
 from tests.support.compare import assert_rows
 from tests.support.plain_files import Folder
+from tests.support.tables import read_table
 
 
 @pytest.fixture
@@ -50,3 +52,13 @@ def test_work_list(spark, folder):
 
 def test_streamed_pages_announce_each_source_once(spark, folder):
     assert_rows(streams.stream_new_sources(spark, folder.path), plain_listings.new_sources(folder))
+
+
+def test_inventory_counts_each_source_at_every_stage(spark, folder):
+    stored = (read_table(folder.path, name) for name in ("source_files", "trips", "ingest_ledger"))
+    stages = [
+        Counter((row["system_tag"], row["source_id"]) for row in rows)
+        for rows in (plain_listings.all_links(folder), folder.archives, *stored)
+    ]
+    expected = {(*source, *(counts[source] for counts in stages)) for stage in stages for source in stage}
+    assert_rows(quality.source_inventory(spark, folder.path), expected)
