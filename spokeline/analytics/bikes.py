@@ -22,7 +22,7 @@ def relocations(trips: DataFrame) -> DataFrame:
     legs = materialize(
         typed_rides(trips.where("bike_id IS NOT NULL"), "start_ts", "start_code", "end_code")
         .where("start_ts IS NOT NULL")
-        .groupBy(*BIKE_KEY, "start_ts")
+        .groupBy("start_ts", *BIKE_KEY)
         .agg(*exprs("max_by(struct(start_code, end_code), row_id) AS leg"))
         .selectExpr(*BIKE_KEY, "start_ts", "trunc(start_ts, 'month') AS start_month", "leg.*")
     )

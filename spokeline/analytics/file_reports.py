@@ -54,10 +54,9 @@ def column_types(files: DataFrame) -> DataFrame:
     """The narrowest of ``VALUE_TYPES`` that holds all values, per usable trip file and column."""
     usable = trip_files.usable_trip_files(files)
     per_file = ["file_id", "system_tag"]
-    cells = (
-        csv_files.read_fields(usable, {name: name for name in (*per_file, "column_names")})
-        .selectExpr(*per_file, "inline(arrays_zip(column_names, fields)) AS (column_name, raw)")
-        .selectExpr(*per_file, "column_name", f"{csv_text.field_value('raw')} AS value", "1 AS n_cells")
+    records = csv_files.read_fields(usable, {name: name for name in (*per_file, "column_names")})
+    cells = records.selectExpr(
+        *per_file, "inline(arrays_zip(column_names, fields)) AS (column_name, value)", "1 AS n_cells"
     )
     # These rows count no cell, and keep the columns of a file without records in the result.
     declared = usable.selectExpr(*per_file, "explode(column_names)", NULL_TEXT, "0")

@@ -180,9 +180,9 @@ def peak_trips_under_way(trips: DataFrame) -> DataFrame:
     )
     days = (
         seconds.selectExpr(
-            "*", "sum(change) OVER (PARTITION BY system_tag, dt ORDER BY moment) AS level"
+            "*", "sum(change) OVER (PARTITION BY dt, system_tag ORDER BY moment) AS level"
         )
-        .groupBy(*DAY_KEY)
+        .groupBy("dt", "system_tag")
         .agg(
             *exprs(
                 "max(level) AS rise",

@@ -19,7 +19,7 @@ from spokeline.operators.stations import with_clean_codes
 from spokeline.plans.workspace import materialize, spill
 from spokeline.settings import STATION_KEY, System
 
-_BY_STATION = "PARTITION BY system_tag, code"
+_BY_STATION = "PARTITION BY code, system_tag"
 
 
 def station_events(trips: DataFrame, *, with_names: bool = False) -> DataFrame:
@@ -80,7 +80,7 @@ def daily_imbalance(trips: DataFrame) -> DataFrame:
         .where("moment IS NOT NULL")
         .groupBy(*STATION_KEY, "moment")
         .agg(*exprs("sum(change) AS change", "CAST(moment AS DATE) AS dt"))
-        .selectExpr("*", f"sum(change) OVER ({_BY_STATION}, dt ORDER BY moment) AS balance")
+        .selectExpr("*", "sum(change) OVER (PARTITION BY dt, code, system_tag ORDER BY moment) AS balance")
         .groupBy(*STATION_KEY, "dt")
         .agg(
             *exprs(
@@ -109,19 +109,21 @@ def daily_departures(trips: DataFrame) -> DataFrame:
 
 
 def departure_counts(trips: DataFrame) -> DataFrame:
-    """``n_departures`` per start code and date. The null code is kept, as it makes service days too."""
+    """``n_departures`` per start code and date, materialized. The null code makes service days too."""
     by_day = dated_rides(trips, "start_code").groupBy("system_tag", *exprs("start_code AS code"), "dt")
-    return by_day.agg(*exprs("count(*) AS n_departures"))
+    return materialize(by_day.agg(*exprs("count(*) AS n_departures")))
 
 
-def demand_features(trips: DataFrame, holidays: DataFrame, systems: Sequence[System]) -> DataFrame:
+def demand_features(departures: DataFrame, holidays: DataFrame, systems: Sequence[System]) -> DataFrame:
     """Departures per station and service day, with lags, the weekday and holiday distances.
 
     Days without a departure are filled in between the station's first and last one. For that the
     system's service days are numbered, and each day with departures expands into the numbers up to
     the station's next one, so no range join is needed.
+
+    Args:
+        departures: The result of :func:`departure_counts`.
     """
-    departures = materialize(departure_counts(trips))
     numbered = departures.select(*DAY_KEY).distinct().selectExpr(
         "*", "row_number() OVER (PARTITION BY system_tag ORDER BY dt) AS day_no"
     )

@@ -27,9 +27,8 @@ def raw_fields(line: str) -> str:
 
 
 def has_more_fields(line: str, width: str) -> str:
-    """Whether a line has more than ``width`` fields. Lines with few commas are not split."""
-    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
-    return f"IF({commas} < {width}, false, size({raw_fields(line)}) > {width})"
+    """Whether a line has more than ``width`` fields."""
+    return f"size({raw_fields(line)}) > {width}"
 
 
 def unquote(field: str) -> str:
@@ -38,10 +37,15 @@ def unquote(field: str) -> str:
     return f"""IF({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
 
 
-def field_value(field: str) -> str:
-    """The text of a raw field, or null for one of the ``NULL_WORDS``, quoted or not."""
+def field_values(line: str) -> str:
+    """The values of a line, with null for the ``NULL_WORDS``, quoted or not.
+
+    They are cleaned in one loop over the array. Cleaning each column by itself generates a method
+    too long for the JVM to compile, which is several times slower.
+    """
     spellings = [*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS)]
-    return f"IF({is_in(field, spellings)}, NULL, {unquote(field)})"
+    value = f"IF({is_in('raw', spellings)}, NULL, {unquote('raw')})"
+    return f"transform({raw_fields(line)}, raw -> {value})"
 
 
 def header_names(header: str) -> str:

@@ -61,7 +61,7 @@ def collect_system(
         outcome, _ = concurrently(
             store.spark,
             lambda: ingest.run(manifest),
-            lambda: store.pending(system.system_tag).replace(pending),
+            lambda: store.report_pending(system.system_tag, pending),
         )
     fate = """CASE WHEN bool_or(chosen) THEN 'written'
                    WHEN bool_or(status = 'ok') THEN 'superseded' ELSE 'refused' END AS fate"""

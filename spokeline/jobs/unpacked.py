@@ -15,7 +15,7 @@ from spokeline.plans.joins import BROADCAST, lookup_strategy
 from spokeline.plans.workspace import materialize
 from spokeline.settings import DEFAULT_ALIASES, SOURCE_KEY, System
 from spokeline.sinks import csv_folders
-from spokeline.sinks.parquet_tables import publish
+from spokeline.sinks.published import publish
 from spokeline.sinks.store import OUTPUT_COLUMN_TYPES
 from spokeline.sources import csv_files, trip_files
 

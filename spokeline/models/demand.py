@@ -11,8 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from spokeline.analytics.ridership import DAY_KEY, daily_counts
-from spokeline.analytics.stations import demand_features
-from spokeline.functions.sql import literal
+from spokeline.analytics.stations import demand_features, departure_counts
+from spokeline.functions.sql import exprs, literal
 from spokeline.models.training import before, error_report, with_prediction
 from spokeline.operators.holidays import join_calendar
 from spokeline.plans.concurrency import concurrently
@@ -30,7 +30,7 @@ def forecast_ridership(
 
     The baseline is the system's mean per earlier service day.
     """
-    return expected_trips(trips, holidays, systems, cutoff).where(f"NOT {before(cutoff)}")
+    return expected_trips(daily_counts(trips), holidays, systems, cutoff).where(f"NOT {before(cutoff)}")
 
 
 def ridership_report(forecast: DataFrame) -> DataFrame:
@@ -39,10 +39,8 @@ def ridership_report(forecast: DataFrame) -> DataFrame:
     return error_report(forecast, "mean absolute error", *errors)
 
 
-def expected_trips(
-    trips: DataFrame, holidays: DataFrame, systems: Sequence[System], cutoff: str
-) -> DataFrame:
-    """Every service day with the trips that the calendar alone leads one to expect.
+def expected_trips(days: DataFrame, holidays: DataFrame, systems: Sequence[System], cutoff: str) -> DataFrame:
+    """Add to the ``n_trips`` of each service day those that the calendar alone leads one to expect.
 
     Each system gets its own Poisson regression on season, month, weekday, holidays and trend,
     fitted to its daily counts before ``cutoff``: one row per date, however many trips there are.
@@ -59,7 +57,7 @@ def expected_trips(
         "prev_delay = 1",
     ]
     return (
-        join_calendar(daily_counts(trips), holidays, systems, "dt")
+        join_calendar(days, holidays, systems, "dt")
         .selectExpr(
             *DAY_KEY,
             "n_trips",
@@ -102,14 +100,15 @@ def forecast_station_demand(
     for the day. A linear regression, learned before ``cutoff``, blends them with the plain lags.
     Nothing from the day itself or later is used. The baseline is the station's training mean.
     """
+    departures = departure_counts(trips)
+    days = departures.groupBy(*DAY_KEY).agg(*exprs("sum(n_departures) AS n_trips"))
+    forecast = expected_trips(days, holidays, systems, cutoff)
     features, expected = concurrently(
         trips.sparkSession,
-        lambda: demand_features(trips, holidays, systems),
-        lambda: spill(
-            expected_trips(trips, holidays, systems, cutoff).selectExpr(*DAY_KEY, "predicted expected")
-        ),
+        lambda: demand_features(departures, holidays, systems),
+        lambda: spill(forecast.selectExpr(*DAY_KEY, "predicted AS expected")),
     )
-    station = "PARTITION BY system_tag, code"
+    station = "PARTITION BY code, system_tag"
 
     def by_share_since(start: str) -> str:
         earlier = f"OVER ({station} ORDER BY dt RANGE BETWEEN {start} PRECEDING AND 1 PRECEDING)"

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 
 from spokeline.analytics.ridership import dated_rides
 from spokeline.functions.sql import exprs
-from spokeline.models.training import before, with_prediction
+from spokeline.models.training import before, error_report, with_prediction
 from spokeline.operators.holidays import with_holiday_flag
 from spokeline.operators.rides import STATION_PAIR
 from spokeline.plans.workspace import materialize, spill
@@ -18,7 +19,6 @@ from spokeline.settings import System
 
 _TRAITS = ["system_tag", "time_slot", "length", "pace"]
 _UNKNOWN = -99
-_SCORE_STEPS = 100_000
 
 
 def classify_riders(
@@ -90,19 +90,9 @@ def _with_traits(
 
 
 def rider_type_report(predictions: DataFrame) -> DataFrame:
-    """The area under the ROC curve of the labelled predictions; guessing gives 0.5.
-
-    It is summed over a histogram of the scores, which has ``_SCORE_STEPS`` rows at most.
-    """
-    histogram = (
-        predictions.where("rider_type IS NOT NULL")
-        .groupBy(*exprs(f"floor(p_casual * {_SCORE_STEPS}) AS score"))
-        .agg(*exprs("count_if(rider_type = 'casual') AS casual", "count_if(rider_type = 'member') AS member"))
-        .selectExpr("*", "sum(member) OVER (ORDER BY score) - member / 2 AS members_below")
-    )
-    return histogram.selectExpr(
-        "'area under the ROC curve' AS metric",
-        "coalesce(sum(casual + member), 0) AS n_rows",
-        "try_divide(sum(casual * members_below), DOUBLE(sum(casual)) * sum(member)) AS model",
-        "0.5D AS baseline",
+    """The area under the ROC curve of the labelled predictions; guessing gives 0.5."""
+    labelled = predictions.where("rider_type IS NOT NULL").selectExpr(
+        "p_casual", "DOUBLE(rider_type = 'casual') AS label"
     )
+    area = BinaryClassificationEvaluator(rawPredictionCol="p_casual", numBins=0).evaluate(labelled)
+    return error_report(labelled, "area under the ROC curve", f"{area}D", "0.5")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from spokeline.analytics.ridership import dated_rides
 from spokeline.functions.sql import exprs
+from spokeline.plans.concurrency import concurrently
 from spokeline.plans.workspace import materialize
 from spokeline.settings import STATION_KEY
 
@@ -37,19 +39,24 @@ def departure_profiles(trips: DataFrame, min_departures: int = 20) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 3, seed: int = 1) -> Clustering:
-    """Cluster the profiles of all systems together by k-means; a centre is its cluster's mean."""
+def cluster_profiles(profiles: DataFrame, clusters: int = 3, restarts: int = 4) -> Clustering:
+    """Cluster the profiles of all systems together by k-means; a centre is its cluster's mean.
+
+    A single start often ends in a poor local optimum, so the best of several is taken.
+    """
     profiles = materialize(profiles)
     if profiles.isEmpty():
         assigned = profiles.selectExpr("*", "0 AS cluster_no")
     else:
-        kmeans = KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, predictionCol="cluster_no")
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        assigned = materialize(kmeans.fit(vectors).transform(vectors).drop("features"))
+        options = {"k": clusters, "initSteps": 4, "maxIter": 100, "predictionCol": "cluster_no"}
+        fits = [partial(KMeans(seed=seed, **options).fit, vectors) for seed in range(restarts)]
+        best = min(concurrently(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+        assigned = materialize(best.transform(vectors).drop("features"))
     mean = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
     centres = assigned.groupBy("cluster_no").agg(*exprs("count(*) AS n_stations", f"array({mean}) AS centre"))
     squares = "zip_with(profile, centre, (share, usual) -> pow(share - usual, 2))"
-    stations = assigned.join(centres.hint("broadcast"), "cluster_no").selectExpr(
+    stations = assigned.join(centres, "cluster_no").selectExpr(
         *STATION_KEY,
         "n_departures",
         "cluster_no",

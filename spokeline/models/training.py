@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from spokeline.functions.sql import literal
-from spokeline.sinks.parquet_tables import publish
+from spokeline.sinks.published import publish
 
 logger = logging.getLogger(__name__)
 

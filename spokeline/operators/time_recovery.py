@@ -8,102 +8,117 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spokeline.functions.sql import exprs, literal
+from spokeline.functions.sql import exprs, literal, lookup
 from spokeline.functions.times import parse_time
 from spokeline.plans.columns import with_computed
+from spokeline.plans.joins import lookup_strategy
+from spokeline.plans.workspace import materialize
 from spokeline.settings import SOURCE_KEY
 
 # Positions of year, month and day among a date's three fields, the likeliest order first.
 FIELD_ORDERS = {"month_first": (2, 0, 1), "day_first": (2, 1, 0), "year_first": (0, 1, 2)}
-MONTH_NAMES = (
-    "january february march april may june july august september october november december"
-).split()
-# Two-digit years from this one on belong to the 20th century, as in POSIX.
-CENTURY_PIVOT = 69
+FORMS = ("standard", *FIELD_ORDERS, "day_number", "unix_seconds")
+MONTH_NAMES = "january february march april may june july august september october november december"
+# A two-digit year is the first with those digits from this year on, as in POSIX.
+FIRST_SHORT_YEAR = 1969
 
-_SIDES = ("start", "end")
+_AMBIGUOUS = literal(r"\A *\d\d?[-/. ]\d")
 _CLOCK = literal(
     r"[ t,_]+(\d\d?:\d\d(?::\d\d)?)(?:[.,]\d+)? ?(?:([ap])\.?m\.?)? ?(?:z|utc|gmt)?(?:[+-]\d\d:?\d\d)?\z"
 )
 _COMPACT_DATE = literal(r"\A((?:19|20)\d\d)(\d\d)(\d\d)(?=\z|[ t_]|\d{6}\z)")
-_COMPACT_CLOCK = literal(r"(?<=-\d\d)[ t_]?(\d\d)(\d\d)(\d\d)z?\z")
+_COMPACT_CLOCK = literal(r"\A(\d{4}-\d\d-\d\d)[ t_]?(\d\d)(\d\d)(\d\d)z?\z")
 _DECORATION = literal(r"\A(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*[., ]+|(?<=\d)(?:st|nd|rd|th)\b")
-_SEPARATORS = literal(r"[-/., ]+")
+_FIELD = literal(r"[^-/., ]+")
 
 
 def recover_times(trips: DataFrame) -> DataFrame:
-    """Each trip's ``start_ts`` and ``end_ts`` in whole seconds, and the form that each was read in.
+    """Each trip's ``start_ts`` and ``end_ts`` in whole seconds, and which of ``FORMS`` each had.
 
     ``1/2/19`` fits several orders of fields. Each source therefore votes: the order wins under
     which most of its ambiguous values are real times that precede their landing. A value that does
     not fit its source's order takes the likeliest one that it does fit, and otherwise stays null.
     """
-    ambiguous = literal(r"\A *\d\d?[-/. ]\d")
+    orders = materialize(source_orders(trips))
+    columns = ["row_id", *SOURCE_KEY, "start_date", "end_date"]
+    rides = trips.select(*columns).join(orders.hint(lookup_strategy(orders)), SOURCE_KEY, "left")
+    for side in ("start", "end"):
+        voted = [f"IF(source_order = '{order}', {order}, NULL)" for order in FIELD_ORDERS]
+        fitting = " ".join(f"WHEN {form} IS NOT NULL THEN '{form}'" for form in FORMS)
+        rides = _with_readings(rides, f"{side}_date").selectExpr(
+            *columns,
+            "source_order",
+            f"coalesce({', '.join(voted)}) AS voted",
+            f"CASE WHEN voted IS NOT NULL THEN source_order {fitting} END AS {side}_form",
+            f"coalesce(voted, {', '.join(FORMS)}) AS {side}_ts",
+        )
+        columns += [f"{side}_form", f"{side}_ts"]
+        rides = rides.drop("voted")
+    return rides.select(*columns)
+
+
+def source_orders(trips: DataFrame) -> DataFrame:
+    """The winning ``source_order`` of each source that has ambiguous dates."""
     ballots = trips.selectExpr(*SOURCE_KEY, "landed_at", "stack(2, start_date, end_date) AS text")
+    # The clock plays no part in the vote, and without it a source has few distinct values.
+    dates = (
+        ballots.where(f"text RLIKE {_AMBIGUOUS}")
+        .groupBy(*SOURCE_KEY, "landed_at", *exprs(f"regexp_replace(lower(trim(text)), {_CLOCK}, '') AS text"))
+        .count()
+    )
     tallies = [
-        f"struct(count_if(text_{order} <= landed_at) AS votes, {-rank} AS likely, '{order}' AS name)"
+        f"struct(sum(IF({order} <= landed_at, count, 0)) AS votes, {-rank} AS likely, '{order}' AS name)"
         for rank, order in enumerate(FIELD_ORDERS)
     ]
-    orders = (
-        _with_readings(ballots.where(f"text RLIKE {ambiguous}"), "text")
-        .groupBy(*SOURCE_KEY)
-        .agg(*exprs(f"greatest({', '.join(tallies)}).name AS source_order"))
-    )
-    rides = trips.join(orders, SOURCE_KEY, "left")
-    results = []
-    for side in _SIDES:
-        text = f"{side}_date"
-        rides = _with_readings(rides, text)
-        forms = ["standard", *FIELD_ORDERS, "day_number", "unix_seconds"]
-        choices = [f"WHEN source_order = '{f}' AND {text}_{f} IS NOT NULL THEN '{f}'" for f in FIELD_ORDERS]
-        choices += [f"WHEN {text}_{form} IS NOT NULL THEN '{form}'" for form in forms]
-        readings = [f"WHEN '{form}' THEN {text}_{form}" for form in forms]
-        results += [
-            f"CASE {' '.join(choices)} END AS {side}_form",
-            f"CASE {side}_form {' '.join(readings)} END AS {side}_ts",
-        ]
-    return rides.selectExpr("row_id", *SOURCE_KEY, "start_date", "end_date", *results)
-
-
-def _with_readings(frame: DataFrame, column: str) -> DataFrame:
-    """Add ``<column>_<form>`` for each form: the time that the text means in it, if any.
-
-    Dates that begin with a four-digit year and a dash are unambiguous and skip all other work.
+    winner = f"greatest({', '.join(tallies)}).name AS source_order"
+    return _with_readings(dates, "text").groupBy(*SOURCE_KEY).agg(*exprs(winner))
+
+
+def _with_readings(frame: DataFrame, text: str) -> DataFrame:
+    """Add one column per form: the time that ``text`` means in it, if any.
+
+    Standard dates that begin with the year are unambiguous and skip all other work.
     """
-    standard = f"IF(contains({column}, '/'), NULL, {parse_time(column)})"
-    frame = with_computed(frame, **{f"{column}_standard": standard})
-    plain = f"lower(trim(IF({column}_standard IS NULL, {column}, NULL)))"
-    spread = f"regexp_replace(regexp_replace({plain}, {_COMPACT_DATE}, '$1-$2-$3'), {_COMPACT_CLOCK}, ' $1:$2:$3')"
-    frame = with_computed(frame, _text=spread)
+    frame = with_computed(frame, standard=f"IF(contains({text}, '/'), NULL, {parse_time(text)})")
+    plain = f"lower(trim(IF(standard IS NULL, {text}, NULL)))"
+    dashed = f"regexp_replace({plain}, {_COMPACT_DATE}, '$1-$2-$3')"
+    frame = with_computed(frame, odd=f"regexp_replace({dashed}, {_COMPACT_CLOCK}, '$1 $2:$3:$4')")
+    bare_date = f"regexp_replace(regexp_replace(odd, {_CLOCK}, ''), {_DECORATION}, '')"
     frame = with_computed(
         frame,
-        _fields=f"split(regexp_replace(regexp_replace(_text, {_CLOCK}, ''), {_DECORATION}, ''), {_SEPARATORS})",
-        _clock=f"split(regexp_extract(_text, {_CLOCK}, 1), ':')",
-        _half=f"regexp_extract(_text, {_CLOCK}, 2)",
+        fields=f"transform(regexp_extract_all({bare_date}, {_FIELD}, 0), field -> {_meanings('field')})",
+        clock=f"CAST(regexp_extract_all(regexp_extract(odd, {_CLOCK}, 1), '[0-9]+', 0) AS ARRAY<INT>)",
+        half=f"regexp_extract(odd, {_CLOCK}, 2)",
+    )
+    return with_computed(
+        frame,
+        **{order: _in_order(*positions) for order, positions in FIELD_ORDERS.items()},
+        day_number=_counted_from("1899-12-30", r"\A[2-7]\d{4}(?:\.\d+)?\z", unit_seconds=86400),
+        unix_seconds=_counted_from("1970-01-01", r"\A1\d{9}\z", unit_seconds=1),
     )
-    readings = {order: _reading(*positions) for order, positions in FIELD_ORDERS.items()}
-    readings["day_number"] = _counted_from("1899-12-30", r"[2-7]\d{4}(?:\.\d+)?", seconds=86400)
-    readings["unix_seconds"] = _counted_from("1970-01-01", r"1\d{9}", seconds=1)
-    frame = with_computed(frame, **{f"{column}_{form}": sql for form, sql in readings.items()})
-    return frame.drop("_text", "_fields", "_clock", "_half")
-
-
-def _reading(year_at: int, month_at: int, day_at: int) -> str:
-    def number(position: int, digits: str, low: int, high: int) -> str:
-        value = f"try_cast(_fields[{position}] AS INT)"
-        return f"IF(length(_fields[{position}]) {digits} AND {value} BETWEEN {low} AND {high}, {value}, NULL)"
-
-    short_year = f"1900 + {CENTURY_PIVOT} + pmod({number(year_at, '= 2', 0, 99)} - {CENTURY_PIVOT}, 100)"
-    year = f"coalesce({number(year_at, '= 4', 1900, 9999)}, {short_year})"
-    names = {spelling: i for i, name in enumerate(MONTH_NAMES, 1) for spelling in (name, name[:3], name[:4])}
-    by_name = f"str_to_map('{','.join(f'{name}:{i}' for name, i in names.items())}')"
-    month = f"coalesce({number(month_at, '<= 2', 1, 12)}, INT(try_element_at({by_name}, _fields[{month_at}])))"
-    hour, minute, second = (f"coalesce(try_cast(get(_clock, {i}) AS INT), 0)" for i in range(3))
-    hour = f"CASE WHEN _half = '' THEN {hour} WHEN {hour} <= 12 THEN {hour} % 12 + IF(_half = 'p', 12, 0) END"
-    day = number(day_at, "<= 2", 1, 31)
-    return f"IF(size(_fields) = 3, try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {second}), NULL)"
-
-
-def _counted_from(origin: str, pattern: str, seconds: int) -> str:
-    count = f"DOUBLE(IF(_text RLIKE {literal(rf'\A{pattern}\z')}, _text, NULL))"
-    return f"TIMESTAMP_NTZ '{origin}' + CAST(BIGINT(rint({count} * {seconds})) AS INTERVAL SECOND)"
+
+
+def _meanings(field: str) -> str:
+    """What a field would mean as the year, the month and the day; null where it cannot be that."""
+    number = f"INT(IF({field} RLIKE '^[0-9]{{1,4}}$', {field}, NULL))"
+    names = enumerate(MONTH_NAMES.split(), start=1)
+    named = lookup(field, {short: str(n) for n, name in names for short in (name[:3], name[:4], name)})
+    return f"""struct(
+        CASE WHEN {number} >= 1900 THEN {number}
+             WHEN length({field}) = 2 THEN {FIRST_SHORT_YEAR} + pmod({number} - {FIRST_SHORT_YEAR}, 100)
+        END AS year,
+        IF(length({field}) > 2, INT({named}), IF({number} BETWEEN 1 AND 12, {number}, NULL)) AS month,
+        IF(length({field}) <= 2 AND {number} BETWEEN 1 AND 31, {number}, NULL) AS day)"""
+
+
+def _in_order(year_at: int, month_at: int, day_at: int) -> str:
+    hour, minute, second = (f"coalesce(get(clock, {i}), 0)" for i in range(3))
+    return f"""IF(size(fields) = 3, try_make_timestamp_ntz(
+        get(fields, {year_at}).year, get(fields, {month_at}).month, get(fields, {day_at}).day,
+        CASE WHEN half = '' THEN {hour} WHEN {hour} <= 12 THEN {hour} % 12 + IF(half = 'p', 12, 0) END,
+        {minute}, {second}), NULL)"""
+
+
+def _counted_from(origin: str, pattern: str, unit_seconds: int) -> str:
+    count = f"DOUBLE(IF(odd RLIKE {literal(pattern)}, odd, NULL))"
+    return f"TIMESTAMP_NTZ '{origin}' + CAST(BIGINT(rint({count} * {unit_seconds})) AS INTERVAL SECOND)"

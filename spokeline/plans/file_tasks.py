@@ -21,20 +21,22 @@ _OPEN_COST_BYTES = 64 << 10
 _BATCH_BYTES = 8 << 20
 
 
-def byte_ranges(files: DataFrame) -> DataFrame:
+def byte_ranges(files: DataFrame, most_per_file: int = 1 << 24) -> DataFrame:
     """Cut files of ``n_bytes`` into rows with ``range_start`` and ``range_end``, spread over tasks.
 
     A large file is shared by many tasks and small files are packed together. ``files`` is read
     twice, so it should be stored or materialized.
+
+    Args:
+        most_per_file: A file that would have more ranges gets longer ones instead.
     """
     spark = files.sparkSession
-    step = int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+    usual = int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+    step = f"greatest({usual}L, n_bytes DIV {most_per_file} + 1)"
     work = files.selectExpr(f"coalesce(sum(n_bytes + {_OPEN_COST_BYTES}), 0)").first()[0]
     busy_cores = min(spark.sparkContext.defaultParallelism, work // _OPEN_COST_BYTES)
     return (
-        files.selectExpr(
-            "*", f"explode(sequence(0L, greatest(n_bytes - 1, 0), {step}L)) AS range_start"
-        )
+        files.selectExpr("*", f"explode(sequence(0L, greatest(n_bytes - 1, 0), {step})) AS range_start")
         .selectExpr("*", f"range_start + {step} AS range_end")
         .repartition(max(1, busy_cores, math.ceil(work / _TASK_BYTES)))
     )

@@ -80,6 +80,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """The names in a small folder; none if it does not exist."""
+    filesystem, path = _hadoop_path(spark, location)
+    entries = filesystem.listStatus(path) if filesystem.exists(path) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

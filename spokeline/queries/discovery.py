@@ -8,7 +8,7 @@ from spokeline.functions import urls
 from spokeline.operators import discovery, years
 from spokeline.plans.workspace import new_folder
 from spokeline.settings import SOURCE_KEY
-from spokeline.sinks.parquet_tables import publish
+from spokeline.sinks.published import publish
 from spokeline.sources.tables import Tables
 
 # The year at which the open ranges of the stored tables end, so that results are repeatable.

@@ -11,7 +11,7 @@ from spokeline.operators.rides import typed_rides
 from spokeline.operators.time_recovery import recover_times
 from spokeline.plans.workspace import new_folder
 from spokeline.settings import SOURCE_KEY, has_station_lists
-from spokeline.sinks.parquet_tables import publish
+from spokeline.sinks.published import publish
 from spokeline.sources.tables import Tables
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.analytics import sketches
 from spokeline.plans.workspace import new_folder
-from spokeline.sinks.parquet_tables import publish
+from spokeline.sinks.published import publish
 from spokeline.sources.tables import Tables
 
 

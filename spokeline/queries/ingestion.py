@@ -26,7 +26,7 @@ from spokeline.plans.workspace import materialize, new_folder, qualify, scratch_
 from spokeline.queries.discovery import stored_years
 from spokeline.settings import SOURCE_KEY, select_system
 from spokeline.sinks.csv_folders import DEFAULT_CHUNK_SIZE
-from spokeline.sinks.parquet_tables import publish
+from spokeline.sinks.published import publish
 from spokeline.sinks.store import TripStore
 from spokeline.sources import archives, landing, storage
 from spokeline.sources.tables import Tables, landed_before

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeline.models import demand, destination, duration, rider_type, station_profiles
 from spokeline.models.training import publish_report
 from spokeline.plans.workspace import materialize, new_folder
-from spokeline.sinks.parquet_tables import publish
+from spokeline.sinks.published import publish
 from spokeline.sources.tables import Tables
 
 CUTOFF = "2021-01-01"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeline.analytics import bikes, neighbours, routes, stations
 from spokeline.plans.workspace import new_folder
 from spokeline.settings import has_station_lists
-from spokeline.sinks.parquet_tables import publish
+from spokeline.sinks.published import publish
 from spokeline.sources.tables import Tables
 
 
@@ -16,7 +16,8 @@ def station_demand_features(
 ) -> DataFrame:
     """The stored station-by-day table for demand modelling, with idle days filled in."""
     tables = Tables(spark, data_dir)
-    features = stations.demand_features(tables["trips"], tables["holiday_dates"], tables.systems)
+    departures = stations.departure_counts(tables["trips"])
+    features = stations.demand_features(departures, tables["holiday_dates"], tables.systems)
     return publish(features, output_dir or new_folder(spark, "demand-features"))
 
 

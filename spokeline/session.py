@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # Jobs repeat the same stages per step, batch and system; these let them share compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, so a very wide stage is faster when it is split.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

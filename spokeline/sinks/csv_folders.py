@@ -52,16 +52,25 @@ def blank_sources(sources: DataFrame, path: str, columns: Sequence[str]) -> None
     _writer(sources.select(*SOURCE_KEY).distinct().selectExpr("*", *header)).csv(path, header=False)
 
 
-def read_sources(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the folders back with their types. ``schema`` may name just the leading columns."""
+def read_sources(
+    spark: SparkSession, path: str, schema: StructType, *, more_columns: bool = False
+) -> DataFrame:
+    """Read the folders back with their types.
+
+    Args:
+        more_columns: Files have further columns after those of ``schema``, which are skipped.
+    """
     if not exists(spark, path):
         return empty_frame(spark, schema)
-    return _scan(spark, path, schema).selectExpr(*map(quoted, schema.names))
+    # Given a declared column that is never selected, the parser picks fields by position and does
+    # not take further ones for an error.
+    declared = StructType(list(schema)).add("_unread", "string") if more_columns else schema
+    return _scan(spark, path, declared).selectExpr(*map(quoted, schema.names))
 
 
-def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+def file_sizes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Per source, counted from its files: ``n_rows``, ``n_files`` with a row, ``max_file_rows``."""
-    rows = _scan(spark, path, StructType.fromDDL("system_tag string, source_id string"))
+    rows = _scan(spark, path, schema)
     return (
         rows.groupBy(*SOURCE_KEY, "_file_name")
         .agg(*exprs("count(*) AS n"))
@@ -76,9 +85,6 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    # With one declared column that is never selected, the parser picks fields by position and
-    # does not treat further fields as an error.
-    declared = StructType(list(schema)).add("_unread", "string")
-    rows = spark.read.options(**_DIALECT).csv(path, declared, header=True, multiLine=True)
+    rows = spark.read.options(**_DIALECT).csv(path, schema, header=True, multiLine=True)
     # Spark files an empty partition value under null.
     return rows.selectExpr("*", "_metadata.file_name AS _file_name").fillna("", SOURCE_KEY)

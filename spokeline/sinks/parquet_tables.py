@@ -1,4 +1,4 @@
-"""Typed tables in Parquet: replace, append, or rewrite only the partitions that a batch touches."""
+"""Typed tables in Parquet: append to them, or rewrite only the partitions that a batch touches."""
 
 from __future__ import annotations
 
@@ -31,10 +31,6 @@ class ParquetTable:
             return empty_frame(self.spark, self.schema)
         return self._in_order(self.spark.read.schema(self.schema).parquet(self.path))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, once all of them are written."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
@@ -69,13 +65,6 @@ class ParquetTable:
         return rows.write.format("parquet").partitionBy(*self.partition_by).option("path", self.path)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as the table at ``path``, replacing an earlier one, and read it back."""
-    table = ParquetTable(rows.sparkSession, path, rows.schema, partition_by)
-    table.replace(rows)
-    return table.read()
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with it."""
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema)

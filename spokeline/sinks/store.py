@@ -21,6 +21,7 @@ from spokeline.plans.joins import in_partitions
 from spokeline.settings import SOURCE_KEY
 from spokeline.sinks import csv_folders
 from spokeline.sinks.parquet_tables import ParquetTable
+from spokeline.sinks.published import publish, read_published
 from spokeline.sources.storage import safe_name
 
 # Every output file begins with these columns, so files of different runs can be read together.
@@ -54,15 +55,15 @@ class TripStore:
         self.refused = self._table("refused", f"{_ARCHIVE}, status string, detail string")
         self.quarantine = self._table("quarantine", "file_path string, record string, run_id string")
 
-    def pending(self, system_tag: str) -> ParquetTable:
-        """The table of a system's wanted URLs that had not landed when it last ran."""
-        return self._table(f"pending/{safe_name(system_tag)}", "url string")
+    def pending(self, system_tag: str) -> DataFrame:
+        """The wanted URLs of a system that had not landed when it last ran."""
+        return read_published(self.spark, self._pending_path(system_tag))
 
     def trips(self) -> DataFrame:
         """All enriched trips, in the columns that every file has."""
         columns = ", ".join(f"{name} {kind}" for name, kind in OUTPUT_COLUMN_TYPES.items())
         schema = StructType.fromDDL(f"{_SOURCE}, {columns}")
-        return csv_folders.read_sources(self.spark, self.trips_path, schema)
+        return csv_folders.read_sources(self.spark, self.trips_path, schema, more_columns=True)
 
     def with_row_counts(self, sources: DataFrame, name: str = "n_rows") -> DataFrame:
         """Add the number of stored rows of each row's source, opening only those folders."""
@@ -86,6 +87,10 @@ class TripStore:
         refused = outcome.where("status != 'ok'")
         self.refused.append(refused.join(self.refused.read(), ["archive_id", "status"], "left_anti"))
 
+    def report_pending(self, system_tag: str, links: DataFrame) -> None:
+        """Note which of a system's wanted links are still to be fetched."""
+        publish(links, self._pending_path(system_tag))
+
     def current_entries(self) -> DataFrame:
         """For each source written here, the ledger entry that its present output belongs to."""
         return (
@@ -101,6 +106,9 @@ class TripStore:
         current = self.current_entries()
         return self.quarantine.read().join(current, [*SOURCE_KEY, "run_id"], "left_semi").drop("run_id")
 
+    def _pending_path(self, system_tag: str) -> str:
+        return f"{self.root}/pending/{safe_name(system_tag)}"
+
     def _table(self, name: str, columns: str) -> ParquetTable:
         schema = StructType.fromDDL(f"{_SOURCE}, {columns}")
         return ParquetTable(self.spark, f"{self.root}/{name}", schema)

@@ -30,6 +30,8 @@ from spokeline.sources.file_tree import JUNK_FOLDER
 
 _MEMBER_COLUMNS = f"""fault string, file_path string, location string, n_bytes bigint,
     sha256 string, is_utf8 boolean, {csv_files.HEADER_COLUMNS}"""
+# Each range reads the archive's whole directory, so their number must not grow with the archive.
+_MOST_RANGES = 16_384
 
 
 def unpack(archives: DataFrame, staging: str, *, stage_bare_files: bool = False) -> DataFrame:
@@ -61,7 +63,7 @@ def unpack(archives: DataFrame, staging: str, *, stage_bare_files: bool = False)
                 yield _stage(content, name, 0, folder)
 
     return expand_rows(
-        byte_ranges(archives.where(urls.is_supported("ext"))),
+        byte_ranges(archives.where(urls.is_supported("ext")), _MOST_RANGES),
         unpack_range,
         ["archive_id", "file_name", "ext", "location", "n_bytes", "range_start", "range_end"],
         keep=["archive_id", *SOURCE_KEY],

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 
 from spokeline.functions import csv_text
 from spokeline.functions.sql import is_in, literal
+from spokeline.plans.columns import with_computed
 from spokeline.plans.file_tasks import byte_ranges, expand_rows
 from spokeline.sources import storage
 
 BLOCK_BYTES = 1 << 20
 HEADER_COLUMNS = "header string, records_start bigint"
 
-_HEADER_LINE = r"\A﻿?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+_HEADER_LINE = r"\A\uFEFF?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
 def read_header(location: str) -> tuple[str | None, int]:
@@ -51,7 +52,7 @@ def with_headers(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` line, null for an empty file. Stored files are not read further."""
     if "body" in files.columns:
         header = f"nullif(regexp_extract(body, {literal(_HEADER_LINE)}, 1), '')"
-        return files.selectExpr("*", f"stack(1, {header}) AS header")
+        return with_computed(files, header=header)
     return expand_rows(
         files, lambda location: [read_header(location)], ["location"], files.columns, HEADER_COLUMNS
     )
@@ -61,7 +62,7 @@ def with_column_names(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame
     """Add ``column_names``: the canonical name of each field of ``header``, in order."""
     canonical = csv_text.canonical_name("written", aliases)
     names = f"transform({csv_text.header_names('header')}, written -> {canonical})"
-    return files.selectExpr("*", f"stack(1, {names}) AS column_names")
+    return with_computed(files, column_names=names)
 
 
 def read_lines(files: DataFrame, carried: Mapping[str, str]) -> DataFrame:
@@ -93,11 +94,10 @@ def read_lines(files: DataFrame, carried: Mapping[str, str]) -> DataFrame:
 
 
 def read_fields(files: DataFrame, carried: Mapping[str, str]) -> DataFrame:
-    """One row per record that fits its header, as the array ``fields`` of still quoted values."""
+    """One row per record that fits its header, with its values as the array ``fields``."""
     lines = read_lines(files, {**carried, "_width": "size(column_names)"})
-    return lines.where(f"NOT {csv_text.has_more_fields('line', '_width')}").selectExpr(
-        *carried, f"{csv_text.raw_fields('line')} AS fields"
-    )
+    records = with_computed(lines, fields=csv_text.field_values("line"))
+    return records.where("size(fields) <= _width").drop("line", "_width")
 
 
 def read_records(
@@ -116,13 +116,13 @@ def read_records(
         f"_at_{i}": f"CAST(array_position(column_names, {literal(name)}) - 1 AS INT)"
         for i, name in enumerate(columns)
     }
-    values = [csv_text.field_value(f"get(fields, {position})") for position in positions]
+    values = [f"get(fields, {position})" for position in positions]
     names = [*keep, *columns]
     if others:
         positions["_rest"] = f"""sort_array(filter(
             transform(column_names, (label, i) -> struct(label AS name, i AS position)),
             entry -> NOT {is_in("entry.name", columns)}))"""
-        value = csv_text.field_value("get(fields, entry.position)")
+        value = "get(fields, entry.position)"
         values.append(
             f"""filter(transform(_rest, entry -> struct(entry.name AS name, {value} AS value)),
                        pair -> pair.value IS NOT NULL)"""

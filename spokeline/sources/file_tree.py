@@ -53,7 +53,7 @@ def list_files(spark: SparkSession, root: str, shared_levels: int = 2) -> DataFr
 
 def list_sources(spark: SparkSession, root: str) -> DataFrame:
     """The files of all sources below ``root``, at any depth; see :func:`with_tree_names`."""
-    return with_tree_names(list_files(spark, root))
+    return with_tree_names(list_files(spark, root, shared_levels=3))
 
 
 def with_tree_names(files: DataFrame) -> DataFrame:

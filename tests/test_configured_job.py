@@ -52,7 +52,7 @@ def test_command_line_downloads_what_the_listing_offers(spark, tmp_path, capsys)
     assert "|written|1|3|" in capsys.readouterr().out.replace(" ", "")
     store = TripStore(spark, str(tmp_path / "elm"))
     assert_rows(store.trips().select("prev_holiday").distinct(), [("St. Jean Baptiste Day",)])
-    assert_rows(store.pending("elm").read().select("url"), [(name,) for name in names[3:]])
+    assert_rows(store.pending("elm").select("url"), [(name,) for name in names[3:]])
 
     statuses = ["done_before", "other_year", "unsupported", "pending", "pending"]
     assert_rows(run_job(spark, "elm", str(config)).select("url", "status"), zip(names, statuses))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from spokeline.queries import files, streams
+from spokeline.sinks.published import read_published
 from tests.support.compare import assert_rows
 from tests.support.plain_files import Folder, clean_code, read_time, stations_of
 
@@ -49,7 +50,7 @@ def test_trip_scan_accounts_for_every_file_and_record(spark, folder, tmp_path):
     assert_rows(scanned, [trip for file in folder.files for trip in file.trips()])
 
     def reported(name):
-        return spark.read.parquet(f"{tmp_path}/{name}").select("system_tag", "source_id", "file_path")
+        return read_published(spark, f"{tmp_path}/{name}").select("system_tag", "source_id", "file_path")
 
     refused = [file for file in folder.files if file.is_trip and not file.gives_trips]
     assert_rows(reported("refused_files"), [(*file.source, file.path) for file in refused])

@@ -7,6 +7,7 @@ import pytest
 from spokeline.plans.file_tasks import RANGE_BYTES_SETTING
 from spokeline.queries import files, ingestion
 from spokeline.settings import DEFAULT_ALIASES
+from spokeline.sinks.published import read_published
 from spokeline.sources import csv_files, file_tree, trip_files
 from tests.support.compare import assert_rows, records
 from tests.support.plain_files import Folder
@@ -63,9 +64,7 @@ def test_no_damage_to_an_archive_stops_the_job_or_leaves_the_staging_folder(spar
     (tmp_path / "tables").mkdir()
     tables = write_tables(tmp_path / "tables", archives=rows)
     members = records(ingestion.expand_archives(spark, tables, output_dir=str(tmp_path / "out")))
-    assert {m["sha256"] for m in members} == {m["sha256"] for m in members if m["archive_id"] == 0} | {
-        m["sha256"] for m in members if m["member_path"] not in ("a.csv", "b.zip")
-    }
+    assert {m["sha256"] for m in members} == {m["sha256"] for m in members if m["archive_id"] == 0}
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["skipped", "staging"]
     assert sorted(path.name for path in tmp_path.iterdir()) == ["out", "tables"]
-    assert spark.read.parquet(str(tmp_path / "out/skipped")).where("archive_id = 1").count() == 1
+    assert read_published(spark, str(tmp_path / "out/skipped")).where("archive_id = 1").count() == 1

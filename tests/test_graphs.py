@@ -36,7 +36,7 @@ def assert_ranks(result, trips):
         steps = matrix / matrix.sum(axis=1, keepdims=True)
         scores = np.linalg.solve(np.eye(n) - 0.85 * steps.T, np.full(n, 0.15 / n))
         expected |= {(system, code): score for code, score in zip(codes, scores)}
-    assert {(system, code): score for system, code, score in result.collect()} == pytest.approx(expected, 1e-4)
+    assert {row[:2]: row.score for row in result.collect()} == pytest.approx(expected, rel=1e-4)
 
 
 def test_rank(spark, sample_dir):
@@ -44,8 +44,8 @@ def test_rank(spark, sample_dir):
 
 
 def test_rank_with_dead_ends_sources_and_round_trips(spark):
-    routes = [("a", "b"), ("a", "b"), ("b", "b"), ("b", "dead end"), ("source", "a"), ("a", None), ("01", "1")]
-    trips = [trip(None, None, *route) for route in routes[:-1]] + [trip(None, None, *routes[-1], system_tag="b")]
+    routes = [("a", "b"), ("a", "b"), ("b", "b"), ("b", "dead end"), ("source", "a"), ("a", None)]
+    trips = [trip(None, None, *route) for route in routes] + [trip(None, None, "01", "1", system_tag="b")]
     assert_ranks(rank.station_rank(frame(spark, "trips", trips)), trips)
 
 
@@ -68,12 +68,14 @@ def shortest_times(trips):
 
 
 def test_travel_times(spark, tables_dir):
-    assert_rows(graphs.station_travel_times(spark, tables_dir), shortest_times(read_table(tables_dir, "trips")))
+    expected = shortest_times(read_table(tables_dir, "trips"))
+    assert_rows(graphs.station_travel_times(spark, tables_dir), expected)
 
 
 def test_travel_times_along_a_long_chain_with_a_tying_shortcut(spark):
     trips = [trip(origin=str(n), destination=str(n + 1)) for n in range(15)]
-    trips += [trip(end="2019-06-03 08:30", origin="0", destination="3"), trip(origin="island", destination="0")]
+    trips.append(trip(end="2019-06-03 08:30", origin="0", destination="3"))
+    trips.append(trip(origin="unreachable", destination="0"))
     assert_rows(paths.travel_times(frame(spark, "trips", trips)), shortest_times(trips))
 
 

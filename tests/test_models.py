@@ -10,11 +10,13 @@ import pytest
 
 from spokeline.queries import models
 from spokeline.queries.network_sql import DEMAND_FEATURES
+from spokeline.sinks.published import read_published
 from tests.support.compare import records, sql_records
 from tests.support.plain_rides import plain_rides
 from tests.support.tables import read_table, write_tables
 
 CUTOFF = datetime(2021, 1, 1)
+ON_ONE_DAY = {"start_date": "2021-07-01"}
 
 
 @pytest.fixture
@@ -32,7 +34,7 @@ def check_quality(spark, tables_dir, sample_dir, tmp_path):
     """Compare the stored report with the figures found here; only the sample is enough to learn from."""
 
     def check(model, baseline, *, good_enough):
-        report = spark.read.parquet(str(tmp_path / "report")).first()
+        report = read_published(spark, str(tmp_path / "report")).first()
         assert (report.model, report.baseline) == pytest.approx((model, baseline), rel=1e-3)
         assert good_enough or tables_dir != sample_dir
 
@@ -121,15 +123,15 @@ def test_clusters(spark, sample_dir, tmp_path):
     assert [row.distance for row in rows] == pytest.approx(own)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     assert (own**2).sum() <= 0.65 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    stored = spark.read.parquet(str(tmp_path / "c")).orderBy("cluster_no").collect()
+    stored = read_published(spark, str(tmp_path / "c")).orderBy("cluster_no").collect()
     assert np.array([row.centre for row in stored]) == pytest.approx(centres)
 
 
 @pytest.mark.parametrize(
     ("query", "change", "columns"),
     [
-        (models.forecast_daily_ridership, {"start_date": "2021-07-01"}, ["system_tag", "dt", "predicted"]),
-        (models.forecast_station_demand, {"start_date": "2021-07-01"}, ["system_tag", "code", "dt", "predicted"]),
+        (models.forecast_daily_ridership, ON_ONE_DAY, ["system_tag", "dt", "predicted"]),
+        (models.forecast_station_demand, ON_ONE_DAY, ["system_tag", "code", "dt", "predicted"]),
         (models.predict_trip_duration, {"end_date": "2021-07-02 00:00"}, ["row_id", "predicted_sec"]),
         (models.classify_rider_type, {"user_type": "casual"}, ["row_id", "p_casual"]),
         (models.predict_destination, {"end_station_code": "1"}, ["row_id", "guess_1"]),

@@ -12,7 +12,8 @@ from spokeline.queries import publishing
 from spokeline.queries.enrichment_sql import ENRICHED_TRIPS
 from spokeline.queries.publishing_sql import CURRENT_STATIONS
 from spokeline.sinks import csv_folders
-from spokeline.sinks.parquet_tables import ParquetTable, publish
+from spokeline.sinks.parquet_tables import ParquetTable
+from spokeline.sinks.published import publish, read_published
 from spokeline.sources.tables import Tables, inline_table
 from tests.support.compare import assert_matches_sql, assert_rows, records, sql_records
 from tests.support.tables import SYSTEMS, file_versions, frame, trip
@@ -35,10 +36,15 @@ def test_files_hold_at_most_chunk_size_rows(spark, tables_dir):
     assert all(1 <= s["max_file_rows"] <= 100 and 100 * s["n_files"] >= s["n_rows"] for s in sizes)
 
 
-def test_publishing_again_replaces_the_whole_table(spark, tmp_path, configure):
-    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+def test_publishing_again_replaces_the_table_unless_it_fails(spark, tmp_path):
+    path = str(tmp_path)
+    (tmp_path / "unrelated.txt").touch()
     for rows in ([("a", "1", "old"), ("b", "1", "old")], [("a", "1", "new")]):
-        assert_rows(publish(inline_table(spark, rows, NOTES), str(tmp_path / "t"), ["system_tag"]), rows)
+        assert_rows(publish(inline_table(spark, rows, NOTES), path, ["system_tag"]), rows)
+    with pytest.raises(Exception, match="disk full"):
+        publish(spark.range(1).selectExpr("STRING(raise_error('disk full')) AS note"), path)
+    assert_rows(read_published(spark, path).select("note"), [("new",)])
+    assert (tmp_path / "unrelated.txt").exists()
 
 
 @pytest.mark.parametrize("most_listed", [1, 10])
@@ -81,7 +87,7 @@ def test_refreshing_holidays_keeps_all_rows_and_is_idempotent(spark, tmp_path):
     trips = inline_table(spark, [*days, ("birch", date(2020, 1, 5))], "system_tag string, start_dt date")
     before = join_calendar(trips, frame(spark, "holiday_dates", known), SYSTEMS)
     table = ParquetTable(spark, str(tmp_path / "t"), before.schema, ["system_tag"])
-    table.replace(before)
+    table.append(before)
     extended = frame(spark, "holiday_dates", [*known, ("north", date(2020, 1, 7), "New")])
 
     changed = maintenance.refresh_holidays(table, extended, SYSTEMS)

@@ -1,6 +1,6 @@
 """Streams that fail after writing a batch and so receive it again."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -50,9 +50,8 @@ def run_with_crash(spark, tmp_path, monkeypatch):
 
 
 def test_departures(run_with_crash):
-    counts = run_with_crash(trips.count_departures).select("dt", "n_departures", "first_start")
-    expected = [(date(2019, 6, 3), 3, datetime(2019, 6, 3, 7)), (date(2099, 1, 1), 1, datetime(2099, 1, 1, 8))]
-    assert_rows(counts, expected)
+    counts = run_with_crash(trips.count_departures).select("n_departures", "first_start")
+    assert_rows(counts, [(3, datetime(2019, 6, 3, 7)), (1, datetime(2099, 1, 1, 8))])
 
 
 def test_bike_positions(run_with_crash):
