@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from spokeline.analytics.routes import route_counts, with_origin_share
 from spokeline.functions.sql import exprs
 from spokeline.graphs.propagation import propagate, route_stations
+from spokeline.plans.joins import measured
 from spokeline.plans.workspace import materialize
 from spokeline.settings import STATION_KEY
 
@@ -32,4 +33,4 @@ def station_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-
         unsettled=f"abs(weight - previous) > {tolerance / 2}D",
     )
     totals = weights.groupBy("system_tag").agg(*exprs("sum(weight) AS total"))
-    return weights.join(totals, "system_tag").selectExpr(*STATION_KEY, "weight / total AS score")
+    return weights.join(measured(totals), "system_tag").selectExpr(*STATION_KEY, "weight / total AS score")

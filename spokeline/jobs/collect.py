@@ -12,6 +12,7 @@ from spokeline.jobs.ingest import Ingest
 from spokeline.operators import discovery
 from spokeline.operators.years import with_matched_years
 from spokeline.plans.concurrency import concurrently
+from spokeline.plans.joins import measured
 from spokeline.plans.workspace import materialize, scratch_folder
 from spokeline.settings import SOURCE_KEY, System
 from spokeline.sinks.store import TripStore
@@ -25,7 +26,7 @@ Lander = Callable[[DataFrame, str], DataFrame]
 
 def from_table(archives: DataFrame) -> Lander:
     """Take the downloads from a table that holds their ``content``."""
-    return lambda links, folder: land_table(archives.join(links, _URL_KEY, "left_semi"), folder)
+    return lambda links, folder: land_table(archives.join(measured(links), _URL_KEY, "left_semi"), folder)
 
 
 def collect_system(

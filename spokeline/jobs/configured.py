@@ -38,6 +38,7 @@ class JobConfig:
             listings and landed archives; ``data_dir`` by default.
         systems: Describes systems here instead, by the fields of :class:`System`. Their listings
             and archives are then downloaded, and the built-in aliases and holidays apply.
+        holidays: Path of a Parquet holiday list to use instead of the stored or built-in one.
         landing_dir: Take the archives from files below ``<landing_dir>/<tag>``.
         urls: Ingest exactly these URLs, with no listing and no year filter.
         aliases: Further header spellings, each with its canonical name.
@@ -51,6 +52,7 @@ class JobConfig:
     chunk_size: int | None = None
     tables_dir: str | None = None
     systems: Sequence[Mapping[str, str]] = ()
+    holidays: str | None = None
     landing_dir: str | None = None
     urls: Sequence[str] | None = None
     aliases: Mapping[str, str] = field(default_factory=dict)
@@ -97,7 +99,7 @@ def run_job(spark: SparkSession, tag: str, config: JobConfig | str) -> DataFrame
     origin.prepare(store, system)
     recipe = Recipe(
         [system],
-        origin.holidays(system),
+        spark.read.parquet(config.holidays) if config.holidays else origin.holidays(system),
         aliases={**origin.aliases, **config.aliases},
         chunk_size=config.chunk_size or None,
         day_first=config.day_first,

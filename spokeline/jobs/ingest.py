@@ -50,8 +50,8 @@ class Ingest:
     def write(self, manifest: DataFrame) -> DataFrame:
         """The first phase of :meth:`run`: everything but the ledger entries."""
         new = unfinished(with_source_identity(manifest), self.store.ledger.read())
-        with self._examined(new) as (judged, members):
-            return self._write_chosen(materialize(validation.with_choice(judged)), members)
+        with self._examined(new) as (checked, members):
+            return self._write_chosen(materialize(validation.with_choice(checked)), members)
 
     def replace_republished(self, manifest: DataFrame) -> DataFrame:
         """Rewrite each finished source whose latest valid archive differs from the one it came from.
@@ -67,8 +67,8 @@ class Ingest:
             .where("struct(landed_at, archive_id) > used")
             .selectExpr("* EXCEPT (used)", "used.archive_id AS used_archive_id")
         )
-        with self._examined(later) as (judged, members):
-            latest = materialize(validation.with_choice(judged, latest=True))
+        with self._examined(later) as (checked, members):
+            latest = materialize(validation.with_choice(checked, latest=True))
             unchanged = _same_content(latest.where("chosen"), manifest)
             outcome = materialize(
                 latest.join(unchanged, "archive_id", "left").selectExpr(

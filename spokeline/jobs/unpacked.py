@@ -11,7 +11,7 @@ from spokeline.functions.sql import is_in, quoted
 from spokeline.operators.columns import make_room, rename
 from spokeline.operators.enrich import enrich
 from spokeline.plans.concurrency import concurrently
-from spokeline.plans.joins import BROADCAST, lookup_strategy
+from spokeline.plans.joins import SORT_MERGE, lookup_strategy
 from spokeline.plans.workspace import materialize
 from spokeline.settings import DEFAULT_ALIASES, SOURCE_KEY, System
 from spokeline.sinks import csv_folders
@@ -42,15 +42,16 @@ class Recipe:
     strict: bool = False
     station_columns: Sequence[str] = ()
 
-    def enrich(
-        self, trips: DataFrame, stations: DataFrame | None, strategy: str | None = None
-    ) -> DataFrame:
+    def enrich(self, trips: DataFrame, stations: DataFrame | None) -> DataFrame:
+        """Enrich trips from files. They stay gathered by source, also if the joins shuffle them."""
+        strategy = None if stations is None else lookup_strategy(stations)
         return enrich(
             trips,
             stations,
             self.holidays,
             self.systems,
             strategy=strategy,
+            by_source=strategy == SORT_MERGE,
             day_first=self.day_first,
             strict=self.strict,
         )
@@ -73,10 +74,7 @@ def write_enriched(files: DataFrame, recipe: Recipe, path: str) -> DataFrame:
     records = csv_files.read_records(usable, SOURCE_KEY, trip_files.TRIP_COLUMNS + own, overflow)
     # The publishers' names may be empty or clash with ours, so they are set aside until the end.
     slots = [f"_own_{i}" for i in range(len(own) + bool(overflow))]
-    strategy = lookup_strategy(stations)
-    enriched = recipe.enrich(
-        records.toDF(*SOURCE_KEY, *trip_files.TRIP_COLUMNS, *slots), stations, strategy
-    )
+    enriched = recipe.enrich(records.toDF(*SOURCE_KEY, *trip_files.TRIP_COLUMNS, *slots), stations)
     common = [*SOURCE_KEY, *OUTPUT_COLUMN_TYPES]
     common += [name for name in enriched.columns if name not in common + slots]
     free_names = make_room(own, [*common, ""])
@@ -86,7 +84,7 @@ def write_enriched(files: DataFrame, recipe: Recipe, path: str) -> DataFrame:
         *([f"to_json(map_from_entries({slots[-1]})) AS {quoted(overflow)}"] if overflow else []),
     )
     rows = rename(rows, {slot: free_names.get(name, name) for slot, name in zip(slots, own)})
-    csv_folders.write_sources(rows, path, recipe.chunk_size, clustered=strategy == BROADCAST)
+    csv_folders.write_sources(rows, path, recipe.chunk_size)
     return stations
 
 

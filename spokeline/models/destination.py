@@ -8,9 +8,10 @@ from spokeline.analytics.ridership import dated_rides
 from spokeline.functions.sql import exprs
 from spokeline.models.training import before, error_report
 from spokeline.operators.rides import HAS_ROUTE, ROUTE_KEY
+from spokeline.plans.joins import measured
 from spokeline.plans.workspace import spill
 
-GUESSES = 3
+_PLACES = (1, 2, 3)
 
 
 def predict_destinations(trips: DataFrame, cutoff: str) -> DataFrame:
@@ -25,39 +26,38 @@ def predict_destinations(trips: DataFrame, cutoff: str) -> DataFrame:
     )
     routes = spill(rides.where(before(cutoff)).groupBy(*ROUTE_KEY).agg(*exprs("count(*) AS n_trips")))
     arrivals = routes.groupBy("system_tag", "end_code").agg(*exprs("sum(n_trips) AS n_arrivals"))
-    local = _likeliest(
-        routes.join(arrivals, ["system_tag", "end_code"]),
-        ["system_tag", "start_code"],
-        "n_trips DESC, n_arrivals DESC",
-        "nearby",
-    )
+    popular = routes.join(arrivals, ["system_tag", "end_code"])
+    by_station = _likeliest(popular, ["system_tag", "start_code"], "n_trips DESC, n_arrivals DESC", "nearby")
+    by_system = _likeliest(arrivals, ["system_tag"], "n_arrivals DESC", "common")
+    nearby, common = (", ".join(f"{name}_{n}" for n in _PLACES) for name in ("nearby", "common"))
     return (
         rides.where(f"NOT {before(cutoff)}")
-        .join(local, ["system_tag", "start_code"], "left")
-        .join(_likeliest(arrivals, ["system_tag"], "n_arrivals DESC", "baseline"), "system_tag", "left")
-        .selectExpr("*", "array_union(coalesce(nearby, array()), baseline) AS guesses")
+        .join(by_station, ["system_tag", "start_code"], "left")
+        .join(by_system, "system_tag", "left")
+        .selectExpr("*", f"array_distinct(array_compact(array({nearby}, {common}))) AS guesses")
         .selectExpr(
             "row_id",
             "system_tag",
             "end_code",
-            *(f"get(guesses, {i}) AS guess_{i + 1}" for i in range(GUESSES)),
-            "baseline",
+            *(f"try_element_at(guesses, {n}) AS guess_{n}" for n in _PLACES),
+            f"array({common}) AS baseline",
         )
     )
 
 
 def _likeliest(candidates: DataFrame, keys: list[str], order: str, name: str) -> DataFrame:
+    """A lookup table with the first end codes of each group, as ``<name>_1`` and so on."""
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}, end_code)"
-    return (
+    return measured(
         candidates.selectExpr("*", f"{place} AS place")
-        .where(f"place <= {GUESSES}")
+        .where(f"place <= {max(_PLACES)}")
         .groupBy(*keys)
-        .agg(*exprs(f"sort_array(collect_list(struct(place, end_code))).end_code AS {name}"))
+        .agg(*exprs(*(f"max(IF(place = {n}, end_code, NULL)) AS {name}_{n}" for n in _PLACES)))
     )
 
 
 def destination_report(predictions: DataFrame) -> DataFrame:
     """The share of trips that ended at one of the guesses, and at one of the baseline's."""
-    guesses = ", ".join(f"guess_{i + 1}" for i in range(GUESSES))
+    guesses = ", ".join(f"guess_{n}" for n in _PLACES)
     hits = f"(end_code IN ({guesses})) IS TRUE", "array_contains(baseline, end_code) IS TRUE"
     return error_report(predictions, "hit rate", *hits)

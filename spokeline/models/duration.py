@@ -15,6 +15,7 @@ from spokeline.functions.sql import exprs
 from spokeline.models.training import before, error_report, with_prediction
 from spokeline.operators.holidays import with_holiday_flag
 from spokeline.operators.rides import STATION_PAIR
+from spokeline.plans.joins import measured
 from spokeline.plans.workspace import spill
 from spokeline.settings import System
 
@@ -68,8 +69,8 @@ def predict_durations(
     medians = rides.where("is_training").groupBy("system_tag").agg(*exprs("median(actual_sec) baseline"))
     return (
         estimated.where("NOT is_training")
-        .join(corrections, ["system_tag", "pair"], "left")
-        .join(medians, "system_tag", "left")
+        .join(measured(corrections), ["system_tag", "pair"], "left")
+        .join(measured(medians), "system_tag", "left")
         .selectExpr(
             "row_id",
             "system_tag",

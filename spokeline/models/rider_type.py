@@ -14,6 +14,7 @@ from spokeline.functions.sql import exprs
 from spokeline.models.training import before, error_report, with_prediction
 from spokeline.operators.holidays import with_holiday_flag
 from spokeline.operators.rides import STATION_PAIR
+from spokeline.plans.joins import measured
 from spokeline.plans.workspace import materialize, spill
 from spokeline.settings import System
 
@@ -52,7 +53,7 @@ def classify_riders(
     )
     return (
         rides.where("NOT is_training")
-        .join(scores, _TRAITS)
+        .join(measured(scores), _TRAITS)
         .selectExpr("row_id", "system_tag", "rider_type", "prediction AS p_casual")
     )
 
@@ -78,7 +79,7 @@ def _with_traits(
         .agg(*exprs("sum(log_sec) AS pair_sum", "count(log_sec) AS pair_count"))
     )
     others = "try_divide(pair_sum - IF(is_early, log_sec, 0), pair_count - INT(is_early))"
-    return rides.join(usual, ["system_tag", "pair"], "left").selectExpr(
+    return rides.join(measured(usual), ["system_tag", "pair"], "left").selectExpr(
         "row_id",
         "rider_type",
         "is_early AND rider_type IS NOT NULL AS is_training",

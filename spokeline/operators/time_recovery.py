@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from spokeline.functions.sql import exprs, literal, lookup
 from spokeline.functions.times import parse_time
 from spokeline.plans.columns import with_computed
-from spokeline.plans.joins import lookup_strategy
-from spokeline.plans.workspace import materialize
+from spokeline.plans.joins import measured
 from spokeline.settings import SOURCE_KEY
 
 # Positions of year, month and day among a date's three fields, the likeliest order first.
@@ -39,9 +38,8 @@ def recover_times(trips: DataFrame) -> DataFrame:
     which most of its ambiguous values are real times that precede their landing. A value that does
     not fit its source's order takes the likeliest one that it does fit, and otherwise stays null.
     """
-    orders = materialize(source_orders(trips))
     columns = ["row_id", *SOURCE_KEY, "start_date", "end_date"]
-    rides = trips.select(*columns).join(orders.hint(lookup_strategy(orders)), SOURCE_KEY, "left")
+    rides = trips.select(*columns).join(measured(source_orders(trips)), SOURCE_KEY, "left")
     for side in ("start", "end"):
         voted = [f"IF(source_order = '{order}', {order}, NULL)" for order in FIELD_ORDERS]
         fitting = " ".join(f"WHEN {form} IS NOT NULL THEN '{form}'" for form in FORMS)

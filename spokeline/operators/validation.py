@@ -22,7 +22,7 @@ from spokeline.sources.trip_files import HAS_DUPLICATE_COLUMN, HAS_ROLE, lacks_a
 def examined(
     archives: DataFrame, systems: Sequence[System], aliases: Mapping[str, str]
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Unpack and judge a landing manifest that has the source identity.
+    """Unpack and check a landing manifest that has the source identity.
 
     Yields the archives :func:`with_status`, and their members with roles and column names. The
     members' files are staged in scratch space until the block ends.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.sql import is_in, quoted
+from spokeline.plans.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.spokeline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -28,6 +29,16 @@ def lookup_strategy(table: DataFrame) -> str:
     return BROADCAST if bytes_in_memory(table) <= limit else SORT_MERGE
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Compute a derived lookup table and give it the join hint that its real size calls for.
+
+    Spark takes an aggregate of the trips to be as large as they are, and would shuffle the other
+    side of the join before it finds out.
+    """
+    table = materialize(table)
+    return table.hint(lookup_strategy(table))
+
+
 def bytes_in_memory(table: DataFrame) -> int:
     """Measure a flat table as Spark rows: eight bytes per row and per field, plus the text."""
     types = table.dtypes
@@ -46,5 +57,5 @@ def in_partitions(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str
     touched = rows.select(*partition_by).distinct().selectExpr(f"{partition} AS _touched")
     listed = touched.take(MAX_LISTED_PARTITIONS + 1)
     if len(listed) > MAX_LISTED_PARTITIONS:
-        return stored.join(touched, F.expr(f"{partition} = _touched"), "left_semi")
+        return stored.join(measured(touched), F.expr(f"{partition} = _touched"), "left_semi")
     return stored.where(is_in(partition, [row[0] for row in listed]))

@@ -18,12 +18,13 @@ from spokeline.sources.tables import Tables
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its stations, start and end time features and nearest holidays."""
     tables = Tables(spark, data_dir)
-    return enrich(
-        tables["trips"].drop("landed_at"),
-        tables["stations"].drop("landed_at"),
-        tables["holiday_dates"],
-        tables.systems,
-    )
+    return enriched_from(tables, tables["trips"])
+
+
+def enriched_from(tables: Tables, trips: DataFrame, *, by_source: bool = False) -> DataFrame:
+    """Some of the stored trips, enriched from the other stored tables."""
+    records, lists = trips.drop("landed_at"), tables["stations"].drop("landed_at")
+    return enrich(records, lists, tables["holiday_dates"], tables.systems, by_source=by_source)
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:

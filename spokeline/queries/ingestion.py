@@ -59,9 +59,9 @@ def validate_archives(
     tables = Tables(spark, data_dir)
     with _landed(tables) as manifest:
         landed = with_source_identity(manifest)
-        with validation.examined(landed, tables.systems, tables.aliases) as (judged, _):
-            _store(spark, output_dir).report_refused(judged)
-    return judged.select("archive_id", *SOURCE_KEY, "ext", "status")
+        with validation.examined(landed, tables.systems, tables.aliases) as (checked, _):
+            _store(spark, output_dir).report_refused(checked)
+    return checked.select("archive_id", *SOURCE_KEY, "ext", "status")
 
 
 def ingest_sources(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

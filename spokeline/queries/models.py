@@ -1,4 +1,4 @@
-"""Models that learn from the trips before a cutoff date and are judged on those after it.
+"""Models that learn from the trips before a cutoff date and are tested on those after it.
 
 Each query stores its report (held-out quality beside a simple baseline's, or the cluster centres)
 at ``report_dir``, by default in a new scratch folder.

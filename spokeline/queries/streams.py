@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeline.analytics.quality import RIDE_IDENTITY
 from spokeline.jobs.unpacked import Recipe
 from spokeline.plans.workspace import materialize, new_folder, scratch_folder
 from spokeline.queries.discovery import stored_years
@@ -64,24 +65,28 @@ def stream_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(records: DataFrame, folder: str) -> StreamJob:
         return trips.enrich_stream(records.drop("landed_at"), stations, holidays, tables.systems, folder)
 
-    return _replay_trips(tables, job)
+    return _replay_trips(tables["trips"], job)
 
 
 def stream_station_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per station and day, kept up to date however late a source lands."""
-    return _replay_trips(Tables(spark, data_dir), trips.count_departures).drop("start_month")
+    columns = ["landed_at", "system_tag", "start_date", "start_station_code"]
+    records = Tables(spark, data_dir)["trips"].select(*columns)
+    return _replay_trips(records, trips.count_departures).drop("start_month")
 
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride once, although overlapping sources deliver it again."""
-    return _replay_trips(Tables(spark, data_dir), trips.pass_distinct_rides)
+    records = Tables(spark, data_dir)["trips"].select("landed_at", "row_id", *RIDE_IDENTITY)
+    return _replay_trips(records, trips.pass_distinct_rides)
 
 
 def stream_bike_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known station of every bike, although trips arrive out of order."""
-    return _replay_trips(Tables(spark, data_dir), trips.track_bikes)
+    columns = ["landed_at", "row_id", "system_tag", "bike_id", "end_date", "end_station_code"]
+    return _replay_trips(Tables(spark, data_dir)["trips"].select(*columns), trips.track_bikes)
 
 
-def _replay_trips(tables: Tables, job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
-    folder = new_folder(tables.spark, "trip-stream")
-    return replay(tables["trips"], "landed_at", lambda records: job(records, folder))
+def _replay_trips(records: DataFrame, job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
+    folder = new_folder(records.sparkSession, "trip-stream")
+    return replay(records, "landed_at", lambda arriving: job(arriving, folder))

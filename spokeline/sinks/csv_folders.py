@@ -23,26 +23,17 @@ _DIALECT = {
 }
 
 
-def write_sources(
-    rows: DataFrame,
-    path: str,
-    chunk_size: int | None = DEFAULT_CHUNK_SIZE,
-    *,
-    clustered: bool = False,
-) -> None:
+def write_sources(rows: DataFrame, path: str, chunk_size: int | None = DEFAULT_CHUNK_SIZE) -> None:
     """Replace the folders of the sources in ``rows`` and leave all others as they are.
 
-    No folder changes until every task has finished, so a failed write can simply be repeated.
+    No folder changes until every task has finished, so a failed write can simply be repeated. Each
+    task writes a file per source that it holds, so ``rows`` should come gathered by source.
 
     Args:
         chunk_size: Most rows in one file, or None for no limit.
-        clustered: Each task already holds few sources. Otherwise rows are rebalanced by source
-            first, which avoids a small file per task and source and still splits a large source.
     """
     if chunk_size is not None and chunk_size < 1:
         raise ValueError(f"chunk_size must be positive, not {chunk_size}")
-    if not clustered:
-        rows = rows.hint("rebalance", *SOURCE_KEY)
     _writer(rows).option("maxRecordsPerFile", chunk_size or 0).csv(path, header=True)
 
 

@@ -38,6 +38,11 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).save(mode="append")
 
+    def append_if_any(self, rows: DataFrame) -> None:
+        """Append rows that are cheap to compute twice; with none, not even an empty file is added."""
+        if not rows.isEmpty():
+            self.append(rows)
+
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``batch`` touches by ``combine(their rows, batch)``."""
         if not self.partition_by:

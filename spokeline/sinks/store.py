@@ -76,16 +76,16 @@ class TripStore:
         """Take over the ledger of earlier runs, so that their sources are not ingested again."""
         known = self.ledger.read()
         entries = finished.join(known, SOURCE_KEY, "left_anti")
-        self.ledger.append(entries.unionByName(known.limit(0), allowMissingColumns=True))
+        self.ledger.append_if_any(entries.unionByName(known.limit(0), allowMissingColumns=True))
 
     def record(self, outcome: DataFrame) -> None:
         """Enter the chosen archives of a run in the ledger. Their output must be complete."""
-        self.ledger.append(outcome.where("chosen").selectExpr("*", "localtimestamp() AS done_at"))
+        self.ledger.append_if_any(outcome.where("chosen").selectExpr("*", "localtimestamp() AS done_at"))
 
     def report_refused(self, outcome: DataFrame) -> None:
         """Note the refused archives of a run, each once however often it is tried."""
         refused = outcome.where("status != 'ok'")
-        self.refused.append(refused.join(self.refused.read(), ["archive_id", "status"], "left_anti"))
+        self.refused.append_if_any(refused.join(self.refused.read(), ["archive_id", "status"], "left_anti"))
 
     def report_pending(self, system_tag: str, links: DataFrame) -> None:
         """Note which of a system's wanted links are still to be fetched."""

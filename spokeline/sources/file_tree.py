@@ -28,6 +28,7 @@ def list_files(spark: SparkSession, root: str, shared_levels: int = 2) -> DataFr
     root = qualify(spark, root)
 
     def descend(path: str, n_bytes: int | None, modified_at, to_bottom: bool) -> Iterator[tuple]:
+        """Pass a file on, and replace a folder, which has no size, by its entries."""
         if n_bytes is not None:
             yield path, n_bytes, modified_at
             return
@@ -37,7 +38,7 @@ def list_files(spark: SparkSession, root: str, shared_levels: int = 2) -> DataFr
             elif entry.type == fs.FileType.Directory and not to_bottom:
                 yield f"{path}{name}/", None, None
 
-    entries = spark.sql("SELECT '' path, BIGINT(NULL) n_bytes, localtimestamp() modified_at")
+    entries = spark.sql("SELECT '' path, BIGINT(NULL) n_bytes, CAST(NULL AS TIMESTAMP_NTZ) modified_at")
     for level in range(shared_levels + 1):
         entries = expand_rows(
             entries.repartition(spark.sparkContext.defaultParallelism) if level else entries,

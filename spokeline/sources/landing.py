@@ -15,9 +15,6 @@ from spokeline.plans.file_tasks import expand_rows
 from spokeline.plans.workspace import materialize, qualify
 from spokeline.sources import file_tree, storage
 
-MANIFEST_SCHEMA = """archive_id bigint, system_tag string, url string, landed_at timestamp_ntz,
-    location string, n_bytes bigint"""
-
 
 def land_table(archives: DataFrame, folder: str) -> DataFrame:
     """Write the ``content`` of each row of a table of downloads to a file; gives the manifest."""

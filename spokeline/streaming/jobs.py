@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokeline.sinks.parquet_tables import ParquetTable
+from spokeline.sinks.parquet_tables import ParquetTable, empty_frame
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,11 @@ def each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, mode: str = "append"
 ) -> DataStreamWriter:
     """Pass each batch and its number to ``handle``, which must tolerate a repeat."""
-    return _writer(rows, folder).outputMode(mode).foreachBatch(handle)
+    # A batch arrives in a copy of the session, where a stateful stream turns adaptive execution off
+    # and all code is compiled anew. A union with no rows brings it back into the caller's session.
+    home = empty_frame(rows.sparkSession, rows.schema)
+    writer = _writer(rows, folder).outputMode(mode)
+    return writer.foreachBatch(lambda batch, batch_id: handle(home.union(batch), batch_id))
 
 
 def put_batch(rows: DataFrame, batch_id: int, path: str) -> None:

@@ -1,6 +1,7 @@
 """The entry point, with a folder of made-up downloads standing in for a publisher's site."""
 
 import json
+from datetime import date
 
 import pytest
 
@@ -9,7 +10,7 @@ from spokeline.jobs.configured import JobConfig, run_job, year_ranges
 from spokeline.sinks.store import TripStore
 from tests.support.awkward_tables import CODED
 from tests.support.compare import assert_rows
-from tests.support.tables import zipped
+from tests.support.tables import frame, zipped
 
 
 @pytest.mark.parametrize(
@@ -62,12 +63,15 @@ def test_given_urls_are_found_in_a_landing_folder_by_file_name(spark, tmp_path):
     (tmp_path / "landing/elm/monday").mkdir(parents=True)
     for name in ("monday/a%201.csv", "unasked.csv"):
         (tmp_path / "landing/elm" / name).write_text(CODED)
+    frame(spark, "holiday_dates", [("isle", date(2019, 6, 1), "Own")]).write.parquet(str(tmp_path / "days"))
     config = JobConfig(
         years="1999",
+        holidays=str(tmp_path / "days"),
         data_dir=str(tmp_path),
-        systems=[{"system_tag": "elm", "region": "US-NY"}],
+        systems=[{"system_tag": "elm", "region": "isle"}],
         landing_dir=str(tmp_path / "landing"),
         urls=["https://a.example/a%201.csv", "https://a.example/b.zip"],
     )
     account = run_job(spark, "elm", config).select("source_id", "status", "n_rows")
     assert_rows(account, [("a%201", "written", 3), ("b", "pending", None)])
+    assert TripStore(spark, str(tmp_path / "elm")).trips().first().prev_holiday == "Own"

@@ -58,12 +58,12 @@ def test_later_runs_retry_refused_sources_and_touch_nothing_else(spark, store, i
     archives = [("a.zip", GOOD), ("b.zip", GOOD[:50])]
     ingest = ingest_with()
     ingest.run(land(*archives))
-    before = file_versions(store.trips_path)
+    before = file_versions(store.root)
     assert ingest.run(land(*archives)).where("chosen").count() == 0
-    assert file_versions(store.trips_path) == before
+    assert file_versions(store.root) == before
 
     ingest.run(land(*archives, ("a.csv", NAMED.encode()), ("b.zip", GOOD)))
-    assert before.items() < file_versions(store.trips_path).items()
+    assert before.items() < file_versions(store.root).items()
     assert_rows(store.ledger.read().select("source_id", "archive_id"), [("a", 0), ("b", 3)])
     assert_rows(store.refused.read().select("archive_id", "status"), [(1, "bad_archive")])
     assert_rows(store.quarantined().select("source_id", "record"), [("a", OVERLONG), ("b", OVERLONG)])
