@@ -8,6 +8,9 @@ Moving a station changes modularity by at most twice its share of the trips. Con
 leaves the few *heavy* stations, for which that could exceed the tolerance, in groups of their own.
 A division of the summary that no move and no merger improves is then within the tolerance of a
 local optimum of the whole network.
+
+Below, a *tie* is a route seen from either of its stations, ``n_ends`` is twice the system's trips,
+and a group's *volume* is the sum of its stations' trips.
 """
 
 from __future__ import annotations
@@ -65,7 +68,9 @@ def _to_groups(ties: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _summary(ties: DataFrame, stations: DataFrame) -> DataFrame:
-    return _to_groups(ties, stations).groupBy(*_GROUP, "other_id").agg(*exprs("sum(weight) AS weight"))
+    """The ties between and within groups."""
+    grouped = _to_groups(ties, stations).groupBy(*_GROUP, "other_id", "n_ends")
+    return spill(grouped.agg(*exprs("sum(weight) AS weight")))
 
 
 def _volumes(stations: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def _contract(ties: DataFrame, stations: DataFrame, max_groups: int) -> DataFram
     if stations.groupBy("system_tag").count().where(f"count > {max_groups}").isEmpty():
         return stations
     for step in itertools.count():
-        between = spill(_summary(ties, stations).where("group_id != other_id"))
+        between = _summary(ties, stations).where("group_id != other_id").drop("n_ends")
         sizes = between.select(*_GROUP).distinct().groupBy("system_tag").count()
         crowded = spill(sizes.where(f"count > {max_groups}"))
         if crowded.isEmpty():
@@ -125,11 +130,7 @@ def _refine(ties: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _divide(ties: DataFrame, stations: DataFrame) -> DataFrame:
     """Regroup the stations by zone. A group without neighbours is a zone as it stands."""
-    summary = spill(
-        _to_groups(ties, stations)
-        .groupBy(*_GROUP, "other_id", "n_ends")
-        .agg(*exprs("sum(weight) AS weight"))
-    )
+    summary = _summary(ties, stations)
     connected = summary.where("group_id != other_id").select(*_GROUP).distinct()
     zones = (
         summary.join(connected, _GROUP, "left_semi")

@@ -6,9 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokeline.functions.sql import is_in, quoted
-from spokeline.operators.columns import make_room, rename
+from spokeline.functions.sql import is_in
+from spokeline.operators.columns import make_room
 from spokeline.operators.enrich import enrich
 from spokeline.plans.concurrency import concurrently
 from spokeline.plans.joins import SORT_MERGE, lookup_strategy
@@ -20,6 +21,7 @@ from spokeline.sinks.store import OUTPUT_COLUMN_TYPES
 from spokeline.sources import csv_files, trip_files
 
 MAX_OWN_COLUMNS = 200
+# No canonical name has a space, so this one cannot clash.
 OVERFLOW_COLUMN = "further columns"
 
 
@@ -66,28 +68,39 @@ def write_enriched(files: DataFrame, recipe: Recipe, path: str) -> DataFrame:
     usable = trip_files.usable_trip_files(files)
     stations, own = concurrently(
         files.sparkSession,
-        lambda: materialize(trip_files.read_stations(files, recipe.station_columns)),
+        lambda: _stations(files, recipe),
         lambda: _own_columns(usable),
     )
-    overflow = OVERFLOW_COLUMN if len(own) > MAX_OWN_COLUMNS else None
-    own = own[:MAX_OWN_COLUMNS]
-    records = csv_files.read_records(usable, SOURCE_KEY, trip_files.TRIP_COLUMNS + own, overflow)
-    # The publishers' names may be empty or clash with ours, so they are set aside until the end.
-    slots = [f"_own_{i}" for i in range(len(own) + bool(overflow))]
-    enriched = recipe.enrich(records.toDF(*SOURCE_KEY, *trip_files.TRIP_COLUMNS, *slots), stations)
-    common = [*SOURCE_KEY, *OUTPUT_COLUMN_TYPES]
-    common += [name for name in enriched.columns if name not in common + slots]
-    free_names = make_room(own, [*common, ""])
-    rows = enriched.selectExpr(
-        *common,
-        *slots[: len(own)],
-        *([f"to_json(map_from_entries({slots[-1]})) AS {quoted(overflow)}"] if overflow else []),
+    records = csv_files.read_records(
+        usable, SOURCE_KEY, trip_files.TRIP_COLUMNS + own[:MAX_OWN_COLUMNS], others=OVERFLOW_COLUMN
     )
-    rows = rename(rows, {slot: free_names.get(name, name) for slot, name in zip(slots, own)})
-    csv_folders.write_sources(rows, path, recipe.chunk_size)
+    if len(own) > MAX_OWN_COLUMNS:
+        records = records.withColumn(OVERFLOW_COLUMN, F.to_json(F.map_from_entries(OVERFLOW_COLUMN)))
+    else:
+        records = records.drop(OVERFLOW_COLUMN)
+    csv_folders.write_sources(_enriched_in_output_order(records, stations, recipe), path, recipe.chunk_size)
     return stations
 
 
+def _enriched_in_output_order(records: DataFrame, stations: DataFrame, recipe: Recipe) -> DataFrame:
+    """A publisher's names may be empty or clash with ours, so they are set aside until the end."""
+    known = [*SOURCE_KEY, *trip_files.TRIP_COLUMNS]
+    own = records.columns[len(known) :]
+    slots = [f"_own_{i}" for i in range(len(own))]
+    enriched = recipe.enrich(records.toDF(*known, *slots), stations)
+    ours = [*SOURCE_KEY, *OUTPUT_COLUMN_TYPES]
+    ours += [name for name in enriched.columns if name not in ours + slots]
+    new_names = make_room(own, [*ours, ""])
+    return enriched.selectExpr(*ours, *slots).toDF(*ours, *(new_names.get(name, name) for name in own))
+
+
+def _stations(files: DataFrame, recipe: Recipe) -> DataFrame:
+    """The station lists; without a system that has any, a table that the optimizer knows is empty."""
+    stations = trip_files.read_stations(files, recipe.station_columns)
+    expected = any(system.station_token is not None for system in recipe.systems)
+    return materialize(stations) if expected else stations.limit(0)
+
+
 def _own_columns(usable: DataFrame) -> list[str]:
     """The commonest column names beyond the known ones: one more than fit, if there are so many."""
     counts = (

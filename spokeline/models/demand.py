@@ -72,6 +72,7 @@ def expected_trips(days: DataFrame, holidays: DataFrame, systems: Sequence[Syste
 
 
 def _fit_system(days: pa.Table) -> pa.Table:
+    """Newton's method for a ridge-penalised Poisson regression, starting from the mean."""
     days = days.sort_by("dt")
     training = days["is_training"].to_numpy()
     counts = days["n_trips"].to_numpy()[training]

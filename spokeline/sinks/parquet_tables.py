@@ -33,6 +33,8 @@ class ParquetTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, once all of them are written."""
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions; publish a new version of it instead")
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
@@ -45,8 +47,6 @@ class ParquetTable:
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``batch`` touches by ``combine(their rows, batch)``."""
-        if not self.partition_by:
-            raise ValueError("Only a partitioned table can be rewritten while it is read")
         if not self.exists():
             self.replace_partitions(combine(self.read(), batch))
             return

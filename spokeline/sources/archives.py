@@ -16,7 +16,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from typing import IO
+from typing import IO, NamedTuple
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from pyspark.sql import DataFrame
@@ -28,10 +28,23 @@ from spokeline.settings import SOURCE_KEY
 from spokeline.sources import csv_files, storage
 from spokeline.sources.file_tree import JUNK_FOLDER
 
-_MEMBER_COLUMNS = f"""fault string, file_path string, location string, n_bytes bigint,
-    sha256 string, is_utf8 boolean, {csv_files.HEADER_COLUMNS}"""
 # Each range reads the archive's whole directory, so their number must not grow with the archive.
 _MOST_RANGES = 16_384
+_MEMBER_COLUMNS = f"""file_path string, location string, n_bytes bigint, is_utf8 boolean,
+    {csv_files.HEADER_COLUMNS}, sha256 string, fault string"""
+
+
+class _Member(NamedTuple):
+    """One row of ``_MEMBER_COLUMNS``."""
+
+    file_path: str | None = None
+    location: str | None = None
+    n_bytes: int | None = None
+    is_utf8: bool | None = None
+    header: str | None = None
+    records_start: int | None = None
+    sha256: str | None = None
+    fault: str | None = None
 
 
 def unpack(archives: DataFrame, staging: str, *, stage_bare_files: bool = False) -> DataFrame:
@@ -50,14 +63,15 @@ def unpack(archives: DataFrame, staging: str, *, stage_bare_files: bool = False)
     """
     staging = qualify(archives.sparkSession, staging)
 
-    def unpack_range(archive_id, name, ext, location, n_bytes, start, end) -> Iterator[tuple]:
+    def unpack_range(archive_id, name, ext, location, n_bytes, start, end) -> Iterator[_Member]:
         folder = f"{staging}/{archive_id}"
         if ext == "zip":
             yield from _unzip_range(location, n_bytes, range(start, end), folder)
         elif not stage_bare_files:
+            # The first range reports the file; a later one does so only to refuse its encoding.
             is_utf8 = _is_utf8(csv_files.read_blocks(location, start, end))
             if start == 0 or not is_utf8:
-                yield None, name, location, n_bytes, None, is_utf8, *csv_files.read_header(location)
+                yield _Member(name, location, n_bytes, is_utf8, *csv_files.read_header(location))
         elif start == 0:
             with storage.open_file(location) as content:
                 yield _stage(content, name, 0, folder)
@@ -77,7 +91,7 @@ def intact_members(members: DataFrame) -> DataFrame:
     return members.join(bad, "archive_id", "left_anti").drop("fault")
 
 
-def _unzip_range(location: str, n_bytes: int, offsets: range, folder: str) -> Iterator[tuple]:
+def _unzip_range(location: str, n_bytes: int, offsets: range, folder: str) -> Iterator[_Member]:
     try:
         with storage.open_file(location) as file, ZipFile(file) as archive:
             members = _files_in(archive)
@@ -94,7 +108,7 @@ def _unzip_range(location: str, n_bytes: int, offsets: range, folder: str) -> It
     except Exception as error:
         if not _is_damage(error):
             raise
-        yield f"{type(error).__name__}: {error}", *[None] * 7
+        yield _Member(fault=f"{type(error).__name__}: {error}")
 
 
 def _is_damage(error: Exception) -> bool:
@@ -127,7 +141,7 @@ def _open_member(archive: ZipFile, member: ZipInfo) -> Iterator[IO[bytes]]:
                 yield unwrapped
 
 
-def _stage(content: IO[bytes], path: str, number: int, folder: str) -> tuple:
+def _stage(content: IO[bytes], path: str, number: int, folder: str) -> _Member:
     location = f"{folder}/{storage.numbered_name(number, path.rpartition('/')[2])}"
     digest = hashlib.sha256()
 
@@ -140,7 +154,7 @@ def _stage(content: IO[bytes], path: str, number: int, folder: str) -> tuple:
     with storage.create_file(location) as output:
         is_utf8 = _is_utf8(copied_blocks())
         n_bytes = output.tell()
-    return None, path, location, n_bytes, digest.hexdigest(), is_utf8, *csv_files.read_header(location)
+    return _Member(path, location, n_bytes, is_utf8, *csv_files.read_header(location), digest.hexdigest())
 
 
 def _is_utf8(blocks: Iterable[bytes]) -> bool:

@@ -20,7 +20,9 @@ UNFINISHED_SUFFIX = ".unfinished"
 
 _LOCATION = re.compile(r"(?:([a-z][a-z0-9+.-]*):(?://([^/]*))?(?=/))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECT_STORES = ("s3", "gcs")
 _UNSAFE_IN_NAME = re.compile(r"\A[._]|[\x00-\x1f%+/:\\*?\[\]{}=]")
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def safe_name(text: str) -> str:
@@ -51,19 +53,25 @@ def open_file(location: str) -> io.BufferedReader:
 
 @contextmanager
 def create_file(location: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears whole or not at all, so that a task can be lost or run twice."""
+    """Write a file that appears whole or not at all, so that a task can be lost or run twice.
+
+    An object store shows a file only once it is closed. Elsewhere it is renamed into place.
+    """
     filesystem, path = _resolve(location)
-    folder = path.rpartition("/")[0]
-    filesystem.create_dir(folder, recursive=True)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
-    output = filesystem.open_output_stream(unfinished, compression=None)
+    draft = path
+    if filesystem.type_name not in _OBJECT_STORES:
+        folder = path.rpartition("/")[0]
+        filesystem.create_dir(folder, recursive=True)
+        draft = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
+    output = filesystem.open_output_stream(draft, compression=None)
     try:
         with output:
             yield output
-    except Exception:
-        filesystem.delete_file(unfinished)
+    except BaseException:
+        filesystem.delete_file(draft)
         raise
-    filesystem.move(unfinished, path)
+    if draft != path:
+        filesystem.move(draft, path)
 
 
 def create_folder(location: str) -> None:
@@ -86,5 +94,7 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if scheme in (None, "file"):
         return fs.LocalFileSystem(), path
     root_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
-    filesystem, root = fs.FileSystem.from_uri(root_uri)
+    if root_uri not in _connections:
+        _connections[root_uri] = fs.FileSystem.from_uri(root_uri)
+    filesystem, root = _connections[root_uri]
     return filesystem, root.rstrip("/") + path

@@ -8,7 +8,7 @@ import zipfile
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import cached_property
+from functools import cache, cached_property
 
 from tests.support.tables import read_table
 
@@ -20,6 +20,7 @@ _FORMATS = [
 ]
 
 
+@cache
 def read_time(text):
     whole = re.sub(r"(:\d\d:\d\d)\.\d+\Z", r"\1", (text or "").strip(" "))
     for form in _FORMATS:
