@@ -1,6 +1,8 @@
-"""Finding the ready-made queries."""
+"""Finding and running the ready-made queries."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 
 def queries_in(*modules):
@@ -15,3 +17,22 @@ def queries_in(*modules):
         for _, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and required(function) == ["spark", "data_dir"]
     ]
+
+
+@contextmanager
+def started_ahead(spark, queries, folders):
+    """Yield ``answer(query, folder)``, with a few queries at a time already running in the background.
+
+    On small tables a query mostly waits for planning, so overlapping them shortens a run a lot.
+    """
+    pool = ThreadPoolExecutor(4)
+    runs = {(query, folder): pool.submit(query, spark, folder) for query in queries for folder in folders}
+
+    def answer(query, folder):
+        run = runs[query, folder]
+        return query(spark, folder) if run.cancel() else run.result()
+
+    try:
+        yield answer
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -16,10 +16,13 @@ from spokeline.queries import (
     ridership,
     streams,
 )
-from tests.support.queries import queries_in
+from tests.support.queries import queries_in, started_ahead
 from tests.support.tables import write_tables
 
-BATCH = (discovery, enrichment, estimates, files, graphs, ingestion, models, network, publishing)
+QUERIES = [
+    *queries_in(discovery, enrichment, estimates, files, graphs, ingestion),
+    *queries_in(models, network, publishing, quality, ridership, streams),
+]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +30,13 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("query", queries_in(*BATCH, quality, ridership, streams))
-def test_no_rows(spark, empty_dir, query):
+@pytest.fixture(scope="module")
+def answer(spark, empty_dir):
+    with started_ahead(spark, QUERIES, [empty_dir]) as answer:
+        yield answer
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_no_rows(answer, empty_dir, query):
     default_years = 4 * 15 if query is discovery.expand_year_ranges else 0
-    assert len(query(spark, empty_dir).collect()) == default_years
+    assert len(answer(query, empty_dir).collect()) == default_years

@@ -10,6 +10,14 @@ from spokeline.queries import ingestion, streams
 from tests.support import plain_listings
 from tests.support.compare import assert_rows
 from tests.support.plain_files import Folder
+from tests.support.queries import queries_in, started_ahead
+
+
+@pytest.fixture(scope="module")
+def answer(spark, sample_dir, awkward_dir):
+    queries = [streams.stream_ingest_archives, *queries_in(ingestion)]
+    with started_ahead(spark, queries, [sample_dir, awkward_dir]) as answer:
+        yield answer
 
 
 @pytest.fixture
@@ -17,22 +25,22 @@ def folder(tables_dir):
     return Folder(tables_dir)
 
 
-def test_members(spark, folder):
+def test_members(answer, folder):
     expected = [
         (a["archive_id"], f.path, *f.source, len(f.content), hashlib.sha256(f.content).hexdigest())
         for a in folder.archives
         for f in a["files"] or []
     ]
-    assert_rows(ingestion.expand_archives(spark, folder.path), expected)
+    assert_rows(answer(ingestion.expand_archives, folder.path), expected)
 
 
-def test_statuses(spark, folder):
-    assert_rows(ingestion.validate_archives(spark, folder.path), folder.archives)
+def test_statuses(answer, folder):
+    assert_rows(answer(ingestion.validate_archives, folder.path), folder.archives)
 
 
 @pytest.mark.parametrize("query", [ingestion.ingest_sources, streams.stream_ingest_archives])
-def test_all_landed_sources(spark, folder, query):
-    assert_rows(query(spark, folder.path), folder.ingested())
+def test_all_landed_sources(answer, folder, query):
+    assert_rows(answer(query, folder.path), folder.ingested())
 
 
 @pytest.mark.parametrize(
@@ -44,14 +52,14 @@ def test_all_landed_sources(spark, folder, query):
         (ingestion.ingest_two_city_system, "dogwood"),
     ],
 )
-def test_one_system_from_its_listing(spark, folder, query, tag):
+def test_one_system_from_its_listing(answer, folder, query, tag):
     links = plain_listings.all_links(folder)
     wanted = {link["url"] for link in links if link["system_tag"] == tag and link["matched_years"]}
     archives = [a for a in folder.archives if a["system_tag"] == tag and a["url"] in wanted]
-    assert_rows(query(spark, folder.path), folder.ingested(archives))
+    assert_rows(answer(query, folder.path), folder.ingested(archives))
 
 
-def test_every_listed_url_is_accounted_for(spark, folder):
+def test_every_listed_url_is_accounted_for(answer, folder):
     def has_year(url):
         return any(year in url for year in ("2017", "2019", "2020", "2021"))
 
@@ -71,10 +79,10 @@ def test_every_listed_url_is_accounted_for(spark, folder):
         }
         status = next((status for status, holds in applies.items() if holds), "superseded")
         expected.append((*key, link["source_id"], status, written.get(key)))
-    assert_rows(ingestion.run_configured_job(spark, folder.path), expected)
+    assert_rows(answer(ingestion.run_configured_job, folder.path), expected)
 
 
-def test_successive_runs(spark, folder):
+def test_successive_runs(answer, folder):
     expected = [
         {
             **archive,
@@ -83,15 +91,15 @@ def test_successive_runs(spark, folder):
         }
         for archive in folder.chosen()
     ]
-    assert_rows(ingestion.incremental_ingest(spark, folder.path), expected)
+    assert_rows(answer(ingestion.incremental_ingest, folder.path), expected)
 
 
-def test_restart_equals_an_uninterrupted_run(spark, folder):
+def test_restart_equals_an_uninterrupted_run(answer, folder):
     counts = Counter((row["system_tag"], row["source_id"], row["start_dt"]) for row in folder.ingested())
-    assert_rows(ingestion.resume_ingest(spark, folder.path), [(*key, n) for key, n in counts.items()])
+    assert_rows(answer(ingestion.resume_ingest, folder.path), [(*key, n) for key, n in counts.items()])
 
 
-def test_republished_sources(spark, folder):
+def test_republished_sources(answer, folder):
     folder.ledger = set()
     last = {archive["source"]: archive for archive in folder.chosen(folder.archives[::-1])}
     expected = []
@@ -100,4 +108,4 @@ def test_republished_sources(spark, folder):
         differs = both[0]["content"] != both[1]["content"]
         sizes = [len(folder.enriched(archive["files"])) for archive in both]
         expected.append((*first["source"], *(archive["archive_id"] for archive in both), differs, *sizes))
-    assert_rows(ingestion.replace_republished_sources(spark, folder.path), expected)
+    assert_rows(answer(ingestion.replace_republished_sources, folder.path), expected)
