@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from spokeline.functions.sql import is_in
 from spokeline.operators.columns import make_room
 from spokeline.operators.enrich import enrich
 from spokeline.plans.concurrency import concurrently
-from spokeline.plans.joins import SORT_MERGE, lookup_strategy
+from spokeline.plans.joins import BROADCAST, SORT_MERGE, lookup_strategy
 from spokeline.plans.workspace import materialize
-from spokeline.settings import DEFAULT_ALIASES, SOURCE_KEY, System
+from spokeline.settings import DEFAULT_ALIASES, SOURCE_KEY, System, has_station_lists
 from spokeline.sinks import csv_folders
 from spokeline.sinks.published import publish
 from spokeline.sinks.store import OUTPUT_COLUMN_TYPES
@@ -44,9 +44,8 @@ class Recipe:
     strict: bool = False
     station_columns: Sequence[str] = ()
 
-    def enrich(self, trips: DataFrame, stations: DataFrame | None) -> DataFrame:
-        """Enrich trips from files. They stay gathered by source, also if the joins shuffle them."""
-        strategy = None if stations is None else lookup_strategy(stations)
+    def enrich(self, trips: DataFrame, stations: DataFrame | None, strategy: str | None = None) -> DataFrame:
+        """Enrich trips from files. If ``strategy`` shuffles them, they are gathered by source again."""
         return enrich(
             trips,
             stations,
@@ -71,23 +70,34 @@ def write_enriched(files: DataFrame, recipe: Recipe, path: str) -> DataFrame:
         lambda: _stations(files, recipe),
         lambda: _own_columns(usable),
     )
-    records = csv_files.read_records(
-        usable, SOURCE_KEY, trip_files.TRIP_COLUMNS + own[:MAX_OWN_COLUMNS], others=OVERFLOW_COLUMN
-    )
-    if len(own) > MAX_OWN_COLUMNS:
-        records = records.withColumn(OVERFLOW_COLUMN, F.to_json(F.map_from_entries(OVERFLOW_COLUMN)))
+    if lookup_strategy(stations) == BROADCAST:
+        rows = _in_output_order(_read_all_columns(usable, own), stations, recipe, BROADCAST)
     else:
-        records = records.drop(OVERFLOW_COLUMN)
-    csv_folders.write_sources(_enriched_in_output_order(records, stations, recipe), path, recipe.chunk_size)
+        # Only the files that need the large lists are shuffled; the others go straight to the output.
+        listed = has_station_lists(recipe.systems)
+        with_lists = replace(recipe, systems=[s for s in recipe.systems if s.station_token is not None])
+        joined, direct = (_read_all_columns(usable.where(part), own) for part in (listed, f"NOT {listed}"))
+        rows = _in_output_order(joined, stations, with_lists, SORT_MERGE).union(
+            _in_output_order(direct, stations.limit(0), recipe, BROADCAST)
+        )
+    csv_folders.write_sources(rows, path, recipe.chunk_size)
     return stations
 
 
-def _enriched_in_output_order(records: DataFrame, stations: DataFrame, recipe: Recipe) -> DataFrame:
-    """A publisher's names may be empty or clash with ours, so they are set aside until the end."""
+def _read_all_columns(usable: DataFrame, own: list[str]) -> DataFrame:
+    columns = trip_files.TRIP_COLUMNS + own[:MAX_OWN_COLUMNS]
+    if len(own) <= MAX_OWN_COLUMNS:
+        return csv_files.read_records(usable, SOURCE_KEY, columns)
+    records = csv_files.read_records(usable, SOURCE_KEY, columns, others=OVERFLOW_COLUMN)
+    return records.withColumn(OVERFLOW_COLUMN, F.to_json(F.map_from_entries(OVERFLOW_COLUMN)))
+
+
+def _in_output_order(records: DataFrame, stations: DataFrame, recipe: Recipe, strategy: str) -> DataFrame:
+    """The enriched records. A publisher's names may clash with ours, so they are set aside meanwhile."""
     known = [*SOURCE_KEY, *trip_files.TRIP_COLUMNS]
     own = records.columns[len(known) :]
     slots = [f"_own_{i}" for i in range(len(own))]
-    enriched = recipe.enrich(records.toDF(*known, *slots), stations)
+    enriched = recipe.enrich(records.toDF(*known, *slots), stations, strategy)
     ours = [*SOURCE_KEY, *OUTPUT_COLUMN_TYPES]
     ours += [name for name in enriched.columns if name not in ours + slots]
     new_names = make_room(own, [*ours, ""])

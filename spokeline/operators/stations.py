@@ -105,7 +105,7 @@ def attach_stations(
     listed = has_station_lists(systems)
     stations = stations.where(listed)
     strategy = strategy or lookup_strategy(stations)
-    if strategy == BROADCAST:
+    if strategy == BROADCAST or all(system.station_token is not None for system in systems):
         joined = join_stations(trips, stations, strategy)
     else:
         joined = join_stations(trips.where(listed), stations, strategy).unionByName(
