@@ -16,8 +16,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow import fs
 
-UNFINISHED_SUFFIX = ".unfinished"
-
+_DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.unfinished")
 _LOCATION = re.compile(r"(?:([a-z][a-z0-9+.-]*):(?://([^/]*))?(?=/))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = ("s3", "gcs")
@@ -62,7 +61,7 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
     if filesystem.type_name not in _OBJECT_STORES:
         folder = path.rpartition("/")[0]
         filesystem.create_dir(folder, recursive=True)
-        draft = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
+        draft = f"{folder}/.{uuid.uuid4().hex}.unfinished"
     output = filesystem.open_output_stream(draft, compression=None)
     try:
         with output:
@@ -85,7 +84,7 @@ def list_folder(location: str, *, recursive: bool = False) -> Iterator[tuple[str
     filesystem, path = _resolve(location.rstrip("/"))
     selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
     for entry in filesystem.get_file_info(selector):
-        if not entry.path.endswith(UNFINISHED_SUFFIX):
+        if not _DRAFT_NAME.fullmatch(entry.base_name):
             yield entry.path[len(path) + 1 :], entry
 
 

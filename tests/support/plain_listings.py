@@ -38,8 +38,8 @@ def _links(folder, kind, select):
 
 def links_by_class(folder):
     def select(element, system):
-        classes, wanted = element["attrs"].get("class", "").split(), system["link_class"].split()
-        matches = wanted[0] in classes if len(wanted) == 1 else classes == wanted
+        classes, wanted = element["attrs"].get("class", "").split(), (system["link_class"] or "").split()
+        matches = wanted and (wanted[0] in classes if len(wanted) == 1 else classes == wanted)
         return matches and "href" in element["attrs"] and {"url": element["attrs"]["href"]}
 
     return list(_links(folder, "html", select))
