@@ -54,7 +54,7 @@ def build_index(vectors: DataFrame, *, min_bits: int = 256, seed: int = 0) -> Co
     if len(sums) > MAX_DIMENSIONS:
         raise ValueError(f"Vectors may have {MAX_DIMENSIONS} dimensions at most")
     n_vectors = max((row.n for row in sums), default=0)
-    centroid = np.array([row.total / n_vectors for row in sorted(sums)])
+    centroid = np.array([row.total / n_vectors for row in sorted(sums)] or [0.0])
     bits = -(-max(len(centroid), min_bits) // 64) * 64
     rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(centroid))))[0].T
     space = vectors.sparkSession.sparkContext.broadcast((centroid, rotation.astype(np.float32)))
