@@ -1,8 +1,8 @@
 """Quality rules: plain text statistics, and bands of normal perplexity for each language.
 
-A text is scored twice: as a sequence of bytes, and as a sequence of word shapes. The first finds noise and
-foreign text. But the model is counted from the corpus itself, so it also learns the spelling of any junk
-that the corpus has much of. Menus, tables and keyword lists still stand out by their monotonous shapes.
+A text is scored twice: as a sequence of bytes, and as a sequence of word shapes. The first finds noise. But
+the model is counted from the corpus itself, so it also learns the spelling of any junk that is regular.
+Menus, tables and keyword lists still stand out by their monotonous shapes.
 """
 
 from __future__ import annotations
