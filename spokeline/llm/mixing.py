@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from spokeline.functions.sql import exprs, quoted
 from spokeline.llm.entropy_balancing import Constraints, tilted_rates
-from spokeline.llm.staging import lookup, stage
+from spokeline.llm.staging import lookup, shuffled, stage
 from spokeline.plans.windows import with_running_total
 from spokeline.sources.tables import inline_table
 
@@ -61,7 +61,7 @@ def plan_copies(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Each row with all its columns, as many times as :func:`plan_copies` says."""
-    copies = lookup(_copies_of_distinct_rows(docs, mixture).where("copies > 0").select("row_key", "copies"))
+    copies = shuffled(_copies_of_distinct_rows(docs, mixture).where("copies > 0").select("row_key", "copies"))
     return (
         docs.selectExpr("struct(*) AS document", f"{_row_key(mixture)} AS row_key")
         .join(copies, "row_key")

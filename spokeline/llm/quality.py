@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.sql import exprs
 from spokeline.llm import language_model
-from spokeline.llm.staging import lookup, stage
+from spokeline.llm.staging import lookup, shuffled, stage
 from spokeline.llm.texts import (
     Texts,
     among,
@@ -111,7 +111,7 @@ def drop_rejected(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     rejected = judge(docs, bands).where("NOT kept").select("doc_id", "lang", "text_hash").distinct()
     same_row = """docs.doc_id <=> rejected.doc_id AND docs.lang <=> rejected.lang
                   AND xxhash64(docs.text) = rejected.text_hash"""
-    return docs.alias("docs").join(lookup(rejected).alias("rejected"), F.expr(same_row), "left_anti")
+    return docs.alias("docs").join(shuffled(rejected).alias("rejected"), F.expr(same_row), "left_anti")
 
 
 def _norm(view: str, bands: Bands) -> list[str]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spokeline.functions.sql import exprs
-from spokeline.llm.staging import id_and_text, lookup, stage
+from spokeline.llm.staging import id_and_text, shuffled, stage
 from spokeline.llm.texts import (
     Slices,
     Texts,
@@ -105,8 +105,8 @@ def _spans_seen_earlier(docs: DataFrame, rule: SpanRule) -> DataFrame:
         .where("n_documents > 1")
         .drop("n_documents")
     )
-    later = spans.join(lookup(shared), "span").where("doc_id > first_id")
-    return stage(later.groupBy("doc_id").agg(*exprs("collect_set(span) AS spans")))
+    later = spans.join(shuffled(shared), "span").where("doc_id > first_id")
+    return shuffled(later.groupBy("doc_id").agg(*exprs("collect_set(span) AS spans")))
 
 
 def _find_spans(texts: Texts, rule: SpanRule) -> _Spans:

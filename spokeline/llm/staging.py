@@ -1,20 +1,32 @@
-"""Intermediate tables in the shared scratch space, and joins that depend on their measured size."""
+"""Intermediate tables in the shared scratch space, and how they are joined.
+
+Adaptive execution splits the hot keys of a join only if no aggregate feeds it directly, which is one more
+reason to store an aggregate first.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.plans.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT, lookup_strategy
+from spokeline.plans.joins import (
+    BROADCAST,
+    BROADCAST_LIMIT_SETTING,
+    DEFAULT_BROADCAST_LIMIT,
+    SORT_MERGE,
+    bytes_in_memory,
+)
 from spokeline.plans.workspace import spill
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A broadcast hash table takes this many times the bytes of the narrow rows in it.
+_HASH_TABLE_FACTOR = 6
 
 
 def stage(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to a scratch table, and let Spark release the shuffle files that led to it.
 
-    Later steps read the table, so they survive the loss of any executor, and a job needs the disk of
-    its largest step rather than that of all steps together.
+    Later steps read the table, so they survive the loss of any executor, and a job needs the shuffle disk
+    of its largest step rather than that of all steps together.
     """
     settings = frame.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
@@ -25,13 +37,19 @@ def stage(frame: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def shuffled(frame: DataFrame) -> DataFrame:
+    """Stage one side of a join that grows in step with the corpus, and so is never broadcast."""
+    return stage(frame).hint(SORT_MERGE)
+
+
 def sized(table: DataFrame) -> DataFrame:
     """Prepare a flat, stored table for a join: broadcast if it is measured to fit, and else shuffled."""
-    return table.hint(lookup_strategy(table))
+    fits = _HASH_TABLE_FACTOR * bytes_in_memory(table) <= broadcast_limit(table.sparkSession)
+    return table.hint(BROADCAST if fits else SORT_MERGE)
 
 
 def lookup(frame: DataFrame) -> DataFrame:
-    """Stage and size a table. Adaptive execution splits hot keys only if no aggregate feeds the join."""
+    """Stage and size one side of a join that is usually small."""
     return sized(stage(frame))
 
 
