@@ -29,6 +29,11 @@ def is_in(value: str, choices: Iterable[str]) -> str:
     return f"({value} IN ({listed}))" if listed else "false"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """An array literal, which has its type even if it is empty."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS ARRAY<STRING>)"
+
+
 def lookup(key: str, mapping: Mapping[str, str | None]) -> str:
     """The text that ``mapping`` gives ``key``, or null."""
     pairs = [f"{literal(k)}, {literal(v)}" for k, v in mapping.items() if v is not None]

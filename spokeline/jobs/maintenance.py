@@ -10,21 +10,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spokeline.functions.sql import exprs, is_in, nulls_last
+from spokeline.functions.sql import exprs, is_in, nulls_last, quoted
 from spokeline.operators.holidays import HOLIDAY_COLUMNS, join_calendar
 from spokeline.operators.stations import with_clean_codes
-from spokeline.plans.joins import in_partitions
+from spokeline.plans.joins import in_partitions, measured
 from spokeline.plans.workspace import materialize
 from spokeline.settings import STATION_KEY, System
-from spokeline.sinks.parquet_tables import ParquetTable
+from spokeline.sinks.parquet_tables import DEFAULT_BUCKETS, ParquetTable, with_bucket
 
-_RIDE_KEY = ["system_tag", "ride_id"]
+_RIDE_KEY = ["system_tag", "_ride"]
 
 
-def merge_stations(stations: DataFrame, path: str) -> DataFrame:
+def merge_stations(stations: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge station lists into the master at ``path``, one current row per station, and read it.
 
-    The row of the latest landed list wins; a station that later lists lack stays.
+    The row of the latest landed list wins; a station that later lists lack stays. Each system is
+    divided into ``n_buckets`` by code, which must be the same for every batch.
     """
     batch = with_clean_codes(stations.where("code IS NOT NULL")).selectExpr(
         *STATION_KEY,
@@ -35,18 +36,19 @@ def merge_stations(stations: DataFrame, path: str) -> DataFrame:
         "landed_at AS first_landed_at",
         "landed_at AS last_landed_at",
     )
-    master = ParquetTable(stations.sparkSession, path, batch.schema, ["system_tag"])
+    batch = with_bucket(batch, "code", n_buckets)
+    master = ParquetTable(stations.sparkSession, path, batch.schema, ["system_tag", "bucket"])
     master.merge(batch, lambda stored, new: _current_stations(stored.unionByName(new)))
-    return master.read()
+    return master.read().drop("bucket")
 
 
 def _current_stations(rows: DataFrame) -> DataFrame:
     smallest = f"min(struct({nulls_last('name', 'latitude', 'longitude')}))"
     first_landing = "min(first_landed_at) AS first_landed_at"
     return (
-        rows.groupBy(*STATION_KEY, "last_landed_at", "source_id")
+        rows.groupBy(*STATION_KEY, "bucket", "last_landed_at", "source_id")
         .agg(*exprs(f"{smallest} AS entry", first_landing))
-        .groupBy(*STATION_KEY)
+        .groupBy(*STATION_KEY, "bucket")
         .agg(*exprs("max(struct(last_landed_at, source_id, entry)) AS latest", first_landing))
         .select(
             *STATION_KEY,
@@ -56,6 +58,7 @@ def _current_stations(rows: DataFrame) -> DataFrame:
             "latest.entry.longitude",
             "first_landed_at",
             "latest.last_landed_at",
+            "bucket",
         )
     )
 
@@ -66,27 +69,27 @@ def merge_rides(trips: DataFrame, path: str) -> DataFrame:
     Records with the same system and ``ride_id`` are versions of one ride; those without an id all
     stay. The table is divided by the month of landing. Beyond the batch's own months, only those
     that hold another version of one of its rides are rewritten, and the others are read for their
-    ride ids alone.
+    ride ids alone. Stored rides that the batch does not mention are passed through as they are.
     """
     batch = trips.selectExpr("*", "STRING(trunc(landed_at, 'month')) AS landed_month")
     table = ParquetTable(trips.sparkSession, path, batch.schema, ["landed_month"])
-    stored = table.read()
-    ride_ids = batch.select(*_RIDE_KEY).distinct()
-    touched = _months(stored.join(ride_ids, _RIDE_KEY, "left_semi").unionByName(batch))
-    merged = materialize(
-        stored.where(is_in("landed_month", touched))
-        .unionByName(batch)
-        .selectExpr("*", "struct(*) AS _record")
-        .groupBy(*_RIDE_KEY, *exprs("IF(ride_id IS NULL, row_id, NULL)"))
-        .agg(*exprs("max_by(_record, struct(landed_at, row_id)) AS latest"))
-        .select("latest.*")
+    stored, batch = _with_ride_key(table.read()), _with_ride_key(batch)
+    mentioned = measured(batch.select(*_RIDE_KEY).distinct())
+    versions = stored.join(mentioned, _RIDE_KEY, "left_semi").unionByName(batch)
+    touched = _months(versions)
+    latest = versions.groupBy(*_RIDE_KEY).agg(
+        *exprs(f"max_by(struct({', '.join(map(quoted, table.schema.names))}), struct(landed_at, row_id)) AS latest")
     )
-    table.replace_partitions(merged)
-    for emptied in touched - _months(merged):
-        merged.drop("landed_month").limit(0).write.parquet(f"{path}/landed_month={emptied}", "overwrite")
+    others = stored.where(is_in("landed_month", touched)).join(mentioned, _RIDE_KEY, "left_anti")
+    merged = materialize(latest.select("latest.*")).unionByName(others.drop("_ride"))
+    table.replace_partitions(merged, [f"landed_month={month}" for month in touched - _months(merged)])
     return table.read().drop("landed_month")
 
 
+def _with_ride_key(rides: DataFrame) -> DataFrame:
+    return rides.selectExpr("*", "coalesce(concat('ride ', ride_id), STRING(row_id)) AS _ride")
+
+
 def _months(rides: DataFrame) -> set[str]:
     """The months of landing; the calendar bounds how many there are."""
     return {row[0] for row in rides.select("landed_month").distinct().collect()}

@@ -1,7 +1,7 @@
 """File work on executors, directed by a table with one row per file.
 
-Python is called once per file or byte range, never per record, and the list of files stays a
-DataFrame throughout, so neither the number of files nor the size of one is limited by one machine.
+This is for what Spark has no source for: downloading, listing, unzipping and header lines. Python is
+called once per file or byte range, and records are never read this way.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.functions.sql import is_in, quoted
@@ -25,8 +25,13 @@ def lookup_strategy(table: DataFrame) -> str:
     forty times that. Beyond the limit both sides are shuffled, and adaptive execution splits the
     partitions of hot keys.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return BROADCAST if bytes_in_memory(table) <= limit else SORT_MERGE
+    return strategy_for_bytes(table.sparkSession, bytes_in_memory(table))
+
+
+def strategy_for_bytes(spark: SparkSession, n_bytes: int) -> str:
+    """The join hint for a table whose size in memory is known."""
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return BROADCAST if n_bytes <= limit else SORT_MERGE
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -40,9 +45,11 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def bytes_in_memory(table: DataFrame) -> int:
-    """Measure a flat table as Spark rows: eight bytes per row and per field, plus the text."""
+    """Measure a table as Spark rows: eight bytes per row, field and listed text, plus the text."""
     types = table.dtypes
     texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, t in types if t == "string"]
+    lists = [quoted(name) for name, kind in types if kind == "array<string>"]
+    texts += [f"coalesce(8 * array_size({name}) + octet_length(array_join({name}, '')), 0)" for name in lists]
     row_bytes = " + ".join([f"{8 * (len(types) + 1)}L", *texts])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 

@@ -1,6 +1,6 @@
 """Ordered computations over groups that are too large for one task.
 
-Both helpers cut a group into blocks along its order, run the window inside each block, and carry
+The helpers cut a group into blocks along its order, run the window inside each block, and carry
 one summary row per block across. ``block`` names a column that never decreases along ``order``,
 such as the date of a timestamp. Keys and blocks must not be null. The input is read twice, so it
 should be stored or materialized.
@@ -36,6 +36,22 @@ def with_running_total(
     )
 
 
+def with_running_max(
+    frame: DataFrame, keys: Sequence[str], block: str, order: str, value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the greatest non-null ``value`` in the group up to and with the row."""
+    group = f"PARTITION BY {', '.join(keys)}"
+    before = f"OVER ({group} ORDER BY {block} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier_blocks = (
+        frame.groupBy(*keys, block)
+        .agg(*exprs(f"max({value}) AS greatest"))
+        .selectExpr(*keys, block, f"max(greatest) {before} AS carried")
+    )
+    return frame.join(earlier_blocks, [*keys, block]).selectExpr(
+        "* EXCEPT (carried)", f"greatest(carried, max({value}) OVER ({group}, {block} ORDER BY {order})) AS {name}"
+    )
+
+
 def with_previous(
     frame: DataFrame, keys: Sequence[str], block: str, order: str, value: str, name: str
 ) -> DataFrame:

@@ -37,6 +37,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared scratch space, removed again when the application ends."""
+    folder = new_folder(spark, purpose)
+    filesystem, path = _hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder in the shared scratch space, removed again when the block ends."""
@@ -54,7 +63,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spill(frame: DataFrame) -> DataFrame:
+def spill(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table, which is removed when the application ends.
 
     Slower to start than :func:`materialize`, but readers get column pruning and the true size of
@@ -62,7 +71,7 @@ def spill(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "spill")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     filesystem, path = _hadoop_path(spark, folder)
     filesystem.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)
@@ -87,6 +96,21 @@ def names_in(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file."""
+    filesystem, path = _hadoop_path(spark, location)
+    filesystem.create(path, False).close()
+
+
+def move(spark: SparkSession, origin: str, destination: str) -> None:
+    """Rename a file or folder to a ``destination`` that must not exist yet."""
+    filesystem, target = _hadoop_path(spark, destination)
+    if not filesystem.exists(target.getParent()):
+        filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(_hadoop_path(spark, origin)[1], target):
+        raise OSError(f"Cannot move {origin} to {destination}")
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

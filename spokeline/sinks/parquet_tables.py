@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from spokeline.functions.sql import quoted
 from spokeline.plans.joins import in_partitions
 from spokeline.plans.workspace import exists, materialize
+from spokeline.sinks import swap
+
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -29,16 +32,29 @@ class ParquetTable:
         """The rows that are stored now."""
         if not self.exists():
             return empty_frame(self.spark, self.schema)
+        swap.complete_swap(self.spark, self.path)
         return self._in_order(self.spark.read.schema(self.schema).parquet(self.path))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, once all of them are written."""
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table by ``rows``, once all of them are written."""
+        with swap.replacing(self.spark, self.path, whole_table=True) as folder:
+            self._writer(rows).save(folder)
+
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, once all of them are written.
+
+        Args:
+            emptied: The folders of further partitions, which lose their rows in the same change.
+        """
         if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions; publish a new version of it instead")
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+            raise ValueError(f"{self.path} has no partitions; replace it as a whole instead")
+        with swap.replacing(self.spark, self.path, whole_table=False) as folder:
+            self._writer(rows).save(folder)
+            for partition in emptied:
+                rows.drop(*self.partition_by).limit(0).write.parquet(f"{folder}/{partition}")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).save(mode="append")
+        self._writer(rows).save(self.path)
 
     def append_if_any(self, rows: DataFrame) -> None:
         """Append rows that are cheap to compute twice; with none, not even an empty file is added."""
@@ -67,7 +83,12 @@ class ParquetTable:
         if self.partition_by:
             # Rebalancing gives a partition a few full files and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.format("parquet").partitionBy(*self.partition_by).option("path", self.path)
+        return rows.write.format("parquet").partitionBy(*self.partition_by).mode("append")
+
+
+def with_bucket(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Add a ``bucket`` to divide a table by, so that changing a few keys rewrites a small part of it."""
+    return rows.selectExpr("*", f"pmod(hash({key}), {n_buckets}) AS bucket")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

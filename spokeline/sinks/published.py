@@ -1,41 +1,31 @@
-"""Tables that are replaced as a whole, by writing the next version: ``<path>/v000001/`` and so on.
-
-A version counts once Spark has marked it complete. Readers therefore never see half a table, a
-failed write leaves the previous version in force, and nothing is ever deleted here; how long old
-versions are kept is up to the storage's retention rules.
-"""
+"""Parquet tables that are replaced as a whole; :mod:`spokeline.sinks.swap` tells how."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.plans.workspace import exists, names_in
 from spokeline.sinks.parquet_tables import ParquetTable
+from spokeline.sinks.swap import complete_swap
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the table at ``path``, in Parquet, and read it back."""
-    spark = rows.sparkSession
-    number = max(_versions(spark, path), default=0) + 1
-    version = ParquetTable(spark, _folder(path, number), rows.schema, partition_by)
-    version.append(rows)
-    return version.read()
-
+    """Make ``rows`` the table at ``path`` and read it back. A failed write leaves the earlier table."""
+    table = ParquetTable(rows.sparkSession, path, rows.schema, partition_by)
+    table.replace(rows)
+    return table.read()
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The latest complete version of the table at ``path``."""
-    for number in sorted(_versions(spark, path), reverse=True):
-        if exists(spark, f"{_folder(path, number)}/_SUCCESS"):
-            return spark.read.parquet(_folder(path, number))
-    raise FileNotFoundError(f"No table has been published at {path}")
 
+def publish_changes(rows: DataFrame, path: str) -> None:
+    """Publish rows that are cheap to compute again, unless the table holds exactly those already."""
+    table = ParquetTable(rows.sparkSession, path, rows.schema)
+    stored = table.read()
+    if not (table.exists() and rows.exceptAll(stored).union(stored.exceptAll(rows)).isEmpty()):
+        table.replace(rows)
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    return [int(name[1:]) for name in names_in(spark, path) if re.fullmatch(r"v\d{6,}", name)]
 
-
-def _folder(path: str, number: int) -> str:
-    return f"{path}/v{number:06d}"
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``, also if its last replacement was cut short."""
+    complete_swap(spark, path)
+    return spark.read.parquet(path)
