@@ -1,186 +1,174 @@
-"""Zones of stations that mostly exchange rides with each other, by multilevel modularity search.
+"""Zones of stations that mostly exchange rides with each other, by a parallel search for modularity.
 
-Spark contracts each system's network, pass by pass, until at most ``max_groups`` groups of stations
-are left. Only that summary, whose size is fixed whatever the data, is divided in one task per
-system. Spark then lets every station reconsider its zone, and the summary is divided once more.
+Every station starts as a zone. Each pass finds every station's best move and every zone's best merger, by
+joins and pre-aggregated shuffles, and then carries out many of one kind at once. Together they can lose
+what each would gain alone. The next pass shows that, and they are then tried again in smaller numbers,
+down to the single best one, whose gain is certain. So modularity only rises, and the search ends.
 
-Moving a station changes modularity by at most twice its share of the trips. Contraction therefore
-leaves the few *heavy* stations, for which that could exceed the tolerance, in groups of their own.
-A division of the summary that no move and no merger improves is then within the tolerance of a
-local optimum of the whole network.
-
-Below, a *tie* is a route seen from either of its stations, ``n_ends`` is twice the system's trips,
-and a group's *volume* is the sum of its stations' trips.
+Below, a *tie* is a route seen from either of its stations. Weights are parts of twice the system's trips,
+a station's *degree* is the weight of its ties, and a zone's *volume* is the sum of its degrees.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
+from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from spokeline.analytics.routes import route_counts
-from spokeline.functions.sql import exprs
+from spokeline.functions.sql import exprs, is_in, lookup
 from spokeline.plans.workspace import spill
 from spokeline.settings import STATION_KEY
 
-_GROUP = ["system_tag", "group_id"]
-_REFINING_PASSES = 6
-
-
-def station_zones(trips: DataFrame, tolerance: float = 0.005, max_groups: int = 2048) -> DataFrame:
+# The share of the promising changes that is tried at first. Some stay put, or neighbours would swap for ever.
+_BOLDNESS = 0.7
+# A merger cannot be undone, so mergers wait until they promise this many times as much as moves.
+_MERGER_CAUTION = 3
+_NO_GAIN = 1e-12
+
+
+@dataclass
+class _Search:
+    """What the application knows of one system: the summary of its best division so far."""
+
+    tolerance: float
+    best: Row | None = None
+    improved: bool = False
+    merges: bool = True
+    n_small_gains: int = 0
+    boldness: float = _BOLDNESS
+
+    def consider(self, tried: Row) -> None:
+        """Take over a better division and choose the next kind of change, or else dare less."""
+        gain = tried.modularity - self.best.modularity if self.best else math.inf
+        self.improved = gain > _NO_GAIN
+        self.boldness = min(2 * self.boldness, _BOLDNESS) if self.improved else self.boldness / 3
+        if not self.improved:
+            return
+        self.best = tried
+        self.n_small_gains = self.n_small_gains + 1 if gain <= self.tolerance else 0
+        if min(tried.best_move.gain, tried.best_merger.gain) <= 2 * _NO_GAIN:
+            self.merges = tried.best_merger.gain > tried.best_move.gain
+        elif self.n_small_gains:
+            self.merges = not self.merges
+        else:
+            self.merges = tried.all_mergers >= _MERGER_CAUTION * tried.all_moves
+
+    @property
+    def is_done(self) -> bool:
+        """No single change gains over the tolerance, and neither do many at once."""
+        is_spent = self.n_small_gains >= 2 or max(self.best.all_moves, self.best.all_mergers) <= self.tolerance
+        return is_spent and max(self.best.best_move.gain, self.best.best_merger.gain) <= self.tolerance
+
+    @property
+    def surest(self) -> int:
+        return (self.best.best_merger if self.merges else self.best.best_move).mover
+
+
+def station_zones(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Each station's trips to or from other stations, and the smallest code of its zone.
 
     Neither moving one station nor merging two zones raises modularity by more than ``tolerance``.
     """
-    if max_groups < 10 / tolerance:
-        raise ValueError("max_groups must be at least 10 / tolerance to hold the heavy stations")
+    if tolerance <= 1000 * _NO_GAIN:
+        raise ValueError("The tolerance must be above the rounding errors of a modularity")
+    ties = route_counts(trips).where("start_code != end_code")
+    ties = ties.selectExpr("*", "stack(2, start_code, end_code, end_code, start_code) AS (code, other_code)")
     ties = spill(
-        route_counts(trips)
-        .where("start_code != end_code")
-        .selectExpr(
-            "system_tag",
-            "stack(2, start_code, end_code, end_code, start_code) AS (code, other_code)",
-            "n_trips AS weight",
+        ties.join(ties.groupBy("system_tag").agg(*exprs("sum(n_trips) AS n_ends")), "system_tag").selectExpr(
+            *STATION_KEY,
+            "n_trips",
+            "n_trips / n_ends AS weight",
+            "xxhash64(system_tag, code) AS node",
+            "xxhash64(system_tag, other_code) AS other",
         )
     )
-    ends = ties.groupBy("system_tag").agg(*exprs("sum(weight) AS n_ends"))
-    stations = spill(
-        ties.groupBy(*STATION_KEY)
-        .agg(*exprs("sum(weight) AS n_trips"))
-        .join(ends, "system_tag")
-        .selectExpr("*", f"n_ends * {tolerance / 4}D AS heavy_from", "xxhash64(code) AS group_id")
-    )
-    grouped = _contract(ties, stations, max_groups)
-    zoned = _divide(ties, grouped)
-    if grouped is not stations:
-        zoned = _divide(ties, _refine(ties, zoned))
-    names = zoned.groupBy(*_GROUP).agg(*exprs("min(code) AS zone_code"))
-    return zoned.join(names, _GROUP).select(*STATION_KEY, "n_trips", "zone_code")
-
-
-def _to_groups(ties: DataFrame, stations: DataFrame) -> DataFrame:
-    """The ties with the ``group_id`` of their station and the ``other_id`` of its counterpart."""
-    others = stations.selectExpr("system_tag", "code AS other_code", "group_id AS other_id")
-    return ties.join(others, ["system_tag", "other_code"]).join(stations, STATION_KEY)
-
-
-def _summary(ties: DataFrame, stations: DataFrame) -> DataFrame:
-    """The ties between and within groups."""
-    grouped = _to_groups(ties, stations).groupBy(*_GROUP, "other_id", "n_ends")
-    return spill(grouped.agg(*exprs("sum(weight) AS weight")))
-
-
-def _volumes(stations: DataFrame) -> DataFrame:
-    return stations.groupBy(*_GROUP, "n_ends", "heavy_from").agg(*exprs("sum(n_trips) AS volume"))
-
-
-def _as_others(volumes: DataFrame) -> DataFrame:
-    return volumes.selectExpr("system_tag", "group_id AS other_id", "volume AS other_volume")
+    stations = spill(ties.groupBy(*STATION_KEY, "node").agg(*exprs("sum(n_trips) n_trips", "sum(weight) degree")))
+    zoned = stations.join(_search(ties.select("node", "other", "weight"), stations, tolerance), "node")
+    names = zoned.groupBy("zone").agg(*exprs("min(code) AS zone_code"))
+    return zoned.join(names, "zone").select(*STATION_KEY, "n_trips", "zone_code")
 
 
-def _contract(ties: DataFrame, stations: DataFrame, max_groups: int) -> DataFrame:
-    """Merge light groups into neighbours until no system has over ``max_groups`` with a neighbour.
-
-    In each pass a coin decides which light groups may move, so that their targets stay put. Groups
-    that are drawn to a heavy one gather beside it rather than in it.
-    """
-    if stations.groupBy("system_tag").count().where(f"count > {max_groups}").isEmpty():
-        return stations
+def _search(ties: DataFrame, stations: DataFrame, tolerance: float) -> DataFrame:
+    """The ``zone`` of each ``node``. Only one summary row per system and pass reaches the application."""
+    searches: dict[str, _Search] = {}
+    trial = stations.selectExpr("system_tag", "node", "degree", "node AS zone", "NULL AS kept")
+    finished = []
     for step in itertools.count():
-        between = _summary(ties, stations).where("group_id != other_id").drop("n_ends")
-        sizes = between.select(*_GROUP).distinct().groupBy("system_tag").count()
-        crowded = spill(sizes.where(f"count > {max_groups}"))
-        if crowded.isEmpty():
-            return stations
-        volumes = _volumes(stations)
-        target = f"IF(other_volume < heavy_from, other_id, xxhash64(other_id, {step}))"
-        gain = "weight - volume / n_ends * other_volume"
-        moves = (
-            between.join(crowded, "system_tag", "left_semi")
-            .join(volumes, _GROUP)
-            .join(_as_others(volumes), ["system_tag", "other_id"])
-            .where(f"volume < heavy_from AND {_may_move('group_id', step)}")
-            .where(f"other_volume >= heavy_from OR NOT {_may_move('other_id', step)}")
-            .groupBy(*_GROUP)
-            .agg(*exprs(f"max_by({target}, struct({gain}, other_id)) AS target"))
-        )
-        stations = _moved(stations, moves, _GROUP)
-
-
-def _refine(ties: DataFrame, stations: DataFrame) -> DataFrame:
-    """Let half of the stations at a time move to their best zone; then set the heavy ones apart."""
-    staying = stations.selectExpr(*STATION_KEY, "code AS other_code", "0L AS weight")
-    gain = "weight - n_trips / n_ends * (other_volume - IF(other_id = group_id, n_trips, 0))"
-    for step in range(_REFINING_PASSES):
-        moves = (
-            _to_groups(ties.unionByName(staying).where(_may_move("code", step)), stations)
-            .groupBy(*stations.columns, "other_id")
-            .agg(*exprs("sum(weight) AS weight"))
-            .join(_as_others(_volumes(stations)), ["system_tag", "other_id"])
-            .groupBy(*STATION_KEY)
-            .agg(*exprs(f"max_by(other_id, struct({gain}, other_id)) AS target"))
+        state = spill(_with_prospects(ties, trial, step))
+        summaries = _summaries(state).collect()
+        for summary in summaries:
+            searches.setdefault(summary.system_tag, _Search(tolerance)).consider(summary)
+        improved = is_in("system_tag", [tag for tag, search in searches.items() if search.improved])
+        state = state.selectExpr("system_tag", "node", "degree", f"IF({improved}, tried, kept) AS kept")
+        searches = {tag: search for tag, search in searches.items() if not search.is_done}
+        if len(searches) < len(summaries) or not searches:
+            finished.append(state.where(f"NOT {is_in('system_tag', searches)}").select("node", "kept.zone"))
+        if not searches:
+            return reduce(DataFrame.union, finished)
+        trial = state.where(is_in("system_tag", searches)).selectExpr("*", f"{_next_zone(searches, step)} AS zone")
+
+
+def _with_prospects(ties: DataFrame, trial: DataFrame, step: int) -> DataFrame:
+    """Add ``tried``: the station's zone, its part of the modularity, its best move and its zone's best merger.
+
+    A zone is only merged into a larger one. A station that is alone leaves the choice to its zone.
+    """
+    volumes = trial.groupBy("zone").agg(*exprs("round(sum(degree), 14) AS volume", "count(*) AS n_stations"))
+    nodes = spill(trial.select("node", "degree", "zone").join(volumes, "zone"))
+    others = nodes.selectExpr("node AS other", "zone AS target", "volume AS target_volume")
+    pulls = ties.join(others, "other").groupBy("node", "target", "target_volume")
+    pulls = pulls.agg(*exprs("sum(weight) AS weight")).join(nodes, "node")
+
+    def best(gain: str, target: str = "target") -> str:
+        return f"struct(round(2 * ({gain}), 14) AS gain, {target} AS target)"
+
+    elsewhere = f"max(IF(target != zone, {best('weight - degree * target_volume')}, NULL))"
+    moves = (
+        pulls.groupBy("node", "degree", "volume", "n_stations")
+        .agg(
+            *exprs(
+                "sum(IF(target = zone, weight, 0)) AS inside",
+                f"greatest({elsewhere}, {best('0D', f'xxhash64(node, {step})')}) AS arriving",
+            )
         )
-        stations = _moved(stations, moves, STATION_KEY)
-    heavy = stations.where("n_trips >= heavy_from")
-    return _moved(stations, heavy.selectExpr(*STATION_KEY, "xxhash64(code, 'apart') target"), STATION_KEY)
-
-
-def _divide(ties: DataFrame, stations: DataFrame) -> DataFrame:
-    """Regroup the stations by zone. A group without neighbours is a zone as it stands."""
-    summary = _summary(ties, stations)
-    connected = summary.where("group_id != other_id").select(*_GROUP).distinct()
-    zones = (
-        summary.join(connected, _GROUP, "left_semi")
-        .groupBy("system_tag")
-        .applyInArrow(_divide_summary, "system_tag string, group_id bigint, target bigint")
+        .selectExpr("*", "arriving.gain / 2 - (inside - degree * (volume - degree)) AS net")
     )
-    return _moved(stations, zones, _GROUP)
-
-
-def _may_move(identifier: str, step: int) -> str:
-    return f"xxhash64({step}, {identifier}) < 0"
-
-
-def _moved(stations: DataFrame, moves: DataFrame, keys: list[str]) -> DataFrame:
-    return spill(
-        stations.join(moves, keys, "left").selectExpr(
-            "* EXCEPT (group_id, target)", "coalesce(target, group_id) AS group_id"
-        )
+    mergers = (
+        pulls.where("(volume, zone) < (target_volume AS volume, target AS zone)")
+        .groupBy("zone", "volume", "target", "target_volume")
+        .agg(*exprs("sum(weight) AS weight"))
+        .groupBy("zone")
+        .agg(*exprs(f"max({best('weight - volume * target_volume')}) AS merger"))
     )
-
-
-def _divide_summary(summary: pa.Table) -> pa.Table:
-    """Alternate moves of groups and mergers of zones until neither helps (Blondel et al., 2008)."""
-    ids, rows = np.unique(summary["group_id"].to_numpy(), return_inverse=True)
-    shares = np.zeros((len(ids), len(ids)))
-    columns = np.searchsorted(ids, summary["other_id"].to_numpy())
-    shares[rows, columns] = summary["weight"].to_numpy() / summary["n_ends"].to_numpy()
-    affinity = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))
-    zones = np.arange(len(ids))
-    while True:
-        zones = _settle(affinity, zones)
-        members = np.eye(zones.max() + 1)[zones]
-        merged = _settle(members.T @ affinity @ members, np.arange(zones.max() + 1))
-        if merged.max() == zones.max():
-            break
-        zones = merged[zones]
-    _, first_members = np.unique(zones, return_index=True)
-    system = pa.repeat(summary["system_tag"][0], len(ids))
-    return pa.table({"system_tag": system, "group_id": ids, "target": ids[first_members][zones]})
-
-
-def _settle(affinity: np.ndarray, zones: np.ndarray) -> np.ndarray:
-    """Move each node to its best zone, an empty one included, until none wants to; renumber them."""
-    zones = zones.copy()
-    moved = True
-    while moved:
-        moved = False
-        for node, row in enumerate(affinity):
-            pull = np.bincount(zones, weights=row, minlength=len(zones))
-            pull[zones[node]] -= row[node]
-            if pull.max() > pull[zones[node]] + 1e-12:
-                zones[node], moved = pull.argmax(), True
-    return np.unique(zones, return_inverse=True)[1]
+    tried = f"""struct(zone, n_stations, inside - degree * volume AS modularity,
+        IF(net > 0 AND n_stations > 1, {best("net", "arriving.target")}, NULL) AS move,
+        IF(merger.gain > 0, merger, NULL) AS merger) AS tried"""
+    kept = "kept" if step else "tried AS kept"
+    stations = trial.drop("degree").join(moves, "node").join(mergers, "zone", "left")
+    return stations.selectExpr("system_tag", "node", "degree", tried, kept)
+
+
+def _summaries(state: DataFrame) -> DataFrame:
+    figures = ["sum(tried.modularity) AS modularity"]
+    for kind, mover, n_rows in (("move", "node", "1"), ("merger", "tried.zone", "tried.n_stations")):
+        gain = f"coalesce(tried.{kind}.gain, 0)"
+        figures.append(f"sum({gain} / {n_rows}) AS all_{kind}s")
+        figures.append(f"max(struct({gain} AS gain, {mover} AS mover)) AS best_{kind}")
+    return state.groupBy("system_tag").agg(*exprs(*figures))
+
+
+def _next_zone(searches: dict[str, _Search], step: int) -> str:
+    """SQL for a station's zone in the next trial. Lots decide who changes, but the surest mover always does."""
+
+    def setting(name: str) -> str:
+        return lookup("system_tag", {tag: str(getattr(search, name)) for tag, search in searches.items()})
+
+    merges = f"BOOLEAN({setting('merges')})"
+    mover = f"IF({merges}, kept.zone, node)"
+    lot = f"shiftrightunsigned(xxhash64({step}, {mover}), 1) / pow(2, 63)"
+    dares = f"{mover} = BIGINT({setting('surest')}) OR {lot} < DOUBLE({setting('boldness')})"
+    return f"coalesce(IF({dares}, IF({merges}, kept.merger.target, kept.move.target), NULL), kept.zone)"

@@ -115,14 +115,14 @@ def test_zones_are_locally_optimal(spark, tables_dir, sample_dir):
     assert min(modularity.values()) >= (0.1 if tables_dir == sample_dir else 0)
 
 
-def test_zones_of_a_network_that_has_to_be_contracted(spark):
+def test_zones_of_thousands_of_stations(spark):
     pick = random.Random(4)
 
     def place(district):
-        return f"{district}-{pick.randrange(150)}"
+        return f"{district}-{pick.randrange(600)}"
 
-    districts = [pick.randrange(4) for _ in range(8000)]
+    districts = [pick.randrange(4) for _ in range(32_000)]
     trips = [trip(None, None, place(d), place(d if pick.random() < 0.9 else 3 - d)) for d in districts]
-    trips += [trip(None, None, "hub", f"leaf-{n % 300}") for n in range(900)]
-    result = zones.station_zones(frame(spark, "trips", trips), tolerance=0.1, max_groups=100)
-    assert checked_modularity(result, trips, tolerance=0.1)["alder"] > 0.68
+    trips += [trip(None, None, "hub", f"leaf-{n % 600}") for n in range(3600)]
+    result = zones.station_zones(frame(spark, "trips", trips))
+    assert checked_modularity(result, trips)["alder"] > 0.68
