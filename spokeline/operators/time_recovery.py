@@ -1,15 +1,17 @@
 """Times in forms beyond the standard ones, read by guessing each source's order of fields.
 
 Understood are dates of three fields with any separator, two-digit years and month names; compact
-dates; 12-hour clocks; zone suffixes, which are dropped; spreadsheet day numbers; and Unix seconds.
+dates; 12-hour clocks; and zone suffixes, which are dropped. On request, a bare number is taken for a
+spreadsheet's day number or for Unix seconds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spokeline.functions.sql import exprs, literal, lookup
+from spokeline.functions.sql import NULL_TEXT, exprs, literal, lookup
 from spokeline.functions.times import parse_time
+from spokeline.operators.timestamps import TRIP_TIMES
 from spokeline.plans.columns import with_computed
 from spokeline.plans.joins import measured
 from spokeline.settings import SOURCE_KEY
@@ -18,10 +20,13 @@ from spokeline.settings import SOURCE_KEY
 FIELD_ORDERS = {"month_first": (2, 0, 1), "day_first": (2, 1, 0), "year_first": (0, 1, 2)}
 FORMS = ("standard", *FIELD_ORDERS, "day_number", "unix_seconds")
 MONTH_NAMES = "january february march april may june july august september october november december"
-# A two-digit year is the first with those digits from this year on, as in POSIX.
-FIRST_SHORT_YEAR = 1969
+# A two-digit year is the first with those digits from this year on.
+FIRST_SHORT_YEAR = 1974
+# An order beats a likelier one only if it explains this many more values, and this share of them.
+MIN_LEAD_VALUES, MIN_LEAD_SHARE = 2, 0.02
 
 _AMBIGUOUS = literal(r"\A *\d\d?[-/. ]\d")
+_MIXED_SEPARATORS = literal(r"\A\d+([-/.])\d+(?!\1)[-/.]")
 _CLOCK = literal(
     r"[ t,_]+(\d\d?:\d\d(?::\d\d)?)(?:[.,]\d+)? ?(?:([ap])\.?m\.?)? ?(?:z|utc|gmt)?(?:[+-]\d\d:?\d\d)?\z"
 )
@@ -31,28 +36,40 @@ _DECORATION = literal(r"\A(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*[., ]+|(?<=\d)(?:
 _FIELD = literal(r"[^-/., ]+")
 
 
-def recover_times(trips: DataFrame) -> DataFrame:
+def recover_times(trips: DataFrame, *, numbers: bool = False) -> DataFrame:
     """Each trip's ``start_ts`` and ``end_ts`` in whole seconds, and which of ``FORMS`` each had.
 
-    ``1/2/19`` fits several orders of fields. Each source therefore votes: the order wins under
-    which most of its ambiguous values are real times that precede their landing. A value that does
-    not fit its source's order takes the likeliest one that it does fit, and otherwise stays null.
+    ``1/2/19`` fits several orders of fields. Each source therefore votes: month first holds unless another
+    order makes clearly more of its ambiguous values real times that precede their landing, so one stray
+    value changes nothing. A value that does not fit its source's order is read with month and day the other
+    way round if that precedes its landing, and otherwise stays null.
     """
-    columns = ["row_id", *SOURCE_KEY, "start_date", "end_date"]
-    rides = trips.select(*columns).join(measured(source_orders(trips)), SOURCE_KEY, "left")
+    columns = ["row_id", *SOURCE_KEY, *TRIP_TIMES]
+    return _with_recovered(trips.select(*columns, "landed_at"), numbers).drop("landed_at")
+
+
+def with_standard_times(trips: DataFrame) -> DataFrame:
+    """Respell ``start_date`` and ``end_date`` in the standard form, as :func:`recover_times` reads them."""
+    return _with_recovered(trips).selectExpr(
+        *(f"STRING({name.replace('date', 'ts')}) AS {name}" if name in TRIP_TIMES else name for name in trips.columns)
+    )
+
+
+def _with_recovered(trips: DataFrame, numbers: bool = False) -> DataFrame:
+    rides = trips.join(measured(source_orders(trips)), SOURCE_KEY, "left").select(*trips.columns, "source_order")
+    choices = [
+        *((order, f"is_ambiguous AND source_order = '{order}' AND {order} IS NOT NULL") for order in FIELD_ORDERS),
+        *((order, f"{order} <= landed_at") for order in ("month_first", "day_first")),
+        *((form, f"NOT is_ambiguous AND {form} IS NOT NULL") for form in FORMS),
+    ]
     for side in ("start", "end"):
-        voted = [f"IF(source_order = '{order}', {order}, NULL)" for order in FIELD_ORDERS]
-        fitting = " ".join(f"WHEN {form} IS NOT NULL THEN '{form}'" for form in FORMS)
-        rides = _with_readings(rides, f"{side}_date").selectExpr(
-            *columns,
-            "source_order",
-            f"coalesce({', '.join(voted)}) AS voted",
-            f"CASE WHEN voted IS NOT NULL THEN source_order {fitting} END AS {side}_form",
-            f"coalesce(voted, {', '.join(FORMS)}) AS {side}_ts",
+        read = _with_readings(rides, f"{side}_date", numbers)
+        rides = with_computed(read, is_ambiguous=f"{side}_date RLIKE {_AMBIGUOUS}").selectExpr(
+            *rides.columns,
+            f"CASE {' '.join(f'WHEN {fits} THEN {literal(form)}' for form, fits in choices)} END AS {side}_form",
+            f"CASE {' '.join(f'WHEN {fits} THEN {form}' for form, fits in choices)} END AS {side}_ts",
         )
-        columns += [f"{side}_form", f"{side}_ts"]
-        rides = rides.drop("voted")
-    return rides.select(*columns)
+    return rides.drop("source_order")
 
 
 def source_orders(trips: DataFrame) -> DataFrame:
@@ -64,21 +81,22 @@ def source_orders(trips: DataFrame) -> DataFrame:
         .groupBy(*SOURCE_KEY, "landed_at", *exprs(f"regexp_replace(lower(trim(text)), {_CLOCK}, '') AS text"))
         .count()
     )
+    lead = f"(greatest({MIN_LEAD_VALUES}, ceil({MIN_LEAD_SHARE} * sum(count))) - 0.5)"
     tallies = [
-        f"struct(sum(IF({order} <= landed_at, count, 0)) AS votes, {-rank} AS likely, '{order}' AS name)"
+        f"struct(sum(IF({order} <= landed_at, count, 0)) - {rank} * {lead} AS votes, '{order}' AS name)"
         for rank, order in enumerate(FIELD_ORDERS)
     ]
     winner = f"greatest({', '.join(tallies)}).name AS source_order"
     return _with_readings(dates, "text").groupBy(*SOURCE_KEY).agg(*exprs(winner))
 
 
-def _with_readings(frame: DataFrame, text: str) -> DataFrame:
+def _with_readings(frame: DataFrame, text: str, numbers: bool = False) -> DataFrame:
     """Add one column per form: the time that ``text`` means in it, if any.
 
     Standard dates that begin with the year are unambiguous and skip all other work.
     """
     frame = with_computed(frame, standard=f"IF(contains({text}, '/'), NULL, {parse_time(text)})")
-    plain = f"lower(trim(IF(standard IS NULL, {text}, NULL)))"
+    plain = f"lower(trim(IF(standard IS NULL AND trim({text}) NOT RLIKE {_MIXED_SEPARATORS}, {text}, NULL)))"
     dashed = f"regexp_replace({plain}, {_COMPACT_DATE}, '$1-$2-$3')"
     frame = with_computed(frame, odd=f"regexp_replace({dashed}, {_COMPACT_CLOCK}, '$1 $2:$3:$4')")
     bare_date = f"regexp_replace(regexp_replace(odd, {_CLOCK}, ''), {_DECORATION}, '')"
@@ -87,6 +105,7 @@ def _with_readings(frame: DataFrame, text: str) -> DataFrame:
         fields=f"transform(regexp_extract_all({bare_date}, {_FIELD}, 0), field -> {_meanings('field')})",
         clock=f"CAST(regexp_extract_all(regexp_extract(odd, {_CLOCK}, 1), '[0-9]+', 0) AS ARRAY<INT>)",
         half=f"regexp_extract(odd, {_CLOCK}, 2)",
+        number="odd" if numbers else NULL_TEXT,
     )
     return with_computed(
         frame,
@@ -111,12 +130,13 @@ def _meanings(field: str) -> str:
 
 def _in_order(year_at: int, month_at: int, day_at: int) -> str:
     hour, minute, second = (f"coalesce(get(clock, {i}), 0)" for i in range(3))
-    return f"""IF(size(fields) = 3, try_make_timestamp_ntz(
+    return f"""IF(size(fields) = 3 AND {second} < 60, try_make_timestamp_ntz(
         get(fields, {year_at}).year, get(fields, {month_at}).month, get(fields, {day_at}).day,
-        CASE WHEN half = '' THEN {hour} WHEN {hour} <= 12 THEN {hour} % 12 + IF(half = 'p', 12, 0) END,
+        CASE WHEN half = '' THEN {hour}
+             WHEN {hour} BETWEEN 1 AND 12 THEN {hour} % 12 + IF(half = 'p', 12, 0) END,
         {minute}, {second}), NULL)"""
 
 
 def _counted_from(origin: str, pattern: str, unit_seconds: int) -> str:
-    count = f"DOUBLE(IF(odd RLIKE {literal(pattern)}, odd, NULL))"
+    count = f"DOUBLE(IF(number RLIKE {literal(pattern)}, number, NULL))"
     return f"TIMESTAMP_NTZ '{origin}' + CAST(BIGINT(rint({count} * {unit_seconds})) AS INTERVAL SECOND)"
