@@ -20,7 +20,8 @@ from spokeline.plans.workspace import spill
 from spokeline.settings import STATION_KEY, System
 
 _RIDGE = 20.0
-_NEWTON_STEPS = 25
+_MAX_NEWTON_STEPS = 500
+_SMALLEST_STEP = 1e-9
 
 
 def forecast_ridership(
@@ -80,11 +81,15 @@ def _fit_system(days: pa.Table) -> pa.Table:
     baseline = counts.mean() if training.any() else 0.0
     weights = np.zeros(design.shape[1])
     known, penalty = design[training], np.diag([1e-9] + [_RIDGE] * (len(weights) - 1))
-    for _ in range(_NEWTON_STEPS):
+    for _ in range(_MAX_NEWTON_STEPS):
         rates = baseline * np.exp(known @ weights)
         slope = known.T @ (counts - rates) - penalty @ weights
         step = np.linalg.solve(known.T * rates @ known + penalty, slope)
         weights += step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < _SMALLEST_STEP:
+            break
+    else:
+        raise RuntimeError(f"The daily model of {days['system_tag'][0]} did not converge")
     return (
         days.select([*DAY_KEY, "n_trips"])
         .append_column("predicted", [baseline * np.exp((design * weights).sum(axis=1))])
@@ -126,13 +131,11 @@ def forecast_station_demand(
             f"{by_share_since('28')} AS recent",
             *inputs[2:],
             f"coalesce(avg(IF({before(cutoff)}, n_departures, NULL)) OVER ({station}), 0) AS baseline",
-            # Idle days after the last training departure exist only because of later trips.
-            f"dt <= max(IF({before(cutoff)} AND n_departures > 0, dt, NULL)) OVER ({station}) AS learn",
         )
     )
     return with_prediction(
         rows.where(f"NOT {before(cutoff)}"),
-        rows.where("learn"),
+        rows.where(before(cutoff)),
         VectorAssembler(inputCols=inputs, outputCol="features"),
         LinearRegression(labelCol="n_departures", regParam=1e-3, solver="normal"),
         untrained=0.0,

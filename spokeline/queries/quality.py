@@ -46,7 +46,7 @@ def year_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sources repeat the rides of which earlier ones, so that loading both counts them twice."""
+    """How many rides each source repeats, by the source that published each of those rides first."""
     return quality.source_overlap(Tables(spark, data_dir)["trips"])
 
 

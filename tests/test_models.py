@@ -1,6 +1,7 @@
 """The models beat their baselines on held-out trips and see nothing that they must not."""
 
 import math
+import os
 import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -71,6 +72,15 @@ def test_station_forecast(tables_dir, run, check_quality):
     check_quality(error, baseline, good_enough=error <= baseline)
 
 
+@pytest.mark.parametrize(
+    ("query", "most"), [(models.forecast_daily_ridership, 0.6), (models.forecast_station_demand, 0.8)]
+)
+def test_forecasts_gain_more_from_a_longer_history(spark, tmp_path, query, most):
+    query(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), report_dir=str(tmp_path / "report"))
+    report = read_published(spark, str(tmp_path / "report")).first()
+    assert report.model <= most * report.baseline
+
+
 def test_durations(rides, run, check_quality):
     timed = [ride for ride in rides if 1 <= (ride.elapsed_sec or 0) <= 86400]
     usual = means(((r.system_tag, r.elapsed_sec) for r in timed if r.start < CUTOFF), statistics.median)
