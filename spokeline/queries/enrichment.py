@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeline.functions.sql import exprs
 from spokeline.functions.times import parse_time
 from spokeline.operators import holidays, stations, timestamps
 from spokeline.operators.enrich import enrich
+from spokeline.operators.positions import backfill_positions
 from spokeline.operators.rides import typed_rides
 from spokeline.operators.time_recovery import recover_times
 from spokeline.plans.workspace import new_folder
@@ -36,9 +38,24 @@ def parse_timestamps(spark: SparkSession, data_dir: str, *, strict: bool = False
     )
 
 
-def recover_odd_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip's times read in any recognisable form, with the form that each was taken to have."""
-    return recover_times(Tables(spark, data_dir)["trips"])
+def recover_odd_timestamps(spark: SparkSession, data_dir: str, *, numbers: bool = False) -> DataFrame:
+    """Each trip's times read in any recognisable form, with the form that each was taken to have.
+
+    ``numbers`` also takes bare numbers for times: spreadsheet day numbers and Unix seconds.
+    """
+    return recover_times(Tables(spark, data_dir)["trips"], numbers=numbers)
+
+
+def time_form_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the times of each irregular source were read: the values of each form, and their range.
+
+    A null ``form`` counts the values that stay unreadable. Check this before trusting a recovery.
+    """
+    times = recover_times(Tables(spark, data_dir)["irregular_trips"]).selectExpr(
+        *SOURCE_KEY, "stack(2, start_form, start_date, start_ts, end_form, end_date, end_ts) AS (form, text, ts)"
+    )
+    figures = ["count(*) AS n_values", "min(text) AS example", "min(ts) AS earliest", "max(ts) AS latest"]
+    return times.where("text IS NOT NULL").groupBy(*SOURCE_KEY, "form").agg(*exprs(*figures))
 
 
 def split_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +74,12 @@ def join_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_station_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A position for both ends of each trip: from its own station list, or else from the nearest in time."""
+    tables = Tables(spark, data_dir)
+    return backfill_positions(tables["trips"].where(has_station_lists(tables.systems)), tables["stations"])
+
+
 def holiday_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring rules as a stored holiday list for 1990 to 2060, fit for the enrichment."""
     rules = Tables(spark, data_dir)["holiday_rules"]

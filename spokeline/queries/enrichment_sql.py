@@ -79,3 +79,22 @@ TRIPS_WITH_HOLIDAYS = f"""{WITH_TYPED_TABLES}
 SELECT row_id, system_tag, dt AS start_dt, next_delay, next_holiday, prev_delay, prev_holiday
 FROM rides LEFT JOIN calendar USING (system_tag, dt)
 """
+
+BACKFILLED_POSITIONS = f"""{WITH_TYPED_TABLES}, trip_ends AS (
+    SELECT row_id, system_tag, source_id, landed_at, unnest(['start', 'end']) AS side,
+        unnest([start_code, end_code]) AS code
+    FROM rides JOIN systems USING (system_tag) WHERE station_token IS NOT NULL
+), located AS (
+    SELECT system_tag, source_id, code, min(landed_at) AS as_of,
+        list(DISTINCT [latitude, longitude]) FILTER (
+            abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)) AS places
+    FROM station_rows GROUP BY system_tag, source_id, code HAVING len(places) = 1
+)
+SELECT row_id, side, e.system_tag, e.code,
+    CASE WHEN l.source_id = e.source_id THEN 'own' WHEN as_of <= landed_at THEN 'earlier'
+         WHEN as_of > landed_at THEN 'later' ELSE 'none' END AS basis,
+    l.source_id AS list_source_id, places[1][1] AS latitude, places[1][2] AS longitude
+FROM trip_ends e LEFT JOIN located l ON l.system_tag = e.system_tag AND l.code = e.code
+QUALIFY row_number() OVER (PARTITION BY row_id, side ORDER BY basis != 'own', basis,
+                           abs(epoch_us(as_of) - epoch_us(landed_at)), l.source_id) = 1
+"""

@@ -61,3 +61,21 @@ CHANGED_HOLIDAY_COLUMNS = f"""{WITH_TYPED_TABLES}, recurring AS ({RECURRING_HOLI
 SELECT row_id, system_tag, dt AS start_dt, next_delay, next_holiday, prev_delay, prev_holiday
 FROM rides JOIN changed USING (system_tag, dt)
 """
+
+RECORD_VERDICTS = f"""{WITH_TYPED_TABLES}, compared AS (
+    SELECT *,
+        first(row_id) OVER (PARTITION BY system_tag, ride_id ORDER BY landed_at DESC, row_id DESC) AS latest,
+        first(row_id) OVER (PARTITION BY system_tag, ride_id, start_date, end_date, start_station_code,
+                            end_station_code, bike_id ORDER BY landed_at, row_id) AS earliest
+    FROM rides
+)
+SELECT row_id, system_tag, source_id,
+    CASE WHEN ride_id IS NOT NULL AND latest != row_id THEN 'superseded'
+         WHEN ride_id IS NULL AND earliest != row_id THEN 'copy'
+         WHEN start_ts IS NULL OR end_ts IS NULL THEN 'bad_time'
+         WHEN elapsed_sec < 0 OR elapsed_sec > 86400 THEN 'bad_duration' ELSE 'kept' END AS verdict,
+    CASE verdict WHEN 'superseded' THEN latest WHEN 'copy' THEN earliest END AS replaced_by,
+    start_ts, end_ts, start_code, end_code, elapsed_sec,
+    CASE WHEN rider IN ('member', 'casual') THEN rider END AS rider_type, next_delay, prev_delay
+FROM compared LEFT JOIN calendar USING (system_tag, dt)
+"""

@@ -34,6 +34,8 @@ SCHEMAS = {
     "stations": """system_tag string, source_id string, landed_at timestamp_ntz, code string,
         name string, latitude double, longitude double""",
 }
+# Further sources of the same systems, with other time forms and richer station lists.
+SCHEMAS |= {"irregular_trips": SCHEMAS["trips"], "irregular_archives": SCHEMAS["archives"]}
 MAX_SETTINGS_ROWS = 10_000
 
 

@@ -166,6 +166,7 @@ NAMED = (
 NUMBERS = "start_date,end_date,Duration,bikeid,price,none\n1,2,-5,007,1\n1,2,1.0,1234567890123456789,2.5,NA\n"
 STATIONS = "code,name,latitude,longitude\n1,One,45.5,-73.5\n2,Two,45.6,x\n2,Deux,,\n,No code\n1,a,1,2,3\n"
 STATIONS_BY_PK = "Name,PK,latitude,longitude,docks\r\nOne,1.0,45.50,-73.5,12\r\n"
+WIDE = f"start_date,end_date,{','.join(f'c{n}' for n in range(250))}\n,,{','.join(map(str, range(250)))}\n"
 HEADER_ONLY = "starttime,stoptime"
 TWO_STARTS = "starttime,started_at,end_date\n2019-01-01,2019-01-01,2019-01-01\n"
 UNKNOWN_TIMES = "Start Time,End Time\n2019-01-01 10:00,2019-01-01 10:30\n"
@@ -246,6 +247,26 @@ def _archives():
     ]
 
 
+def _irregular_archives():
+    day_first = "start_date,start_station_id,end_date,end_station_id,Docks\n" + "".join(
+        f"{day}.3.19 8:00,1,{day}.03.2019 1:30 PM,2,{day}\n" for day in (1, 13, 25, 32)
+    )
+    with_zones = "code,name,Zone,Elev.m\n1,One,A,12.50\n1,One,B,12.50\n2,Two,,\n"
+    named_months = 'started_at,ended_at,ride_id\n"July 4, 2019 12:05am",4-Jul-68,r1\n2019/7/4 9:00Z,43591.5\n'
+    archives = [
+        ("alder", "rich.zip", zipped({"od_1": day_first, "stations_1": STATIONS_BY_PK, "stations_2": with_zones})),
+        ("alder", "plain.zip", zipped({"od_1": day_first, "stations": STATIONS})),
+        ("alder", "a-2019.zip", zipped({"od_1": day_first, "stations": STATIONS})),
+        ("birch", "months.csv", named_months.encode()),
+        ("cedar", "wide.zip", zipped({"wide": WIDE, "narrow": CODED})),
+        ("cedar", "stray.csv", b"starttime,stoptime\n3/1/2019,3/2/2019\n25/3/2019,3/4-2019\n"),
+    ]
+    return [
+        (n, system, f"https://f.example/{name}", datetime(2020, 3, 1), content)
+        for n, (system, name, content) in enumerate(archives)
+    ]
+
+
 def _pages():
     bodies = [HTML, BUCKET, None, "", "Service unavailable", HTML * 2]
     systems = ["alder", "birch", "cedar", "dogwood"]
@@ -261,6 +282,8 @@ TABLES = {
     "listing_pages": _pages(),
     "source_files": _source_files(),
     "archives": _archives(),
+    "irregular_archives": _irregular_archives(),
+    "irregular_trips": [trip(f"{day}.3.19", text) for day, text in ((1, "4 Jul 2019"), (13, "soon"), (14, None))],
     "ingest_ledger": [("birch", "done-2020", None)] * 2 + [("cedar", "a-2019", datetime(2020, 1, 1))],
     "year_ranges": [
         ("alder", 2019, 2020),

@@ -1,8 +1,10 @@
 """CSV folders and Parquet tables: what a write replaces, and what it leaves alone."""
 
+import itertools
 from collections import Counter
 from datetime import date, datetime
 
+import duckdb
 import pytest
 
 from spokeline.jobs import maintenance
@@ -11,12 +13,12 @@ from spokeline.plans import joins
 from spokeline.queries import publishing
 from spokeline.queries.enrichment_sql import ENRICHED_TRIPS
 from spokeline.queries.publishing_sql import CURRENT_STATIONS
-from spokeline.sinks import csv_folders
+from spokeline.sinks import csv_folders, swap
 from spokeline.sinks.parquet_tables import ParquetTable
 from spokeline.sinks.published import publish, read_published
 from spokeline.sources.tables import Tables, inline_table
 from tests.support.compare import assert_matches_sql, assert_rows, records, sql_records
-from tests.support.tables import SYSTEMS, file_versions, frame, trip
+from tests.support.tables import SYSTEMS, file_versions, frame, station, trip, write_tables
 
 NOTES = "system_tag string, source_id string, note string"
 
@@ -47,6 +49,59 @@ def test_publishing_again_replaces_the_table_unless_it_fails(spark, tmp_path):
     assert (tmp_path / "unrelated.txt").exists()
 
 
+def test_any_reader_finds_one_copy_of_a_table_that_was_published_twice(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        publishing.publish_trip_table(spark, awkward_dir, output_dir=str(tmp_path / "t"))
+    n_rows = len(sql_records(ENRICHED_TRIPS, awkward_dir))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == n_rows
+    assert len(duckdb.read_parquet(f"{tmp_path}/t/**/*.parquet")) == n_rows
+
+
+@pytest.mark.parametrize("whole_table", [False, True])
+def test_a_crash_at_any_point_of_a_swap_loses_no_row(spark, tmp_path, monkeypatch, whole_table):
+    old = [("a", "1", "old"), ("a", "2", "old"), ("b", "1", "old")]
+    new = [("a", "1", "new"), ("c", "1", "new")]
+    move = swap.move
+    for n_moves in itertools.count():
+        allowed = iter(range(n_moves))
+
+        def move_until_crash(*arguments, allowed=allowed):
+            if next(allowed, None) is None:
+                raise ConnectionError
+            move(*arguments)
+
+        path = str(tmp_path / str(n_moves))
+        table = ParquetTable(spark, path, inline_table(spark, [], NOTES).schema, ["system_tag", "source_id"])
+        table.append(inline_table(spark, old, NOTES))
+        with monkeypatch.context() as patch:
+            patch.setattr(swap, "move", move_until_crash)
+            try:
+                (table.replace if whole_table else table.replace_partitions)(inline_table(spark, new, NOTES))
+                break
+            except ConnectionError:
+                pass
+        assert_rows(table.read(), new if whole_table else new + old[1:])
+    assert n_moves >= 5
+
+
+def test_curating_again_replaces_the_rides_and_the_quarantine(spark, tmp_path):
+    good, bad = trip(), trip(start="soon", user_type=" Member")
+    for n, trips in enumerate([[trip("2018-01-01", "2018-01-01"), trip(end=None)], [good, bad]]):
+        (tmp_path / str(n)).mkdir()
+        publishing.curate_rides(spark, write_tables(tmp_path / str(n), trips=trips), output_dir=str(tmp_path))
+    rides, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("rides", "quarantine"))
+    assert_rows(rides.select("row_id", "start_year", "start_month"), [(good["row_id"], 2019, 6)])
+    assert_rows(quarantine.select(*bad, "verdict"), [bad | {"verdict": "bad_time"}])
+
+
+def test_one_changed_station_rewrites_one_bucket(spark, tmp_path):
+    path = str(tmp_path / "master")
+    maintenance.merge_stations(frame(spark, "stations", [station(str(n)) for n in range(200)]), path)
+    before = file_versions(path)
+    assert maintenance.merge_stations(frame(spark, "stations", [station("7", "New")]), path).count() == 200
+    assert (len(before), len(before.items() - file_versions(path).items())) == (16, 1)
+
+
 @pytest.mark.parametrize("most_listed", [1, 10])
 def test_upsert_rewrites_only_touched_partitions(spark, tmp_path, monkeypatch, most_listed):
     monkeypatch.setattr(joins, "MAX_LISTED_PARTITIONS", most_listed)

@@ -1,13 +1,18 @@
 """Reading times in forms beyond the standard ones."""
 
 import random
+from collections import defaultdict
 from datetime import datetime, timedelta
 
+import pytest
+
+from spokeline.functions.sql import exprs
 from spokeline.operators.time_recovery import recover_times
-from spokeline.queries.enrichment import recover_odd_timestamps
-from tests.support.compare import records
+from spokeline.queries.enrichment import recover_odd_timestamps, time_form_report
+from tests.support.compare import assert_rows, records
 from tests.support.plain_files import read_time
-from tests.support.tables import frame, trip
+from tests.support.plain_times import reader_for
+from tests.support.tables import frame, read_table, trip
 
 FORMS = [
     "%d/%m/%Y %H:%M:%S",
@@ -36,14 +41,48 @@ def test_single_values_and_their_forms(spark):
     expected = {
         "2019-07-04": ("standard", datetime(2019, 7, 4)),
         "7/4/19 9:05": ("month_first", datetime(2019, 7, 4, 9, 5)),
-        "1/1/70": ("month_first", datetime(1970, 1, 1)),
+        "1/1/74": ("month_first", datetime(1974, 1, 1)),
+        "1/1/73": ("month_first", datetime(2073, 1, 1)),
         "3rd Sept 2019": ("day_first", datetime(2019, 9, 3)),
         "43591.5": ("day_number", datetime(2019, 5, 6, 12)),
         "1562230800": ("unix_seconds", datetime(2019, 7, 4, 9)),
         **dict.fromkeys(["25/13/2019 8:05", "6/31/2020", "1/1/19 13:00 pm", "###", "", None], (None, None)),
+        **dict.fromkeys(["3/4-2019", "3/4/2019 0:30 AM", "3/4/19 8:00:60"], (None, None)),
     }
     trips = frame(spark, "trips", [trip(None, text, source_id=str(text)) for text in expected])
-    assert {r["end_date"]: (r["end_form"], r["end_ts"]) for r in records(recover_times(trips))} == expected
+    for numbers in (True, False):
+        recovered = records(recover_times(trips, numbers=numbers))
+        assert {r["end_date"]: (r["end_form"], r["end_ts"]) for r in recovered} == expected
+        expected |= dict.fromkeys(["43591.5", "1562230800"], (None, None))
+
+
+def starts_of(spark, texts):
+    recovered = records(recover_times(frame(spark, "trips", [trip(text, None) for text in texts])))
+    return {row["start_date"]: row["start_ts"] for row in recovered}
+
+
+@pytest.mark.parametrize("n_strays", [1, 3])
+def test_stray_values_do_not_outvote_a_source(spark, n_strays):
+    starts = starts_of(spark, [f"3/{1 + n % 12}/2019" for n in range(600)] + ["25/3/2019"] * n_strays)
+    assert (starts["3/1/2019"], starts["25/3/2019"]) == (datetime(2019, 3, 1), datetime(2019, 3, 25))
+
+
+def test_no_other_order_may_put_a_value_after_its_landing(spark):
+    starts = starts_of(spark, [f"{day}/4/19" for day in range(1, 32)] + ["4/25/19", "4/25/21"])
+    assert (starts["1/4/19"], starts["4/25/19"]) == (datetime(2019, 4, 1), datetime(2019, 4, 25))
+    assert starts["31/4/19"] is starts["4/25/21"] is None
+
+
+def test_the_report_agrees_with_a_plain_reader(spark, tables_dir):
+    sources, expected = defaultdict(list), []
+    for row in read_table(tables_dir, "irregular_trips"):
+        sources[row["system_tag"], row["source_id"]].append(row)
+    for source, rows in sources.items():
+        texts = [row[name] for row in rows for name in ("start_date", "end_date") if row[name] is not None]
+        moments = list(filter(None, map(reader_for(texts, max(row["landed_at"] for row in rows)), texts)))
+        expected.append((*source, len(texts), len(moments), min(moments, default=None), max(moments, default=None)))
+    totals = exprs("sum(n_values)", "sum(IF(form IS NULL, 0, n_values))", "min(earliest)", "max(latest)")
+    assert_rows(time_form_report(spark, tables_dir).groupBy("system_tag", "source_id").agg(*totals), expected)
 
 
 def test_readable_times_keep_their_meaning(spark, sample_dir):
