@@ -15,7 +15,10 @@ NULL_WORDS = ("", "NA", "N/A", "NULL", "NaN")
 # Characters of a header field that become underscores.
 NAME_SEPARATORS = " -."
 
-_FIELD = literal(r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),')
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = literal(rf'("{_QUOTED_TEXT}"|[^,]*+),')
+_UNCLOSED = literal(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
+_UNOPENED = literal(rf'\A{_QUOTED_TEXT}"(?:,|\z)')
 
 
 def raw_fields(line: str) -> str:
@@ -28,7 +31,26 @@ def raw_fields(line: str) -> str:
 
 def has_more_fields(line: str, width: str) -> str:
     """Whether a line has more than ``width`` fields."""
-    return f"size({raw_fields(line)}) > {width}"
+    return f"({_occurrences(line, ',')} >= {width} AND size({raw_fields(line)}) > {width})"
+
+
+def has_odd_quotes(line: str) -> str:
+    """Whether a line has a quote without a partner."""
+    return f"""({_occurrences(line, '"')} % 2 = 1)"""
+
+
+def opens_quotes(line: str) -> str:
+    """Whether a line ends inside a quoted field. A quote within an unquoted field opens nothing."""
+    return f"({has_odd_quotes(line)} AND {line} RLIKE {_UNCLOSED})"
+
+
+def closes_quotes(line: str) -> str:
+    """Whether a line could begin with the end of a quoted field."""
+    return f"{line} RLIKE {_UNOPENED}"
+
+
+def _occurrences(line: str, character: str) -> str:
+    return f"(octet_length({line}) - octet_length(replace({line}, {literal(character)})))"
 
 
 def unquote(field: str) -> str:

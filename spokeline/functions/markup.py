@@ -37,18 +37,18 @@ def opening_tags(body: str) -> str:
     return f"array_remove(regexp_extract_all({body}, {pattern}, 1), '')"
 
 
-def elements(body: str, tag: str, *, xml: bool = False) -> str:
-    """Each ``tag`` element from its opening tag to the end of its content, in document order.
+def elements(body: str, tag: str | None, *, xml: bool = False) -> str:
+    """Each ``tag`` element, or each of any tag, from its opening tag to the end of its content.
 
-    An element that is never closed ends where the next one of its kind begins. With ``xml``, a
-    tag that ends in ``/>`` has no content.
+    They come in document order. An element that is never closed ends where the next one of its kind
+    begins. With ``xml``, a tag that ends in ``/>`` has no content.
     """
-    name = re.escape(tag) + _NAME_END
-    content = rf"(?:[^<]++|(?!</?{name})(?:{_TAG}|<))*+"
+    name = re.escape(tag) if tag else r"[a-z][^\s/>]*+"
+    content = rf"(?:[^<]++|(?!</?\2{_NAME_END})(?:{_TAG}|<))*+"
     if xml:
         content = rf"(?:(?<=/>)|{content})"
     live = f"regexp_replace({body}, {_pattern(f'{_INERT}|({_TAG})')}, '$1')"
-    pattern = _pattern(f"(<{name}{_TAG_REST}{content})|{_TAG}")
+    pattern = _pattern(f"(?=(<({name}){_NAME_END}{_TAG_REST}{content})){_TAG}|{_TAG}")
     return f"array_remove(regexp_extract_all({live}, {pattern}, 1), '')"
 
 

@@ -15,7 +15,6 @@ from spokeline.plans.concurrency import concurrently
 from spokeline.plans.joins import measured
 from spokeline.plans.workspace import materialize, scratch_folder
 from spokeline.settings import SOURCE_KEY, System
-from spokeline.sinks.store import TripStore
 from spokeline.sources.landing import land_table
 
 _URL_KEY = ["system_tag", "url"]
@@ -34,7 +33,8 @@ def collect_system(
 ) -> DataFrame:
     """Ingest a system's wanted ``links`` and store those that have not landed as pending.
 
-    Gives one row per link, with its ``source_id`` and the first ``status`` that applies:
+    Gives one row per link, with its ``source_id``, the ``n_rows`` written from it, and the first
+    ``status`` that applies:
 
     ``other_year``
         The URL mentions no wanted year.
@@ -50,15 +50,15 @@ def collect_system(
         Its source was taken from this URL, or from one that landed earlier.
 
     Args:
-        links: The system's distinct ``system_tag`` and ``url``.
+        links: The system's distinct ``system_tag`` and ``url``, with their order ``listed_no``.
         years: The wanted years, or None to want every link.
     """
     store = ingest.store
     triaged = materialize(_triage(links, years, store.ledger.read()))
-    wanted = triaged.where("skipped IS NULL").select(*SOURCE_KEY, "url")
+    wanted = triaged.where("skipped IS NULL").drop("skipped")
     with scratch_folder(store.spark, "landing") as folder:
         manifest = land(wanted, folder)
-        pending = wanted.join(manifest, _URL_KEY, "left_anti")
+        pending = wanted.join(manifest, _URL_KEY, "left_anti").select(*_URL_KEY, "source_id")
         outcome, _ = concurrently(
             store.spark,
             lambda: ingest.run(manifest),
@@ -66,17 +66,12 @@ def collect_system(
         )
     fate = """CASE WHEN bool_or(chosen) THEN 'written'
                    WHEN bool_or(status = 'ok') THEN 'superseded' ELSE 'refused' END AS fate"""
-    return triaged.join(outcome.groupBy(*_URL_KEY).agg(*exprs(fate)), _URL_KEY, "left").selectExpr(
-        *_URL_KEY, "source_id", "coalesce(skipped, fate, 'pending') AS status"
+    fates = outcome.groupBy(*_URL_KEY).agg(*exprs(fate, "max(n_rows) AS n_rows"))
+    return triaged.join(fates, _URL_KEY, "left").selectExpr(
+        *_URL_KEY, "source_id", "coalesce(skipped, fate, 'pending') AS status", "n_rows"
     )
 
 
-def with_rows_written(account: DataFrame, store: TripStore) -> DataFrame:
-    """Add ``n_rows`` to the ``written`` rows of an account, counted from the stored files."""
-    written = store.with_row_counts(account.where("status = 'written'"))
-    return account.where("status != 'written'").unionByName(written, allowMissingColumns=True)
-
-
 def _triage(links: DataFrame, years: DataFrame | None, ledger: DataFrame) -> DataFrame:
     """Add the source identity and ``skipped``: why a link needs no download, if so."""
     links = discovery.with_source_identity(links)
@@ -87,6 +82,7 @@ def _triage(links: DataFrame, years: DataFrame | None, ledger: DataFrame) -> Dat
     return links.join(finished, SOURCE_KEY, "left").selectExpr(
         *SOURCE_KEY,
         "url",
+        "listed_no",
         f"""CASE WHEN {other_year} THEN 'other_year'
                  WHEN NOT {urls.is_supported("ext")} THEN 'unsupported'
                  WHEN finished THEN 'done_before' END AS skipped""",

@@ -44,7 +44,8 @@ class JobConfig:
         aliases: Further header spellings, each with its canonical name.
         day_first: Read dates with slashes as day, month, year.
         strict: Fail on an unreadable time instead of giving it null features.
-        station_columns: Station attributes to add beyond name and position.
+        recover_times: Read times in whatever form each source is found to use.
+        station_columns: Station attributes to add beyond name and position, or ``"all"``.
     """
 
     years: str = "-"
@@ -58,7 +59,8 @@ class JobConfig:
     aliases: Mapping[str, str] = field(default_factory=dict)
     day_first: bool = False
     strict: bool = False
-    station_columns: Sequence[str] = ()
+    recover_times: bool = False
+    station_columns: Sequence[str] | str = ()
 
     @classmethod
     def load(cls, path: str) -> JobConfig:
@@ -104,6 +106,7 @@ def run_job(spark: SparkSession, tag: str, config: JobConfig | str) -> DataFrame
         chunk_size=config.chunk_size or None,
         day_first=config.day_first,
         strict=config.strict,
+        recover_times=config.recover_times,
         station_columns=config.station_columns,
     )
     if config.urls is None:
@@ -111,16 +114,15 @@ def run_job(spark: SparkSession, tag: str, config: JobConfig | str) -> DataFrame
         range_rows = inline_table(spark, [(tag, *r) for r in ranges], SCHEMAS["year_ranges"])
         years = wanted_years(range_rows, [system] if ranges else [])
     else:
-        rows = [(tag, url) for url in sorted(set(config.urls))]
-        links, years = inline_table(spark, rows, "system_tag string, url string"), None
+        rows = [(tag, url, number) for number, url in enumerate(dict.fromkeys(config.urls))]
+        links, years = inline_table(spark, rows, "system_tag string, url string, listed_no int"), None
 
     def land(wanted: DataFrame, folder: str) -> DataFrame:
         if config.landing_dir:
             return landing.find_landed(wanted, config.landing_dir)
         return origin.land(system, wanted, folder)
 
-    account = collect.collect_system(Ingest(store, recipe), system, links, years, land)
-    return collect.with_rows_written(account, store)
+    return collect.collect_system(Ingest(store, recipe), system, links, years, land)
 
 
 class _StoredTables:

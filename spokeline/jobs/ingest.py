@@ -1,8 +1,9 @@
 """From landed archives to enriched CSV folders, each source exactly once.
 
-A run has two phases. It first writes the folders of its sources, replacing whatever a stopped run
-left there, and only then enters them in the ledger. Running again after a failure at any point
-therefore loses and doubles nothing, and a run with nothing new changes nothing.
+A run works through its backlog in waves of whole sources. A wave first writes the folders of its sources,
+replacing whatever a stopped run left there, and only then enters them in the ledger. Running again after a
+failure at any point therefore loses and doubles nothing and repeats at most one wave. A run with nothing
+new changes nothing.
 """
 
 from __future__ import annotations
@@ -11,47 +12,64 @@ import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from spokeline.functions import urls
 from spokeline.functions.sql import exprs, literal
 from spokeline.jobs.unpacked import Recipe, write_enriched
 from spokeline.operators import validation
 from spokeline.operators.discovery import unfinished, with_source_identity
 from spokeline.plans.concurrency import concurrently
 from spokeline.plans.file_tasks import byte_ranges, expand_rows
-from spokeline.plans.workspace import materialize
+from spokeline.plans.workspace import materialize, scratch_folder
 from spokeline.settings import SOURCE_KEY
 from spokeline.sinks import csv_folders
-from spokeline.sinks.store import OUTPUT_COLUMN_TYPES, TripStore
-from spokeline.sources import storage, trip_files
+from spokeline.sinks.store import FILE_COLUMN_TYPES, TripStore
+from spokeline.sources import storage, text_lines, trip_files
+from spokeline.sources.landing import land_table
 
 
 @dataclass(frozen=True)
 class Ingest:
-    """Ingests the archives of a landing manifest into ``store``.
+    """Ingests the archives of a landing manifest, or of a table with their ``content``, into ``store``.
 
-    Each method gives an outcome: the archives that it examined, with their source identity,
-    ``status``, ``detail``, and ``chosen`` for those whose trips it wrote.
+    Each method gives an outcome: the archives that it examined, with their source identity, ``status``,
+    ``detail``, and ``chosen`` and ``n_rows`` for those whose trips it wrote.
+
+    Attributes:
+        wave_bytes, wave_archives: About the most that one wave takes on. They bound the staging space and
+            the lists of files, and do not change the output.
     """
 
     store: TripStore
     recipe: Recipe
+    wave_bytes: int = 64 << 30
+    wave_archives: int = 5000
 
-    def run(self, manifest: DataFrame) -> DataFrame:
+    def run(self, archives: DataFrame, *, record: bool = True) -> DataFrame:
         """Ingest each source that the ledger lacks, from its earliest landed valid archive.
 
-        A refused archive is reported, stops nothing, and is tried again by the next run.
-        """
-        outcome = self.write(manifest)
-        self.store.record(outcome)
-        return outcome
+        The archives of finished sources are neither copied nor opened. A refused archive is reported,
+        stops nothing, and is tried again by the next run.
 
-    def write(self, manifest: DataFrame) -> DataFrame:
-        """The first phase of :meth:`run`: everything but the ledger entries."""
-        new = unfinished(with_source_identity(manifest), self.store.ledger.read())
-        with self._examined(new) as (checked, members):
-            return self._write_chosen(materialize(validation.with_choice(checked)), members)
+        Args:
+            record: If false, do everything but enter the sources in the ledger.
+        """
+        new = unfinished(with_source_identity(archives), self.store.ledger.read())
+        outcomes = []
+        with scratch_folder(self.store.spark, "landing") as landing:
+            if "content" in new.columns:
+                new = with_source_identity(land_table(new, landing, only=urls.is_supported("ext")))
+            else:
+                new = materialize(new)
+            for wave in self._waves(new):
+                with self._examined(wave) as (checked, members):
+                    outcomes.append(self._write_chosen(materialize(validation.with_choice(checked)), members))
+                if record:
+                    self.store.record(outcomes[-1])
+        return reduce(DataFrame.unionByName, outcomes)
 
     def replace_republished(self, manifest: DataFrame) -> DataFrame:
         """Rewrite each finished source whose latest valid archive differs from the one it came from.
@@ -67,6 +85,17 @@ class Ingest:
             .where("struct(landed_at, archive_id) > used")
             .selectExpr("* EXCEPT (used)", "used.archive_id AS used_archive_id")
         )
+        outcomes = [self._replace(wave, manifest) for wave in self._waves(materialize(later))]
+        return reduce(DataFrame.unionByName, outcomes)
+
+    def _waves(self, archives: DataFrame) -> list[DataFrame]:
+        """Deal the sources of materialized ``archives`` into waves; there is at least one."""
+        needed = f"greatest(sum(n_bytes) / {self.wave_bytes}, count(*) / {self.wave_archives})"
+        n_waves = archives.selectExpr(f"greatest(least(ceil({needed}), count(*)), 1)").first()[0]
+        wave = f"pmod(xxhash64({', '.join(SOURCE_KEY)}), {n_waves})"
+        return [archives.where(f"{wave} = {number}") for number in range(n_waves)]
+
+    def _replace(self, later: DataFrame, manifest: DataFrame) -> DataFrame:
         with self._examined(later) as (checked, members):
             latest = materialize(validation.with_choice(checked, latest=True))
             unchanged = _same_content(latest.where("chosen"), manifest)
@@ -77,40 +106,37 @@ class Ingest:
                     "chosen AND unchanged IS NULL AS chosen",
                 )
             )
-            outcome = self._write_chosen(outcome, members, replacing=True)
+            outcome = self._write_chosen(outcome, members)
+        # A source that no longer has any record has not replaced its earlier files yet.
+        csv_folders.blank_sources(outcome.where("n_rows = 0"), self.store.trips_path, list(FILE_COLUMN_TYPES))
         self.store.record(outcome)
         return outcome
 
     def _examined(self, archives: DataFrame) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
-        return validation.examined(materialize(archives), self.recipe.systems, self.recipe.aliases)
+        return validation.examined(archives, self.recipe.systems, self.recipe.aliases)
 
-    def _write_chosen(
-        self, outcome: DataFrame, members: DataFrame, *, replacing: bool = False
-    ) -> DataFrame:
+    def _write_chosen(self, outcome: DataFrame, members: DataFrame) -> DataFrame:
         run_id = f"{literal(uuid.uuid4().hex)} AS run_id"
-        chosen = outcome.where("chosen")
-        steps = [lambda: self.store.report_refused(outcome)]
-        if not chosen.isEmpty():
-            files = materialize(members.join(chosen, "archive_id", "left_semi"))
-
-            def write_trips() -> None:
-                write_enriched(files, self.recipe, self.store.trips_path)
-                if replacing:
-                    self._blank_emptied(chosen, files)
-
-            def quarantine() -> None:
-                records = trip_files.overlong_records(files)
-                self.store.quarantine.append(records.selectExpr("*", run_id))
-
-            steps += [write_trips, quarantine]
-        concurrently(self.store.spark, *steps)
-        return outcome.selectExpr("*", run_id)
-
-    def _blank_emptied(self, chosen: DataFrame, files: DataFrame) -> None:
-        """Clear the earlier output of the sources that no longer have any record to replace it."""
-        with_records = trip_files.read_trips(files).select(*SOURCE_KEY).distinct()
-        emptied = chosen.join(with_records, SOURCE_KEY, "left_anti")
-        csv_folders.blank_sources(emptied, self.store.trips_path, list(OUTPUT_COLUMN_TYPES))
+        chosen = outcome.where("chosen").select("archive_id", "landed_at")
+        if chosen.isEmpty():
+            self.store.report_refused(outcome)
+            return outcome.selectExpr("*", "BIGINT(NULL) AS n_rows", run_id)
+        files = text_lines.inspect(materialize(members.where(trip_files.HAS_ROLE).join(chosen, "archive_id")))
+
+        def write_trips() -> DataFrame:
+            with scratch_folder(self.store.spark, "enriched") as scratch:
+                rows = write_enriched(files, self.recipe, self.store.trips_path, scratch)
+                counted = outcome.join(rows.groupBy(*SOURCE_KEY).count(), SOURCE_KEY, "left")
+                n_rows = "IF(chosen, coalesce(count, 0), NULL) AS n_rows"
+                return materialize(counted.selectExpr(*outcome.columns, n_rows, run_id))
+
+        written, *_ = concurrently(
+            self.store.spark,
+            write_trips,
+            lambda: self.store.quarantine.append(trip_files.rejected_lines(files).selectExpr("*", run_id)),
+            lambda: self.store.report_refused(outcome),
+        )
+        return written
 
 
 def _same_content(successors: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spokeline.functions.sql import is_in
+from spokeline.functions.sql import exprs, text_array
 from spokeline.operators.columns import make_room
 from spokeline.operators.enrich import enrich
+from spokeline.operators.stations import END_SUFFIX
+from spokeline.operators.time_recovery import with_standard_times
 from spokeline.plans.concurrency import concurrently
 from spokeline.plans.joins import BROADCAST, SORT_MERGE, lookup_strategy
-from spokeline.plans.workspace import materialize
+from spokeline.plans.workspace import lasting_folder, materialize
 from spokeline.settings import DEFAULT_ALIASES, SOURCE_KEY, System, has_station_lists
-from spokeline.sinks import csv_folders
+from spokeline.sinks import csv_folders, own_columns
 from spokeline.sinks.published import publish
-from spokeline.sinks.store import OUTPUT_COLUMN_TYPES
+from spokeline.sinks.store import FILE_COLUMN_TYPES, OUTPUT_COLUMN_TYPES
 from spokeline.sources import csv_files, trip_files
 
-MAX_OWN_COLUMNS = 200
-# No canonical name has a space, so this one cannot clash.
-OVERFLOW_COLUMN = "further columns"
+ALL_STATION_COLUMNS = "all"
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,9 @@ class Recipe:
         chunk_size: Most rows in one output file, or None for no limit.
         day_first: Read dates with slashes as day, month, year.
         strict: Fail on an unreadable time instead of giving it null features.
-        station_columns: Canonical names of station attributes to add beyond name and position.
+        recover_times: Read times in whatever form each source is found to use. This needs ``landed_at``.
+        station_columns: Canonical names of station attributes to add beyond name and position, for the
+            sources that have them; or ``"all"``.
     """
 
     systems: Sequence[System]
@@ -42,7 +44,14 @@ class Recipe:
     chunk_size: int | None = csv_folders.DEFAULT_CHUNK_SIZE
     day_first: bool = False
     strict: bool = False
-    station_columns: Sequence[str] = ()
+    recover_times: bool = False
+    station_columns: Sequence[str] | Literal["all"] = ()
+
+    def __post_init__(self) -> None:
+        if self.recover_times and (self.day_first or self.strict):
+            raise ValueError("recover_times finds each source's form, and goes with neither day_first nor strict")
+        if isinstance(self.station_columns, str) and self.station_columns != ALL_STATION_COLUMNS:
+            raise ValueError(f"station_columns must be a list of names or {ALL_STATION_COLUMNS!r}")
 
     def enrich(self, trips: DataFrame, stations: DataFrame | None, strategy: str | None = None) -> DataFrame:
         """Enrich trips from files. If ``strategy`` shuffles them, they are gathered by source again."""
@@ -58,77 +67,91 @@ class Recipe:
         )
 
 
-def write_enriched(files: DataFrame, recipe: Recipe, path: str) -> DataFrame:
+def write_enriched(
+    files: DataFrame, recipe: Recipe, path: str, scratch: str, keep: Sequence[str] = tuple(SOURCE_KEY)
+) -> DataFrame:
     """Write the trips of described ``files``, enriched, in one folder per source below ``path``.
 
-    The publishers' own columns follow the common ones. Should there be more than
-    ``MAX_OWN_COLUMNS`` of them, the rarest share one column as JSON. Gives the stations used.
+    A folder's header follows from that source's files alone: the common columns, its further station
+    attributes for both ends, and its own trip columns, each group sorted by name.
+
+    The rows are computed once, into ``scratch``, and each distinct header is written from there. They are
+    given back with ``keep`` from their files, for as long as that folder lasts.
     """
+    files = materialize(_with_layouts(files, recipe))
     usable = trip_files.usable_trip_files(files)
-    stations, own = concurrently(
+    stations, layouts = concurrently(
         files.sparkSession,
         lambda: _stations(files, recipe),
-        lambda: _own_columns(usable),
+        lambda: usable.select("layout", "attribute_names", "own_names").distinct().collect(),
     )
     if lookup_strategy(stations) == BROADCAST:
-        rows = _in_output_order(_read_all_columns(usable, own), stations, recipe, BROADCAST)
+        rows = _enriched(usable, stations, recipe, BROADCAST, keep)
     else:
         # Only the files that need the large lists are shuffled; the others go straight to the output.
         listed = has_station_lists(recipe.systems)
         with_lists = replace(recipe, systems=[s for s in recipe.systems if s.station_token is not None])
-        joined, direct = (_read_all_columns(usable.where(part), own) for part in (listed, f"NOT {listed}"))
-        rows = _in_output_order(joined, stations, with_lists, SORT_MERGE).union(
-            _in_output_order(direct, stations.limit(0), recipe, BROADCAST)
+        rows = _enriched(usable.where(listed), stations, with_lists, SORT_MERGE, keep).union(
+            _enriched(usable.where(f"NOT {listed}"), stations.limit(0), recipe, BROADCAST, keep)
+        )
+    further = {layout: _further_columns(attributes, own) for layout, attributes, own in layouts}
+    return own_columns.write_sources(rows, list(FILE_COLUMN_TYPES), further, path, scratch, recipe.chunk_size)
+
+
+def _with_layouts(files: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the ``attribute_names`` and ``own_names`` of each file's source, and their hash ``layout``."""
+    attributes = trip_files.names_beyond(trip_files.STATION_COLUMNS)
+    if recipe.station_columns != ALL_STATION_COLUMNS:
+        attributes = f"array_intersect({attributes}, {text_array(recipe.station_columns)})"
+
+    def united(role: str, names: str) -> str:
+        return f"array_sort(array_distinct(flatten(collect_set(IF({role}, {names}, NULL)))))"
+
+    layouts = files.groupBy(*SOURCE_KEY).agg(
+        *exprs(
+            f"{united(trip_files.GIVES_STATIONS, attributes)} AS attribute_names",
+            f"{united(trip_files.GIVES_TRIPS, trip_files.names_beyond(trip_files.TRIP_COLUMNS))} AS own_names",
         )
-    csv_folders.write_sources(rows, path, recipe.chunk_size)
-    return stations
+    )
+    layout = "xxhash64(to_json(array(attribute_names, own_names))) AS layout"
+    return files.join(layouts.selectExpr("*", layout), SOURCE_KEY)
 
 
-def _read_all_columns(usable: DataFrame, own: list[str]) -> DataFrame:
-    columns = trip_files.TRIP_COLUMNS + own[:MAX_OWN_COLUMNS]
-    if len(own) <= MAX_OWN_COLUMNS:
-        return csv_files.read_records(usable, SOURCE_KEY, columns)
-    records = csv_files.read_records(usable, SOURCE_KEY, columns, others=OVERFLOW_COLUMN)
-    return records.withColumn(OVERFLOW_COLUMN, F.to_json(F.map_from_entries(OVERFLOW_COLUMN)))
+def _enriched(usable: DataFrame, stations: DataFrame, recipe: Recipe, strategy: str, keep: Sequence[str]) -> DataFrame:
+    """Publishers' names may clash with ours, so their values stay in arrays until they are written."""
+    carried = [*keep, "layout", *(["landed_at"] if recipe.recover_times else [])]
+    records = csv_files.read_records(usable, carried, trip_files.TRIP_COLUMNS, "own_names")
+    records = records.withColumnRenamed("others", "own")
+    return recipe.enrich(with_standard_times(records) if recipe.recover_times else records, stations, strategy)
 
 
-def _in_output_order(records: DataFrame, stations: DataFrame, recipe: Recipe, strategy: str) -> DataFrame:
-    """The enriched records. A publisher's names may clash with ours, so they are set aside meanwhile."""
-    known = [*SOURCE_KEY, *trip_files.TRIP_COLUMNS]
-    own = records.columns[len(known) :]
-    slots = [f"_own_{i}" for i in range(len(own))]
-    enriched = recipe.enrich(records.toDF(*known, *slots), stations, strategy)
-    ours = [*SOURCE_KEY, *OUTPUT_COLUMN_TYPES]
-    ours += [name for name in enriched.columns if name not in ours + slots]
-    new_names = make_room(own, [*ours, ""])
-    return enriched.selectExpr(*ours, *slots).toDF(*ours, *(new_names.get(name, name) for name in own))
+def _further_columns(attributes: Sequence[str], own: Sequence[str]) -> dict[str, str]:
+    """The written name and the SQL of each column beyond the common ones. Earlier groups keep their names."""
+    groups = [
+        ("attributes", attributes, "_station"),
+        (f"attributes{END_SUFFIX}", [name + END_SUFFIX for name in attributes], "_station"),
+        ("own", own, "_trip"),
+    ]
+    columns: dict[str, str] = {}
+    for array, names, suffix in groups:
+        new_names = make_room(names, {"", *SOURCE_KEY, *FILE_COLUMN_TYPES, *columns}, suffix)
+        columns |= {new_names.get(name, name): f"get({array}, {i})" for i, name in enumerate(names)}
+    return columns
 
 
 def _stations(files: DataFrame, recipe: Recipe) -> DataFrame:
     """The station lists; without a system that has any, a table that the optimizer knows is empty."""
-    stations = trip_files.read_stations(files, recipe.station_columns)
+    stations = trip_files.read_stations(files, "attribute_names").withColumnRenamed("others", "attributes")
     expected = any(system.station_token is not None for system in recipe.systems)
     return materialize(stations) if expected else stations.limit(0)
 
 
-def _own_columns(usable: DataFrame) -> list[str]:
-    """The commonest column names beyond the known ones: one more than fit, if there are so many."""
-    counts = (
-        usable.selectExpr("explode(column_names) AS name")
-        .where(f"NOT {is_in('name', trip_files.TRIP_COLUMNS)}")
-        .groupBy("name")
-        .count()
-    )
-    commonest = counts.orderBy(["count", "name"], ascending=[False, True])
-    return [row["name"] for row in commonest.take(MAX_OWN_COLUMNS + 1)]
-
-
 def report_unread(files: DataFrame, folder: str) -> None:
     """Write what a read of described ``files`` leaves out: ``refused_files`` and ``quarantine``."""
     concurrently(
         files.sparkSession,
         lambda: publish(trip_files.refused_files(files), f"{folder}/refused_files"),
-        lambda: publish(trip_files.overlong_records(files), f"{folder}/quarantine"),
+        lambda: publish(trip_files.rejected_lines(files), f"{folder}/quarantine"),
     )
 
 
@@ -141,18 +164,21 @@ def enrich_tree(
     ``sources_without_stations``. Such sources give no rows, while a refused file does not stop the
     other files of its source.
     """
-    described = materialize(trip_files.describe(files, recipe.systems, recipe.aliases))
+    described = trip_files.describe(files, recipe.systems, recipe.aliases)
     incomplete = publish(
         trip_files.sources_without_stations(described, recipe.systems),
         f"{folder}/sources_without_stations",
     )
-    complete = materialize(described.join(incomplete, SOURCE_KEY, "left_anti"))
-    stations, _ = concurrently(
+    complete = described.join(incomplete, SOURCE_KEY, "left_anti")
+    scratch = lasting_folder(files.sparkSession, "enriched")
+    rows, _ = concurrently(
         files.sparkSession,
-        lambda: write_enriched(complete, recipe, f"{folder}/trips"),
+        lambda: write_enriched(complete, recipe, f"{folder}/trips", scratch, [*keep, "own_names"]),
         lambda: report_unread(described, folder),
     )
-    return recipe.enrich(trip_files.read_trips(complete, keep), stations)
+    common = list(OUTPUT_COLUMN_TYPES)
+    common.insert(common.index("name"), f"{trip_files.as_listing('own_names', 'own')} AS other_columns")
+    return rows.selectExpr(*keep, *common)
 
 
 def harmonize(
@@ -166,7 +192,7 @@ def harmonize(
 
     The reports ``refused_files`` and ``quarantine`` are written beside it.
     """
-    described = materialize(trip_files.only_trips(trip_files.describe(files, systems, aliases)))
+    described = trip_files.describe(files, systems, aliases, roles=["is_trip"])
     table, _ = concurrently(
         files.sparkSession,
         lambda: publish(trip_files.read_typed_trips(described, keep), f"{folder}/trips"),

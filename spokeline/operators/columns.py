@@ -39,8 +39,8 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"Missing {', '.join(missing)} among the columns {frame.columns}")
 
 
-def make_room(own: Collection[str], added: Collection[str]) -> dict[str, str]:
-    """New names, ending in ``_trip``, for a trip's ``own`` columns that clash with ``added`` ones.
+def make_room(own: Collection[str], added: Collection[str], suffix: str = "_trip") -> dict[str, str]:
+    """New names, ending in ``suffix``, for the ``own`` columns that clash with ``added`` ones.
 
     A derived column therefore means the same whatever a publisher calls its own columns.
     """
@@ -50,7 +50,7 @@ def make_room(own: Collection[str], added: Collection[str]) -> dict[str, str]:
         if name in added:
             candidate = name
             while candidate in taken:
-                candidate += "_trip"
+                candidate += suffix
             taken.add(candidate)
             new_names[name] = candidate
     return new_names

@@ -7,6 +7,7 @@ first three and add ``link_no``, their position among the page's links, and ``ur
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -83,14 +84,44 @@ def bucket_keys(pages: DataFrame, systems: Sequence[System]) -> DataFrame:
     )
 
 
+def selected_links(pages: DataFrame, system: System) -> DataFrame:
+    """The links of the elements that meet the system's tag, text pattern and attribute values.
+
+    On a web page an element's link is its ``href``, if it has one. In a bucket index it is its text.
+    """
+    is_bucket = system.listing_kind == "bucket"
+    text = markup.decode_entities(markup.strip_tags("element"))
+
+    def value_of(name: str) -> str:
+        return markup.decode_entities(markup.attribute("element", name))
+
+    tests = [f"{value_of(name)} = {literal(value)}" for name, value in (system.link_attributes or {}).items()]
+    if system.link_text:
+        tests.append(f"trim({text}) RLIKE {literal(system.link_text)}")
+    needs_content = is_bucket or system.link_tag or system.link_text
+    found = markup.elements("body", system.link_tag, xml=is_bucket) if needs_content else markup.opening_tags("body")
+    selected = f"filter({found}, element -> {' AND '.join(tests) or 'true'})"
+    targets = f"array_compact(transform({selected}, element -> {text if is_bucket else value_of('href')}))"
+    url = urls.resolve_link(literal(system.listing_url), "target") if is_bucket else "target"
+    return (
+        pages.where(f"system_tag = {literal(system.system_tag)}")
+        .selectExpr(*_PAGE, f"posexplode({targets}) AS (position, target)")
+        .selectExpr(*_PAGE, "position + 1 AS link_no", f"{url} AS url")
+    )
+
+
 def listed_links(pages: DataFrame, systems: Sequence[System]) -> DataFrame:
     """The download links on pages of either kind, repeats included."""
-    return links_by_class(pages, systems).unionByName(bucket_keys(pages, systems).drop("object_key"))
+    plain = [system for system in systems if not system.has_selector]
+    parts = [links_by_class(pages, plain), bucket_keys(pages, plain).drop("object_key")]
+    parts += [selected_links(pages, system) for system in systems if system.has_selector]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def listed_urls(pages: DataFrame, systems: Sequence[System]) -> DataFrame:
-    """Each distinct ``system_tag`` and ``url`` that any page lists."""
-    return listed_links(pages, systems).select("system_tag", "url").distinct()
+    """Each distinct ``system_tag`` and ``url`` that any page lists; ``listed_no`` tells where it first is."""
+    first = "min(struct(page_id, link_no)) AS listed_no"
+    return listed_links(pages, systems).groupBy("system_tag", "url").agg(*exprs(first))
 
 
 def with_source_identity(frame: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.analytics import file_reports
 from spokeline.jobs import unpacked
-from spokeline.plans.workspace import materialize, new_folder
+from spokeline.plans.workspace import new_folder
 from spokeline.settings import SOURCE_KEY
 from spokeline.sources import file_tree, trip_files
 from spokeline.sources.tables import Tables
@@ -64,14 +64,14 @@ def scan_trips(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
 
     Refused files and records with too many fields are reported below ``output_dir``.
     """
-    files = materialize(trip_files.only_trips(_described_in_tree(Tables(spark, data_dir))))
+    files = _described_in_tree(Tables(spark, data_dir), "is_trip")
     unpacked.report_unread(files, output_dir or new_folder(spark, "trip-scan"))
     return trip_files.read_trips(files, _FILE)
 
 
 def scan_stations(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Each source's station files united and without repeats; reports go below ``output_dir``."""
-    files = materialize(trip_files.only_stations(_described_in_tree(Tables(spark, data_dir))))
+    files = _described_in_tree(Tables(spark, data_dir), "is_station")
     unpacked.report_unread(files, output_dir or new_folder(spark, "station-scan"))
     return trip_files.read_stations(files)
 
@@ -104,8 +104,8 @@ def _tree(tables: Tables) -> DataFrame:
     return file_tree.export_sources(tables["source_files"], new_folder(tables.spark, "sources"))
 
 
-def _described_in_tree(tables: Tables) -> DataFrame:
-    return trip_files.describe(_tree(tables), tables.systems, tables.aliases)
+def _described_in_tree(tables: Tables, role: str) -> DataFrame:
+    return trip_files.describe(_tree(tables), tables.systems, tables.aliases, [role])
 
 
 def _described_in_table(tables: Tables) -> DataFrame:

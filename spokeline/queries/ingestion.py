@@ -7,8 +7,9 @@ new scratch folder, and answers from what is stored there.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +17,32 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeline.functions import urls
 from spokeline.jobs import collect, configured
 from spokeline.jobs.ingest import Ingest
-from spokeline.jobs.unpacked import Recipe
+from spokeline.jobs.unpacked import ALL_STATION_COLUMNS, Recipe
 from spokeline.operators import validation
 from spokeline.operators.discovery import listed_urls, with_source_identity
 from spokeline.operators.holidays import HOLIDAY_COLUMNS
+from spokeline.operators.stations import TRIP_CODES
 from spokeline.operators.timestamps import feature_types
 from spokeline.plans.concurrency import concurrently
 from spokeline.plans.workspace import materialize, new_folder, qualify, scratch_folder
 from spokeline.queries.discovery import stored_years
-from spokeline.settings import SOURCE_KEY, select_system
+from spokeline.settings import SOURCE_KEY, System, select_system
 from spokeline.sinks.csv_folders import DEFAULT_CHUNK_SIZE
 from spokeline.sinks.published import publish
-from spokeline.sinks.store import TripStore
+from spokeline.sinks.store import OUTPUT_COLUMN_TYPES, TripStore
 from spokeline.sources import archives, landing, storage
 from spokeline.sources.tables import Tables, landed_before
+from spokeline.sources.trip_files import as_listing
+
+# Settings of the stored systems that pick their downloads without a link class.
+LINK_SELECTORS: Mapping[str, Mapping] = {
+    "alder": {"link_tag": "a", "link_text": "^(Posted|Download)"},
+    "birch": {"link_attributes": {"title": "size > 1 kB"}},
+    "cedar": {"link_tag": "key", "link_text": "zip$"},
+    "dogwood": {"link_tag": "key", "link_text": "HB-"},
+}
+_OWN_BY_NAME = "sort_array(map_entries(own))"
+_OTHER_COLUMNS = f"{as_listing(f'{_OWN_BY_NAME}.key', f'{_OWN_BY_NAME}.value')} AS other_columns"
 
 
 def expand_archives(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +54,7 @@ def expand_archives(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     folder = output_dir or new_folder(spark, "expanded")
     with _landed(Tables(spark, data_dir)) as manifest:
         landed = with_source_identity(manifest)
-        members = materialize(archives.unpack(landed, f"{folder}/staging", stage_bare_files=True))
+        members = materialize(archives.unpack(landed, f"{folder}/staging", with_digests=True))
     unsupported = landed.where(f"NOT {urls.is_supported('ext')}").selectExpr(
         "archive_id", *SOURCE_KEY, "concat('Unsupported extension: ', ext) AS fault"
     )
@@ -68,11 +81,39 @@ def ingest_sources(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """The enriched trips of every landed source that no earlier run finished."""
     tables = Tables(spark, data_dir)
     ingest = continued_ingest(tables, output_dir)
-    with _landed(tables) as manifest:
-        ingest.run(manifest)
+    ingest.run(tables["archives"])
     return ingest.store.trips()
 
 
+def ingest_irregular_sources(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """The enriched trips of the irregular landing zone, with their times recovered.
+
+    ``other_columns`` lists a row's values in its source's own columns, all station attributes among them.
+    """
+    tables = Tables(spark, data_dir)
+    ingest = continued_ingest(tables, output_dir)
+    _tolerant(ingest).run(tables["irregular_archives"])
+    common = list(OUTPUT_COLUMN_TYPES)
+    common.insert(common.index("name"), _OTHER_COLUMNS)
+    return ingest.store.with_own_columns().selectExpr(*SOURCE_KEY, *common)
+
+
+def read_trip_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """The output of both landing zones, ingested one after the other, and read back by column name."""
+    tables = Tables(spark, data_dir)
+    ingest = continued_ingest(tables, output_dir)
+    ingest.run(tables["archives"])
+    _tolerant(ingest).run(tables["irregular_archives"])
+    return ingest.store.with_own_columns().selectExpr(
+        *SOURCE_KEY,
+        "start_dt",
+        *TRIP_CODES,
+        *(f"own['{name}'] AS {name}" for name in ("ride_id", "bike_id", "user_type")),
+        _OTHER_COLUMNS,
+        "size(own) AS n_own_columns",
+    )
+
+
 def ingest_system(
     spark: SparkSession, data_dir: str, tag: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -109,6 +150,30 @@ def ingest_two_city_system(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_system(spark, data_dir, "dogwood")
 
 
+def ingest_selected_links(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selectors: Mapping[str, Mapping] = LINK_SELECTORS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Collect the downloads that each system's selector picks, and tell what became of every such URL.
+
+    Each system gets a store below ``output_dir``. One without a selector keeps its usual links.
+    """
+    tables = Tables(spark, data_dir)
+    folder = output_dir or new_folder(spark, "collected")
+
+    def run(system: System) -> DataFrame:
+        tag = system.system_tag
+        ingest = continued_ingest(tables, f"{folder}/{storage.safe_name(tag)}", tag)
+        links = listed_urls(tables["listing_pages"], [replace(system, **selectors.get(tag, {}))])
+        land = collect.from_table(tables.of_system("archives", tag))
+        return collect.collect_system(ingest, system, links, stored_years(tables), land)
+
+    return reduce(DataFrame.unionByName, concurrently(spark, *(partial(run, s) for s in tables.systems)))
+
+
 def run_configured_job(
     spark: SparkSession,
     data_dir: str,
@@ -144,14 +209,12 @@ def incremental_ingest(
     """
     tables = Tables(spark, data_dir)
     ingest = continued_ingest(tables)
-    with _landed(tables) as manifest:
-        visible = [manifest.where(landed_before(first_run_at)), manifest, manifest]
-        added = [
-            ingest.run(landed).where("chosen").selectExpr("*", f"{number} AS run_number")
-            for number, landed in enumerate(visible, start=1)
-        ]
-    sources = reduce(DataFrame.unionByName, added).select(*SOURCE_KEY, "archive_id", "run_number")
-    return ingest.store.with_row_counts(sources)
+    landed = tables["archives"]
+    added = [
+        ingest.run(visible).where("chosen").selectExpr("*", f"{number} AS run_number")
+        for number, visible in enumerate([landed.where(landed_before(first_run_at)), landed, landed], start=1)
+    ]
+    return reduce(DataFrame.unionByName, added).select(*SOURCE_KEY, "archive_id", "run_number", "n_rows")
 
 
 def resume_ingest(
@@ -168,10 +231,9 @@ def resume_ingest(
     """
     tables = Tables(spark, data_dir)
     ingest = continued_ingest(tables)
-    with _landed(tables) as manifest:
-        stopped = ingest.write(manifest.where(landed_before(written_before)))
-        ingest.store.record(stopped.where(landed_before(recorded_before)))
-        ingest.run(manifest)
+    stopped = ingest.run(tables["archives"].where(landed_before(written_before)), record=False)
+    ingest.store.record(stopped.where(landed_before(recorded_before)))
+    ingest.run(tables["archives"])
     counts = ingest.store.trips().groupBy(*SOURCE_KEY, "start_dt").count()
     return counts.withColumnRenamed("count", "n_rows")
 
@@ -183,13 +245,12 @@ def replace_republished_sources(spark: SparkSession, data_dir: str) -> DataFrame
     first.
     """
     tables = Tables(spark, data_dir)
-    store = _store(spark, None)
-    ingest = Ingest(store, Recipe(tables.systems, tables["holiday_dates"], tables.aliases))
+    ingest = Ingest(_store(spark, None), Recipe(tables.systems, tables["holiday_dates"], tables.aliases))
     with _landed(tables) as manifest:
-        first = ingest.run(manifest).where("chosen").select(*SOURCE_KEY, "archive_id")
-        before = materialize(store.with_row_counts(first, "n_rows_before"))
+        first = ingest.run(manifest).where("chosen")
         latest = ingest.replace_republished(manifest).where("is_latest")
-    after = store.with_row_counts(latest.selectExpr(*SOURCE_KEY, "archive_id AS latest_id", "chosen"))
+    before = first.selectExpr(*SOURCE_KEY, "archive_id", "n_rows AS n_rows_before")
+    after = latest.selectExpr(*SOURCE_KEY, "archive_id AS latest_id", "chosen", "n_rows")
     return before.join(after, SOURCE_KEY, "left").selectExpr(
         *SOURCE_KEY,
         "archive_id AS first_archive_id",
@@ -212,6 +273,10 @@ def continued_ingest(tables: Tables, output_dir: str | None = None, tag: str | N
     return Ingest(store, Recipe(systems, tables["holiday_dates"], aliases))
 
 
+def _tolerant(ingest: Ingest) -> Ingest:
+    return replace(ingest, recipe=replace(ingest.recipe, recover_times=True, station_columns=ALL_STATION_COLUMNS))
+
+
 def _store(spark: SparkSession, output_dir: str | None) -> TripStore:
     return TripStore(spark, output_dir or new_folder(spark, "store"))
 

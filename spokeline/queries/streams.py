@@ -30,15 +30,16 @@ def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(tables["archives"], "landed_at", lambda new: sources.ingest_archives(new, ingest))
 
 
-def stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The enriched trips of CSV files, picked up as they appear in a folder tree."""
     tables = Tables(spark, data_dir)
     recipe = Recipe(tables.systems, tables["holiday_dates"], tables.aliases)
     files = tables["source_files"].where(f"NOT {has_station_lists(tables.systems)}")
+    folder = output_dir or new_folder(spark, "csv-stream")
     with scratch_folder(spark, "sources") as root:
         storage.create_folder(root)
-        arriving = file_tree.with_exported_names(sources.watch_tree(spark, root))
-        job = sources.enrich_csv_files(arriving, recipe, new_folder(spark, "csv-stream"))
+        tree = sources.watch_tree(spark, root, folder)
+        job = sources.enrich_csv_files(tree._replace(files=file_tree.with_exported_names(tree.files)), recipe, folder)
         for delivery in deliveries(files, "landed_at"):
             file_tree.export_sources(delivery, root)
             job.drain()

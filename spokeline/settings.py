@@ -47,6 +47,9 @@ class System:
         link_class: Class of the download links on a web page, one word or several.
         trip_token: Text in the base name of trip files; without it every file holds trips.
         station_token: Text in the base name of station files; without it there are none.
+        link_tag, link_text, link_attributes: Select the downloads by their element's tag, a regular
+            expression that its text contains, and the whole values of attributes. If any of these is
+            given, an element must meet all that are, and ``link_class`` plays no part.
     """
 
     system_tag: str
@@ -56,6 +59,13 @@ class System:
     link_class: str | None = None
     trip_token: str | None = None
     station_token: str | None = None
+    link_tag: str | None = None
+    link_text: str | None = None
+    link_attributes: Mapping[str, str] | None = None
+
+    @property
+    def has_selector(self) -> bool:
+        return bool(self.link_tag or self.link_text or self.link_attributes)
 
 
 def select_system(systems: Sequence[System], tag: str) -> System:

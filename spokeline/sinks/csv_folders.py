@@ -44,26 +44,28 @@ def blank_sources(sources: DataFrame, path: str, columns: Sequence[str]) -> None
 
 
 def read_sources(
-    spark: SparkSession, path: str, schema: StructType, *, more_columns: bool = False
+    spark: SparkSession, path: str, schema: StructType, *, more_columns: bool = False, with_uri: bool = False
 ) -> DataFrame:
     """Read the folders back with their types.
 
     Args:
         more_columns: Files have further columns after those of ``schema``, which are skipped.
+        with_uri: Add ``_uri``, the path of each row's file.
     """
+    wanted = StructType(list(schema)).add("_uri", "string") if with_uri else schema
     if not exists(spark, path):
-        return empty_frame(spark, schema)
+        return empty_frame(spark, wanted)
     # Given a declared column that is never selected, the parser picks fields by position and does
     # not take further ones for an error.
     declared = StructType(list(schema)).add("_unread", "string") if more_columns else schema
-    return _scan(spark, path, declared).selectExpr(*map(quoted, schema.names))
+    return _scan(spark, path, declared).selectExpr(*map(quoted, wanted.names))
 
 
 def file_sizes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Per source, counted from its files: ``n_rows``, ``n_files`` with a row, ``max_file_rows``."""
     rows = _scan(spark, path, schema)
     return (
-        rows.groupBy(*SOURCE_KEY, "_file_name")
+        rows.groupBy(*SOURCE_KEY, "_uri")
         .agg(*exprs("count(*) AS n"))
         .groupBy(*SOURCE_KEY)
         .agg(*exprs("sum(n) AS n_rows", "count(*) AS n_files", "max(n) AS max_file_rows"))
@@ -78,4 +80,4 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     rows = spark.read.options(**_DIALECT).csv(path, schema, header=True, multiLine=True)
     # Spark files an empty partition value under null.
-    return rows.selectExpr("*", "_metadata.file_name AS _file_name").fillna("", SOURCE_KEY)
+    return rows.selectExpr("*", "_metadata.file_path AS _uri").fillna("", SOURCE_KEY)

@@ -3,7 +3,7 @@
 ::
 
     <root>/trips/system_tag=<tag>/source_id=<id>/   enriched trips as CSV
-    <root>/ledger/        finished sources, and the archive that each came from
+    <root>/ledger/        finished sources, the archive that each came from, and its rows
     <root>/refused/       archives that could not be ingested, and why
     <root>/quarantine/    records with too many fields
     <root>/pending/       wanted URLs that have not landed, one table per system
@@ -17,15 +17,13 @@ from pyspark.sql.types import StructType
 from spokeline.functions.sql import exprs
 from spokeline.operators.holidays import HOLIDAY_COLUMN_TYPES
 from spokeline.operators.timestamps import feature_types
-from spokeline.plans.joins import in_partitions
 from spokeline.settings import SOURCE_KEY
-from spokeline.sinks import csv_folders
+from spokeline.sinks import csv_folders, own_columns
 from spokeline.sinks.parquet_tables import ParquetTable
-from spokeline.sinks.published import publish, read_published
+from spokeline.sinks.published import publish_changes, read_published
 from spokeline.sources.storage import safe_name
 
-# Every output file begins with these columns, so files of different runs can be read together.
-# The publisher's further columns follow them.
+# What every enriched trip has, whatever its publisher.
 OUTPUT_COLUMN_TYPES = {
     "start_station_code": "string",
     "end_station_code": "string",
@@ -39,6 +37,8 @@ OUTPUT_COLUMN_TYPES = {
     **feature_types(),
     **HOLIDAY_COLUMN_TYPES,
 }
+# Every output file begins with these columns; those of its own source follow.
+FILE_COLUMN_TYPES = {**OUTPUT_COLUMN_TYPES, "name_trip": "string"}
 
 _SOURCE = "system_tag string, source_id string"
 _ARCHIVE = "archive_id bigint, url string, landed_at timestamp_ntz"
@@ -51,7 +51,7 @@ class TripStore:
         self.spark = spark
         self.root = root
         self.trips_path = f"{root}/trips"
-        self.ledger = self._table("ledger", f"{_ARCHIVE}, run_id string, done_at timestamp_ntz")
+        self.ledger = self._table("ledger", f"{_ARCHIVE}, n_rows bigint, run_id string, done_at timestamp_ntz")
         self.refused = self._table("refused", f"{_ARCHIVE}, status string, detail string")
         self.quarantine = self._table("quarantine", "file_path string, record string, run_id string")
 
@@ -61,16 +61,15 @@ class TripStore:
 
     def trips(self) -> DataFrame:
         """All enriched trips, in the columns that every file has."""
-        columns = ", ".join(f"{name} {kind}" for name, kind in OUTPUT_COLUMN_TYPES.items())
-        schema = StructType.fromDDL(f"{_SOURCE}, {columns}")
-        return csv_folders.read_sources(self.spark, self.trips_path, schema, more_columns=True)
+        return csv_folders.read_sources(self.spark, self.trips_path, _schema(OUTPUT_COLUMN_TYPES), more_columns=True)
 
-    def with_row_counts(self, sources: DataFrame, name: str = "n_rows") -> DataFrame:
-        """Add the number of stored rows of each row's source, opening only those folders."""
-        counts = in_partitions(self.trips(), sources, SOURCE_KEY).groupBy(*SOURCE_KEY).count()
-        return sources.join(counts, SOURCE_KEY, "left").selectExpr(
-            "* EXCEPT (count)", f"coalesce(count, 0) AS {name}"
-        )
+    def all_columns(self) -> DataFrame:
+        """All enriched trips with every publisher's columns too, as text and matched by name."""
+        return own_columns.read_by_name(self.spark, self.trips_path, _schema(FILE_COLUMN_TYPES))
+
+    def with_own_columns(self) -> DataFrame:
+        """All enriched trips with a map ``own`` of the further columns that their own source has."""
+        return own_columns.read_sources(self.spark, self.trips_path, _schema(FILE_COLUMN_TYPES))
 
     def adopt(self, finished: DataFrame) -> None:
         """Take over the ledger of earlier runs, so that their sources are not ingested again."""
@@ -88,8 +87,8 @@ class TripStore:
         self.refused.append_if_any(refused.join(self.refused.read(), ["archive_id", "status"], "left_anti"))
 
     def report_pending(self, system_tag: str, links: DataFrame) -> None:
-        """Note which of a system's wanted links are still to be fetched."""
-        publish(links, self._pending_path(system_tag))
+        """Note which of a system's wanted links are still to be fetched, if that has changed."""
+        publish_changes(links, self._pending_path(system_tag))
 
     def current_entries(self) -> DataFrame:
         """For each source written here, the ledger entry that its present output belongs to."""
@@ -97,7 +96,7 @@ class TripStore:
             self.ledger.read()
             .where("archive_id IS NOT NULL")
             .groupBy(*SOURCE_KEY)
-            .agg(*exprs("max(struct(landed_at, archive_id, run_id)) AS entry"))
+            .agg(*exprs("max(struct(landed_at, archive_id, run_id, n_rows)) AS entry"))
             .select(*SOURCE_KEY, "entry.*")
         )
 
@@ -112,3 +111,7 @@ class TripStore:
     def _table(self, name: str, columns: str) -> ParquetTable:
         schema = StructType.fromDDL(f"{_SOURCE}, {columns}")
         return ParquetTable(self.spark, f"{self.root}/{name}", schema)
+
+
+def _schema(column_types: dict[str, str]) -> StructType:
+    return StructType.fromDDL(", ".join([_SOURCE, *map(" ".join, column_types.items())]))

@@ -25,13 +25,15 @@ from spokeline.functions import urls
 from spokeline.plans.file_tasks import byte_ranges, expand_rows
 from spokeline.plans.workspace import qualify
 from spokeline.settings import SOURCE_KEY
-from spokeline.sources import csv_files, storage
+from spokeline.sources import storage, text_lines
 from spokeline.sources.file_tree import JUNK_FOLDER
 
 # Each range reads the archive's whole directory, so their number must not grow with the archive.
 _MOST_RANGES = 16_384
-_MEMBER_COLUMNS = f"""file_path string, location string, n_bytes bigint, is_utf8 boolean,
-    {csv_files.HEADER_COLUMNS}, sha256 string, fault string"""
+_BLOCK_BYTES = 1 << 20
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_MEMBER_COLUMNS = """file_path string, location string, n_bytes bigint, is_utf8 boolean,
+    header string, sha256 string, fault string"""
 
 
 class _Member(NamedTuple):
@@ -42,12 +44,11 @@ class _Member(NamedTuple):
     n_bytes: int | None = None
     is_utf8: bool | None = None
     header: str | None = None
-    records_start: int | None = None
     sha256: str | None = None
     fault: str | None = None
 
 
-def unpack(archives: DataFrame, staging: str, *, stage_bare_files: bool = False) -> DataFrame:
+def unpack(archives: DataFrame, staging: str, *, with_digests: bool = False) -> DataFrame:
     """Write the members of each supported archive to ``<staging>/<archive_id>/``.
 
     Gives one row per member: ``archive_id``, the source, ``file_path`` as stored in the archive,
@@ -59,22 +60,23 @@ def unpack(archives: DataFrame, staging: str, *, stage_bare_files: bool = False)
 
     Args:
         archives: A landing manifest with the source identity.
-        stage_bare_files: Copy and hash a bare CSV too, instead of leaving it where it landed.
+        with_digests: Fill ``sha256``, and copy a bare CSV too instead of leaving it where it landed.
     """
     staging = qualify(archives.sparkSession, staging)
 
     def unpack_range(archive_id, name, ext, location, n_bytes, start, end) -> Iterator[_Member]:
         folder = f"{staging}/{archive_id}"
         if ext == "zip":
-            yield from _unzip_range(location, n_bytes, range(start, end), folder)
-        elif not stage_bare_files:
+            yield from _unzip_range(location, n_bytes, range(start, end), folder, with_digests)
+        elif not with_digests:
             # The first range reports the file; a later one does so only to refuse its encoding.
-            is_utf8 = _is_utf8(csv_files.read_blocks(location, start, end))
+            is_utf8 = _is_utf8(_whole_characters(location, start, min(end, n_bytes)))
             if start == 0 or not is_utf8:
-                yield _Member(name, location, n_bytes, is_utf8, *csv_files.read_header(location))
+                readable = text_lines.readable_location(location, folder) if is_utf8 else location
+                yield _Member(name, readable, n_bytes, is_utf8, text_lines.read_header(location))
         elif start == 0:
             with storage.open_file(location) as content:
-                yield _stage(content, name, 0, folder)
+                yield _stage(content, name, 0, folder, with_digests)
 
     return expand_rows(
         byte_ranges(archives.where(urls.is_supported("ext")), _MOST_RANGES),
@@ -91,7 +93,7 @@ def intact_members(members: DataFrame) -> DataFrame:
     return members.join(bad, "archive_id", "left_anti").drop("fault")
 
 
-def _unzip_range(location: str, n_bytes: int, offsets: range, folder: str) -> Iterator[_Member]:
+def _unzip_range(location: str, n_bytes: int, offsets: range, folder: str, hashed: bool) -> Iterator[_Member]:
     try:
         with storage.open_file(location) as file, ZipFile(file) as archive:
             members = _files_in(archive)
@@ -104,7 +106,7 @@ def _unzip_range(location: str, n_bytes: int, offsets: range, folder: str) -> It
             for number, member in enumerate(members):
                 if member.header_offset in offsets:
                     with _open_member(archive, member) as content:
-                        yield _stage(content, member.filename, number, folder)
+                        yield _stage(content, member.filename, number, folder, hashed)
     except Exception as error:
         if not _is_damage(error):
             raise
@@ -141,20 +143,39 @@ def _open_member(archive: ZipFile, member: ZipInfo) -> Iterator[IO[bytes]]:
                 yield unwrapped
 
 
-def _stage(content: IO[bytes], path: str, number: int, folder: str) -> _Member:
+def _stage(content: IO[bytes], path: str, number: int, folder: str, hashed: bool) -> _Member:
     location = f"{folder}/{storage.numbered_name(number, path.rpartition('/')[2])}"
+    if not text_lines.is_readable(location):
+        location += ".txt"
     digest = hashlib.sha256()
 
     def copied_blocks() -> Iterator[bytes]:
-        for block in iter(partial(content.read, csv_files.BLOCK_BYTES), b""):
+        for block in iter(partial(content.read, _BLOCK_BYTES), b""):
             output.write(block)
-            digest.update(block)
+            if hashed:
+                digest.update(block)
             yield block
 
     with storage.create_file(location) as output:
         is_utf8 = _is_utf8(copied_blocks())
         n_bytes = output.tell()
-    return _Member(path, location, n_bytes, is_utf8, *csv_files.read_header(location), digest.hexdigest())
+    header = text_lines.read_header(location)
+    return _Member(path, location, n_bytes, is_utf8, header, digest.hexdigest() if hashed else None)
+
+
+def _whole_characters(location: str, start: int, end: int) -> Iterator[bytes]:
+    """The blocks of a byte range whose ends are moved on past any UTF-8 continuation bytes."""
+    with storage.open_file(location) as file:
+
+        def next_character(offset: int) -> int:
+            file.seek(offset)
+            ahead = file.read(3)
+            return offset + len(ahead) - len(ahead.lstrip(_CONTINUATION_BYTES))
+
+        end = next_character(end)
+        file.seek(start and next_character(start))
+        while block := file.read(max(0, min(_BLOCK_BYTES, end - file.tell()))):
+            yield block
 
 
 def _is_utf8(blocks: Iterable[bytes]) -> bool:

@@ -1,61 +1,38 @@
 """Any number of CSV files, each read under its own header, in one scan.
 
 Spark's CSV source applies one header to all files by position, and publishers reorder and respell
-theirs from month to month. Here each block of text travels with its own file's column positions,
-so the plan is the same for one header as for thousands, and records need no join and no shuffle.
+theirs from month to month. Here each line is joined to its own file's column positions, so the plan is
+the same for one header as for thousands.
 
-A table of files holds the text either in a ``body`` column, or on storage at ``location`` with the
-size ``n_bytes``. One line is one record.
+A table of files holds the text either in a ``body`` column, or on storage at ``location``. One line is
+one record.
 """
 
 from __future__ import annotations
 
-import codecs
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from spokeline.functions import csv_text
-from spokeline.functions.sql import is_in, literal
+from spokeline.functions.sql import literal
 from spokeline.plans.columns import with_computed
-from spokeline.plans.file_tasks import byte_ranges, expand_rows
-from spokeline.sources import storage
-
-BLOCK_BYTES = 1 << 20
-HEADER_COLUMNS = "header string, records_start bigint"
+from spokeline.plans.workspace import materialize
+from spokeline.sources import text_lines
 
+_BLOCK_CHARACTERS = 1 << 20
 _HEADER_LINE = r"\A\uFEFF?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
-def read_header(location: str) -> tuple[str | None, int]:
-    """The first non-empty line of a file, if any, and the offset at which its records start."""
-    with storage.open_file(location) as file:
-        if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-            file.seek(0)
-        for line in file:
-            if header := line.removesuffix(b"\n").removesuffix(b"\r"):
-                return header.decode(errors="replace"), file.tell()
-        return None, file.tell()
-
-
-def read_blocks(location: str, start: int, end: int) -> Iterator[bytes]:
-    """The whole lines that begin at an offset from ``start`` to before ``end``, a block at a time."""
-    with storage.open_file(location) as file:
-        if start:
-            file.seek(start - 1)
-            file.readline()
-        while file.tell() < end and (block := file.read(min(BLOCK_BYTES, end - file.tell()))):
-            yield block if block.endswith(b"\n") else block + file.readline()
-
-
-def with_headers(files: DataFrame) -> DataFrame:
-    """Add each file's ``header`` line, null for an empty file. Stored files are not read further."""
-    if "body" in files.columns:
-        header = f"nullif(regexp_extract(body, {literal(_HEADER_LINE)}, 1), '')"
-        return with_computed(files, header=header)
-    return expand_rows(
-        files, lambda location: [read_header(location)], ["location"], files.columns, HEADER_COLUMNS
-    )
+def described(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Add each file's ``header`` line, null for an empty file, and its ``column_names``.
+
+    The other functions of this module take the result, which is materialized for stored files.
+    """
+    if "body" not in files.columns:
+        return text_lines.inspect(materialize(with_column_names(text_lines.with_headers(files), aliases)))
+    header = f"nullif(regexp_extract(body, {literal(_HEADER_LINE)}, 1), '')"
+    return with_column_names(with_computed(files, header=header), aliases)
 
 
 def with_column_names(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
@@ -66,38 +43,30 @@ def with_column_names(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame
 
 
 def read_lines(files: DataFrame, carried: Mapping[str, str]) -> DataFrame:
-    """One row per non-empty ``line`` below a header.
+    """One row per non-empty ``line`` below a header; it ``is_broken`` if a quoted field runs over its end.
 
     Args:
-        files: The result of :func:`with_headers`.
         carried: Names and SQL expressions, evaluated once per file, for the other columns.
     """
-    per_file = [f"{sql} AS {name}" for name, sql in carried.items()]
-    if "body" in files.columns:
-        records = f"regexp_replace(body, {literal(_HEADER_LINE)}, '')"
-        block = literal(rf"(?s).{{1,{BLOCK_BYTES}}}+[^\n]*+\n?")
-        blocks = (
-            files.selectExpr(*per_file, "body")
-            .selectExpr(*carried, f"explode(regexp_extract_all({records}, {block}, 0)) AS block")
-            .hint("rebalance")
-        )
-    else:
-        blocks = expand_rows(
-            byte_ranges(files.selectExpr(*per_file, "location", "n_bytes", "records_start")),
-            lambda *byte_range: zip(read_blocks(*byte_range)),
-            ["location", "greatest(range_start, records_start)", "range_end"],
-            keep=list(carried),
-            adds="block binary",
-        )
-    lines = r"explode(split(replace(CAST(block AS STRING), '\r\n', '\n'), '\n')) AS line"
-    return blocks.selectExpr(*carried, lines).where("line != ''")
+    if "body" not in files.columns:
+        return text_lines.read_lines(files, carried)
+    records = f"regexp_replace(body, {literal(_HEADER_LINE)}, '')"
+    block = literal(rf"(?s).{{1,{_BLOCK_CHARACTERS}}}+[^\n]*+\n?")
+    return (
+        files.selectExpr(*(f"{sql} AS {name}" for name, sql in carried.items()), "body")
+        .selectExpr(*carried, f"explode(regexp_extract_all({records}, {block}, 0)) AS block")
+        .hint("rebalance")
+        .selectExpr(*carried, r"explode(split(replace(block, '\r\n', '\n'), '\n')) AS line")
+        .where("line != ''")
+        .selectExpr("*", f"{csv_text.opens_quotes('line')} AS is_broken")
+    )
 
 
 def read_fields(files: DataFrame, carried: Mapping[str, str]) -> DataFrame:
     """One row per record that fits its header, with its values as the array ``fields``."""
-    lines = read_lines(files, {**carried, "_width": "size(column_names)"})
+    lines = read_lines(files, {**carried, "_width": "size(column_names)"}).where("NOT is_broken")
     records = with_computed(lines, fields=csv_text.field_values("line"))
-    return records.where("size(fields) <= _width").drop("line", "_width")
+    return records.where("size(fields) <= _width").drop("line", "is_broken", "_width")
 
 
 def read_records(
@@ -105,29 +74,24 @@ def read_records(
 ) -> DataFrame:
     """One row per record, with ``keep`` from its file and the named ``columns`` as text.
 
-    A column that the file or a short record lacks is null, as are the null words. Records with too
-    many fields are left to :func:`overlong_records`.
+    A column that the file or a short record lacks is null, as are the null words. Lines that are no
+    sound record are left to :func:`rejected_lines`.
 
     Args:
-        others: Name for one more column, with the non-null values of all remaining columns as an
-            array of ``(name, value)`` sorted by name.
+        others: A column of ``files`` with a list of further names. Their values follow as an array
+            ``others``, in the same order.
     """
-    positions = {
-        f"_at_{i}": f"CAST(array_position(column_names, {literal(name)}) - 1 AS INT)"
-        for i, name in enumerate(columns)
-    }
-    values = [f"get(fields, {position})" for position in positions]
+
+    def position(name: str) -> str:
+        return f"CAST(array_position(column_names, {name}) - 1 AS INT)"
+
+    positions = {f"_at_{i}": position(literal(name)) for i, name in enumerate(columns)}
+    values = [f"get(fields, {at})" for at in positions]
     names = [*keep, *columns]
     if others:
-        positions["_rest"] = f"""sort_array(filter(
-            transform(column_names, (label, i) -> struct(label AS name, i AS position)),
-            entry -> NOT {is_in("entry.name", columns)}))"""
-        value = "get(fields, entry.position)"
-        values.append(
-            f"""filter(transform(_rest, entry -> struct(entry.name AS name, {value} AS value)),
-                       pair -> pair.value IS NOT NULL)"""
-        )
-        names.append(others)
+        positions["_rest"] = f"transform({others}, label -> {position('label')})"
+        values.append("transform(_rest, at -> get(fields, at))")
+        names.append("others")
     return (
         read_fields(files, {**{name: name for name in keep}, **positions})
         .selectExpr(*keep, *(f"{sql} AS _value_{i}" for i, sql in enumerate(values)))
@@ -135,7 +99,9 @@ def read_records(
     )
 
 
-def overlong_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each ``record`` that has more fields than its header, as written, with ``keep`` from its file."""
-    lines = read_lines(files, {**{name: name for name in keep}, "_width": "size(column_names)"})
-    return lines.where(csv_text.has_more_fields("line", "_width")).selectExpr(*keep, "line AS record")
+def rejected_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each ``record``, as written, that has more fields than its header or is part of a broken one."""
+    suspects = files if "body" in files.columns else files.where("has_rejects")
+    lines = read_lines(suspects, {**{name: name for name in keep}, "_width": "size(column_names)"})
+    rejected = lines.where(f"is_broken OR {csv_text.has_more_fields('line', '_width')}")
+    return rejected.selectExpr(*keep, "line AS record")

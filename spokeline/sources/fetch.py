@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime
+import html
+import re
 import shutil
-import uuid
 from collections.abc import Iterator
 from urllib.error import HTTPError, URLError
-from urllib.parse import quote, urljoin, urlsplit
+from urllib.parse import parse_qsl, quote, urlencode, urljoin, urlsplit
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,18 @@ _GONE = (403, 404, 410)
 
 
 def fetch_listing(spark: SparkSession, system: System) -> DataFrame:
-    """The system's listing as it is now, as one row of a table of listing pages."""
-
-    def read(url: str) -> Iterator[tuple]:
-        with urlopen(url, timeout=TIMEOUT_SECONDS) as response:
-            charset = response.headers.get_content_charset("utf-8")
-            yield _new_id(), _now(), response.read().decode(charset, errors="replace")
+    """The system's listing as it is now, as a table of listing pages. A bucket index is read to its end."""
+
+    def read(listing_url: str) -> Iterator[tuple]:
+        url, visited = listing_url, set()
+        while url:
+            if url in visited:
+                raise ValueError(f"The index at {listing_url} is truncated but does not go on")
+            visited.add(url)
+            with urlopen(url, timeout=TIMEOUT_SECONDS) as response:
+                body = response.read().decode(response.headers.get_content_charset("utf-8"), errors="replace")
+            yield len(visited), _now(), body
+            url = system.listing_kind == "bucket" and next_page(listing_url, body)
 
     page = expand_rows(
         spark.sql(f"SELECT {literal(system.system_tag)} AS system_tag"),
@@ -41,6 +48,21 @@ def fetch_listing(spark: SparkSession, system: System) -> DataFrame:
     return materialize(page)
 
 
+def next_page(listing_url: str, index: str) -> str | None:
+    """The URL of the page after this one of a bucket index, if it says that it is truncated."""
+
+    def last(tag: str) -> str:
+        found = re.findall(rf"<{tag}>([^<]*)</", index, re.IGNORECASE)
+        return html.unescape(found[-1]) if found else ""
+
+    if last("IsTruncated").strip().lower() != "true":
+        return None
+    token = last("NextContinuationToken")
+    position = {"continuation-token": token} if token else {"marker": last("NextMarker") or last("Key")}
+    address = urlsplit(listing_url)
+    return address._replace(query=urlencode(dict(parse_qsl(address.query)) | position, quote_via=quote)).geturl()
+
+
 def download(links: DataFrame, system: System, folder: str, connections: int = 8) -> DataFrame:
     """Stream each ``url`` to a file in the landing ``folder``; gives the landing manifest.
 
@@ -49,6 +71,8 @@ def download(links: DataFrame, system: System, folder: str, connections: int = 8
     whose file is gone gives no row and stays pending; other failures fail the task, and Spark
     tries it again.
 
+    The downloads of a source count as landed in the order ``listed_no``, whichever ends first.
+
     Args:
         connections: How many downloads run at once, which is the load put on the publisher.
     """
@@ -56,7 +80,7 @@ def download(links: DataFrame, system: System, folder: str, connections: int = 8
     listing_url = system.listing_url
     schemes = {*_WEB_SCHEMES, urlsplit(listing_url).scheme} - {""}
 
-    def save(url: str) -> Iterator[tuple]:
+    def save(url: str, number: int) -> Iterator[tuple]:
         address = quote(urljoin(listing_url, url), safe="%/:?#[]@!$&'()*+,;=")
         if urlsplit(address).scheme not in schemes:
             return
@@ -66,23 +90,24 @@ def download(links: DataFrame, system: System, folder: str, connections: int = 8
             if _is_gone(error):
                 return
             raise
-        archive_id = _new_id()
-        location = f"{folder}/{storage.numbered_name(archive_id, url.rpartition('/')[2])}"
+        location = f"{folder}/{storage.numbered_name(number, url.rpartition('/')[2])}"
         with response, storage.create_file(location) as output:
             shutil.copyfileobj(response, output)
             n_bytes = output.tell()
             if n_bytes < int(response.headers.get("Content-Length", 0)):
                 raise ConnectionError(f"The download of {url} broke off after {n_bytes} bytes")
-        yield archive_id, _now(), location, n_bytes
+        yield location, n_bytes
 
+    turn = "row_number() OVER (PARTITION BY source_id ORDER BY listed_no)"
+    queue = links.selectExpr("system_tag", "url", f"localtimestamp() + {turn} * INTERVAL 1 MICROSECOND AS landed_at")
     manifest = expand_rows(
-        links.select("system_tag", "url").distinct().repartition(connections),
+        queue.repartition(connections),
         save,
-        ["url"],
-        keep=["system_tag", "url"],
-        adds="archive_id bigint, landed_at timestamp_ntz, location string, n_bytes bigint",
+        ["url", "shiftrightunsigned(xxhash64(url), 1)"],
+        keep=queue.columns,
+        adds="location string, n_bytes bigint",
     )
-    return materialize(manifest)
+    return materialize(manifest.selectExpr("shiftrightunsigned(xxhash64(url, n_bytes), 1) AS archive_id", "*"))
 
 
 def _is_gone(error: URLError) -> bool:
@@ -91,9 +116,5 @@ def _is_gone(error: URLError) -> bool:
     return isinstance(error.reason, FileNotFoundError)
 
 
-def _new_id() -> int:
-    return uuid.uuid4().int >> 65
-
-
 def _now() -> datetime.datetime:
     return datetime.datetime.now(datetime.timezone.utc)

@@ -16,11 +16,18 @@ from spokeline.plans.workspace import materialize, qualify
 from spokeline.sources import file_tree, storage
 
 
-def land_table(archives: DataFrame, folder: str) -> DataFrame:
-    """Write the ``content`` of each row of a table of downloads to a file; gives the manifest."""
+def land_table(archives: DataFrame, folder: str, only: str = "true") -> DataFrame:
+    """Write the ``content`` of each row of a table of downloads to a file; gives the manifest.
+
+    Args:
+        only: SQL for the rows that need a file. The others get no ``location``.
+    """
     folder = qualify(archives.sparkSession, folder)
 
-    def write(system: str, archive_id: int, name: str, content: bytes) -> Iterator[tuple]:
+    def write(system: str, archive_id: int, name: str, content: bytes | None) -> Iterator[tuple]:
+        if content is None:
+            yield None, 0
+            return
         location = f"{folder}/{storage.safe_name(system)}/{storage.numbered_name(archive_id, name)}"
         with storage.create_file(location) as output:
             output.write(content)
@@ -29,7 +36,7 @@ def land_table(archives: DataFrame, folder: str) -> DataFrame:
     manifest = expand_rows(
         archives,
         write,
-        ["system_tag", "archive_id", urls.file_name("url"), "content"],
+        ["system_tag", "archive_id", urls.file_name("url"), f"IF({only}, content, NULL)"],
         keep=["archive_id", "system_tag", "url", "landed_at"],
         adds="location string, n_bytes bigint",
     )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.sql import exprs, literal
+from spokeline.functions.sql import exprs, literal, text_array
 from spokeline.functions.times import parse_time
 from spokeline.functions.values import clean_code, decimal_number, whole_number
 from spokeline.operators.stations import distinct_stations
@@ -17,6 +17,8 @@ from spokeline.sources import csv_files, file_tree
 
 FILE_KEY = [*SOURCE_KEY, "file_path"]
 TRIP_COLUMNS = [*TRIP_TIMES, "start_station_code", "name", "end_station_code", "end_name"]
+STATION_COLUMNS = ["code", "name", "latitude", "longitude"]
+ROLES = ("is_trip", "is_station")
 HAS_ROLE = "(is_trip OR is_station)"
 HAS_DUPLICATE_COLUMN = "size(array_distinct(column_names)) < size(column_names)"
 
@@ -34,35 +36,43 @@ def _header_fault(*required: str) -> str:
 
 TRIP_HEADER_FAULT = _header_fault(*TRIP_TIMES)
 STATION_HEADER_FAULT = _header_fault("code")
+GIVES_TRIPS = f"(is_trip AND {TRIP_HEADER_FAULT} IS NULL)"
+GIVES_STATIONS = f"(is_station AND {STATION_HEADER_FAULT} IS NULL)"
 
 
-def describe(files: DataFrame, systems: Sequence[System], aliases: Mapping[str, str]) -> DataFrame:
+def describe(
+    files: DataFrame, systems: Sequence[System], aliases: Mapping[str, str], roles: Sequence[str] = ROLES
+) -> DataFrame:
     """The trip and station files among ``files``, with their roles, header and column names.
 
-    All other functions of this module take the result. Materialize it if the files are on storage.
+    All other functions of this module take the result.
+
+    Args:
+        roles: Those that the job has a use for; no file has any other.
     """
-    with_role = file_tree.with_roles(file_tree.without_junk(files), systems).where(HAS_ROLE)
-    return csv_files.with_column_names(csv_files.with_headers(with_role), aliases)
+    unwanted = {role: F.lit(False) for role in ROLES if role not in roles}
+    with_roles = file_tree.with_roles(file_tree.without_junk(files), systems).withColumns(unwanted)
+    return csv_files.described(with_roles.where(HAS_ROLE), aliases)
 
 
-def only_trips(files: DataFrame) -> DataFrame:
-    """The trip files, for a job that has no use for stations."""
-    return files.where("is_trip").selectExpr("* EXCEPT (is_station)", "false AS is_station")
+def names_beyond(known: Sequence[str]) -> str:
+    """SQL for a file's column names but the ``known`` ones, sorted."""
+    return f"array_sort(array_except(column_names, {text_array(known)}))"
 
 
-def only_stations(files: DataFrame) -> DataFrame:
-    """The station files, for a job that has no use for trips."""
-    return files.where("is_station").selectExpr("* EXCEPT (is_trip)", "false AS is_trip")
+def as_listing(names: str, values: str) -> str:
+    """SQL for the non-null ``values`` as ``name=value``, joined by ``|``; null if there are none."""
+    return f"nullif(array_join(zip_with({names}, {values}, (n, v) -> concat(n, '=', v)), '|'), '')"
 
 
 def usable_trip_files(files: DataFrame) -> DataFrame:
     """The trip files that have both times and no column twice."""
-    return files.where(f"is_trip AND {TRIP_HEADER_FAULT} IS NULL")
+    return files.where(GIVES_TRIPS)
 
 
 def usable_station_files(files: DataFrame) -> DataFrame:
     """The station files that have a code and no column twice."""
-    return files.where(f"is_station AND {STATION_HEADER_FAULT} IS NULL")
+    return files.where(GIVES_STATIONS)
 
 
 def refused_files(files: DataFrame) -> DataFrame:
@@ -86,10 +96,9 @@ def sources_without_stations(files: DataFrame, systems: Sequence[System]) -> Dat
     )
 
 
-def overlong_records(files: DataFrame) -> DataFrame:
-    """The records with too many fields in the files that are read, for a quarantine."""
-    read = f"is_trip AND {TRIP_HEADER_FAULT} IS NULL OR is_station AND {STATION_HEADER_FAULT} IS NULL"
-    return csv_files.overlong_records(files.where(read), FILE_KEY)
+def rejected_lines(files: DataFrame) -> DataFrame:
+    """The lines with too many fields or a broken quote in the files that are read, for a quarantine."""
+    return csv_files.rejected_lines(files.where(f"{GIVES_TRIPS} OR {GIVES_STATIONS}"), FILE_KEY)
 
 
 def read_trips(files: DataFrame, keep: Sequence[str] = tuple(FILE_KEY)) -> DataFrame:
@@ -97,11 +106,9 @@ def read_trips(files: DataFrame, keep: Sequence[str] = tuple(FILE_KEY)) -> DataF
 
     ``other_columns`` lists the remaining non-null values as ``name=value``, joined by ``|``.
     """
-    records = csv_files.read_records(usable_trip_files(files), keep, TRIP_COLUMNS, others="others")
-    listed = "array_join(transform(others, pair -> concat(pair.name, '=', pair.value)), '|')"
-    return records.selectExpr(
-        *keep, *TRIP_COLUMNS, f"IF(size(others) > 0, {listed}, NULL) AS other_columns"
-    )
+    usable = usable_trip_files(files).selectExpr("*", f"{names_beyond(TRIP_COLUMNS)} AS own_names")
+    records = csv_files.read_records(usable, [*keep, "own_names"], TRIP_COLUMNS, others="own_names")
+    return records.selectExpr(*keep, *TRIP_COLUMNS, f"{as_listing('own_names', 'others')} AS other_columns")
 
 
 def read_typed_trips(files: DataFrame, keep: Sequence[str] = tuple(FILE_KEY)) -> DataFrame:
@@ -122,12 +129,13 @@ def read_typed_trips(files: DataFrame, keep: Sequence[str] = tuple(FILE_KEY)) ->
     )
 
 
-def read_stations(files: DataFrame, further_columns: Sequence[str] = ()) -> DataFrame:
+def read_stations(files: DataFrame, further: str | None = None) -> DataFrame:
     """Each source's distinct stations over all its usable station files, whatever their headers.
 
-    Beyond ``code``, ``name``, ``latitude`` and ``longitude``, only the ``further_columns`` are read.
+    Args:
+        further: A column of ``files`` that lists attributes beyond ``STATION_COLUMNS``. Their values
+            follow as the array ``others``.
     """
-    columns = ["code", "name", "latitude", "longitude", *further_columns]
-    records = csv_files.read_records(usable_station_files(files), SOURCE_KEY, columns)
+    records = csv_files.read_records(usable_station_files(files), SOURCE_KEY, STATION_COLUMNS, further)
     degrees = {name: F.expr(decimal_number(name)) for name in ("latitude", "longitude")}
     return distinct_stations(records.withColumns(degrees))

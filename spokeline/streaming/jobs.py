@@ -6,34 +6,52 @@ batch over twice after a failure, so every way of writing here is idempotent.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spokeline.session import LOCAL_SETTINGS
 from spokeline.sinks.parquet_tables import ParquetTable, empty_frame
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and a way to ``read`` what it has stored so far.
 
-    Call :meth:`drain` from a scheduler, or ``writer.start()`` to keep it running.
+    Call :meth:`drain` from a scheduler, or :meth:`start` to keep it running.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    before_start: Callable[[], None] | None = None
+
+    def start(self) -> StreamingQuery:
+        """Resume from the checkpoint. State is kept in RocksDB, unless the session names another store."""
+        if self.before_start:
+            self.before_start()
+        with _starting, _with_rocksdb(self.spark):
+            return self.writer.start()
 
     def drain(self) -> None:
         """Resume from the checkpoint, process all that has arrived, and stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self.writer.trigger(availableNow=True)
+        self.start().awaitTermination()
 
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append the rows through Spark's own file sink."""
     table = rows_table(rows, folder)
-    return StreamJob(_writer(rows, folder).format("parquet").option("path", table.path), table.read)
+    writer = _writer(rows, folder).format("parquet").option("path", table.path)
+    return StreamJob(table.spark, writer, table.read)
 
 
 def upserting(
@@ -42,14 +60,14 @@ def upserting(
     """After each batch, store those groups of a streaming aggregation that have changed."""
     table = rows_table(totals, folder, partition_by)
     writer = each_batch(totals, lambda batch, _: table.upsert(batch, keys), folder, "update")
-    return StreamJob(writer, table.read)
+    return StreamJob(table.spark, writer, table.read)
 
 
 def per_batch(rows: DataFrame, folder: str, mode: str = "append") -> StreamJob:
     """Append the rows with :func:`put_batch`, which unlike the file sink suits any output mode."""
     table = rows_table(rows, folder)
     writer = each_batch(rows, lambda batch, n: put_batch(batch, n, table.path), folder, mode)
-    return StreamJob(writer, table.read)
+    return StreamJob(table.spark, writer, table.read)
 
 
 def each_batch(
@@ -73,5 +91,22 @@ def rows_table(like: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     return ParquetTable(like.sparkSession, f"{folder}/rows", like.schema, partition_by)
 
 
+@contextmanager
+def _with_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings for a while; a stream takes its own copy of them when it starts."""
+    wanted = {STATE_STORE_SETTING: ROCKSDB}
+    if spark.conf.get("spark.hadoop.fs.file.impl", None) == LOCAL_SETTINGS["spark.hadoop.fs.file.impl"]:
+        # Hadoop uploads RocksDB's files only through its usual local file system.
+        wanted |= {"fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    missing = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def _writer(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{folder}/progress")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +11,15 @@ from spokeline.jobs.ingest import Ingest
 from spokeline.jobs.unpacked import Recipe
 from spokeline.operators.discovery import new_sources, unfinished
 from spokeline.plans.concurrency import concurrently
-from spokeline.plans.workspace import materialize, qualify, scratch_folder
+from spokeline.plans.workspace import materialize, qualify
 from spokeline.settings import System, has_station_lists
-from spokeline.sinks.parquet_tables import empty_frame
-from spokeline.sources import file_tree, trip_files
-from spokeline.sources.landing import land_table
+from spokeline.sinks.parquet_tables import ParquetTable, empty_frame
+from spokeline.sources import file_tree, storage, trip_files
 from spokeline.streaming.jobs import StreamJob, each_batch, put_batch, rows_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The files that Spark's file sources do not report.
+_OVERLOOKED = "(n_bytes = 0 OR path RLIKE '(^|/)[._]|[.]_COPYING_(/|$)')"
 
 
 def announce_sources(
@@ -33,7 +35,7 @@ def announce_sources(
     def announce(batch: DataFrame, _: int) -> None:
         work_list.append(unfinished(new_sources(batch, systems, years, ledger), work_list.read()))
 
-    return StreamJob(each_batch(pages, announce, folder), work_list.read)
+    return StreamJob(pages.sparkSession, each_batch(pages, announce, folder), work_list.read)
 
 
 def ingest_archives(archives: DataFrame, ingest: Ingest) -> StreamJob:
@@ -42,37 +44,49 @@ def ingest_archives(archives: DataFrame, ingest: Ingest) -> StreamJob:
     The stream is a landing manifest, or carries each archive's ``content``. The ledger makes a
     repeated batch harmless. Progress is kept in the store's folder.
     """
+    writer = each_batch(archives, lambda batch, _: ingest.run(batch), ingest.store.root)
+    return StreamJob(archives.sparkSession, writer, ingest.store.trips)
 
-    def run(batch: DataFrame, _: int) -> None:
-        with scratch_folder(ingest.store.spark, "landing") as landing:
-            ingest.run(land_table(batch, landing) if "content" in batch.columns else batch)
 
-    return StreamJob(each_batch(archives, run, ingest.store.root), ingest.store.trips)
+class TreeWatch(NamedTuple):
+    """A stream of ``files``, and a call that adds to it those which Spark's own listing overlooks."""
 
+    files: DataFrame
+    reconcile: Callable[[], None]
 
-def watch_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+
+def watch_tree(spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None) -> TreeWatch:
     """The files that appear in a folder tree of sources, as a stream of their names and sizes.
 
-    Contents are not part of the stream, so a file can be of any size and is read by many tasks.
-    Spark does not report files that are empty or whose name begins with a dot or an underscore.
+    Contents are not part of the stream, so a file can be of any size and is read by many tasks. Spark
+    does not report files that are empty, or named or placed below a name with a leading dot or underscore.
+    Reconciling lists the tree and notes new ones in ``<folder>/overlooked``, which the stream reads too.
     """
     root = qualify(spark, root)
     reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(root, schema=_BINARY_FILE_SCHEMA).selectExpr(
+    noticed = reader.load(root, schema=_BINARY_FILE_SCHEMA).selectExpr(
         "path AS location", f"substring(path, {len(root) + 2}) AS path", "length AS n_bytes"
     )
-    return file_tree.with_tree_names(files)
+    overlooked = ParquetTable(spark, qualify(spark, f"{folder}/overlooked"), noticed.schema)
+    storage.create_folder(overlooked.path)
+
+    def reconcile() -> None:
+        listed = file_tree.list_files(spark, root).where(_OVERLOOKED)
+        overlooked.append_if_any(materialize(listed.join(overlooked.read(), "path", "left_anti")))
+
+    noted = spark.readStream.schema(overlooked.schema).parquet(overlooked.path)
+    return TreeWatch(file_tree.with_tree_names(noticed.where(f"NOT {_OVERLOOKED}").union(noted)), reconcile)
 
 
-def enrich_csv_files(files: DataFrame, recipe: Recipe, folder: str) -> StreamJob:
+def enrich_csv_files(tree: TreeWatch, recipe: Recipe, folder: str) -> StreamJob:
     """Append the enriched trips of each arriving file of a system that needs no station list.
 
     A new header dialect may turn up in any batch. Beside ``rows``, the folder gets the tables
     ``refused_files`` and ``quarantine``.
     """
-    spark = files.sparkSession
+    files, spark = tree.files, tree.files.sparkSession
 
     def describe(batch: DataFrame) -> DataFrame:
         return trip_files.describe(batch, recipe.systems, recipe.aliases)
@@ -81,7 +95,7 @@ def enrich_csv_files(files: DataFrame, recipe: Recipe, folder: str) -> StreamJob
         return recipe.enrich(trip_files.read_trips(described).drop("other_columns"), None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        described = materialize(describe(batch))
+        described = describe(batch)
 
         def put(table: str, rows_of: Callable[[DataFrame], DataFrame]) -> Callable[[], None]:
             return lambda: put_batch(rows_of(described), batch_id, f"{folder}/{table}")
@@ -90,11 +104,11 @@ def enrich_csv_files(files: DataFrame, recipe: Recipe, folder: str) -> StreamJob
             spark,
             put("rows", enriched),
             put("refused_files", trip_files.refused_files),
-            put("quarantine", trip_files.overlong_records),
+            put("quarantine", trip_files.rejected_lines),
         )
 
     def read() -> DataFrame:
         return rows_table(enriched(describe(empty_frame(spark, files.schema))), folder).read()
 
     self_contained = files.where(f"NOT {has_station_lists(recipe.systems)}")
-    return StreamJob(each_batch(self_contained, write, folder), read)
+    return StreamJob(spark, each_batch(self_contained, write, folder), read, tree.reconcile)

@@ -1,13 +1,14 @@
 """Jobs on a stream of trip records.
 
 None of them sets a watermark: sources land months late and stray dates lie decades ahead, so any
-watermark would drop real rows. State therefore grows with the number of groups; on a cluster, keep
-it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+watermark would drop real rows. State therefore grows with the number of groups, and is kept on
+disk, in RocksDB.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from spokeline.analytics.stations import daily_departures
 from spokeline.functions.sql import exprs
 from spokeline.operators.enrich import enrich
 from spokeline.settings import STATION_KEY, System
+from spokeline.sinks.parquet_tables import DEFAULT_BUCKETS, with_bucket
 from spokeline.streaming.jobs import StreamJob, appending, per_batch, upserting
 
 
@@ -37,9 +39,14 @@ def count_departures(trips: DataFrame, folder: str) -> StreamJob:
     return upserting(totals, [*STATION_KEY, "dt"], ["start_month"], folder)
 
 
-def track_bikes(trips: DataFrame, folder: str) -> StreamJob:
-    """Keep each bike's last known station; a late row about an older ride does not move it."""
-    return upserting(last_positions(trips), BIKE_KEY, ["system_tag"], folder)
+def track_bikes(trips: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS) -> StreamJob:
+    """Keep each bike's last known station; a late row about an older ride does not move it.
+
+    Each system's bikes are stored in ``n_buckets``, which must stay the same across restarts.
+    """
+    positions = with_bucket(last_positions(trips), "bike_id", n_buckets)
+    job = upserting(positions, BIKE_KEY, ["system_tag", "bucket"], folder)
+    return replace(job, read=lambda: job.read().drop("bucket"))
 
 
 def pass_distinct_rides(trips: DataFrame, folder: str) -> StreamJob:

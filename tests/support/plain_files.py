@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cache, cached_property
 
+from tests.support.plain_times import reader_for
 from tests.support.tables import read_table
 
 KNOWN = ["start_date", "end_date", "start_station_code", "name", "end_station_code", "end_name"]
@@ -104,23 +105,29 @@ class File:
 
     def trips(self):
         for record in self.records() if self.gives_trips else []:
-            others = [f"{k}={v}" for k, v in sorted(record.items()) if k not in KNOWN and v is not None]
+            own = {name: value for name, value in record.items() if name not in KNOWN}
             yield {
                 "file_id": self.file_id,
                 "system_tag": self.system["system_tag"],
                 "source_id": self.source_id,
                 "file_path": self.path,
-                "other_columns": "|".join(others) or None,
+                "own": own,
+                "other_columns": listing(own),
                 **{name: record[name] for name in KNOWN},
             }
 
 
-def stations_of(files):
+def listing(values):
+    return "|".join(f"{name}={value}" for name, value in sorted(values.items()) if value is not None) or None
+
+
+def stations_of(files, attributes=()):
     def number(text):
         return float(text) if re.fullmatch(r"-?\d+(\.\d+)?", text or "") else None
 
     return {
         (clean_code(row["code"]), row["name"], number(row["latitude"]), number(row["longitude"]))
+        + tuple(row[name] for name in attributes)
         for file in files
         if file.gives_stations
         for row in file.records()
@@ -142,7 +149,8 @@ def unzip(content, nested=False):
 class Folder:
     """The expected results for one folder of tables."""
 
-    def __init__(self, path, extra_aliases=()):
+    def __init__(self, path, extra_aliases=(), irregular=False):
+        self.irregular = irregular
         self.path = path
         self.systems = {row["system_tag"]: row for row in read_table(path, "systems")}
         self.aliases = dict(tuple(row.values()) for row in read_table(path, "column_aliases"))
@@ -180,7 +188,8 @@ class Folder:
     @cached_property
     def archives(self):
         """In landing order, each with its ``files`` (None if it is bad) and ``status``."""
-        rows = sorted(read_table(self.path, "archives"), key=lambda r: (r["landed_at"], r["archive_id"]))
+        table = "irregular_archives" if self.irregular else "archives"
+        rows = sorted(read_table(self.path, table), key=lambda r: (r["landed_at"], r["archive_id"]))
         for row in rows:
             row["source_id"], row["ext"] = identity(row["url"])
             row["source"] = row["system_tag"], row["source_id"]
@@ -196,7 +205,10 @@ class Folder:
             except (zipfile.BadZipFile, ValueError):
                 return None
         system = self.systems[archive["system_tag"]]
-        return [File(system, archive["source_id"], *member, self.aliases) for member in members.items()]
+        return [
+            File(system, archive["source_id"], *member, self.aliases, landed_at=archive["landed_at"])
+            for member in members.items()
+        ]
 
     def _status(self, archive):
         if archive["ext"] not in ("zip", "csv"):
@@ -229,21 +241,29 @@ class Folder:
 
     def enriched(self, files):
         """The enriched trips of one source's files."""
-        stations = stations_of(files)
+        place, read, attributes = ["name", "latitude", "longitude"], read_time, []
+        if self.irregular and files:
+            attributes = sorted({n for f in files if f.gives_stations for n in f.names} - {"code", *place})
+            read = reader_for([t[n] for f in files for t in f.trips() for n in KNOWN[:2]], files[0].landed_at)
+        added = [name + suffix for suffix in ("", "_end") for name in place + attributes]
+        further = [name + suffix for suffix in ("", "_end") for name in attributes]
+        n_own_columns = len({n for f in files if f.gives_trips for n in f.names} - set(KNOWN)) + len(further)
+        stations = stations_of(files, attributes)
         rows = []
         for file in files:
             for trip in file.trips():
                 starts, ends = (
-                    [s[1:] for s in stations if s[0] == clean_code(trip[code])] or [(None,) * 3]
+                    [s[1:] for s in stations if s[0] == clean_code(trip[code])] or [(None,) * (len(added) // 2)]
                     for code in ("start_station_code", "end_station_code")
                 )
-                derived = {**_features("start", trip["start_date"]), **_features("end", trip["end_date"])}
+                derived = _features("start", read(trip["start_date"])) | _features("end", read(trip["end_date"]))
                 derived |= self._holiday_columns(file.system["region"], derived["start_dt"])
                 if file.system["station_token"] is None:
                     derived["name"] = trip["name"]
                 for start, end in itertools.product(starts, ends):
-                    names = ["name", "latitude", "longitude", "name_end", "latitude_end", "longitude_end"]
-                    rows.append({**trip, **dict(zip(names, start + end)), **derived})
+                    row = {**trip, **dict(zip(added, start + end)), **derived, "n_own_columns": n_own_columns}
+                    own = {n + "_trip" * (n in added or not n): value for n, value in trip["own"].items()}
+                    rows.append(row | {"written": own | {name: row[name] for name in further}})
         return rows
 
     def _holiday_columns(self, region, day):
@@ -255,10 +275,10 @@ class Folder:
         return columns
 
 
-def _features(side, text):
+def _features(side, moment):
     names = ["dt", "year", "month", "day", "hour", "minute", "second", "time_ratio", "day_of_week"]
     values = [None] * len(names)
-    if moment := read_time(text):
+    if moment:
         seconds = moment.hour * 3600 + moment.minute * 60 + moment.second
         values = [moment.date(), *moment.timetuple()[:6], seconds / 86400, moment.isoweekday()]
     return {f"{side}_{name}": value for name, value in zip(names, values)}

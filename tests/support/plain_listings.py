@@ -1,6 +1,7 @@
 """Finding links with the standard library's HTML parser."""
 
 import posixpath
+import re
 from html.parser import HTMLParser
 
 from tests.support.plain_files import identity
@@ -61,10 +62,27 @@ def bucket_keys(folder):
     return list(_links(folder, "bucket", select))
 
 
-def all_links(folder):
+def selected_links(folder, selectors):
+    def select(element, system):
+        selector = selectors[system["system_tag"]]
+        url = element["attrs"].get("href")
+        if system["listing_kind"] == "bucket":
+            url = posixpath.join(system["listing_url"], element["text"])
+        return (
+            selector.get("link_tag") in (None, element["tag"])
+            and re.search(selector.get("link_text", ""), element["text"].strip(" "))
+            and selector.get("link_attributes", {}).items() <= element["attrs"].items()
+            and url is not None
+            and {"url": url}
+        )
+
+    return [*_links(folder, "html", select), *_links(folder, "bucket", select)]
+
+
+def all_links(folder, selectors=None):
     """Every link with its source identity and the wanted years that it mentions."""
     ranges = read_table(folder.path, "year_ranges")
-    links = links_by_class(folder) + bucket_keys(folder)
+    links = selected_links(folder, selectors) if selectors else links_by_class(folder) + bucket_keys(folder)
     for link in links:
         own = [(r["from_year"], r["to_year"]) for r in ranges if r["system_tag"] == link["system_tag"]]
         years = {y for a, b in own or [(None, None)] for y in range(a or 2010, (b or 2024) + 1)}

@@ -3,6 +3,7 @@
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 
 def queries_in(*modules):
@@ -28,6 +29,7 @@ def started_ahead(spark, queries, folders):
     pool = ThreadPoolExecutor(4)
     runs = {(query, folder): pool.submit(query, spark, folder) for query in queries for folder in folders}
 
+    @cache
     def answer(query, folder):
         run = runs[query, folder]
         return query(spark, folder) if run.cancel() else run.result()

@@ -7,10 +7,13 @@ import pytest
 
 from spokeline.__main__ import main
 from spokeline.jobs.configured import JobConfig, run_job, year_ranges
+from spokeline.operators.discovery import listed_urls
+from spokeline.settings import System
 from spokeline.sinks.store import TripStore
+from spokeline.sources.fetch import next_page
 from tests.support.awkward_tables import CODED
 from tests.support.compare import assert_rows
-from tests.support.tables import frame, zipped
+from tests.support.tables import file_versions, frame, zipped
 
 
 @pytest.mark.parametrize(
@@ -55,8 +58,10 @@ def test_command_line_downloads_what_the_listing_offers(spark, tmp_path, capsys)
     assert_rows(store.trips().select("prev_holiday").distinct(), [("St. Jean Baptiste Day",)])
     assert_rows(store.pending("elm").select("url"), [(name,) for name in names[3:]])
 
+    before = file_versions(store.root)
     statuses = ["done_before", "other_year", "unsupported", "pending", "pending"]
     assert_rows(run_job(spark, "elm", str(config)).select("url", "status"), zip(names, statuses))
+    assert file_versions(store.root) == before
 
 
 def test_given_urls_are_found_in_a_landing_folder_by_file_name(spark, tmp_path):
@@ -75,3 +80,53 @@ def test_given_urls_are_found_in_a_landing_folder_by_file_name(spark, tmp_path):
     account = run_job(spark, "elm", config).select("source_id", "status", "n_rows")
     assert_rows(account, [("a%201", "written", 3), ("b", "pending", None)])
     assert TripStore(spark, str(tmp_path / "elm")).trips().first().prev_holiday == "Own"
+
+
+def test_a_bucket_index_is_read_to_its_end_and_the_first_listed_url_wins(spark, tmp_path):
+    def index(names, truncated):
+        keys = "".join(f"<Contents><Key>{tmp_path}/{name}</Key></Contents>" for name in names)
+        return f"<Result><IsTruncated>{truncated}</IsTruncated><NextMarker>more</NextMarker>{keys}</Result>"
+
+    first = [f"{n}-2019.{'zip' if n % 2 else 'csv'}" for n in range(8)]
+    second = [f"{n}-2019.{'csv' if n % 2 else 'zip'}" for n in range(9)]
+    (tmp_path / "index").write_text(index(first, "true"))
+    (tmp_path / "index?marker=more").write_text(index(second, "false"))
+    for name in first + second:
+        (tmp_path / name).write_bytes(zipped({"t.csv": CODED}) if name.endswith("zip") else CODED.encode())
+    listing = (tmp_path / "index").as_uri()
+    system = {"system_tag": "fir", "region": "US-NY", "listing_url": listing, "listing_kind": "bucket"}
+    account = run_job(spark, "fir", JobConfig(data_dir=str(tmp_path), systems=[system]))
+    statuses = ["written"] * 8 + ["superseded"] * 8 + ["written"]
+    assert_rows(account.select("url", "status"), zip((f"{tmp_path}/{name}" for name in first + second), statuses))
+
+
+@pytest.mark.parametrize(
+    ("ending", "query"),
+    [
+        ("<Key>a</Key><Key>b &amp; c</Key>", "marker=b%20%26%20c"),
+        ("<Key>a</Key><NextContinuationToken>x=</NextContinuationToken>", "continuation-token=x%3D"),
+    ],
+)
+def test_the_next_page_of_an_index(ending, query):
+    url = "https://store.example/fir?prefix=rides"
+    assert next_page(url, f"<IsTruncated>true</IsTruncated>{ending}") == f"{url}&{query}"
+    assert next_page(url, ending) is None
+
+
+@pytest.mark.parametrize(
+    ("selector", "urls"),
+    [
+        ({"link_tag": "a"}, "134"),
+        ({"link_text": "^Get & go"}, "12"),
+        ({"link_attributes": {"title": "a > b"}}, "123"),
+        ({"link_attributes": {"class": "file"}}, "4"),
+        ({"link_tag": "a", "link_text": "go$", "link_attributes": {"title": "a > b"}}, "13"),
+    ],
+)
+def test_selectors(spark, selector, urls):
+    body = """<A title="a &gt; b" href=1> Get &amp; <b>go</b></A><area title='a > b' href=2>Get & go</area>
+        <a class="file big" title="a > b" href=3>get & go</a><a class=file title="a > b!" href=4>go</a>
+        <a title="a > b">Get & go</a><!-- <a title="a > b" href=5>Get & go</a> -->"""
+    pages = frame(spark, "listing_pages", [(1, "elm", None, body)])
+    system = System("elm", "isle", link_class="file", **selector)
+    assert_rows(listed_urls(pages, [system]).select("url"), zip(urls))

@@ -1,4 +1,4 @@
-"""Before anything has been collected, every query answers with no rows instead of failing."""
+"""Before anything has been collected, every query answers with its columns and no rows."""
 
 import pytest
 
@@ -17,7 +17,9 @@ from spokeline.queries import (
     streams,
 )
 from tests.support.queries import queries_in, started_ahead
+from tests.support.result_columns import RESULT_COLUMNS
 from tests.support.tables import write_tables
+from tests.test_queries_match_sql import STATEMENTS
 
 QUERIES = [
     *queries_in(discovery, enrichment, estimates, files, graphs, ingestion),
@@ -40,3 +42,9 @@ def answer(spark, empty_dir):
 def test_no_rows(answer, empty_dir, query):
     default_years = 4 * 15 if query is discovery.expand_year_ranges else 0
     assert len(answer(query, empty_dir).collect()) == default_years
+
+
+@pytest.mark.parametrize("query", [query for query in QUERIES if query not in STATEMENTS])
+def test_columns_and_types(answer, empty_dir, query):
+    declared = [tuple(column.split()) for column in RESULT_COLUMNS[query.__name__].split(",")]
+    assert answer(query, empty_dir).dtypes == declared

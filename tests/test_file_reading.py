@@ -1,6 +1,7 @@
 """Listing folder trees, and reading files and archives in byte ranges."""
 
 import random
+import re
 
 import pytest
 
@@ -8,11 +9,13 @@ from spokeline.plans.file_tasks import RANGE_BYTES_SETTING
 from spokeline.queries import files, ingestion
 from spokeline.settings import DEFAULT_ALIASES
 from spokeline.sinks.published import read_published
-from spokeline.sources import csv_files, file_tree, trip_files
+from spokeline.sources import file_tree, trip_files
 from tests.support.compare import assert_rows, records
 from tests.support.plain_files import Folder
 from tests.support.tables import LANDED, SYSTEMS, write_tables, zipped
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def test_a_tree_is_listed_to_any_depth_with_empty_and_hidden_files(spark, tmp_path):
     sizes = {"birch/Q1%20é/t.csv": 3, "birch/Q1%20é/a/b/c/_t.csv": 1, "alder/s/.empty": 0, "alder/stray": 2}
@@ -24,19 +27,36 @@ def test_a_tree_is_listed_to_any_depth_with_empty_and_hidden_files(spark, tmp_pa
     assert file_tree.list_sources(spark, str(tmp_path / "missing")).count() == 0
 
 
-@pytest.mark.parametrize("step", [1, 2, 3, 7, 100])
-def test_ranges_cover_every_line_once(tmp_path, monkeypatch, step):
-    monkeypatch.setattr(csv_files, "BLOCK_BYTES", 4)
-    content = "a\n\nlong é line\r\nb\nno end".encode()
-    (tmp_path / "file").write_bytes(content)
-    ranges = [(str(tmp_path / "file"), start, start + step) for start in range(0, len(content), step)]
-    blocks = [block for byte_range in ranges for block in csv_files.read_blocks(*byte_range)]
-    assert b"".join(blocks) == content
-    assert all(block.endswith(b"\n") for block in blocks[:-1])
+def test_files_are_read_whatever_their_names(spark, tmp_path):
+    names = ["_a.csv", ".b", "_c/d.csv", "e:1.csv", "f.csv.gz", "g[1]{2}*?.csv", "h%20 +#é\u00a0\u2003🚲,|^`=.csv"]
+    for n, name in enumerate(names):
+        (tmp_path / "birch/s" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "birch/s" / name).write_text(f"\ufeff\n\nstart_date,end_date\n{n},a\rb")
+    described = trip_files.describe(file_tree.list_sources(spark, str(tmp_path)), SYSTEMS, DEFAULT_ALIASES)
+    trips = trip_files.read_trips(described).select("file_path", "start_date", "end_date")
+    assert_rows(trips, [(name, str(n), "a\rb") for n, name in enumerate(names)])
+
+
+@pytest.mark.parametrize("query", [files.scan_trips, files.scan_stations])
+def test_records_come_from_the_text_source_without_python(spark, sample_dir, query):
+    plan = query(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1
+    assert not re.search("Python|InArrow|InPandas|SortMergeJoin|Window", plan)
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 7])
+def test_encodings_are_judged_alike_wherever_a_file_is_cut(spark, tmp_path, configure, step):
+    configure({RANGE_BYTES_SETTING: step})
+    # All but the first file are damaged on purpose.
+    good = "start_date,end_date\né駅🚲🚲,é".encode()
+    contents = [good, good[:-1], good + b"\x80" * 5, good.replace(b"\xf0", b"")]
+    rows = [(n, "cedar", f"https://a.example/{n}.csv", LANDED, c) for n, c in enumerate(contents)]
+    checked = ingestion.validate_archives(spark, write_tables(tmp_path, archives=rows))
+    assert_rows(checked.select("archive_id", "status"), enumerate(["ok"] + ["bad_encoding"] * 3))
 
 
 def test_results_do_not_depend_on_where_files_and_archives_are_cut(spark, awkward_dir, configure):
-    configure({RANGE_BYTES_SETTING: 37})
+    configure({RANGE_BYTES_SETTING: 37, SPLIT_BYTES: 97, "spark.sql.files.openCostInBytes": 0})
     folder = Folder(awkward_dir)
     assert_rows(files.scan_trips(spark, awkward_dir), [t for file in folder.files for t in file.trips()])
     assert_rows(ingestion.validate_archives(spark, awkward_dir), folder.archives)
@@ -44,7 +64,7 @@ def test_results_do_not_depend_on_where_files_and_archives_are_cut(spark, awkwar
 
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
-    configure({RANGE_BYTES_SETTING: 20_000})
+    configure({SPLIT_BYTES: 20_000})
     (tmp_path / "birch/s").mkdir(parents=True)
     (tmp_path / "birch/s/t.csv").write_text("start_date,end_date\n" + "2019-01-01,2019-01-02\n" * 30_000)
     described = trip_files.describe(file_tree.list_sources(spark, str(tmp_path)), SYSTEMS, DEFAULT_ALIASES)

@@ -1,26 +1,33 @@
 """What an ingest leaves in its store, also when it is repeated or interrupted."""
 
 import csv
-import json
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from spokeline.jobs import unpacked
 from spokeline.jobs.ingest import Ingest
 from spokeline.jobs.unpacked import Recipe
 from spokeline.plans.joins import BROADCAST_LIMIT_SETTING
 from spokeline.plans.workspace import shared_root
 from spokeline.queries.ingestion import ingest_sources
+from spokeline.settings import SOURCE_KEY
 from spokeline.sinks.store import TripStore
 from spokeline.sources.landing import land_table
-from tests.support.awkward_tables import CODED, NAMED, STATIONS_BY_PK
-from tests.support.compare import assert_rows
+from spokeline.streaming.replay import replay
+from spokeline.streaming.sources import ingest_archives
+from tests.support.awkward_tables import CODED, NAMED, STATIONS_BY_PK, WIDE
+from tests.support.compare import assert_rows, records
 from tests.support.plain_files import Folder
 from tests.support.tables import SYSTEMS, file_versions, frame, zipped
 
 GOOD = zipped({"t.csv": CODED})
+UNLIKE = [
+    ("a.csv", b"start_date,end_date,x,ride_id\n,,1,R1\n"),
+    ("b.zip", zipped({"1": "y,start_date,end_date\n2,,\n", "2": "start_date,end_date,b\n,,3\n"})),
+    ("wide.csv", WIDE.encode()),
+]
 OVERLONG = CODED.splitlines()[-1]
 
 
@@ -53,6 +60,12 @@ def written_rows(store):
     return [row for path in paths for row in csv.DictReader(path.read_text().splitlines())]
 
 
+def written_lines(store):
+    """Each written line with its folder and its file's header."""
+    files = [(path.parent.name, *path.read_text().splitlines()) for path in Path(store.trips_path).rglob("*.csv")]
+    return sorted((folder, header, line) for folder, header, *lines in files for line in lines)
+
+
 def test_later_runs_retry_refused_sources_and_touch_nothing_else(spark, store, ingest_with, land):
     # The second archive is cut off on purpose.
     archives = [("a.zip", GOOD), ("b.zip", GOOD[:50])]
@@ -64,7 +77,7 @@ def test_later_runs_retry_refused_sources_and_touch_nothing_else(spark, store, i
 
     ingest.run(land(*archives, ("a.csv", NAMED.encode()), ("b.zip", GOOD)))
     assert before.items() < file_versions(store.root).items()
-    assert_rows(store.ledger.read().select("source_id", "archive_id"), [("a", 0), ("b", 3)])
+    assert_rows(store.ledger.read().select("source_id", "archive_id", "n_rows"), [("a", 0, 3), ("b", 3, 3)])
     assert_rows(store.refused.read().select("archive_id", "status"), [(1, "bad_archive")])
     assert_rows(store.quarantined().select("source_id", "record"), [("a", OVERLONG), ("b", OVERLONG)])
     assert not list(Path(shared_root(spark).removeprefix("file:")).glob("staging-*"))
@@ -72,7 +85,7 @@ def test_later_runs_retry_refused_sources_and_touch_nothing_else(spark, store, i
 
 def test_a_run_that_stops_before_the_ledger_doubles_nothing(store, ingest_with, land):
     manifest = land(("a.zip", GOOD))
-    ingest_with().write(manifest)
+    ingest_with().run(manifest, record=False)
     assert store.ledger.read().count() == store.quarantined().count() == 0
     ingest_with().run(manifest)
     assert (store.trips().count(), store.ledger.read().count(), store.quarantined().count()) == (3, 1, 1)
@@ -92,16 +105,82 @@ def test_unknown_columns_are_kept_whatever_their_names(store, ingest_with, land)
     assert len(list(Path(store.trips_path).rglob("*.csv"))) == 3
 
 
-def test_columns_beyond_the_limit_share_one_json_column(store, ingest_with, land, monkeypatch):
-    monkeypatch.setattr(unpacked, "MAX_OWN_COLUMNS", 1)
-    ingest_with().run(land(("a.csv", b"start_date,end_date,a,b,c,d\n,,1,2,3,\n")))
-    (row,) = written_rows(store)
-    assert (row["a"], json.loads(row[unpacked.OVERFLOW_COLUMN])) == ("1", {"b": "2", "c": "3"})
+def test_each_source_has_its_own_columns_however_many(store, ingest_with, land):
+    ingest_with().run(land(*UNLIKE))
+    own = {folder: header.partition("name_trip,")[2].split(",") for folder, header, _ in written_lines(store)}
+    wide = sorted(f"c{n}" for n in range(250))
+    assert own == {"source_id=a": ["ride_id", "x"], "source_id=b": ["b", "y"], "source_id=wide": wide}
+    table = store.all_columns()
+    assert table.columns[-254:] == ["b", *wide, "ride_id", "x", "y"]
+    filled = [{name: value for name, value in row.items() if value} for row in records(table.drop(*SOURCE_KEY))]
+    expected = [{"b": "3"}, {name: name[1:] for name in wide}, {"ride_id": "R1", "x": "1"}, {"y": "2"}]
+    assert sorted(filled, key=list) == expected
 
 
-def test_further_station_columns_on_request(store, ingest_with, land):
+def test_the_output_does_not_depend_on_how_the_work_is_divided(spark, store, ingest_with, land, tmp_path):
+    manifest = land(*UNLIKE)
+    ingest_with().run(manifest)
+    incremental, resumed, streamed, in_waves = others = [
+        replace(ingest_with(), store=TripStore(spark, str(tmp_path / str(n)))) for n in range(4)
+    ]
+    incremental.run(manifest.where("archive_id = 0"))
+    incremental.run(manifest)
+    resumed.run(manifest.where("archive_id > 0"), record=False)
+    resumed.run(manifest)
+    replay(manifest, "landed_at", lambda arriving: ingest_archives(arriving, streamed), count=2)
+    replace(in_waves, wave_archives=1).run(manifest)
+    assert [written_lines(other.store) for other in others] == [written_lines(store)] * 4
+
+
+def test_a_failure_in_a_later_wave_does_not_repeat_an_earlier_one(store, ingest_with, land, monkeypatch):
+    manifest = land(*((f"{n}.zip", GOOD) for n in range(8)))
+    ingest, record = replace(ingest_with(), wave_archives=4), store.record
+
+    def record_once(outcome):
+        if store.ledger.exists():
+            raise ConnectionError("lost in the second wave")
+        record(outcome)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(store, "record", record_once)
+        ingest.run(manifest)
+    n_finished = store.ledger.read().count()
+    assert 0 < n_finished < 8
+    assert ingest.run(manifest).count() == 8 - n_finished
+    assert (store.ledger.read().count(), store.trips().count()) == (8, 24)
+
+
+def test_finished_and_unsupported_archives_are_not_copied(spark, store, ingest_with, monkeypatch):
+    names = ["done.zip", "sheet.xlsx", "fresh.zip"]
+    rows = [(n, "cedar", f"https://a.example/{name}", datetime(2020, 1, 1), GOOD) for n, name in enumerate(names)]
+    store.adopt(frame(spark, "ingest_ledger", [("cedar", "done", None)]))
+    scratch, copied = Path(shared_root(spark).removeprefix("file:")), []
+    monkeypatch.setattr(store, "record", lambda _: copied.extend(p.name for p in scratch.glob("landing-*/*/*")))
+    ingest_with().run(frame(spark, "archives", rows))
+    assert copied == ["2-fresh.zip"]
+    assert_rows(store.refused.read().select("archive_id", "status"), [(1, "unsupported")])
+
+
+def test_times_are_recovered_on_request(store, ingest_with, land):
+    ingest_with(recover_times=True).run(land(("a.csv", b"starttime,stoptime\n7/4/19 1:05 PM,2019-07-04T14:00Z\n")))
+    assert_rows(store.trips().select("start_year", "start_month", "start_hour", "end_hour"), [(2019, 7, 13, 14)])
+    with pytest.raises(ValueError, match="recover_times"):
+        ingest_with(recover_times=True, day_first=True)
+
+
+def test_a_line_break_inside_quotes_invents_no_trip(store, ingest_with, land):
+    # The second and fourth record are broken on purpose.
+    broken, unclosed = [',,2,"first line', "second, line", 'last ""line""",x'], [',,4,"never closed']
+    lines = ["start_date,end_date,n,note,more", ',,1,5" nail', *broken, ',,3,"a, b"', *unclosed, ",,5,"]
+    ingest_with().run(land(("a.csv", "\r\n".join(lines).encode())))
+    assert sorted(row["n"] for row in written_rows(store)) == ["1", "3", "5"]
+    assert_rows(store.quarantined().select("record"), zip(broken + unclosed))
+
+
+@pytest.mark.parametrize("wanted", [["docks", "absent"], "all"])
+def test_further_station_columns_on_request(store, ingest_with, land, wanted):
     archive = zipped({"od_1.csv": CODED, "stations.csv": STATIONS_BY_PK})
-    ingest_with(station_columns=["docks"]).run(land(("a.zip", archive), system="alder"))
+    ingest_with(station_columns=wanted).run(land(("a.zip", archive), system="alder"))
     docks = sorted((row["docks"], row["docks_end"]) for row in written_rows(store))
     assert docks == [("", ""), ("12", ""), ("12", "")]
 

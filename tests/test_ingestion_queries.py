@@ -9,7 +9,7 @@ import pytest
 from spokeline.queries import ingestion, streams
 from tests.support import plain_listings
 from tests.support.compare import assert_rows
-from tests.support.plain_files import Folder
+from tests.support.plain_files import Folder, listing
 from tests.support.queries import queries_in, started_ahead
 
 
@@ -59,18 +59,16 @@ def test_one_system_from_its_listing(answer, folder, query, tag):
     assert_rows(answer(query, folder.path), folder.ingested(archives))
 
 
-def test_every_listed_url_is_accounted_for(answer, folder):
-    def has_year(url):
-        return any(year in url for year in ("2017", "2019", "2020", "2021"))
-
-    links = {(link["system_tag"], link["url"]): link for link in plain_listings.all_links(folder)}
-    landed = [a for a in folder.archives if (a["system_tag"], a["url"]) in links and has_year(a["url"])]
+def account_of(folder, links, has_year):
+    links = {(link["system_tag"], link["url"]): link for link in links}
+    wanted = {key for key, link in links.items() if has_year(link)}
+    landed = [a for a in folder.archives if (a["system_tag"], a["url"]) in wanted]
     written = {(a["system_tag"], a["url"]): len(folder.enriched(a["files"])) for a in folder.chosen(landed)}
     expected = []
     for key, link in links.items():
         statuses = [a["status"] for a in landed if (a["system_tag"], a["url"]) == key]
         applies = {
-            "other_year": not has_year(link["url"]),
+            "other_year": not has_year(link),
             "unsupported": link["ext"] not in ("zip", "csv"),
             "done_before": link["source"] in folder.ledger,
             "pending": not statuses,
@@ -79,9 +77,42 @@ def test_every_listed_url_is_accounted_for(answer, folder):
         }
         status = next((status for status, holds in applies.items() if holds), "superseded")
         expected.append((*key, link["source_id"], status, written.get(key)))
+    return expected
+
+
+def test_every_listed_url_is_accounted_for(answer, folder):
+    def has_year(link):
+        return any(year in link["url"] for year in ("2017", "2019", "2020", "2021"))
+
+    expected = account_of(folder, plain_listings.all_links(folder), has_year)
     assert_rows(answer(ingestion.run_configured_job, folder.path), expected)
 
 
+def test_every_selected_url_is_accounted_for(answer, folder):
+    links = plain_listings.all_links(folder, ingestion.LINK_SELECTORS)
+    expected = account_of(folder, links, lambda link: link["matched_years"])
+    assert_rows(answer(ingestion.ingest_selected_links, folder.path), expected)
+
+
+def as_read_back(rows):
+    named = ("ride_id", "bike_id", "user_type")
+    return [
+        row | {"other_columns": listing(row["written"])} | {name: row["written"].get(name) for name in named}
+        for row in rows
+    ]
+
+
+def test_irregular_sources(answer, tables_dir):
+    expected = Folder(tables_dir, irregular=True).ingested()
+    assert_rows(answer(ingestion.ingest_irregular_sources, tables_dir), as_read_back(expected))
+
+
+def test_two_runs_are_read_back_by_name(answer, folder):
+    second = Folder(folder.path, irregular=True)
+    second.ledger |= {archive["source"] for archive in folder.chosen()}
+    assert_rows(answer(ingestion.read_trip_store, folder.path), as_read_back(folder.ingested() + second.ingested()))
+
+
 def test_successive_runs(answer, folder):
     expected = [
         {

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spokeline.analytics.quality import RIDE_IDENTITY
+from spokeline.jobs.unpacked import Recipe
 from spokeline.queries.streams import stream_distinct_trips
 from spokeline.sources.tables import SCHEMAS
-from spokeline.streaming import jobs, trips
+from spokeline.streaming import jobs, sources, trips
 from spokeline.streaming.replay import deliveries
 from tests.support.compare import assert_rows, records
-from tests.support.tables import frame, read_table, trip
+from tests.support.tables import SYSTEMS, frame, read_table, trip
 
 EARLY = trip("2019-06-03 08:00", "2019-06-03 08:10", "1", "2", bike_id=7)
 STRAY = trip("2099-01-01 08:00", None, "1", "2", bike_id=7)
@@ -43,6 +44,8 @@ def run_with_crash(spark, tmp_path, monkeypatch):
         with pytest.raises(StreamingQueryException, match="lost before the commit"):
             job.drain()
         job.drain()
+        # RocksDB stores its snapshots as ZIP files, and the store on the heap writes deltas.
+        assert {".zip"} == {path.suffix for path in (tmp_path / "job").rglob("*")} & {".zip", ".delta"}
         return job.read()
 
     monkeypatch.setattr(jobs, "each_batch", crashing)
@@ -73,6 +76,21 @@ def test_each_ride_of_a_table_is_passed_on_once(spark, tables_dir):
     assert all(rides[row["row_id"]] == ride(row) for row in passed)
 
 
+def test_empty_and_hidden_files_reach_the_stream_once(spark, tmp_path):
+    root, folder = tmp_path / "tree", str(tmp_path / "job")
+    (root / "birch/s/_deep").mkdir(parents=True)
+    recipe = Recipe(SYSTEMS, frame(spark, "holiday_dates", []))
+    names = ["plain.csv", "_hidden.csv", "_deep/a.csv", "_a=b.csv"]
+    for delivery in (dict.fromkeys(names, "starttime,stoptime\n,\n"), {"empty.csv": ""}, {}):
+        for name, body in delivery.items():
+            (root / "birch/s" / name).write_text(body)
+        job = sources.enrich_csv_files(sources.watch_tree(spark, str(root), folder), recipe, folder)
+        job.drain()
+    assert_rows(job.read().select("file_path"), zip(names))
+    refused = spark.read.parquet(f"{folder}/refused_files").select("file_path", "reason")
+    assert_rows(refused, [("empty.csv", "missing_column")])
+
+
 def test_deliveries_are_consecutive_and_keep_equal_times_together(spark):
     rows = [trip(landed_at=datetime(2020, 1, 1 + n // 2)) for n in range(12)]
     periods = deliveries(frame(spark, "trips", rows), "landed_at")
