@@ -11,7 +11,7 @@ and ``backoff`` the discounted mass of its context, both as parts of the context
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +36,7 @@ MAX_ORDER = 7
 _BEFORE_TEXT, _END_OF_TEXT = b"\xff", b"\xfe"
 _UNIFORM = 1 / 256
 _ENTRY_BYTES = 12
-_COMBINED_NGRAMS = 1 << 21
+_COMBINED_NGRAMS = 1 << 20
 
 
 class LanguageModel(NamedTuple):
@@ -49,6 +49,13 @@ class LanguageModel(NamedTuple):
     order: int
 
 
+class Alongside(NamedTuple):
+    """Further columns to ``derive`` from the texts while they are scored, which saves a Python worker."""
+
+    derive: Callable[[pa.Array], Sequence]
+    returns: str
+
+
 def train(docs: DataFrame, order: int = 5) -> LanguageModel:
     """Count every n-gram of every ``text`` by ``lang``, and estimate the model without pruning.
 
@@ -79,7 +86,7 @@ def train(docs: DataFrame, order: int = 5) -> LanguageModel:
     return LanguageModel(stage(table), order)
 
 
-def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel, alongside: Alongside | None = None) -> DataFrame:
     """Replace each row's ``text`` by ``bits_per_byte``, the binary logarithm of its perplexity.
 
     The end of a text counts as one byte, and an unknown language costs eight bits for each. A model
@@ -89,7 +96,12 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = docs.selectExpr("*", "xxhash64(lang) AS language")
     n_entries = model.table.selectExpr("count(share) + count(backoff)").first()[0]
     fits = n_entries * _ENTRY_BYTES <= broadcast_limit(docs.sparkSession)
-    return (_score_by_search if fits else _score_by_join)(rows, model, docs.drop("text"))
+    if fits:
+        return _score_by_search(rows, model, alongside)
+    if alongside:
+        returns = f"{rows.schema.toDDL()}, {alongside.returns}"
+        rows = map_blocks(rows, lambda block: [*block.columns, *alongside.derive(block["text"])], returns)
+    return _score_by_join(rows, model)
 
 
 def _ngrams_by_language(
@@ -175,8 +187,8 @@ def _hash_arrays(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.append(table["weight"].to_numpy(), np.float32(0))
 
 
-def _score_by_search(rows: DataFrame, model: LanguageModel, kept: DataFrame) -> DataFrame:
-    order, names = model.order, kept.columns
+def _score_by_search(rows: DataFrame, model: LanguageModel, alongside: Alongside | None) -> DataFrame:
+    order, kept = model.order, rows.drop("text", "language").schema
     arrays = rows.sparkSession.sparkContext.broadcast(_hash_arrays(model))
 
     def search(wanted: np.ndarray, default: float) -> np.ndarray:
@@ -185,24 +197,26 @@ def _score_by_search(rows: DataFrame, model: LanguageModel, kept: DataFrame) ->
         at = np.searchsorted(keys, distinct)
         return np.where(keys[at] == distinct, weights[at], default)[inverse]
 
+    def probability(language: int, grams: np.ndarray, n: int) -> np.ndarray:
+        if n == 0:
+            return np.full(len(grams), _UNIFORM)
+        shorter, inverse = np.unique(grams >> np.uint64(8), return_inverse=True)
+        backoff = search(_hash(language, -n, grams & np.uint64((1 << 8 * (n - 1)) - 1)), 1.0)
+        return search(_hash(language, n, grams), 0.0) + backoff * probability(language, shorter, n - 1)[inverse]
+
     def task(block: pa.RecordBatch) -> list:
         bits_per_byte = np.empty(len(block))
         for language, own_rows, grams, lengths in _ngrams_by_language(block, order):
-            distinct = grams.dictionary.to_numpy()
-            probability = np.full(len(distinct), _UNIFORM)
-            for n in range(1, order + 1):
-                gram = distinct >> np.uint64(8 * (order - n))
-                context = gram & np.uint64((1 << 8 * (n - 1)) - 1)
-                probability *= search(_hash(language, -n, context), 1.0)
-                probability += search(_hash(language, n, gram), 0.0)
-            bits = (-np.log2(probability))[grams.indices.to_numpy()]
+            bits = -np.log2(probability(language, grams.dictionary.to_numpy(), order))[grams.indices.to_numpy()]
             bits_per_byte[own_rows] = np.add.reduceat(bits, offsets_of(lengths)[:-1]) / lengths
-        return [*(block[name] for name in names), bits_per_byte]
+        derived = alongside.derive(block["text"]) if alongside else []
+        return [*block.select(kept.names).columns, *derived, bits_per_byte]
 
-    return map_blocks(rows, task, f"{kept.schema.toDDL()}, bits_per_byte double")
+    returns = [kept.toDDL(), *([alongside.returns] if alongside else []), "bits_per_byte double"]
+    return map_blocks(rows, task, ", ".join(returns))
 
 
-def _score_by_join(rows: DataFrame, model: LanguageModel, kept: DataFrame) -> DataFrame:
+def _score_by_join(rows: DataFrame, model: LanguageModel) -> DataFrame:
     order = model.order
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -235,4 +249,4 @@ def _score_by_join(rows: DataFrame, model: LanguageModel, kept: DataFrame) -> Da
         .groupBy("row_number")
         .agg(*exprs("sum(count * bits) / sum(count) AS bits_per_byte"))
     )
-    return numbered.join(totals, "row_number").select(*kept.columns, "bits_per_byte")
+    return numbered.join(totals, "row_number").drop("row_number", "text", "language")

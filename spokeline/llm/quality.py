@@ -26,7 +26,6 @@ from spokeline.llm.texts import (
     hash_slices,
     hash_windows,
     in_row,
-    map_blocks,
     seen_before,
 )
 
@@ -76,9 +75,13 @@ def judge(docs: DataFrame, bands: Bands = Bands(), *, byte_order: int = 5, shape
     a band is inside it.
     """
     rows = docs.selectExpr(
-        "CAST(doc_id AS bigint) AS doc_id", "CAST(lang AS string) AS lang", "CAST(text AS string) AS text"
+        "CAST(doc_id AS bigint) AS doc_id",
+        "CAST(lang AS string) AS lang",
+        "CAST(text AS string) AS text",
+        "xxhash64(text) AS text_hash",
     )
-    rows = stage(language_model.score(_with_statistics(rows), language_model.train(rows, byte_order)))
+    described = language_model.Alongside(_describe, f"{' bigint, '.join(_STATISTICS)} bigint, shapes binary")
+    rows = stage(language_model.score(rows, language_model.train(rows, byte_order), described))
     rows = rows.withColumnsRenamed({"bits_per_byte": "byte_bits", "shapes": "text"})
     scored = stage(language_model.score(rows, language_model.train(rows, shape_order))).selectExpr(
         "*",
@@ -157,9 +160,3 @@ def _describe(column: pa.Array) -> list:
         texts.per_row(words.row[in_repeat]),
         as_binary(shapes.astype(np.uint8), texts.per_row(words.row)),
     ]
-
-
-def _with_statistics(rows: DataFrame) -> DataFrame:
-    hashed = rows.selectExpr("*", "xxhash64(text) AS text_hash")
-    returns = ", ".join([hashed.schema.toDDL(), *(f"{name} bigint" for name in _STATISTICS), "shapes binary"])
-    return map_blocks(hashed, lambda block: [*block.columns, *_describe(block["text"])], returns)

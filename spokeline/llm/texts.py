@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_SLICE = 32
@@ -80,7 +81,13 @@ def map_blocks(
 def map_partitions(
     frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], returns: str
 ) -> DataFrame:
-    """``mapInArrow`` for a task that yields plain columns, which get the types of ``returns``."""
+    """``mapInArrow`` for a task that yields plain columns, which get the types of ``returns``.
+
+    Unless the session has chosen a size for Arrow batches, they are made smaller than Spark's usual
+    64 MB, of which the JVM and the worker each hold several copies.
+    """
+    if frame.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_BYTES_SETTING, 8 * BLOCK_BYTES)
     schema = StructType.fromDDL(returns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -91,6 +98,7 @@ def map_partitions(
                 for values, kind in zip(columns, arrow_schema.types, strict=True)
             ]
             yield pa.record_batch(typed, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
