@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator, Sequence
+from string import Template
 from typing import NamedTuple
 
 import duckdb
@@ -56,25 +57,29 @@ WITH RECURSIVE state(word, start, stop, token, following, settled) AS (
 SELECT word, token FROM state WHERE settled ORDER BY start
 """
 
-# A merge only ever makes pairs of a higher rank, so the next steps would take the other pairs of the
-# same rank from left to right. Long words take these steps at once; in a run, that is every other pair.
-MERGE_EQUAL_PAIRS = """
+# Long words take many of those steps at once. A merge only ever makes pairs of a higher rank, so the steps
+# for one rank take every other pair of a run, from its left. Nothing can change that if no lower rank lies
+# within `$reach` tokens, the length of the longest token.
+MERGE_INDEPENDENT_PAIRS = """
 WITH RECURSIVE state(word, start, token, settled) AS (
     SELECT word, start, token, false FROM symbols
     UNION ALL (
         WITH pairs AS (
-            SELECT word, start, token, lead(token) OVER along AS following,
-                   row_number() OVER along AS place
+            SELECT word, start, token, lead(token) OVER along AS following, row_number() OVER along AS place
             FROM state WHERE NOT settled WINDOW along AS (PARTITION BY word ORDER BY start)
         ), ranked AS (
-            SELECT *, min(merged) OVER (PARTITION BY word) AS lowest
-            FROM pairs LEFT JOIN merges USING (token, following)
+            SELECT *, count(merged) OVER (along ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n_pairs,
+                   merged = min(merged) OVER (along ROWS BETWEEN $reach PRECEDING AND $reach FOLLOWING) AS is_lowest,
+                   merged = lag(merged) OVER along AS continues_run
+            FROM pairs LEFT JOIN merges USING (token, following) WINDOW along AS (PARTITION BY word ORDER BY start)
+        ), runs AS (
+            SELECT *, max(CASE WHEN continues_run THEN 0 ELSE place END) OVER along AS run_start,
+                   max(CASE WHEN is_lowest THEN 0 ELSE place END) OVER along AS last_waiting
+            FROM ranked WINDOW along AS (PARTITION BY word ORDER BY start)
         ), chosen AS (
-            SELECT *, (place - max(CASE WHEN merged = lowest THEN 0 ELSE place END)
-                               OVER (PARTITION BY word ORDER BY start)) % 2 = 1 AS contracts
-            FROM ranked
+            SELECT *, last_waiting < run_start AND (place - run_start) % 2 = 0 AS contracts FROM runs
         )
-        SELECT word, start, CASE WHEN contracts THEN merged ELSE token END, lowest IS NULL
+        SELECT word, start, CASE WHEN contracts THEN merged ELSE token END, n_pairs = 0
         FROM chosen QUALIFY NOT lag(contracts, 1, false) OVER (PARTITION BY word ORDER BY start)
     )
 )
@@ -177,6 +182,8 @@ class Codec:
         database.from_arrow(merges).create("merges")
         database.from_arrow(tokens).select("token, hex(piece) AS digits").create("vocabulary")
         self.split = regex.compile(SPLIT_PATTERN).findall
+        reach = pc.max(pc.binary_length(tokens["piece"])).as_py()
+        self.merge_long_words = Template(MERGE_INDEPENDENT_PAIRS).substitute(reach=reach)
         # A word that is a token is encoded as that token.
         self.n_tokens = len(tokens)
         self.words = tokens["piece"].combine_chunks()
@@ -204,16 +211,17 @@ class Codec:
         place[found] = np.arange(len(found))
         place = place[:-1]
         is_long = pc.binary_length(words).to_numpy() > _LONG_WORD_BYTES
-        for query, chosen in ((MERGE_LEFTMOST_PAIR, ~is_long), (MERGE_EQUAL_PAIRS, is_long)):
+        for query, chosen in ((MERGE_LEFTMOST_PAIR, ~is_long), (self.merge_long_words, is_long)):
             new = np.flatnonzero(chosen & (place < 0))
             if len(new):
                 place[new] = len(self.words) + np.arange(len(new))
                 parts = list(blocks([pa.record_batch([words.take(new)], ["word"])], "word", _QUERY_ROWS))
                 self.words = pa.concat_arrays([self.words, *(part["word"] for part in parts)])
-                self.ids = pa.concat_arrays([self.ids, *(self._merge(p["word"], query) for p in parts)])
+                self.ids = pa.concat_arrays([self.ids, *(self.merge(p["word"], query) for p in parts)])
         return self.ids.take(place)
 
-    def _merge(self, words: pa.Array, query: str) -> pa.Array:
+    def merge(self, words: pa.Array, query: str) -> pa.Array:
+        """The ids that one of the recursive queries leaves of each word."""
         texts = Texts(words)
         start = np.arange(len(texts.bytes), dtype=np.int32)
         token = self.byte_tokens[texts.bytes]

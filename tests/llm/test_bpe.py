@@ -2,6 +2,7 @@ import random
 import string
 import unicodedata
 
+import duckdb
 import pytest
 import tiktoken
 
@@ -30,7 +31,9 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, vocabulary
         "It's   they'LL we've\n\n  x \x1c\x85 y 1234567 ½ <|endoftext|>  ",
         *("".join(rng.choices("ae '\n1.sé ", k=60)) for _ in range(100)),
         *(letter * n for letter in "a 0=" for n in (2, 3, 7, 128, 129, 20_001)),
-        "".join(rng.choices(string.ascii_lowercase, k=1500)),
+        "".join(rng.choices(string.ascii_lowercase, k=20_000)),
+        "".join(rng.choices("日本語の文章は空白なしで続く", k=3000)),
+        "".join(rng.choice("aeot") * rng.randint(1, 150) for _ in range(100)),
         "".join(rng.choices(["a", "aa", "n", "an"], k=3000)),
         " ".join("".join(rng.choices(characters, k=3)) for _ in range(5000)),
         prose(2, 400_000),
@@ -52,6 +55,15 @@ def test_forgetting_words_changes_nothing(spark, vocabulary, monkeypatch):
     assert [row.ids for row in found] == list(map(library_encoder(vocabulary), texts))
 
 
+def test_both_queries_build_every_token_from_its_bytes(vocabulary):
+    """This holds for a trained vocabulary, and is what lets long words take many steps at once."""
+    pieces = vocabulary.tokens["piece"].combine_chunks()
+    with duckdb.connect() as database:
+        codec = bpe.Codec(database, *vocabulary)
+        for query in (bpe.MERGE_LEFTMOST_PAIR, codec.merge_long_words):
+            assert codec.merge(pieces, query).flatten().to_pylist() == vocabulary.tokens["token"].to_pylist()
+
+
 def test_odd_ids(spark, vocabulary):
     lists = [None, [], [0, 1], [0, None], [0, -1], [10**6]]
     decoded = bpe.decode(inline_table(spark, enumerate(lists), "doc_id bigint, ids array<int>"), vocabulary)

@@ -101,7 +101,8 @@ def test_mix(spark, data_dir, docs):
 
 
 def test_neighbours(spark, data_dir):
-    found = result(queries.one_bit_neighbours(spark, data_dir), "query_id bigint, rank int, vec_id bigint, score double")
+    columns = "query_id bigint, rank int, vec_id bigint, score double"
+    found = result(queries.one_bit_neighbours(spark, data_dir), columns)
     vectors = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist()
     expected = list(plain_nearest(vectors, range(0, len(vectors), 20), 20))
     assert len(found) == len(expected)
