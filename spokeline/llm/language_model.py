@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from spokeline.functions.sql import exprs
-from spokeline.llm.staging import broadcast_limit, lookup, stage
+from spokeline.llm.staging import broadcast_limit, lookup, shuffled, stage
 from spokeline.llm.texts import (
     Texts,
     blocks,
@@ -40,9 +40,11 @@ _COMBINED_NGRAMS = 1 << 20
 
 
 class LanguageModel(NamedTuple):
-    """A stored table of ``language``, ``n``, ``gram``, ``share``, ``context`` and ``backoff``.
+    """A stored table of ``language``, ``n``, ``gram``, ``share``, ``context``, ``backoff`` and ``usage``.
 
-    ``language`` is the hash of a language's name. A context's ``backoff`` stands in one of its rows.
+    ``language`` is the hash of a language's name, and ``usage`` how often the n-gram occurs. A context's
+    ``backoff`` stands in its row of the greatest usage. The rows from any usage up therefore hold all that
+    their own probabilities need.
     """
 
     table: DataFrame
@@ -56,11 +58,15 @@ class Alongside(NamedTuple):
     returns: str
 
 
-def train(docs: DataFrame, order: int = 5) -> LanguageModel:
-    """Count every n-gram of every ``text`` by ``lang``, and estimate the model without pruning.
+def train(docs: DataFrame, order: int = 5, *, scores_itself: bool = False) -> LanguageModel:
+    """Count every n-gram of every ``text`` by ``lang``, and estimate the model.
 
     A text is a string, or any bytes below 254. A null ``lang`` is a language of its own and a null text is
     empty. Where a language is too small to estimate the three discounts of an order, they are 0.5, 1 and 1.5.
+
+    Args:
+        scores_itself: The model is meant for these same texts. An n-gram that occurs only once is then
+            discounted in full, or noise would be its own evidence and seem the most predictable text of all.
     """
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 2 to {MAX_ORDER}")
@@ -71,7 +77,7 @@ def train(docs: DataFrame, order: int = 5) -> LanguageModel:
         .selectExpr(
             "*",
             "gram & (shiftleft(1L, 8 * (n - 1)) - 1) AS context",
-            "CASE count WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END AS discount",
+            f"IF({scores_itself} AND usage = 1, 1, CASE count WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END) AS discount",
         )
         .selectExpr(
             "language",
@@ -79,8 +85,9 @@ def train(docs: DataFrame, order: int = 5) -> LanguageModel:
             "gram",
             f"float((count - discount) / sum(count) {context}) AS share",
             "context",
-            f"""IF(gram = min(gram) {context},
+            f"""IF(gram = (max(struct(usage, gram)) {context}).gram,
                    float(sum(discount) {context} / sum(count) {context}), NULL) AS backoff""",
+            "usage",
         )
     )
     return LanguageModel(stage(table), order)
@@ -89,19 +96,34 @@ def train(docs: DataFrame, order: int = 5) -> LanguageModel:
 def score(docs: DataFrame, model: LanguageModel, alongside: Alongside | None = None) -> DataFrame:
     """Replace each row's ``text`` by ``bits_per_byte``, the binary logarithm of its perplexity.
 
-    The end of a text counts as one byte, and an unknown language costs eight bits for each. A model
-    that is measured to fit is broadcast as sorted hash arrays and no text is shuffled. A larger one is
-    joined, with the same result.
+    The end of a text counts as one byte, and an unknown language costs eight bits for each. As much of the
+    model as fits the broadcast limit goes to the tasks as sorted hash arrays, the commonest n-grams first.
+    Any others are joined, with the same result. No text is shuffled, and no frequent n-gram is.
     """
-    rows = docs.selectExpr("*", "xxhash64(lang) AS language")
-    n_entries = model.table.selectExpr("count(share) + count(backoff)").first()[0]
-    fits = n_entries * _ENTRY_BYTES <= broadcast_limit(docs.sparkSession)
-    if fits:
-        return _score_by_search(rows, model, alongside)
-    if alongside:
-        returns = f"{rows.schema.toDDL()}, {alongside.returns}"
-        rows = map_blocks(rows, lambda block: [*block.columns, *alongside.derive(block["text"])], returns)
-    return _score_by_join(rows, model)
+    spark, order, kept = docs.sparkSession, model.order, docs.drop("text").schema
+    rare_up_to = _usage_left_out(model)
+    arrays = spark.sparkContext.broadcast(_hash_arrays(model.table.where(f"usage > {rare_up_to}")))
+
+    def task(block: pa.RecordBatch) -> list:
+        common = _HashArrays(*arrays.value)
+        bits, n_bytes, rare = np.empty(len(block)), np.empty(len(block)), [None] * len(block)
+        for language, rows, grams, lengths in _ngrams_by_language(block, order):
+            distinct, indices, starts = grams.dictionary.to_numpy(), grams.indices.to_numpy(), offsets_of(lengths)[:-1]
+            costs = -np.log2(common.probability(language, distinct, order))
+            if rare_up_to:
+                is_rare = common.search(_hash(language, order, distinct), 0.0) == 0
+                costs[is_rare] = 0
+                for row, own in zip(rows, np.split(indices, starts[1:])):
+                    rare[row] = distinct[own[is_rare[own]]].view(np.int64)
+            bits[rows], n_bytes[rows] = np.add.reduceat(costs[indices], starts), lengths
+        derived = alongside.derive(block["text"]) if alongside else []
+        return [*block.select(kept.names).columns, *derived, bits, n_bytes, rare]
+
+    returns = [kept.toDDL(), alongside and alongside.returns, "bits double, n_bytes double, rare array<bigint>"]
+    scored = map_blocks(docs.selectExpr("*", "xxhash64(lang) AS language"), task, ", ".join(filter(None, returns)))
+    if rare_up_to:
+        scored = _add_rare_bits(scored, model)
+    return scored.selectExpr("* EXCEPT (bits, n_bytes, rare)", "bits / n_bytes AS bits_per_byte")
 
 
 def _ngrams_by_language(
@@ -146,11 +168,16 @@ def _count(docs: DataFrame, order: int) -> DataFrame:
 
 def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
     """Occurrences of the longest n-grams; for shorter ones, the number of distinct bytes before them."""
-    extended = longest.selectExpr("language", "gram", f"explode(sequence(1, {order - 1})) AS n").selectExpr(
-        "language", "n", f"shiftright(gram, 8 * ({order - 1} - n)) AS extended"
+    extended = longest.selectExpr("*", f"explode(sequence(1, {order - 1})) AS n").selectExpr(
+        "language", "n", "count", f"shiftright(gram, 8 * ({order - 1} - n)) AS extended"
+    )
+    shorter = (
+        extended.groupBy("language", "n", "extended")
+        .agg(*exprs("sum(count) AS usage"))
+        .groupBy("language", "n", *exprs("shiftright(extended, 8) AS gram"))
+        .agg(*exprs("count(*) AS count", "sum(usage) AS usage"))
     )
-    shorter = extended.distinct().groupBy("language", "n", *exprs("shiftright(extended, 8) AS gram")).count()
-    return shorter.unionByName(longest.selectExpr("*", f"{order} AS n"))
+    return shorter.unionByName(longest.selectExpr("*", f"{order} AS n", "count AS usage"))
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
@@ -172,14 +199,14 @@ def _hash(language: np.ndarray, kind: np.ndarray | int, value: np.ndarray) -> np
     return scramble(tagged.view(np.uint64)).view(np.int64) ^ language
 
 
-def _hash_arrays(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+def _hash_arrays(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The ascending keys of all shares and backoffs, and their values. A last key ends every search."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             yield [_hash(*(column.to_numpy() for column in batch.columns[:3])), batch["weight"]]
 
-    entries = model.table.selectExpr(
+    entries = rows.selectExpr(
         "language", "stack(2, n, gram, share, -n, context, backoff) AS (kind, value, weight)"
     ).where("weight IS NOT NULL")
     table = map_partitions(entries, keyed, "key bigint, weight float").toArrow().sort_by("key")
@@ -187,49 +214,41 @@ def _hash_arrays(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.append(table["weight"].to_numpy(), np.float32(0))
 
 
-def _score_by_search(rows: DataFrame, model: LanguageModel, alongside: Alongside | None) -> DataFrame:
-    order, kept = model.order, rows.drop("text", "language").schema
-    arrays = rows.sparkSession.sparkContext.broadcast(_hash_arrays(model))
+class _HashArrays(NamedTuple):
+    keys: np.ndarray
+    weights: np.ndarray
 
-    def search(wanted: np.ndarray, default: float) -> np.ndarray:
-        keys, weights = arrays.value
+    def search(self, wanted: np.ndarray, default: float) -> np.ndarray:
         distinct, inverse = np.unique(wanted, return_inverse=True)
-        at = np.searchsorted(keys, distinct)
-        return np.where(keys[at] == distinct, weights[at], default)[inverse]
+        at = np.searchsorted(self.keys, distinct)
+        return np.where(self.keys[at] == distinct, self.weights[at], default)[inverse]
 
-    def probability(language: int, grams: np.ndarray, n: int) -> np.ndarray:
+    def probability(self, language: int, grams: np.ndarray, n: int) -> np.ndarray:
         if n == 0:
             return np.full(len(grams), _UNIFORM)
         shorter, inverse = np.unique(grams >> np.uint64(8), return_inverse=True)
-        backoff = search(_hash(language, -n, grams & np.uint64((1 << 8 * (n - 1)) - 1)), 1.0)
-        return search(_hash(language, n, grams), 0.0) + backoff * probability(language, shorter, n - 1)[inverse]
+        share = self.search(_hash(language, n, grams), 0.0)
+        backoff = self.search(_hash(language, -n, grams & np.uint64((1 << 8 * (n - 1)) - 1)), 1.0)
+        return share + backoff * self.probability(language, shorter, n - 1)[inverse]
 
-    def task(block: pa.RecordBatch) -> list:
-        bits_per_byte = np.empty(len(block))
-        for language, own_rows, grams, lengths in _ngrams_by_language(block, order):
-            bits = -np.log2(probability(language, grams.dictionary.to_numpy(), order))[grams.indices.to_numpy()]
-            bits_per_byte[own_rows] = np.add.reduceat(bits, offsets_of(lengths)[:-1]) / lengths
-        derived = alongside.derive(block["text"]) if alongside else []
-        return [*block.select(kept.names).columns, *derived, bits_per_byte]
 
-    returns = [kept.toDDL(), *([alongside.returns] if alongside else []), "bits_per_byte double"]
-    return map_blocks(rows, task, ", ".join(returns))
+def _usage_left_out(model: LanguageModel) -> int:
+    """The usage up to which rows must stay behind for the others to fit the broadcast limit; 0 if none must."""
+    sizes = model.table.groupBy(*exprs("floor(4 * log2(usage))")).agg(
+        *exprs("max(usage) AS usage", "count(share) + count(backoff) AS n_entries")
+    )
+    room = broadcast_limit(model.table.sparkSession) // _ENTRY_BYTES
+    for _, usage, n_entries in sorted(sizes.collect(), reverse=True):
+        room -= n_entries
+        if room < 0:
+            return usage
+    return 0
 
 
-def _score_by_join(rows: DataFrame, model: LanguageModel) -> DataFrame:
+def _add_rare_bits(scored: DataFrame, model: LanguageModel) -> DataFrame:
     order = model.order
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for block in blocks(batches):
-            for language, own_rows, grams, lengths in _ngrams_by_language(block, order):
-                pairs = np.repeat(own_rows, lengths) * len(grams.dictionary) + grams.indices.to_numpy()
-                pairs, counts = np.unique(pairs, return_counts=True)
-                row, gram = np.divmod(pairs, len(grams.dictionary))
-                languages = np.full(len(row), language)
-                yield [block["row_number"].take(row), languages, grams.dictionary.take(gram), counts]
-
-    numbered = stage(rows.selectExpr("*", "monotonically_increasing_id() AS row_number"))
-    uses = map_partitions(numbered, task, "row_number bigint, language bigint, longest bigint, count bigint")
+    numbered = stage(scored.selectExpr("*", "monotonically_increasing_id() AS row_number"))
+    uses = numbered.selectExpr("row_number", "xxhash64(lang) AS language", "explode(rare) AS longest")
     shares = model.table.select("language", "n", "gram", "share")
     backoffs = model.table.select("language", "n", "context", "backoff").where("backoff IS NOT NULL")
     chains = (
@@ -243,10 +262,8 @@ def _score_by_join(rows: DataFrame, model: LanguageModel) -> DataFrame:
     )
     bits = f"""-log2(aggregate(array_sort(collect_list(struct(n, share, backoff))), {_UNIFORM}D,
                     (lower, step) -> coalesce(step.share, 0) + coalesce(step.backoff, 1) * lower)) AS bits"""
-    costs = stage(chains.groupBy("language", "longest").agg(*exprs(bits)))
-    totals = (
-        uses.join(costs, ["language", "longest"])
-        .groupBy("row_number")
-        .agg(*exprs("sum(count * bits) / sum(count) AS bits_per_byte"))
+    costs = shuffled(chains.groupBy("language", "longest").agg(*exprs(bits)))
+    totals = uses.join(costs, ["language", "longest"]).groupBy("row_number").agg(*exprs("sum(bits) AS rare_bits"))
+    return numbered.join(totals, "row_number", "left").selectExpr(
+        "* EXCEPT (row_number, bits, rare_bits)", "bits + coalesce(rare_bits, 0) AS bits"
     )
-    return numbered.join(totals, "row_number").drop("row_number", "text", "language")

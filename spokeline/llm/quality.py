@@ -81,9 +81,11 @@ def judge(docs: DataFrame, bands: Bands = Bands(), *, byte_order: int = 5, shape
         "xxhash64(text) AS text_hash",
     )
     described = language_model.Alongside(_describe, f"{' bigint, '.join(_STATISTICS)} bigint, shapes binary")
-    rows = stage(language_model.score(rows, language_model.train(rows, byte_order), described))
+    byte_model = language_model.train(rows, byte_order, scores_itself=True)
+    rows = stage(language_model.score(rows, byte_model, described))
     rows = rows.withColumnsRenamed({"bits_per_byte": "byte_bits", "shapes": "text"})
-    scored = stage(language_model.score(rows, language_model.train(rows, shape_order))).selectExpr(
+    shape_model = language_model.train(rows, shape_order, scores_itself=True)
+    scored = stage(language_model.score(rows, shape_model)).selectExpr(
         "*",
         "bits_per_byte AS shape_bits",
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words AS base_failed",

@@ -12,14 +12,16 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, words
 class PlainKneserNey:
     """The textbook model, on dictionaries."""
 
-    def __init__(self, texts, order):
+    def __init__(self, texts, order, scores_itself):
         self.order = order
         counts = Counter(gram for text in texts for gram in self.grams(text))
+        usage = Counter(gram[start:] for gram in counts.elements() for start in range(order))
         self.continuations = defaultdict(dict)
         for _ in range(order):
             discounts = self.discounts(Counter(counts.values()))
             for gram, count in counts.items():
-                self.continuations[gram[:-1]][gram[-1]] = count, discounts[min(count, 3) - 1]
+                discount = 1 if scores_itself and usage[gram] == 1 else discounts[min(count, 3) - 1]
+                self.continuations[gram[:-1]][gram[-1]] = count, discount
             counts = Counter(gram[1:] for gram in counts)
 
     @staticmethod
@@ -59,16 +61,20 @@ def plain_statistics(text):
     return len(found), sum(map(len, found)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
-@pytest.mark.parametrize(("order", "limit"), [(5, 64 << 20), (3, 0)], ids=["searched", "joined"])
-def test_scores_are_those_of_the_textbook_model(spark, configure, order, limit):
+@pytest.mark.parametrize(
+    ("order", "scores_itself", "limit"),
+    [(5, False, 64 << 20), (4, True, 9000), (3, False, 0)],
+    ids=["searched", "both", "joined"],
+)
+def test_scores_are_those_of_the_textbook_model(spark, configure, order, scores_itself, limit):
     configure({BROADCAST_LIMIT_SETTING: limit})
     rows = [(i, prose(i, 150, lang), lang) for i, lang in enumerate(["en", "ru"] * 4)]
     rows += [(None, text, None) for text in ODD_TEXTS] + rows[:1]
     unseen = [(20, prose(20, 50), "en"), (21, prose(21, 50, "de"), "en"), (22, "any text", "unknown")]
-    model = language_model.train(documents(spark, rows), order)
+    model = language_model.train(documents(spark, rows), order, scores_itself=scores_itself)
     scored = language_model.score(documents(spark, rows + unseen).selectExpr("text", "lang", "text AS copy"), model)
     plain = {
-        lang: PlainKneserNey([text for _, text, own in rows if own == lang], order)
+        lang: PlainKneserNey([text for _, text, own in rows if own == lang], order, scores_itself)
         for lang in ("en", "ru", "unknown", None)
     }
     found = scored.collect()
