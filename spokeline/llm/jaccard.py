@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from spokeline.functions.sql import exprs
 from spokeline.llm.components import smallest_reachable
-from spokeline.llm.staging import id_and_text, lookup, sized, stage
+from spokeline.llm.staging import id_and_text, lookup, shuffled, sized, stage
 from spokeline.llm.texts import (
     Texts,
     as_lists,
@@ -81,7 +81,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     grades = docs.sparkSession.sparkContext.broadcast(_frequency_grades(docs, settings.shingle_words))
     signatures = _signatures(docs, grades, settings)
     members = signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = lookup(
+    sets = shuffled(
         members.groupBy("set_hash").agg(
             *exprs("min(row_number) AS set_id", "min(doc_id) AS first_id", "count(DISTINCT doc_id) AS n_copies")
         )
@@ -106,7 +106,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows of the smallest id of each class of :func:`similarity_classes`, and those without an id."""
-    later = lookup(similarity_classes(docs, settings).where("doc_id != component_id").select("doc_id"))
+    later = shuffled(similarity_classes(docs, settings).where("doc_id != component_id").select("doc_id"))
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
@@ -191,14 +191,15 @@ def _signatures(docs: DataFrame, grades: Broadcast, settings: JoinSettings) -> D
 def _candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The sets that may have a link, each with its ``block``, its ``matches`` and its ``partners``."""
     numerator, denominator = settings.ratio.as_integer_ratio()
-    sets = sets.selectExpr("*", f"(n_shingles * {numerator} + {denominator - 1}) DIV {denominator} AS overlap")
+    overlap = f"(n_shingles * {numerator} + {denominator - 1}) DIV {denominator} AS overlap"
+    sets = shuffled(sets.selectExpr("* EXCEPT (set_hash, row_number)", overlap))
     # A shingle's level is the number of matches from which it is part of the prefix.
     postings = sets.selectExpr("*", "posexplode(prefix) AS (place, shingle)").selectExpr(
         "shingle", "set_id", "tinyint(greatest(place + 1 - (n_shingles - overlap), 1)) AS level"
     )
     lists = postings.groupBy("shingle").agg(*exprs("count(*) - 1 AS n_others")).where("n_others > 0")
-    postings = stage(postings.join(lookup(lists), "shingle"))
-    plans = _in_blocks(_choose_matches(sets.drop("prefix", "set_hash"), postings, settings), settings)
+    postings = stage(postings.join(shuffled(lists), "shingle"))
+    plans = _in_blocks(_choose_matches(sets.drop("prefix"), postings, settings), settings)
 
     probes = postings.join(plans, "set_id")
     index = probes.groupBy("shingle", *exprs("block AS partner")).agg(
@@ -212,7 +213,7 @@ def _candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     pair = "OVER (PARTITION BY least(block, partner), greatest(block, partner))"
     partners = (
         probes.where("level <= matches")
-        .join(lookup(index), "shingle")
+        .join(shuffled(index), "shingle")
         .where("least_level <= matches AND (partner != block OR n_holders > 1)")
         .where("least_overlap <= n_shingles AND overlap <= most_shingles")
         .groupBy("set_id", "block", "matches", "partner")
@@ -223,7 +224,7 @@ def _candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         .groupBy("set_id")
         .agg(*exprs("collect_list(partner) AS partners"))
     )
-    return stage(partners.join(plans, "set_id"))
+    return shuffled(partners.join(plans, "set_id"))
 
 
 def _choose_matches(sets: DataFrame, postings: DataFrame, settings: JoinSettings) -> DataFrame:
