@@ -6,6 +6,9 @@ reason to store an aggregate first.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.plans.joins import (
@@ -15,8 +18,9 @@ from spokeline.plans.joins import (
     SORT_MERGE,
     bytes_in_memory,
 )
-from spokeline.plans.workspace import spill
+from spokeline.plans.workspace import scratch_folder, spill
 
+_COMPRESSION = "zstd"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A broadcast hash table takes this many times the bytes of the narrow rows in it.
 _HASH_TABLE_FACTOR = 6
@@ -28,13 +32,18 @@ def stage(frame: DataFrame) -> DataFrame:
     Later steps read the table, so they survive the loss of any executor, and a job needs the shuffle disk
     of its largest step rather than that of all steps together.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return spill(frame)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    with _releasing_shuffles(frame.sparkSession):
+        return spill(frame, _COMPRESSION)
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`stage` a table that is removed again when the block ends."""
+    spark = frame.sparkSession
+    with scratch_folder(spark, "staged") as folder:
+        with _releasing_shuffles(spark):
+            frame.write.parquet(folder, compression=_COMPRESSION)
+        yield spark.read.schema(frame.schema).parquet(folder)
 
 
 def shuffled(frame: DataFrame) -> DataFrame:
@@ -61,3 +70,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that every document has, with their usual types."""
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(text AS string) AS text")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from spokeline.functions.sql import exprs
 from spokeline.llm import suffix_array
-from spokeline.llm.staging import id_and_text, lookup, stage
+from spokeline.llm.staging import id_and_text, lookup, shuffled, stage, staged
 from spokeline.llm.texts import (
     Slices,
     Texts,
@@ -76,13 +76,13 @@ def remove_repeats(
         )
     )
     spans = (
-        places.join(stage(per_tile), "tile_id")
+        places.join(shuffled(per_tile), "tile_id")
         .selectExpr("*", "explode(starts) AS place")
         .selectExpr("*", "inline(IF((doc_id, text_hash, place) = first, parts, array(whole)))")
         .groupBy("doc_id", "text_hash")
         .agg(*exprs("collect_set(struct(place + start AS start, place + stop AS stop)) AS spans"))
     )
-    joined = _hashed(docs).join(stage(spans), ["doc_id", "text_hash"], "left")
+    joined = _hashed(docs).join(shuffled(spans), ["doc_id", "text_hash"], "left")
     returns = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, stop: int>>, kept binary"
     return map_blocks(joined, _cut_spans, returns)
 
@@ -197,11 +197,11 @@ def _shared_tiles(docs: DataFrame, min_bytes: int) -> DataFrame:
                 owner = block.select(["doc_id", "text_hash"]).take(row[one])
                 yield [*owner.columns, anchor[part][one].view(np.int64), content.take(one), starts]
 
-    uses = stage(map_partitions(docs.drop("text_hash"), anchors, "anchor bigint, doc_id bigint, n_tiles int"))
-    shared = uses.groupBy("anchor").agg(*exprs("sum(n_tiles) AS n")).where("n > 1").drop("n")
-    wanted = uses.join(lookup(shared), "anchor").groupBy("doc_id").agg(*exprs("collect_set(anchor) AS anchors"))
+    with staged(map_partitions(docs.drop("text_hash"), anchors, "anchor bigint, doc_id bigint, n_tiles int")) as uses:
+        shared = shuffled(uses.groupBy("anchor").agg(*exprs("sum(n_tiles) AS n")).where("n > 1").drop("n"))
+        wanted = shuffled(uses.join(shared, "anchor").groupBy("doc_id").agg(*exprs("collect_set(anchor) AS anchors")))
     returns = "doc_id bigint, text_hash bigint, anchor bigint, tile binary, starts array<int>"
-    return stage(map_partitions(docs.join(stage(wanted), "doc_id"), cut, returns))
+    return stage(map_partitions(docs.join(wanted, "doc_id"), cut, returns))
 
 
 def _tiles(texts: Texts, min_bytes: int) -> tuple[Slices, np.ndarray]:
