@@ -4,9 +4,10 @@ With all shingles in one order, rare ones first, two similar sets share a shingl
 If both prefixes are ``k - 1`` shingles longer, they share ``k`` (Wang, Li and Feng, "Can we beat the
 prefix filtering?", 2012). Each document takes the ``k`` that it estimates to be cheapest.
 
-Pairs of documents never become rows. Equal sets are merged, and sets with the same commonest prefix
-shingle form *blocks* of bounded size. A document is sent to each block with which its prefix has enough
-matches, one task compares two blocks, and it returns a spanning forest and the numbers of links.
+Equal sets are merged first, and sets with so many unique shingles that they can have no link are set aside.
+Pairs of the others never become rows. Sets with the same commonest prefix shingle form *blocks* of bounded
+size. A set is sent to each block with which its prefix has enough matches, one task compares two blocks,
+and it returns a spanning forest and the numbers of links.
 """
 
 from __future__ import annotations
@@ -18,12 +19,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from spokeline.functions.sql import exprs
 from spokeline.llm.components import smallest_reachable
-from spokeline.llm.staging import id_and_text, lookup, shuffled, sized, stage
+from spokeline.llm.staging import id_and_text, lookup, shuffled, sized, stage, staged
 from spokeline.llm.texts import (
     Texts,
     as_lists,
@@ -35,8 +35,8 @@ from spokeline.llm.texts import (
     whole_groups,
 )
 
-_SLOT_BITS = 23
-_SLICE_BITS = 15
+# How many times the share of a prefix is counted, in order to find sets whose whole prefix is unique.
+_WITNESS_FACTOR = 1.6
 _MATRIX_COLUMNS = 4096
 
 
@@ -58,11 +58,6 @@ class JoinSettings(NamedTuple):
     def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10_000)
 
-    def prefix_length(self, size: np.ndarray | int, matches: np.ndarray | int) -> np.ndarray | int:
-        """The most shingles of a set that a linked set can lack, and ``matches`` more."""
-        numerator, denominator = self.ratio.as_integer_ratio()
-        return size * (denominator - numerator) // denominator + matches
-
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Link documents whose sets of shingles have at least the threshold's Jaccard similarity.
@@ -78,21 +73,22 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     if not 0 < settings.threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     docs = id_and_text(docs).selectExpr("*", "xxhash64(text) AS text_hash")
-    grades = docs.sparkSession.sparkContext.broadcast(_frequency_grades(docs, settings.shingle_words))
-    signatures = _signatures(docs, grades, settings)
-    members = signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = shuffled(
-        members.groupBy("set_hash").agg(
-            *exprs("min(row_number) AS set_id", "min(doc_id) AS first_id", "count(DISTINCT doc_id) AS n_copies")
+    with staged(_signatures(docs, settings)) as signatures:
+        rows = stage(signatures.drop("witnesses"))
+        members = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        sets = shuffled(
+            members.groupBy("set_hash").agg(
+                *exprs("min(row_number) AS set_id", "min(doc_id) AS first_id", "count(DISTINCT doc_id) AS n_copies")
+            )
         )
-    )
-    members = members.join(sets, "set_hash")
-    links = _compare_blocks(docs, _candidates(members.where("row_number = set_id"), settings), grades, settings)
+        linkable = _linkable(signatures.withColumnRenamed("row_number", "set_id").join(sets, "set_id"), settings)
+    links = _links(_with_shingles(docs, linkable, settings), settings)
 
-    roots = smallest_reachable(links.select("first_id", "linked_id").union(members.select("doc_id", "first_id")))
+    copies = members.join(sets, "set_hash").select("doc_id", "first_id")
+    roots = smallest_reachable(links.select("first_id", "linked_id").union(copies))
     n_linked = links.groupBy("set_id").agg(*exprs("sum(n_linked) AS n_linked"))
     return (
-        signatures.join(sets, "set_hash", "left")
+        rows.join(sets, "set_hash", "left")
         .join(lookup(n_linked), "set_id", "left")
         .join(sized(roots.toDF("doc_id", "root")), "doc_id", "left")
         .selectExpr(
@@ -127,81 +123,91 @@ def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles & np.uint64((1 << _SLOT_BITS) - 1)).view(np.int64)
+def _column_of(sets: list[np.ndarray]) -> pa.Array:
+    return as_lists(np.concatenate(sets).view(np.int64), np.array([len(shingles) for shingles in sets]))
 
 
-def _frequency_grades(docs: DataFrame, width: int) -> np.ndarray:
-    """Grade the slots of a fixed-size table from rare to common, by the shingles of all documents.
+def _signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each row's set as its size, a 128-bit hash and its ``witnesses``: its shingles below a fixed hash."""
+    below = np.uint64(min(int(_WITNESS_FACTOR * (1 - settings.threshold) * 2**64), 2**64 - 1))
 
-    Any one order of the shingles gives the exact result, so shingles may share a slot. That keeps the
-    order small enough to broadcast for any corpus.
-    """
+    def task(block: pa.RecordBatch) -> list:
+        sets = shingle_sets(block["text"], settings.shingle_words)
+        hashes = [xxhash.xxh3_128_hexdigest(shingles.tobytes()) for shingles in sets]
+        witnesses = _column_of([shingles[shingles < below] for shingles in sets])
+        return [block["doc_id"], block["text_hash"], list(map(len, sets)), hashes, witnesses]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        counts = np.zeros(1 << _SLOT_BITS, np.uint32)
-        for block in blocks(batches):
-            np.add.at(counts, _slots(np.concatenate(shingle_sets(block["text"], width))), np.uint32(1))
-        slices = counts.reshape(-1, 1 << _SLICE_BITS)
-        used = np.flatnonzero(slices.any(axis=1))
-        yield [used, [slices[i].astype(np.min_scalar_type(slices[i].max())).tobytes() for i in used]]
+    returns = "doc_id bigint, text_hash bigint, n_shingles bigint, set_hash string, witnesses array<bigint>"
+    return map_blocks(docs, task, returns).selectExpr("*", "monotonically_increasing_id() AS row_number")
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        totals = {}
-        for batch in batches:
-            for index, packed in zip(batch["slice"].to_pylist(), batch["counts"]):
-                counts = np.frombuffer(packed.as_buffer(), f"<u{packed.as_buffer().size >> _SLICE_BITS}")
-                totals[index] = totals.get(index, 0.0) + counts
-        for index, total in totals.items():
-            yield [[index], [total.astype(np.float32).tobytes()]]
 
-    returns = "slice int, counts binary"
-    summed = map_partitions(map_partitions(docs.select("text"), count, returns).repartition("slice"), add, returns)
-    counts = np.zeros((1 << (_SLOT_BITS - _SLICE_BITS), 1 << _SLICE_BITS), np.float32)
-    for index, total in zip(*summed.toArrow().columns):
-        counts[index.as_py()] = np.frombuffer(total.as_buffer(), np.float32)
-    return np.minimum(8 * np.log2(1 + counts - counts.min()), 255).astype(np.uint8).ravel()
+def _linkable(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add the least ``overlap`` with a linked set, and leave out the sets whose unique witnesses rule it out.
 
+    A witness is counted over all documents, so this is exact. In a corpus of mostly unrelated texts it
+    spares the counting of most shingles.
+    """
+    unique = (
+        sets.selectExpr("set_id", "explode(witnesses) AS shingle")
+        .groupBy("shingle")
+        .agg(*exprs("count(*) AS n_sets", "min(set_id) AS set_id"))
+        .where("n_sets = 1")
+        .groupBy("set_id")
+        .agg(*exprs("count(*) AS n_unique"))
+    )
+    numerator, denominator = settings.ratio.as_integer_ratio()
+    overlap = f"(n_shingles * {numerator} + {denominator - 1}) DIV {denominator} AS overlap"
+    return shuffled(
+        sets.selectExpr("set_id", "doc_id", "text_hash", "first_id", "n_copies", "n_shingles", overlap)
+        .join(shuffled(unique), "set_id", "left")
+        .where("n_shingles - coalesce(n_unique, 0) >= overlap")
+        .drop("n_unique")
+    )
 
-def _rare_first(shingles: np.ndarray, grades: np.ndarray) -> np.ndarray:
-    """Sorted shingles in the order that all documents share: by grade, then by hash."""
-    return shingles[np.argsort(grades[_slots(shingles)], kind="stable")].view(np.int64)
 
+def _with_shingles(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    names = sets.columns
 
-def _column_of(arrays: list[np.ndarray]) -> pa.Array:
-    return as_lists(np.concatenate(arrays), np.array([len(array) for array in arrays]))
+    def task(block: pa.RecordBatch) -> list:
+        return [*block.select(names).columns, _column_of(shingle_sets(block["text"], settings.shingle_words))]
 
+    texts = docs.join(sets, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    return shuffled(map_blocks(texts, task, f"{sets.schema.toDDL()}, shingles array<bigint>"))
 
-def _signatures(docs: DataFrame, grades: Broadcast, settings: JoinSettings) -> DataFrame:
-    """Each row's set as its size, a 128-bit hash and its longest prefix."""
 
-    def task(block: pa.RecordBatch) -> list:
-        sets = shingle_sets(block["text"], settings.shingle_words)
-        prefixes = [
-            _rare_first(shingles, grades.value)[: settings.prefix_length(len(shingles), settings.max_matches)]
-            for shingles in sets
-        ]
-        hashes = [xxhash.xxh3_128_hexdigest(shingles.tobytes()) for shingles in sets]
-        return [block["doc_id"], block["text_hash"], list(map(len, sets)), hashes, _column_of(prefixes)]
+def _links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    postings = _prefix_postings(sets, settings)
+    sizes = sets.select("set_id", "text_hash", "n_shingles", "overlap")
+    plans = _in_blocks(_choose_matches(sizes, postings, settings), settings)
+    probes = postings.join(plans, "set_id")
+    prefixes = (
+        probes.where("level <= matches")
+        .groupBy("set_id", "matches", "block")
+        .agg(*exprs("collect_list(shingle) AS prefix"))
+    )
+    return _compare_blocks(sets.join(_partners(probes), "set_id").join(prefixes, "set_id"), settings)
 
-    returns = "doc_id bigint, text_hash bigint, n_shingles bigint, set_hash string, prefix array<bigint>"
-    return stage(map_blocks(docs, task, returns).selectExpr("*", "monotonically_increasing_id() AS row_number"))
 
+def _prefix_postings(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The shingles of each set's longest prefix that ``n_others`` such prefixes have too.
 
-def _candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The sets that may have a link, each with its ``block``, its ``matches`` and its ``partners``."""
-    numerator, denominator = settings.ratio.as_integer_ratio()
-    overlap = f"(n_shingles * {numerator} + {denominator - 1}) DIV {denominator} AS overlap"
-    sets = shuffled(sets.selectExpr("* EXCEPT (set_hash, row_number)", overlap))
-    # A shingle's level is the number of matches from which it is part of the prefix.
-    postings = sets.selectExpr("*", "posexplode(prefix) AS (place, shingle)").selectExpr(
-        "shingle", "set_id", "tinyint(greatest(place + 1 - (n_shingles - overlap), 1)) AS level"
+    Shingles are ordered by their exact number of sets. One's ``level`` is the number of matches from which it
+    is part of the prefix. Counted from the common end, it does not depend on the unique shingles.
+    """
+    uses = sets.selectExpr("set_id", "overlap", "explode(shingles) AS shingle")
+    shared = shuffled(uses.groupBy("shingle").count().where("count > 1"))
+    from_end = "row_number() OVER (PARTITION BY set_id ORDER BY count DESC, shingle)"
+    postings = stage(
+        uses.join(shared, "shingle")
+        .selectExpr("shingle", "set_id", f"greatest(overlap + 1 - {from_end}, 1) AS level")
+        .where(f"level <= {settings.max_matches}")
     )
     lists = postings.groupBy("shingle").agg(*exprs("count(*) - 1 AS n_others")).where("n_others > 0")
-    postings = stage(postings.join(shuffled(lists), "shingle"))
-    plans = _in_blocks(_choose_matches(sets.drop("prefix"), postings, settings), settings)
+    return stage(postings.join(shuffled(lists), "shingle"))
 
-    probes = postings.join(plans, "set_id")
+
+def _partners(probes: DataFrame) -> DataFrame:
+    """For each set, the blocks with which it has its number of matches and from which some set returns them."""
     index = probes.groupBy("shingle", *exprs("block AS partner")).agg(
         *exprs(
             "min(level) AS least_level",
@@ -211,7 +217,7 @@ def _candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         )
     )
     pair = "OVER (PARTITION BY least(block, partner), greatest(block, partner))"
-    partners = (
+    return shuffled(
         probes.where("level <= matches")
         .join(shuffled(index), "shingle")
         .where("least_level <= matches AND (partner != block OR n_holders > 1)")
@@ -224,7 +230,6 @@ def _candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         .groupBy("set_id")
         .agg(*exprs("collect_list(partner) AS partners"))
     )
-    return shuffled(partners.join(plans, "set_id"))
 
 
 def _choose_matches(sets: DataFrame, postings: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -243,7 +248,7 @@ def _choose_matches(sets: DataFrame, postings: DataFrame, settings: JoinSettings
         options.append(f"IF({k} <= overlap, {option}, NULL)")
     return (
         postings.groupBy("set_id")
-        .agg(*exprs(*totals, "max_by(shingle, IF(level = 1, n_others + shingle / 1e20, 0)) AS leader"))
+        .agg(*exprs(*totals, "max(struct(level = 1, n_others, shingle)).shingle AS leader"))
         .join(sets, "set_id")
         .selectExpr(*sets.columns, "leader", f"array_min(array({', '.join(options)})) AS best")
         .where("best.lists >= best.matches")
@@ -257,54 +262,45 @@ def _in_blocks(plans: DataFrame, settings: JoinSettings) -> DataFrame:
     needed = f"greatest(count(*) / {settings.block_documents}, sum(n_shingles) / {settings.block_shingles})"
     large = plans.groupBy("leader").agg(*exprs(f"ceil({needed}) AS n_blocks")).where("n_blocks > 1")
     block = "xxhash64(leader, pmod(xxhash64(text_hash), n_blocks)) AS block"
-    return lookup(plans.join(lookup(large), "leader", "left").selectExpr("* EXCEPT (leader, n_blocks)", block))
+    return shuffled(plans.join(lookup(large), "leader", "left").selectExpr("* EXCEPT (leader, n_blocks)", block))
 
 
-def _compare_blocks(docs: DataFrame, candidates: DataFrame, grades: Broadcast, settings: JoinSettings) -> DataFrame:
+def _compare_blocks(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each set and pair of blocks: the smallest id that it reaches there, and its number of links."""
-    carried = ["set_id", "first_id", "n_copies", "matches", "block", "partners"]
-
-    def shingle(block: pa.RecordBatch) -> list:
-        sets = shingle_sets(block["text"], settings.shingle_words)
-        return [*block.select(carried).columns, _column_of([_rare_first(s, grades.value) for s in sets])]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in whole_groups(blocks(batches, "shingles"), "pair"):
-            set_id, first_id, n_copies, matches, block, partner, pair = (c.to_numpy() for c in batch.columns[:-1])
-            sets = [shingles.values.to_numpy() for shingles in batch["shingles"]]
+            sets, prefixes = ([own.values.to_numpy() for own in column] for column in batch.columns[:2])
+            set_id, first_id, n_copies, matches, block, partner, pair = (c.to_numpy() for c in batch.columns[2:])
             linked_id, n_linked = first_id.copy(), np.zeros(len(batch), np.int64)
             bounds = run_bounds(pair)
             for rows in map(slice, bounds, bounds[1:]):
                 wanted = (block[rows, None] == partner[rows]) & (set_id[rows, None] != set_id[rows])
-                linked = _linked(sets[rows], matches[rows], wanted, settings)
+                wanted &= _overlaps(prefixes[rows]) >= np.minimum.outer(matches[rows], matches[rows])
+                linked = _verified(wanted, sets[rows], settings.ratio)
                 linked_id[rows] = _smallest_linked(linked, first_id[rows])
                 n_linked[rows] = linked @ n_copies[rows]
             yield [column[n_linked > 0] for column in (set_id, first_id, linked_id, n_linked)]
 
-    texts = docs.join(candidates, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
-    returns = f"{texts.select(*carried).schema.toNullable().toDDL()}, shingles array<bigint>"
+    carried = ["shingles", "prefix", "set_id", "first_id", "n_copies", "matches", "block"]
     pairs = (
-        map_blocks(texts.select(*carried, "text"), shingle, returns)
-        .selectExpr("* EXCEPT (partners)", "explode(partners) AS partner")
-        .selectExpr("* EXCEPT (shingles)", "xxhash64(sort_array(array(block, partner))) AS pair", "shingles")
+        candidates.selectExpr(*carried, "explode(partners) AS partner")
+        .selectExpr("*", "xxhash64(sort_array(array(block, partner))) AS pair")
         .repartition("pair")
         .sortWithinPartitions("pair")
     )
     return stage(map_partitions(pairs, compare, "set_id bigint, first_id bigint, linked_id bigint, n_linked bigint"))
 
 
-def _linked(sets: list[np.ndarray], matches: np.ndarray, wanted: np.ndarray, settings: JoinSettings) -> np.ndarray:
-    """Which wanted pairs have enough prefix matches, and then prove to be similar."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    prefixes = [shingles[:length] for shingles, length in zip(sets, settings.prefix_length(sizes, matches))]
-    linked = wanted & (_overlaps(prefixes) >= np.minimum.outer(matches, matches))
-    passed = np.flatnonzero(linked.any(axis=1))
-    if len(passed):
-        common = _overlaps([sets[i] for i in passed])
-        union = np.add.outer(sizes[passed], sizes[passed]) - common
-        numerator, denominator = settings.ratio.as_integer_ratio()
-        linked[np.ix_(passed, passed)] &= denominator * common >= numerator * union
-    return linked
+def _verified(wanted: np.ndarray, sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
+    """Which of the wanted pairs reach the threshold."""
+    similar, involved = np.zeros_like(wanted), np.flatnonzero(wanted.any(axis=1))
+    if len(involved):
+        sizes = np.array([len(sets[i]) for i in involved])
+        common = _overlaps([sets[i] for i in involved])
+        union = np.add.outer(sizes, sizes) - common
+        similar[np.ix_(involved, involved)] = threshold.denominator * common >= threshold.numerator * union
+    return wanted & similar
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
