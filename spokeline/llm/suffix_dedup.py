@@ -90,13 +90,12 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, *, max_tiles_per_anchor: int = MAX_TILES_PER_ANCHOR
 ) -> DataFrame:
-    """Every occurrence of each maximal repeat, as ``group_id``, ``length``, ``n_occurrences``,
-    ``doc_id`` and ``start``.
+    """Maximal repeats of any length with all their occurrences, one row for each occurrence.
 
-    The pieces of a repeat in consecutive tiles are joined again, as they have the same occurrences. Where
-    some copies of a passage agree beyond it and others do not, the smaller group reaches into the common
-    part by less than two windows, and the larger group covers that part. Odd rows are treated as in
-    :func:`remove_repeats`.
+    The columns are ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``. No group can be
+    extended by a byte without losing an occurrence, and every repeated window lies in a group with exactly
+    its occurrences. Left out are only some repeats in which each window also occurs elsewhere; among near
+    copies their number grows with the square of the copies. Odd rows are treated as in :func:`remove_repeats`.
     """
     places, members = _find_repeats(docs, min_bytes, max_tiles_per_anchor)
     occurrences = stage(
@@ -105,6 +104,7 @@ def repeat_groups(
         .join(members, "tile_id")
         .selectExpr("group_first", "length", "doc_id", "text_hash", "place + offset AS start")
     )
+    # The pieces of one repeat in consecutive tiles have the same occurrences, but for a common shift.
     copies = "bit_xor(xxhash64(doc_id, text_hash, start - group_first.start)) AS copies"
     along = "PARTITION BY copies ORDER BY group_first.start, length DESC ROWS BETWEEN UNBOUNDED PRECEDING"
     reached = f"max(group_first.start + length) OVER ({along} AND 1 PRECEDING)"
@@ -117,13 +117,55 @@ def repeat_groups(
         .selectExpr("*", "max(group_first.start + length) OVER (PARTITION BY copies, stretch) AS stop")
         .where("opens")
     )
-    return occurrences.join(stage(groups), ["group_first", "length"]).selectExpr(
-        "xxhash64(group_first, stop, copies) AS group_id",
-        "stop - group_first.start AS length",
+    pieces = occurrences.join(shuffled(groups), ["group_first", "length"]).selectExpr(
+        "xxhash64(group_first, stop, copies) AS piece",
+        "copies",
         "n_occurrences",
         "doc_id",
+        "text_hash",
+        "start - group_first.start AS shift",
         "start",
+        "stop - group_first.start AS length",
+    )
+    return (
+        _extended(stage(pieces), _hashed(docs), reach=4 * min_bytes)
+        .selectExpr("xxhash64(copies, start - shift, length) AS group_id", "* EXCEPT (piece, copies, shift)")
+        .distinct()
+        .select("group_id", "length", "n_occurrences", "doc_id", "start")
+    )
+
+
+def _extended(pieces: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
+    """Extend pieces that end with a tile for as long as all their occurrences agree, in ever longer steps.
+
+    What all contexts have in common is what the least and the greatest have, so they can be pre-aggregated.
+    """
+
+    def agreed(side: str) -> str:
+        same = f"zip_with(split(min({side}), ''), split(max({side}), ''), (a, b) -> a <=> b AND a != '')"
+        return f"int(array_position(array_append({same}, false), false) - 1) AS {side}"
+
+    wanted = pieces.groupBy("doc_id", "text_hash").agg(*exprs("collect_list(struct(piece, start, length)) AS wanted"))
+    before = f"substring(data, greatest(start - {reach}, 0) + 1, least(start, {reach}))"
+    growth = (
+        docs.join(shuffled(wanted), ["doc_id", "text_hash"])
+        .selectExpr("binary(text) AS data", "inline(wanted)")
+        .selectExpr(
+            "piece",
+            f"reverse(decode({before}, 'ISO-8859-1')) AS before",
+            f"decode(substring(data, start + length + 1, {reach}), 'ISO-8859-1') AS after",
+        )
+        .groupBy("piece")
+        .agg(*exprs(agreed("before"), agreed("after")))
+    )
+    longer = pieces.join(shuffled(growth), "piece").selectExpr(
+        "* EXCEPT (start, length, before, after)",
+        "start - before AS start",
+        "before + length + after AS length",
+        f"{reach} IN (before, after) AS goes_on",
     )
+    ended, unfinished = (longer.where(f"goes_on = {goes_on}").drop("goes_on") for goes_on in (False, True))
+    return ended if unfinished.isEmpty() else ended.unionByName(_extended(stage(unfinished), docs, 8 * reach))
 
 
 def _hashed(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -88,5 +88,29 @@ def test_groups_are_whole_repeats_with_all_their_occurrences(spark):
     ]
 
 
+def test_groups_among_near_copies_are_maximal_and_cover_every_repeated_window(spark):
+    rng, base, width = random.Random(5), prose("base", 150), 20
+    edits = [rng.randrange(len(base)) for _ in range(4)]
+    texts = [f"{base[:at]}é{base[at:]}"[rng.randrange(30) : -rng.randrange(1, 30)] for at in edits * 2]
+    texts = [text.encode() for text in [*texts, base, "ab" * 40]]
+
+    def places(repeat):
+        return [(i, at) for i, text in enumerate(texts) for at in range(len(text)) if text.startswith(repeat, at)]
+
+    groups, covered = defaultdict(list), set()
+    docs = documents(spark, enumerate(text.decode() for text in texts))
+    for row in repeat_groups(docs, width, max_tiles_per_anchor=2).collect():
+        groups[row.group_id, row.length, row.n_occurrences].append((row.doc_id, row.start))
+    repeats = [texts[found[0][0]][found[0][1] :][:length] for (_, length, _), found in groups.items()]
+    assert len(set(repeats)) == len(repeats)
+    for repeat, ((_, length, n_occurrences), found) in zip(repeats, groups.items()):
+        assert sorted(found) == places(repeat) and len(found) == n_occurrences > 1
+        for side in ({texts[i][:at][-1:] for i, at in found}, {texts[i][at + length :][:1] for i, at in found}):
+            assert b"" in side or len(side) > 1
+        covered |= {(repeat[at : at + width], len(found)) for at in range(length - width + 1)}
+    windows = Counter(text[at : at + width] for text in texts for at in range(len(text) - width + 1))
+    assert {(window, n) for window, n in windows.items() if n > 1} <= covered
+
+
 def test_no_rows(spark):
-    assert remove_repeats(documents(spark, [])).collect() == []
+    assert remove_repeats(documents(spark, [])).collect() == repeat_groups(documents(spark, [])).collect() == []
