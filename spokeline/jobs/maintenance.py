@@ -73,7 +73,7 @@ def merge_rides(trips: DataFrame, path: str) -> DataFrame:
     """
     batch = trips.selectExpr("*", "STRING(trunc(landed_at, 'month')) AS landed_month")
     table = ParquetTable(trips.sparkSession, path, batch.schema, ["landed_month"])
-    stored, batch = _with_ride_key(table.read()), _with_ride_key(batch)
+    stored, batch = _with_ride_key(table.read_for_update()), _with_ride_key(batch)
     mentioned = measured(batch.select(*_RIDE_KEY).distinct())
     versions = stored.join(mentioned, _RIDE_KEY, "left_semi").unionByName(batch)
     touched = _months(versions)
@@ -109,7 +109,7 @@ def refresh_holidays(
         return join_calendar(bare, holidays, systems)
 
     changed = materialize(
-        recomputed(table.read()).where(f"NOT _before <=> struct({columns})").drop("_before")
+        recomputed(table.read_for_update()).where(f"NOT _before <=> struct({columns})").drop("_before")
     )
     if not changed.isEmpty():
         table.replace_partitions(recomputed(in_partitions(table.read(), changed, table.partition_by)))

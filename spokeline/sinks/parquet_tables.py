@@ -32,9 +32,14 @@ class ParquetTable:
         """The rows that are stored now."""
         if not self.exists():
             return empty_frame(self.spark, self.schema)
-        swap.complete_swap(self.spark, self.path)
+        swap.require_whole(self.spark, self.path)
         return self._in_order(self.spark.read.schema(self.schema).parquet(self.path))
 
+    def read_for_update(self) -> DataFrame:
+        """The stored rows, after completing any change that an earlier writer left half done."""
+        swap.complete_swap(self.spark, self.path)
+        return self.read()
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``, once all of them are written."""
         with swap.replacing(self.spark, self.path, whole_table=True) as folder:
@@ -67,7 +72,7 @@ class ParquetTable:
             self.replace_partitions(combine(self.read(), batch))
             return
         batch = materialize(batch)
-        touched = in_partitions(self.read(), batch, self.partition_by)
+        touched = in_partitions(self.read_for_update(), batch, self.partition_by)
         self.replace_partitions(combine(touched, batch))
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.sinks.parquet_tables import ParquetTable
-from spokeline.sinks.swap import complete_swap
+from spokeline.sinks.swap import require_whole
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -20,12 +20,12 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 def publish_changes(rows: DataFrame, path: str) -> None:
     """Publish rows that are cheap to compute again, unless the table holds exactly those already."""
     table = ParquetTable(rows.sparkSession, path, rows.schema)
-    stored = table.read()
+    stored = table.read_for_update()
     if not (table.exists() and rows.exceptAll(stored).union(stored.exceptAll(rows)).isEmpty()):
         table.replace(rows)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The table at ``path``, also if its last replacement was cut short."""
-    complete_swap(spark, path)
+    """The table at ``path``, unless it is in the middle of a replacement."""
+    require_whole(spark, path)
     return spark.read.parquet(path)

@@ -2,7 +2,7 @@
 
 The new files are written beside the table, to ``_<name>.changes/<number>/new``. Once they are complete,
 what they replace is moved to ``old`` there, and they take its place. A failed write leaves the table as it
-was, and whoever next opens the table completes a swap that was cut short. The table itself thus stays plain
+was, and the table's next writer completes a swap that was cut short. The table itself thus stays plain
 Parquet at one path. Nothing is deleted; how long ``old`` files stay is up to the storage's retention rules.
 """
 
@@ -36,10 +36,9 @@ def replacing(spark: SparkSession, path: str, *, whole_table: bool) -> Iterator[
 def complete_swap(spark: SparkSession, path: str) -> None:
     """Carry out what is left of the latest change. Each of its two phases can be repeated from any point."""
     change = _change(spark, path)
-    marks = {_REPLACES_TABLE, _REPLACES_PARTITIONS, _MOVING_IN}.intersection(names_in(spark, change))
-    if not marks:
+    mark = _open_mark(spark, change)
+    if not mark:
         return
-    [mark] = marks
     arriving = list(_units(spark, f"{change}/new"))
     if mark != _MOVING_IN:
         for unit in _data_in(spark, path) if mark == _REPLACES_TABLE else arriving:
@@ -51,6 +50,17 @@ def complete_swap(spark: SparkSession, path: str) -> None:
     move(spark, f"{change}/{_MOVING_IN}", f"{change}/finished")
 
 
+def require_whole(spark: SparkSession, path: str) -> None:
+    """Refuse to read a table that is in the middle of a swap, and so lacks rows."""
+    if _open_mark(spark, _change(spark, path)):
+        raise RuntimeError(f"{path} is being replaced; if its writer has stopped, run it again")
+
+
+def _open_mark(spark: SparkSession, change: str) -> str | None:
+    names = names_in(spark, change)
+    return next((mark for mark in (_REPLACES_TABLE, _REPLACES_PARTITIONS, _MOVING_IN) if mark in names), None)
+
+
 def _change(spark: SparkSession, path: str, offset: int = 0) -> str:
     """The folder of the table's latest change, or of the next."""
     parent, name = posixpath.split(qualify(spark, path))

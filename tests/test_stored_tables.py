@@ -80,7 +80,9 @@ def test_a_crash_at_any_point_of_a_swap_loses_no_row(spark, tmp_path, monkeypatc
                 break
             except ConnectionError:
                 pass
-        assert_rows(table.read(), new if whole_table else new + old[1:])
+        with pytest.raises(RuntimeError, match="being replaced"):
+            table.read()
+        assert_rows(table.read_for_update(), new if whole_table else new + old[1:])
     assert n_moves >= 5
 
 
