@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from spokeline.functions import urls
 from spokeline.functions.sql import exprs, literal
-from spokeline.jobs.unpacked import Recipe, write_enriched
+from spokeline.jobs.unpacked import Recipe, with_layouts, write_enriched
 from spokeline.operators import validation
 from spokeline.operators.discovery import unfinished, with_source_identity
 from spokeline.plans.concurrency import concurrently
@@ -121,7 +121,8 @@ class Ingest:
         if chosen.isEmpty():
             self.store.report_refused(outcome)
             return outcome.selectExpr("*", "BIGINT(NULL) AS n_rows", run_id)
-        files = text_lines.inspect(materialize(members.where(trip_files.HAS_ROLE).join(chosen, "archive_id")))
+        files = members.where(trip_files.HAS_ROLE).join(chosen, "archive_id")
+        files = text_lines.inspect(materialize(with_layouts(files, self.recipe)))
 
         def write_trips() -> DataFrame:
             with scratch_folder(self.store.spark, "enriched") as scratch:

@@ -70,7 +70,7 @@ class Recipe:
 def write_enriched(
     files: DataFrame, recipe: Recipe, path: str, scratch: str, keep: Sequence[str] = tuple(SOURCE_KEY)
 ) -> DataFrame:
-    """Write the trips of described ``files``, enriched, in one folder per source below ``path``.
+    """Write the trips of ``files`` :func:`with_layouts`, enriched, in one folder per source below ``path``.
 
     A folder's header follows from that source's files alone: the common columns, its further station
     attributes for both ends, and its own trip columns, each group sorted by name.
@@ -78,7 +78,6 @@ def write_enriched(
     The rows are computed once, into ``scratch``, and each distinct header is written from there. They are
     given back with ``keep`` from their files, for as long as that folder lasts.
     """
-    files = materialize(_with_layouts(files, recipe))
     usable = trip_files.usable_trip_files(files)
     stations, layouts = concurrently(
         files.sparkSession,
@@ -98,7 +97,7 @@ def write_enriched(
     return own_columns.write_sources(rows, list(FILE_COLUMN_TYPES), further, path, scratch, recipe.chunk_size)
 
 
-def _with_layouts(files: DataFrame, recipe: Recipe) -> DataFrame:
+def with_layouts(files: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the ``attribute_names`` and ``own_names`` of each file's source, and their hash ``layout``."""
     attributes = trip_files.names_beyond(trip_files.STATION_COLUMNS)
     if recipe.station_columns != ALL_STATION_COLUMNS:
@@ -169,7 +168,7 @@ def enrich_tree(
         trip_files.sources_without_stations(described, recipe.systems),
         f"{folder}/sources_without_stations",
     )
-    complete = described.join(incomplete, SOURCE_KEY, "left_anti")
+    complete = materialize(with_layouts(described.join(incomplete, SOURCE_KEY, "left_anti"), recipe))
     scratch = lasting_folder(files.sparkSession, "enriched")
     rows, _ = concurrently(
         files.sparkSession,

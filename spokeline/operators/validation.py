@@ -30,7 +30,7 @@ def examined(
     with scratch_folder(archives.sparkSession, "staging") as staging:
         members = file_tree.with_roles(unpack(archives, staging), systems)
         members = materialize(csv_files.with_column_names(members, aliases))
-        yield materialize(with_status(archives, members, systems)), members
+        yield with_status(archives, members, systems), members
 
 
 def with_status(archives: DataFrame, members: DataFrame, systems: Sequence[System]) -> DataFrame:
@@ -67,13 +67,6 @@ def with_status(archives: DataFrame, members: DataFrame, systems: Sequence[Syste
 
 def with_choice(archives: DataFrame, *, latest: bool = False) -> DataFrame:
     """Add ``chosen``: true for the earliest (or ``latest``) landed ``ok`` archive of each source."""
-    pick = "max_by" if latest else "min_by"
-    winners = (
-        archives.where("status = 'ok'")
-        .groupBy(*SOURCE_KEY)
-        .agg(*exprs(f"{pick}(archive_id, struct(landed_at, archive_id)) AS archive_id"))
-        .selectExpr("archive_id", "true AS _wins")
-    )
-    return archives.join(winners, "archive_id", "left").selectExpr(
-        "* EXCEPT (_wins)", "_wins IS NOT NULL AS chosen"
-    )
+    landing = "IF(status = 'ok', struct(landed_at, archive_id), NULL)"
+    winner = f"{'max' if latest else 'min'}({landing}) OVER (PARTITION BY {', '.join(SOURCE_KEY)})"
+    return archives.selectExpr("*", f"archive_id <=> ({winner}).archive_id AS chosen")

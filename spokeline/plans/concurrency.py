@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 16
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.analytics import file_reports
 from spokeline.jobs import unpacked
+from spokeline.plans.concurrency import concurrently
 from spokeline.plans.workspace import new_folder
 from spokeline.settings import SOURCE_KEY
 from spokeline.sources import file_tree, trip_files
@@ -65,8 +67,8 @@ def scan_trips(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
     Refused files and records with too many fields are reported below ``output_dir``.
     """
     files = _described_in_tree(Tables(spark, data_dir), "is_trip")
-    unpacked.report_unread(files, output_dir or new_folder(spark, "trip-scan"))
-    return trip_files.read_trips(files, _FILE)
+    report = partial(unpacked.report_unread, files, output_dir or new_folder(spark, "trip-scan"))
+    return concurrently(spark, lambda: trip_files.read_trips(files, _FILE), report)[0]
 
 
 def scan_stations(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -73,7 +73,8 @@ def validate_archives(
     with _landed(tables) as manifest:
         landed = with_source_identity(manifest)
         with validation.examined(landed, tables.systems, tables.aliases) as (checked, _):
-            _store(spark, output_dir).report_refused(checked)
+            checked = materialize(checked)
+    _store(spark, output_dir).report_refused(checked)
     return checked.select("archive_id", *SOURCE_KEY, "ext", "status")
 
 

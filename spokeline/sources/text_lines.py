@@ -29,7 +29,8 @@ _UNREADABLE_NAME = re.compile(r"\A[._]|:|\.(_COPYING_|bz2|deflate|gz|gzip|lz4|sn
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 # Characters that are percent-encoded in a scan's ``_metadata.file_path``.
 _ENCODED = r"""\p{Cc}\p{Z}"#%<>?\[\\\]^`{|}"""
-_COPIES_OF_HEADER = 4
+# A value takes at most about this many times the bytes of its JSON text in memory.
+_BYTES_PER_CHARACTER = 4
 
 
 def read_header(location: str) -> str | None:
@@ -102,11 +103,11 @@ def read_lines(files: DataFrame, carried: Mapping[str, str]) -> DataFrame:
 def _lines(files: DataFrame, carried: Mapping[str, str], order_matters: str) -> DataFrame:
     """Like any file source, the scan keeps its list of paths in the application; no line passes there."""
     files = files.where("header IS NOT NULL")
-    size = f"octet_length(location) + {_COPIES_OF_HEADER} * octet_length(header)"
+    columns = [f"{uri_of('location')} AS _uri", "header AS _header"]
+    columns += [f"{sql} AS {name}" for name, sql in carried.items()]
+    size = f"{_BYTES_PER_CHARACTER} * octet_length(to_json(struct({', '.join(columns)})))"
     listed = files.selectExpr("location", order_matters, size).collect()
-    per_file = files.selectExpr(
-        f"{uri_of('location')} AS _uri", "header AS _header", *(f"{sql} AS {name}" for name, sql in carried.items())
-    ).hint(strategy_for_bytes(files.sparkSession, sum(n_bytes for *_, n_bytes in listed)))
+    per_file = files.selectExpr(*columns).hint(strategy_for_bytes(files.sparkSession, sum(row[2] for row in listed)))
     parts = []
     for in_order in sorted({row[1] for row in listed}) or [False]:
         paths = sorted({_GLOB_CHARACTER.sub(r"\\\g<0>", row[0]) for row in listed if row[1] == in_order})
