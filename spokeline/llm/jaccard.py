@@ -180,12 +180,12 @@ def _links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     sizes = sets.select("set_id", "text_hash", "n_shingles", "overlap")
     plans = _in_blocks(_choose_matches(sizes, postings, settings), settings)
     probes = postings.join(plans, "set_id")
-    prefixes = (
+    prefixes = shuffled(
         probes.where("level <= matches")
-        .groupBy("set_id", "matches", "block")
+        .groupBy("set_id", "n_shingles", "overlap", "matches", "block")
         .agg(*exprs("collect_list(shingle) AS prefix"))
     )
-    return _compare_blocks(sets.join(_partners(probes), "set_id").join(prefixes, "set_id"), settings)
+    return _compare_blocks(sets.join(_with_partners(prefixes, _block_pairs(probes)), "set_id"), settings)
 
 
 def _prefix_postings(sets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -206,30 +206,45 @@ def _prefix_postings(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return stage(postings.join(shuffled(lists), "shingle"))
 
 
-def _partners(probes: DataFrame) -> DataFrame:
-    """For each set, the blocks with which it has its number of matches and from which some set returns them."""
-    index = probes.groupBy("shingle", *exprs("block AS partner")).agg(
-        *exprs(
-            "min(level) AS least_level",
-            "min(overlap) AS least_overlap",
-            "max(n_shingles) AS most_shingles",
-            "count(*) AS n_holders",
+def _block_pairs(probes: DataFrame) -> DataFrame:
+    """For each ``block`` and ``partner``, the prefix shingles that they share and the partner's range of sizes."""
+    index = shuffled(
+        probes.groupBy("shingle", *exprs("block AS partner")).agg(
+            *exprs(
+                "min(level) AS level",
+                "min(overlap) AS overlap",
+                "max(n_shingles) AS n_shingles",
+                "count(*) AS n_holders",
+            )
         )
     )
-    pair = "OVER (PARTITION BY least(block, partner), greatest(block, partner))"
     return shuffled(
-        probes.where("level <= matches")
-        .join(shuffled(index), "shingle")
-        .where("least_level <= matches AND (partner != block OR n_holders > 1)")
+        index.join(index.selectExpr("shingle", "partner AS block"), "shingle")
+        .where("partner != block OR n_holders > 1")
+        .groupBy("block", "partner")
+        .agg(
+            *exprs(
+                "collect_list(struct(shingle, level)) AS shared",
+                "min(overlap) AS least_overlap",
+                "max(n_shingles) AS most_shingles",
+            )
+        )
+    )
+
+
+def _with_partners(prefixes: DataFrame, block_pairs: DataFrame) -> DataFrame:
+    """For each set, the blocks with which it has its number of matches and from which some set returns them."""
+    pair = "OVER (PARTITION BY least(block, partner), greatest(block, partner))"
+    partners = (
+        prefixes.join(block_pairs, "block")
         .where("least_overlap <= n_shingles AND overlap <= most_shingles")
-        .groupBy("set_id", "block", "matches", "partner")
-        .count()
-        .where("count >= matches")
-        .selectExpr("*", f"block = partner OR min(block) {pair} != max(block) {pair} AS is_mutual")
+        .where("size(array_intersect(filter(shared, one -> one.level <= matches).shingle, prefix)) >= matches")
+        .selectExpr("set_id", "partner", f"block = partner OR min(block) {pair} != max(block) {pair} AS is_mutual")
         .where("is_mutual")
         .groupBy("set_id")
         .agg(*exprs("collect_list(partner) AS partners"))
     )
+    return partners.join(prefixes.drop("n_shingles", "overlap"), "set_id")
 
 
 def _choose_matches(sets: DataFrame, postings: DataFrame, settings: JoinSettings) -> DataFrame:
