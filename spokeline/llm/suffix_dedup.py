@@ -7,7 +7,8 @@ anchor form a *tile* of less than twice ``min_bytes``. Hence:
 1. A tile whose anchor occurs once holds no repeat, and its bytes are never shuffled.
 2. Equal tiles are merged before the shuffle, so a passage costs the same in a billion documents as in two.
 3. All tiles of an anchor meet in one task, whose suffix array has every occurrence of their windows.
-   An anchor with too many different tiles is split into single windows, each its own anchor.
+   Where an anchor has too many different tiles, those are cut again with longer seeds, until at worst
+   each window is its own anchor.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ from spokeline.llm.texts import (
 MIN_BYTES = 100
 MAX_TILES_PER_ANCHOR = 1024
 _SHORT_BLOCK_BYTES = 1 << 16
+_PLACE = "struct<doc_id: bigint, text_hash: bigint, start: int>"
+# A large corpus has too many tiles for a 64-bit id.
+_TILE_ID = "unhex(md5(tile)) AS tile_id"
 
 
 class _Repeats(NamedTuple):
@@ -175,58 +179,58 @@ def _hashed(docs: DataFrame) -> DataFrame:
 def _find_repeats(docs: DataFrame, min_bytes: int, max_tiles_per_anchor: int) -> _Repeats:
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte")
-    places = _shared_tiles(_hashed(docs).where("doc_id IS NOT NULL"), min_bytes)
-    tiles = stage(
-        places.groupBy("anchor", "tile").agg(
-            *exprs(
-                "sum(size(starts)) AS copies",
-                "min(struct(doc_id, text_hash, array_min(starts) AS start)) AS first",
-            )
-        )
-    )
-    crowded = lookup(tiles.groupBy("anchor").count().where(f"count > {max_tiles_per_anchor}"))
-    windows = (
-        tiles.join(crowded, "anchor", "left_semi")
-        .selectExpr("*", f"explode(sequence(0, length(tile) - {min_bytes})) AS shift")
-        .selectExpr("*", f"substring(tile, shift + 1, {min_bytes}) AS window")
-    )
-    distinct_windows = windows.groupBy(*exprs("xxhash64(window) AS anchor", "window AS tile")).agg(
-        *exprs(
-            "sum(copies) AS copies",
-            "min(struct(first.doc_id, first.text_hash, first.start + shift AS start)) AS first",
-        )
-    )
-    strings = tiles.join(crowded, "anchor", "left_anti").selectExpr("*", "false AS is_window")
-    strings = strings.unionByName(distinct_windows.selectExpr("*", "true AS is_window"))
-    members = stage(_scan(strings.selectExpr("*", f"{_id_of('tile')} AS tile_id"), min_bytes))
-    in_windows = members.where("is_window").selectExpr("tile_id AS window_id", "length", "group_first")
-    in_crowded_tiles = windows.selectExpr(
-        f"{_id_of('window')} AS window_id", f"{_id_of('tile')} AS tile_id", "first", "shift AS offset"
-    ).join(in_windows, "window_id")
+    seed_bytes = max(min(min_bytes, 8), min_bytes * 8 // 25)
+    places = _shared_tiles(_hashed(docs).where("doc_id IS NOT NULL"), min_bytes, seed_bytes)
+    first = "struct(doc_id, text_hash, array_min(starts) AS start) AS first"
+    tiles = places.selectExpr("anchor", "tile", "size(starts) AS copies", first)
     return _Repeats(
-        places.selectExpr(f"{_id_of('tile')} AS tile_id", "doc_id", "text_hash", "starts"),
-        members.where("NOT is_window").drop("is_window").unionByName(in_crowded_tiles.drop("window_id")),
+        places.selectExpr(_TILE_ID, "doc_id", "text_hash", "starts"),
+        _members(tiles, min_bytes, seed_bytes, max_tiles_per_anchor),
     )
 
 
-def _id_of(column: str) -> str:
-    """128 bits, since a large corpus has too many tiles for 64."""
-    return f"unhex(md5({column}))"
+def _members(tiles: DataFrame, min_bytes: int, seed_bytes: int, max_tiles: int) -> DataFrame:
+    """Merge equal tiles and :func:`_scan` them, those of crowded anchors by way of their pieces."""
+    tiles = stage(tiles.groupBy("anchor", "tile").agg(*exprs("sum(copies) AS copies", "min(first) AS first")))
+    crowded = lookup(tiles.groupBy("anchor").count().where(f"count > {max_tiles}"))
+    tiles = tiles.selectExpr("*", _TILE_ID)
+    if seed_bytes == min_bytes or crowded.isEmpty():
+        return stage(_scan(tiles, min_bytes))
+    members = stage(_scan(tiles.join(crowded, "anchor", "left_anti"), min_bytes))
+    longer_seed = min(2 * seed_bytes, min_bytes)
+
+    def cut_again(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for block in blocks(batches, "tile", _SHORT_BLOCK_BYTES):
+            texts = Texts(block["tile"])
+            (start, stop, row), anchor = _tiles(texts, min_bytes, longer_seed)
+            content = as_binary(texts.bytes[positions_in(start, stop - start)], stop - start)
+            whole = block.select(["tile_id", "copies", "first"]).take(row)
+            yield [*whole.columns, start - texts.offsets[row], anchor.view(np.int64), content]
+
+    returns = f"whole_id binary, copies bigint, first {_PLACE}, shift int, anchor bigint, tile binary"
+    pieces = shuffled(map_partitions(tiles.join(crowded, "anchor", "left_semi"), cut_again, returns))
+    shifted = "struct(first.doc_id, first.text_hash, first.start + shift AS start) AS first"
+    in_pieces = _members(pieces.selectExpr("anchor", "tile", "copies", shifted), min_bytes, longer_seed, max_tiles)
+    return members.union(
+        pieces.selectExpr(_TILE_ID, "whole_id", "first", "shift")
+        .join(in_pieces.drop("first"), "tile_id")
+        .selectExpr("whole_id", "first", "shift + offset", "length", "group_first")
+    )
 
 
-def _shared_tiles(docs: DataFrame, min_bytes: int) -> DataFrame:
+def _shared_tiles(docs: DataFrame, min_bytes: int, seed_bytes: int) -> DataFrame:
     """Each text's distinct tiles with their ``starts``, but for those whose anchor occurs nowhere else."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in blocks(batches, size=_SHORT_BLOCK_BYTES):
-            tiles, anchor = _tiles(Texts(block["text"]), min_bytes)
+            tiles, anchor = _tiles(Texts(block["text"]), min_bytes, seed_bytes)
             _, first, counts = np.unique(in_row(anchor, tiles.row), return_index=True, return_counts=True)
             yield [anchor[first].view(np.int64), block["doc_id"].take(tiles.row[first]), counts]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in blocks(batches, size=_SHORT_BLOCK_BYTES):
             texts = Texts(block["text"])
-            tiles, anchor = _tiles(texts, min_bytes)
+            tiles, anchor = _tiles(texts, min_bytes, seed_bytes)
             wanted = np.flatnonzero(listed_for_row(anchor, tiles.row, block["anchors"]))
             for done in range(0, len(wanted), _SHORT_BLOCK_BYTES // 8):
                 part = wanted[done : done + _SHORT_BLOCK_BYTES // 8]
@@ -246,9 +250,8 @@ def _shared_tiles(docs: DataFrame, min_bytes: int) -> DataFrame:
     return stage(map_partitions(docs.join(wanted, "doc_id"), cut, returns))
 
 
-def _tiles(texts: Texts, min_bytes: int) -> tuple[Slices, np.ndarray]:
+def _tiles(texts: Texts, min_bytes: int, seed_bytes: int) -> tuple[Slices, np.ndarray]:
     """Cut texts into tiles, and give the anchor of each. Of equal seeds, a window takes the leftmost."""
-    seed_bytes = max(min(min_bytes, 8), min_bytes * 8 // 25)
     seeds = suffix_array.window_hashes(texts.bytes, seed_bytes)
     least = (seeds << np.uint64(32)) | np.arange(len(seeds), dtype=np.uint64)
     done, seeds_per_window = 1, min_bytes - seed_bytes + 1
@@ -283,14 +286,13 @@ def _scan(strings: DataFrame, min_bytes: int) -> DataFrame:
             earliest = by_place[np.minimum.reduceat(np.argsort(by_place)[rank], offsets_of(sizes)[:-1])]
             places = pa.StructArray.from_arrays([doc_id, text_hash, start], ["doc_id", "text_hash", "start"])
             yield [
-                *block.select(["tile_id", "is_window", "first"]).take(array.string[rank]).columns,
+                *block.select(["tile_id", "first"]).take(array.string[rank]).columns,
                 array.offset[rank],
                 np.repeat(length, sizes),
                 places.take(np.repeat(earliest, sizes)),
             ]
 
-    place = "struct<doc_id: bigint, text_hash: bigint, start: int>"
-    returns = f"tile_id binary, is_window boolean, first {place}, offset int, length int, group_first {place}"
+    returns = f"tile_id binary, first {_PLACE}, offset int, length int, group_first {_PLACE}"
     return map_partitions(strings.repartition("anchor").sortWithinPartitions("anchor"), scan, returns)
 
 
