@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokeline.llm.staging import id_and_text, lookup
+from spokeline.llm.staging import id_and_text, lookup, stage
 from spokeline.llm.texts import map_blocks
 
 UNDETERMINED = "und"
@@ -70,8 +70,8 @@ def train(
     row left, the classifier knows no language.
 
     Args:
-        max_documents: The size of the sample. Languages take turns in it, each in the order of its texts'
-            hashes. A text is represented by 1,024 subwords drawn from all of it, so the sample has a
+        max_documents: The size of the sample. Languages get about equal parts of it, as far as their
+            texts go. A text is represented by 1,024 subwords drawn from all of it, so the sample has a
             fixed size however long the texts are.
         updates: Steps of stochastic gradient descent, each on some subwords of one text.
         precision: The share of accepted predictions that must be right on a fifth of the sample, which
@@ -86,7 +86,7 @@ def train(
     if not len(sample):
         return classifier
     draws = sample["draws"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-    set_aside = sample["turn"].to_numpy() % 5 == 0
+    set_aside = (np.arange(len(labels)) - np.searchsorted(labels, labels)) % 5 == 4
     _descend(classifier, draws[~set_aside], labels[~set_aside], np.linspace(learning_rate, 0, updates), random)
     unseen = set_aside if set_aside.any() else ~set_aside
     return classifier._replace(calibration=_calibrate(classifier, draws[unseen], labels[unseen], precision))
@@ -146,31 +146,26 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, max_documents: int) -> pa.Table:
-    """``lang``, ``turn`` and ``draws`` of the sample. Only hashes are ranked, so no text is shuffled."""
+    """``lang`` and ``draws`` of the sample, sorted by language. Only hashes are ranked; no text is shuffled."""
 
     def draw(block: pa.RecordBatch) -> list:
         draws = [
-            np.random.default_rng(abs(key)).choice(subwords(text), _DRAWS_PER_DOCUMENT)
+            np.random.default_rng(key).choice(subwords(text), _DRAWS_PER_DOCUMENT)
             for key, text in zip(block["key"].to_pylist(), block["text"].to_pylist())
         ]
-        return [block["lang"], block["turn"], draws]
+        return [block["lang"], block["key"], draws]
 
     rows = (
         labelled.selectExpr("CAST(lang AS string) AS lang", "CAST(text AS string) AS text")
         .where(f"lang IS NOT NULL AND {_HAS_LETTER}")
-        .selectExpr("*", "xxhash64(text) AS key")
+        .selectExpr("*", "shiftrightunsigned(xxhash64(text), 1) AS key")
     )
-    chosen = (
-        rows.select("lang", "key")
-        .distinct()
-        .selectExpr("*", "row_number() OVER (PARTITION BY lang, key & 63 ORDER BY key) AS place")
-        .where(f"place <= {-(-max_documents // 16)}")
-        .selectExpr("lang", "key", "row_number() OVER (PARTITION BY lang ORDER BY place, key) AS turn")
-        .orderBy("turn", "lang")
-        .limit(max_documents)
-    )
-    drawn = map_blocks(rows.join(lookup(chosen), ["lang", "key"]), draw, "lang string, turn int, draws array<int>")
-    return drawn.distinct().toArrow().sort_by([("turn", "ascending"), ("lang", "ascending")])
+    keys = stage(rows.select("lang", "key").distinct())
+    # A key times the size of its language tells about where the key ranks in that language.
+    chosen = keys.join(lookup(keys.groupBy("lang").count()), "lang").selectExpr("*", "double(key) * count AS turn")
+    chosen = lookup(chosen.orderBy("turn", "lang", "key").limit(max_documents).select("lang", "key"))
+    drawn = map_blocks(rows.join(chosen, ["lang", "key"]), draw, "lang string, key bigint, draws array<int>")
+    return drawn.distinct().toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
 
 
 def _descend(
