@@ -8,6 +8,9 @@ Equal sets are merged first, and sets with so many unique shingles that they can
 Pairs of the others never become rows. Sets with the same commonest prefix shingle form *blocks* of bounded
 size. A set is sent to each block with which its prefix has enough matches, one task compares two blocks,
 and it returns a spanning forest and the numbers of links.
+
+Where only the classes are wanted, large groups of near copies are first connected into *crowds* by a linear
+number of comparisons. Two blocks of one crowd can add nothing to the classes, and never meet.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ from spokeline.llm.texts import (
 # How many times the share of a prefix is counted, in order to find sets whose whole prefix is unique.
 _WITNESS_FACTOR = 1.6
 _MATRIX_COLUMNS = 4096
+# With each set in two random blocks, the blocks of a group of near copies are all but surely connected.
+_BLOCKS_PER_CROWDED_SET = 2
 
 
 class JoinSettings(NamedTuple):
@@ -59,7 +64,9 @@ class JoinSettings(NamedTuple):
         return Fraction(self.threshold).limit_denominator(10_000)
 
 
-def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), *, count_links: bool = True
+) -> DataFrame:
     """Link documents whose sets of shingles have at least the threshold's Jaccard similarity.
 
     Words stand between white space and A-Z are lower-cased. A text with too few words for a shingle has
@@ -69,6 +76,10 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     that links reach) and ``n_links`` (the other documents that it is linked to). A null or wordless text
     has no shingles and no links. Repeated rows are one document. Different texts of one id all link that
     id. A row without an id takes no part and has a null component.
+
+    Args:
+        count_links: If false, there is no ``n_links``. The classes are the same, and the work for a group of
+            near copies grows with its size rather than with the square of it.
     """
     if not 0 < settings.threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -82,27 +93,23 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
             )
         )
         linkable = _linkable(signatures.withColumnRenamed("row_number", "set_id").join(sets, "set_id"), settings)
-    links = _links(_with_shingles(docs, linkable, settings), settings)
+    find_links = _all_links if count_links else _connecting_links
+    links = find_links(_with_shingles(docs, linkable, settings), settings)
 
     copies = members.join(sets, "set_hash").select("doc_id", "first_id")
     roots = smallest_reachable(links.select("first_id", "linked_id").union(copies))
-    n_linked = links.groupBy("set_id").agg(*exprs("sum(n_linked) AS n_linked"))
-    return (
-        rows.join(sets, "set_hash", "left")
-        .join(lookup(n_linked), "set_id", "left")
-        .join(sized(roots.toDF("doc_id", "root")), "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            "n_shingles",
-            "coalesce(root, doc_id) AS component_id",
-            "IF(doc_id IS NULL, 0, coalesce(n_copies - 1, 0) + coalesce(n_linked, 0)) AS n_links",
-        )
-    )
+    classes = ["doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id"]
+    if count_links:
+        n_linked = links.groupBy("set_id").agg(*exprs("sum(n_linked) AS n_linked"))
+        rows = rows.join(sets, "set_hash", "left").join(lookup(n_linked), "set_id", "left")
+        classes.append("IF(doc_id IS NULL, 0, coalesce(n_copies - 1, 0) + coalesce(n_linked, 0)) AS n_links")
+    return rows.join(sized(roots.toDF("doc_id", "root")), "doc_id", "left").selectExpr(*classes)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows of the smallest id of each class of :func:`similarity_classes`, and those without an id."""
-    later = shuffled(similarity_classes(docs, settings).where("doc_id != component_id").select("doc_id"))
+    classes = similarity_classes(docs, settings, count_links=False)
+    later = shuffled(classes.where("doc_id != component_id").select("doc_id"))
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
@@ -175,17 +182,72 @@ def _with_shingles(docs: DataFrame, sets: DataFrame, settings: JoinSettings) ->
     return shuffled(map_blocks(texts, task, f"{sets.schema.toDDL()}, shingles array<bigint>"))
 
 
-def _links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+def _all_links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Compare every two blocks whose prefixes match."""
     postings = _prefix_postings(sets, settings)
     sizes = sets.select("set_id", "text_hash", "n_shingles", "overlap")
-    plans = _in_blocks(_choose_matches(sizes, postings, settings), settings)
-    probes = postings.join(plans, "set_id")
+    probes = postings.join(_in_blocks(_choose_matches(sizes, postings, settings), settings), "set_id")
+    index = shuffled(_block_index(probes))
+    return _links_between_blocks(sets, probes, _meetings(index, index), settings)
+
+
+def _connecting_links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Enough pairs of ``first_id`` and ``linked_id`` to give the classes of :func:`_all_links`.
+
+    In the list of a shingle, the blocks of its largest crowd meet only the blocks outside that crowd.
+    """
+    postings = _prefix_postings(sets, settings)
+    known = smallest_reachable(_links_in_long_lists(sets, postings, settings).select("first_id", "linked_id"))
+    sizes = sets.join(_crowds(known, settings), "first_id", "left")
+    plans = _choose_matches(sizes.select("set_id", "text_hash", "n_shingles", "overlap", "crowd"), postings, settings)
+    plans = plans.selectExpr("* EXCEPT (leader)", "xxhash64(leader, crowd) AS leader")
+    probes = postings.join(_in_blocks(plans, settings), "set_id")
+
+    index = stage(_block_index(probes, "crowd"))
+    largest = (
+        index.where("crowd IS NOT NULL")
+        .groupBy("shingle", "crowd")
+        .count()
+        .groupBy("shingle")
+        .agg(*exprs("max(struct(count, crowd)).crowd AS crowd"))
+    )
+    largest = lookup(largest)
+    inside = index.join(largest, ["shingle", "crowd"], "left_semi")
+    outside = shuffled(index.join(largest, ["shingle", "crowd"], "left_anti"))
+    meetings = _meetings(index, outside).unionByName(_meetings(outside, inside))
+    return _links_between_blocks(sets, probes, meetings, settings).select("first_id", "linked_id").union(known)
+
+
+def _links_in_long_lists(sets: DataFrame, postings: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Deal each set into a block of each of its longest lists that fill one, and compare within the blocks."""
+    rank = "row_number() OVER (PARTITION BY set_id ORDER BY n_others DESC, shingle) AS rank"
+    seats = (
+        postings.where(f"n_others >= {settings.block_documents}")
+        .selectExpr("set_id", "shingle AS leader", "array(shingle) AS prefix", rank)
+        .where(f"rank <= {_BLOCKS_PER_CROWDED_SET}")
+        .join(sets.select("set_id", "text_hash", "n_shingles"), "set_id")
+        .selectExpr("* EXCEPT (text_hash)", "xxhash64(text_hash, leader) AS text_hash")
+    )
+    dealt = _in_blocks(seats, settings)
+    dealt = dealt.selectExpr("set_id", "prefix", "1 AS matches", "block", "array(block) AS partners")
+    return _compare_blocks(sets.join(dealt, "set_id"), settings)
+
+
+def _crowds(roots: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The ``crowd`` of each ``first_id`` whose component is larger than a block."""
+    large = roots.groupBy("root").count().where(f"count >= {settings.block_documents}")
+    large = lookup(large.select("root"))
+    members = roots.join(large, "root").select("node", "root").union(large.select("root", "root"))
+    return lookup(members.toDF("first_id", "crowd"))
+
+
+def _links_between_blocks(sets: DataFrame, probes: DataFrame, meetings: DataFrame, settings: JoinSettings) -> DataFrame:
     prefixes = shuffled(
         probes.where("level <= matches")
         .groupBy("set_id", "n_shingles", "overlap", "matches", "block")
         .agg(*exprs("collect_list(shingle) AS prefix"))
     )
-    return _compare_blocks(sets.join(_with_partners(prefixes, _block_pairs(probes)), "set_id"), settings)
+    return _compare_blocks(sets.join(_with_partners(prefixes, _block_pairs(meetings)), "set_id"), settings)
 
 
 def _prefix_postings(sets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -206,21 +268,24 @@ def _prefix_postings(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return stage(postings.join(shuffled(lists), "shingle"))
 
 
-def _block_pairs(probes: DataFrame) -> DataFrame:
-    """For each ``block`` and ``partner``, the prefix shingles that they share and the partner's range of sizes."""
-    index = shuffled(
-        probes.groupBy("shingle", *exprs("block AS partner")).agg(
-            *exprs(
-                "min(level) AS level",
-                "min(overlap) AS overlap",
-                "max(n_shingles) AS n_shingles",
-                "count(*) AS n_holders",
-            )
+def _block_index(probes: DataFrame, *carried: str) -> DataFrame:
+    """A row for each prefix shingle of each block, with the range of sizes of its holders."""
+    return probes.groupBy("shingle", "block", *carried).agg(
+        *exprs(
+            "min(level) AS level", "min(overlap) AS overlap", "max(n_shingles) AS n_shingles", "count(*) AS n_holders"
         )
     )
+
+
+def _meetings(own: DataFrame, partners: DataFrame) -> DataFrame:
+    """The rows of the index ``partners``, each with every ``block`` of the index ``own`` that has its shingle."""
+    return partners.withColumnRenamed("block", "partner").join(own.select("shingle", "block"), "shingle")
+
+
+def _block_pairs(meetings: DataFrame) -> DataFrame:
+    """For each ``block`` and ``partner``, the prefix shingles that they share and the partner's range of sizes."""
     return shuffled(
-        index.join(index.selectExpr("shingle", "partner AS block"), "shingle")
-        .where("partner != block OR n_holders > 1")
+        meetings.where("partner != block OR n_holders > 1")
         .groupBy("block", "partner")
         .agg(
             *exprs(

@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from spokeline.llm import jaccard
 from spokeline.llm.components import smallest_reachable
 from spokeline.llm.jaccard import JoinSettings, drop_near_duplicates, similarity_classes
 from spokeline.plans.joins import BROADCAST_LIMIT_SETTING
@@ -61,6 +62,29 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, configure, settings,
     assert sorted(map(tuple, found)) == plain_classes(texts, *settings[:2])
 
 
+def test_classes_alone_equal_those_of_all_pairs(spark):
+    texts, settings = corpus(), JoinSettings(5, 0.8, block_documents=6)
+    found = similarity_classes(documents(spark, enumerate(texts)), settings, count_links=False).collect()
+    assert sorted(map(tuple, found)) == [row[:3] for row in plain_classes(texts, *settings[:2])]
+
+
+def test_a_crowd_of_near_copies_takes_few_comparisons_and_loses_no_link(spark, monkeypatch):
+    base, n_copies, n_sent = prose("crowd", 104), 1500, []
+    # The last text but one is similar enough only to the first, and the last to none.
+    texts = [base, *(f"{base} own{n}" for n in range(n_copies)), f"{prose(1, 25)} {base}", f"{prose(2, 26)} {base}"]
+    compare = jaccard._compare_blocks
+
+    def counted(candidates, settings):
+        n_sent.append(candidates.selectExpr("explode(partners)").count())
+        return compare(candidates, settings)
+
+    monkeypatch.setattr(jaccard, "_compare_blocks", counted)
+    docs = documents(spark, enumerate(texts))
+    found = similarity_classes(docs, JoinSettings(block_documents=16), count_links=False).collect()
+    assert [row.component_id for row in sorted(found)] == [0] * (n_copies + 2) + [n_copies + 2]
+    assert sum(n_sent) < 5 * n_copies
+
+
 def test_the_first_of_each_class_stays(spark):
     long, one, other = prose("long", 200_000), prose(1, 50), prose(2, 50)
     same_start = long[: len(long) // 2] + prose("rest", 100_000)
@@ -77,5 +101,6 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert sorted(roots) == [(node, 0) for node in range(1, 60)] + [(node, 100) for node in [*range(101, 300), 999]]
 
 
-def test_no_rows(spark):
-    assert similarity_classes(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [True, False])
+def test_no_rows(spark, count_links):
+    assert similarity_classes(documents(spark, []), count_links=count_links).collect() == []
