@@ -65,8 +65,8 @@ class Ingest:
             else:
                 new = materialize(new)
             for wave in self._waves(new):
-                with self._examined(wave) as (checked, members):
-                    outcomes.append(self._write_chosen(materialize(validation.with_choice(checked)), members))
+                with self._examined(wave) as (outcome, members):
+                    outcomes.append(self._write_chosen(outcome, members))
                 if record:
                     self.store.record(outcomes[-1])
         return reduce(DataFrame.unionByName, outcomes)
@@ -96,8 +96,7 @@ class Ingest:
         return [archives.where(f"{wave} = {number}") for number in range(n_waves)]
 
     def _replace(self, later: DataFrame, manifest: DataFrame) -> DataFrame:
-        with self._examined(later) as (checked, members):
-            latest = materialize(validation.with_choice(checked, latest=True))
+        with self._examined(later, latest=True) as (latest, members):
             unchanged = _same_content(latest.where("chosen"), manifest)
             outcome = materialize(
                 latest.join(unchanged, "archive_id", "left").selectExpr(
@@ -112,8 +111,10 @@ class Ingest:
         self.store.record(outcome)
         return outcome
 
-    def _examined(self, archives: DataFrame) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
-        return validation.examined(archives, self.recipe.systems, self.recipe.aliases)
+    def _examined(
+        self, archives: DataFrame, *, latest: bool = False
+    ) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
+        return validation.chosen_and_unpacked(archives, self.recipe.systems, self.recipe.aliases, latest=latest)
 
     def _write_chosen(self, outcome: DataFrame, members: DataFrame) -> DataFrame:
         run_id = f"{literal(uuid.uuid4().hex)} AS run_id"

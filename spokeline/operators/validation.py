@@ -11,26 +11,42 @@ from spokeline.functions import urls
 from spokeline.functions.sql import exprs
 from spokeline.operators.stations import TRIP_CODES
 from spokeline.operators.timestamps import TRIP_TIMES
-from spokeline.plans.workspace import materialize, scratch_folder
+from spokeline.plans.workspace import materialize, new_folder, scratch_folder
 from spokeline.settings import SOURCE_KEY, System, has_station_lists
 from spokeline.sources import csv_files, file_tree
 from spokeline.sources.archives import unpack
 from spokeline.sources.trip_files import HAS_DUPLICATE_COLUMN, HAS_ROLE, lacks_any
 
 
+def validated(archives: DataFrame, systems: Sequence[System], aliases: Mapping[str, str]) -> DataFrame:
+    """A landing manifest that has the source identity, :func:`with_status`. No member is written."""
+    members = unpack(archives, new_folder(archives.sparkSession, "staging"), only="false")
+    return with_status(archives, _described(members, systems, aliases), systems)
+
+
 @contextmanager
-def examined(
-    archives: DataFrame, systems: Sequence[System], aliases: Mapping[str, str]
+def chosen_and_unpacked(
+    archives: DataFrame, systems: Sequence[System], aliases: Mapping[str, str], *, latest: bool = False
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Unpack and check a landing manifest that has the source identity.
+    """Check a landing manifest that has the source identity, and unpack one archive of each source.
+
+    Yields the archives :func:`with_status` and ``chosen``, which is true for the earliest (or ``latest``)
+    landed ``ok`` archive of each source, and staged members with roles and column names. Their files stay in
+    scratch space until the block ends.
 
-    Yields the archives :func:`with_status`, and their members with roles and column names. The
-    members' files are staged in scratch space until the block ends.
+    The archive that wins if it is sound is staged while it is checked, and the others are only read. Where
+    it is refused, the one that takes its place is read a second time.
     """
+    ranked = archives.selectExpr("*", f"{_wins_among(urls.is_supported('ext'), latest)} AS is_expected")
+    chosen = _wins_among("status = 'ok'", latest)
     with scratch_folder(archives.sparkSession, "staging") as staging:
-        members = file_tree.with_roles(unpack(archives, staging), systems)
-        members = materialize(csv_files.with_column_names(members, aliases))
-        yield with_status(archives, members, systems), members
+        members = _described(unpack(ranked, staging, only="is_expected"), systems, aliases)
+        outcome = materialize(with_status(ranked, members, systems).selectExpr("*", f"{chosen} AS chosen"))
+        members = members.where("location IS NOT NULL")
+        substitutes = outcome.where("chosen AND NOT is_expected")
+        if not substitutes.isEmpty():
+            members = members.union(_described(unpack(substitutes, staging), systems, aliases))
+        yield outcome.drop("is_expected"), members
 
 
 def with_status(archives: DataFrame, members: DataFrame, systems: Sequence[System]) -> DataFrame:
@@ -65,8 +81,12 @@ def with_status(archives: DataFrame, members: DataFrame, systems: Sequence[Syste
     )
 
 
-def with_choice(archives: DataFrame, *, latest: bool = False) -> DataFrame:
-    """Add ``chosen``: true for the earliest (or ``latest``) landed ``ok`` archive of each source."""
-    landing = "IF(status = 'ok', struct(landed_at, archive_id), NULL)"
+def _described(members: DataFrame, systems: Sequence[System], aliases: Mapping[str, str]) -> DataFrame:
+    return materialize(csv_files.with_column_names(file_tree.with_roles(members, systems), aliases))
+
+
+def _wins_among(eligible: str, latest: bool) -> str:
+    """SQL for whether an archive is the earliest (or ``latest``) landed of its source's ``eligible`` ones."""
+    landing = f"IF({eligible}, struct(landed_at, archive_id), NULL)"
     winner = f"{'max' if latest else 'min'}({landing}) OVER (PARTITION BY {', '.join(SOURCE_KEY)})"
-    return archives.selectExpr("*", f"archive_id <=> ({winner}).archive_id AS chosen")
+    return f"archive_id <=> ({winner}).archive_id"

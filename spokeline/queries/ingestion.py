@@ -71,9 +71,7 @@ def validate_archives(
     """Whether each landed archive can be ingested, or why not; the refused ones are stored."""
     tables = Tables(spark, data_dir)
     with _landed(tables) as manifest:
-        landed = with_source_identity(manifest)
-        with validation.examined(landed, tables.systems, tables.aliases) as (checked, _):
-            checked = materialize(checked)
+        checked = materialize(validation.validated(with_source_identity(manifest), tables.systems, tables.aliases))
     _store(spark, output_dir).report_refused(checked)
     return checked.select("archive_id", *SOURCE_KEY, "ext", "status")
 

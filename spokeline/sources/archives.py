@@ -14,8 +14,9 @@ import lzma
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
+from itertools import chain
 from typing import IO, NamedTuple
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
@@ -48,7 +49,7 @@ class _Member(NamedTuple):
     fault: str | None = None
 
 
-def unpack(archives: DataFrame, staging: str, *, with_digests: bool = False) -> DataFrame:
+def unpack(archives: DataFrame, staging: str, *, only: str = "true", with_digests: bool = False) -> DataFrame:
     """Write the members of each supported archive to ``<staging>/<archive_id>/``.
 
     Gives one row per member: ``archive_id``, the source, ``file_path`` as stored in the archive,
@@ -60,19 +61,21 @@ def unpack(archives: DataFrame, staging: str, *, with_digests: bool = False) ->
 
     Args:
         archives: A landing manifest with the source identity.
+        only: SQL for the archives whose members are written. The others are read through all the same,
+            and their members get no ``location``.
         with_digests: Fill ``sha256``, and copy a bare CSV too instead of leaving it where it landed.
     """
     staging = qualify(archives.sparkSession, staging)
 
-    def unpack_range(archive_id, name, ext, location, n_bytes, start, end) -> Iterator[_Member]:
-        folder = f"{staging}/{archive_id}"
+    def unpack_range(archive_id, name, ext, location, n_bytes, start, end, is_wanted) -> Iterator[_Member]:
+        folder = f"{staging}/{archive_id}" if is_wanted else None
         if ext == "zip":
             yield from _unzip_range(location, n_bytes, range(start, end), folder, with_digests)
         elif not with_digests:
             # The first range reports the file; a later one does so only to refuse its encoding.
             is_utf8 = _is_utf8(_whole_characters(location, start, min(end, n_bytes)))
             if start == 0 or not is_utf8:
-                readable = text_lines.readable_location(location, folder) if is_utf8 else location
+                readable = text_lines.readable_location(location, folder) if is_wanted and is_utf8 else None
                 yield _Member(name, readable, n_bytes, is_utf8, text_lines.read_header(location))
         elif start == 0:
             with storage.open_file(location) as content:
@@ -81,7 +84,7 @@ def unpack(archives: DataFrame, staging: str, *, with_digests: bool = False) ->
     return expand_rows(
         byte_ranges(archives.where(urls.is_supported("ext")), _MOST_RANGES),
         unpack_range,
-        ["archive_id", "file_name", "ext", "location", "n_bytes", "range_start", "range_end"],
+        ["archive_id", "file_name", "ext", "location", "n_bytes", "range_start", "range_end", only],
         keep=["archive_id", *SOURCE_KEY],
         adds=_MEMBER_COLUMNS,
     )
@@ -93,7 +96,7 @@ def intact_members(members: DataFrame) -> DataFrame:
     return members.join(bad, "archive_id", "left_anti").drop("fault")
 
 
-def _unzip_range(location: str, n_bytes: int, offsets: range, folder: str, hashed: bool) -> Iterator[_Member]:
+def _unzip_range(location: str, n_bytes: int, offsets: range, folder: str | None, hashed: bool) -> Iterator[_Member]:
     try:
         with storage.open_file(location) as file, ZipFile(file) as archive:
             members = _files_in(archive)
@@ -143,23 +146,26 @@ def _open_member(archive: ZipFile, member: ZipInfo) -> Iterator[IO[bytes]]:
                 yield unwrapped
 
 
-def _stage(content: IO[bytes], path: str, number: int, folder: str, hashed: bool) -> _Member:
-    location = f"{folder}/{storage.numbered_name(number, path.rpartition('/')[2])}"
-    if not text_lines.is_readable(location):
+def _stage(content: IO[bytes], path: str, number: int, folder: str | None, hashed: bool) -> _Member:
+    """Describe a member in one pass, which also copies it if there is a ``folder``."""
+    location = folder and f"{folder}/{storage.numbered_name(number, path.rpartition('/')[2])}"
+    if location and not text_lines.is_readable(location):
         location += ".txt"
-    digest = hashlib.sha256()
+    opening, header = text_lines.read_opening(content)
+    digest, n_bytes = hashlib.sha256(), 0
 
     def copied_blocks() -> Iterator[bytes]:
-        for block in iter(partial(content.read, _BLOCK_BYTES), b""):
-            output.write(block)
+        nonlocal n_bytes
+        for block in chain([opening], iter(partial(content.read, _BLOCK_BYTES), b"")):
+            n_bytes += len(block)
+            if location:
+                output.write(block)
             if hashed:
                 digest.update(block)
             yield block
 
-    with storage.create_file(location) as output:
+    with storage.create_file(location) if location else nullcontext() as output:
         is_utf8 = _is_utf8(copied_blocks())
-        n_bytes = output.tell()
-    header = text_lines.read_header(location)
     return _Member(path, location, n_bytes, is_utf8, header, digest.hexdigest() if hashed else None)
 
 

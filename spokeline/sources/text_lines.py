@@ -14,6 +14,7 @@ import shutil
 import uuid
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from typing import IO
 
 from pyspark.sql import DataFrame
 
@@ -36,10 +37,18 @@ _BYTES_PER_CHARACTER = 4
 def read_header(location: str) -> str | None:
     """The first non-empty line of a file, if any."""
     with storage.open_file(location) as file:
-        if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-            file.seek(0)
-        lines = (line.removesuffix(b"\n").removesuffix(b"\r") for line in file)
-        return next((line.decode(errors="replace") for line in lines if line), None)
+        return read_opening(file)[1]
+
+
+def read_opening(file: IO[bytes]) -> tuple[bytes, str | None]:
+    """Read to the end of the first non-empty line, and give the bytes read and that line, if any."""
+    opening = bytearray()
+    for line in file:
+        text = (line if opening else line.removeprefix(codecs.BOM_UTF8)).removesuffix(b"\n").removesuffix(b"\r")
+        opening += line
+        if text:
+            return bytes(opening), text.decode(errors="replace")
+    return bytes(opening), None
 
 
 def is_readable(location: str) -> bool:

@@ -161,6 +161,22 @@ def test_finished_and_unsupported_archives_are_not_copied(spark, store, ingest_w
     assert_rows(store.refused.read().select("archive_id", "status"), [(1, "unsupported")])
 
 
+def test_later_landings_are_checked_but_staged_only_if_they_are_used(spark, store, ingest_with, land, monkeypatch):
+    # The second and fourth archive are cut off on purpose.
+    manifest = land(*zip(["a.zip"] * 3 + ["b.zip"] * 3, [GOOD, GOOD[:50], GOOD, GOOD[:50], GOOD, GOOD]))
+    scratch, staged, report = Path(shared_root(spark).removeprefix("file:")), [], store.report_refused
+
+    def look_and_report(outcome):
+        staged.extend(path.parent.name for path in scratch.glob("staging-*/*/*"))
+        report(outcome)
+
+    monkeypatch.setattr(store, "report_refused", look_and_report)
+    ingest_with().run(manifest)
+    assert sorted(staged) == ["0", "4"]
+    assert_rows(store.ledger.read().select("source_id", "archive_id", "n_rows"), [("a", 0, 3), ("b", 4, 3)])
+    assert_rows(store.refused.read().select("archive_id", "status"), [(1, "bad_archive"), (3, "bad_archive")])
+
+
 def test_times_are_recovered_on_request(store, ingest_with, land):
     ingest_with(recover_times=True).run(land(("a.csv", b"starttime,stoptime\n7/4/19 1:05 PM,2019-07-04T14:00Z\n")))
     assert_rows(store.trips().select("start_year", "start_month", "start_hour", "end_hour"), [(2019, 7, 13, 14)])
