@@ -3,6 +3,10 @@
 A vector's offset from the centroid is rotated at random, and its signs are its code. With two scalars per
 vector, a code gives an unbiased estimate of any inner product and a bound on that estimate's error. Only
 vectors whose bound reaches the best found so far are compared exactly.
+
+The index is searched in waves of random blocks, each several times as large as all before it. A query
+enters a wave with the last of its nearest so far, which few vectors of that wave can beat. So the rows that
+are reranked and shuffled for a query grow with the logarithm of the index, not with its number of blocks.
 """
 
 from __future__ import annotations
@@ -16,12 +20,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from spokeline.functions.sql import exprs
-from spokeline.llm.staging import stage
+from spokeline.llm.staging import shuffled, stage
 from spokeline.llm.texts import Texts, as_binary, list_items, map_blocks
 
 MAX_DIMENSIONS = 4096
 _BLOCK_VALUES = 1 << 21
 _QUERIES_AT_ONCE = 128
+_WAVE_GROWTH = 8
 
 
 class CodeIndex(NamedTuple):
@@ -87,17 +92,33 @@ def search(
             that only just belong is missed.
         block_rows: Vectors in a block; by default as many as hold two million bits.
     """
-    space = index.space
-    block_rows = block_rows or _BLOCK_VALUES // space.value[1].shape[1]
+    if k < 1:
+        raise ValueError(f"k must be positive, not {k}")
+    block_rows = block_rows or _BLOCK_VALUES // index.space.value[1].shape[1]
     queries = stage(_usable(queries))
-    n_blocks = {"query_block": queries.count() // block_rows + 1, "index_block": index.n_vectors // block_rows + 1}
-
-    def in_grid(rows: DataFrame, own: str, other: str):
-        return rows.selectExpr(
-            "*",
-            f"int(pmod(xxhash64(vec_id), {n_blocks[own]})) AS {own}",
-            f"explode(sequence(0, {n_blocks[other] - 1})) AS {other}",
-        ).groupBy(*n_blocks)
+    n_query_blocks, n_index_blocks = queries.count() // block_rows + 1, index.n_vectors // block_rows + 1
+    queries = queries.selectExpr("*", f"int(pmod(xxhash64(vec_id), {n_query_blocks})) AS query_block")
+    coded = index.table.selectExpr("*", f"int(pmod(xxhash64(vec_id), {n_index_blocks})) AS index_block")
+
+    def search_wave(asked: DataFrame, first: int, last: int) -> DataFrame:
+        asked = asked.selectExpr("*", f"explode(sequence({first}, {last})) AS index_block")
+        wave = coded.where(f"index_block BETWEEN {first} AND {last}")
+        wave = wave.selectExpr("*", f"explode(sequence(0, {n_query_blocks - 1})) AS query_block")
+        return _compare_blocks(asked, wave, index.space, k, confidence)
+
+    nearest = _ranked(search_wave(queries.selectExpr("*", "double(NULL) AS floor", "0L AS floor_id"), 0, 0), k)
+    done = 1
+    while done < n_index_blocks:
+        nearest = shuffled(nearest)
+        floors = nearest.where(f"rank = {k}").select("query_id", "score", "vec_id").toDF("vec_id", "floor", "floor_id")
+        found = search_wave(queries.join(floors, "vec_id", "left"), done, min(done * _WAVE_GROWTH, n_index_blocks) - 1)
+        nearest = _ranked(found.unionByName(nearest.drop("rank")), k)
+        done *= _WAVE_GROWTH
+    return nearest
+
+
+def _compare_blocks(asked: DataFrame, coded: DataFrame, space: Broadcast, k: int, confidence: float) -> DataFrame:
+    """For each query and block of the index, up to ``k`` vectors that are nearer than the query's floor."""
 
     def compare(asked: pa.Table, coded: pa.Table) -> pa.Table:
         found = list(_nearest_in_block(asked, coded, *space.value, k, confidence))
@@ -105,16 +126,18 @@ def search(
         return pa.table(list(zip(*found)) or [[], [], []], schema=pa.schema(lists))
 
     return (
-        in_grid(queries, "query_block", "index_block")
-        .cogroup(in_grid(index.table, "index_block", "query_block"))
+        asked.groupBy("query_block", "index_block")
+        .cogroup(coded.groupBy("query_block", "index_block"))
         .applyInArrow(compare, "query_id bigint, ids array<bigint>, scores array<double>")
         .selectExpr("query_id", "inline(arrays_zip(ids, scores)) AS (vec_id, score)")
-        .selectExpr("*", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank")
-        .where(f"rank <= {k}")
-        .select("query_id", "rank", "vec_id", "score")
     )
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+
 def estimate(
     queries: np.ndarray, coded: pa.Table, centroid: np.ndarray, rotation: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -135,19 +158,29 @@ def _nearest_in_block(
     ids = coded["vec_id"].to_numpy()
     vectors = _matrix(coded["embedding"].combine_chunks(), len(centroid))
     queries = _matrix(asked["embedding"].combine_chunks(), len(centroid))
+    floors = zip(asked["floor"].fill_null(-np.inf).to_pylist(), asked["floor_id"].fill_null(0).to_pylist())
     estimates = estimate(queries, coded, centroid, rotation)
-    for query_id, query, (guess, error) in zip(asked["vec_id"].to_pylist(), queries, estimates):
-        wanted = ids != query_id
-        if len(ids) > k + 1:
-            likeliest = np.argpartition(np.where(wanted, guess, -np.inf), -k)[-k:]
-            to_beat = (vectors[likeliest] @ query).min()
-            wanted &= guess + confidence * error >= to_beat - 1e-9 * abs(to_beat)
-            wanted[likeliest] = True
-        rows = np.flatnonzero(wanted)
+    for query_id, query, (floor, floor_id), (guess, error) in zip(
+        asked["vec_id"].to_pylist(), queries, floors, estimates
+    ):
+        upper = guess + confidence * error
+        rows = np.flatnonzero(_may_reach(upper, floor) & (ids != query_id))
+        if len(rows) > k:
+            likeliest = rows[np.argpartition(guess[rows], -k)[-k:]]
+            upper[likeliest] = np.inf
+            rows = rows[_may_reach(upper[rows], (vectors[likeliest] @ query).min())]
         # Summed from left to right, so that equal vectors get equal scores in any block.
         scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]
         best = np.lexsort((ids[rows], -scores))[:k]
-        yield query_id, ids[rows[best]], scores[best]
+        found, scores = ids[rows[best]], scores[best]
+        is_nearer = (scores > floor) | ((scores == floor) & (found < floor_id))
+        if is_nearer.any():
+            yield query_id, found[is_nearer], scores[is_nearer]
+
+
+def _may_reach(upper: np.ndarray, score: float) -> np.ndarray:
+    """Which upper bounds reach an exact score, allowing for rounding."""
+    return upper >= score - 1e-9 * abs(score)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

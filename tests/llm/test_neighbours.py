@@ -47,6 +47,23 @@ def test_recall_and_exact_scores(spark, vectors, index, block_rows):
     assert [row.score for row in found] == pytest.approx([exact[q] @ exact[i] for q, _, i, _ in found], rel=1e-12)
 
 
+def test_later_waves_pass_on_few_rows_and_settle_ties_by_id(spark, vectors, index, monkeypatch):
+    compare, n_found = neighbours._compare_blocks, []
+
+    def counted(*arguments):
+        found = compare(*arguments)
+        n_found.append(found.count())
+        return found
+
+    monkeypatch.setattr(neighbours, "_compare_blocks", counted)
+    # Every query equals a third of the index, and each of the 51 blocks holds some of those copies.
+    query_ids, k, n_blocks = range(0, 1500, 150), 5, 51
+    queries = vectors_table(spark, [(i, vectors[i].tolist()) for i in query_ids])
+    found = sorted(neighbours.search(index, queries, k, block_rows=30).collect())
+    assert [row[:3] for row in found] == [row[:3] for row in plain_nearest(vectors, query_ids, k)]
+    assert sum(n_found) < len(query_ids) * k * n_blocks / 2
+
+
 def test_the_bounds_hold_and_rule_most_vectors_out(vectors, index):
     coded = index.table.orderBy("vec_id").toArrow()
     queries = vectors[2:300:3].astype(float)
