@@ -75,6 +75,20 @@ def header_names(header: str) -> str:
     return f"coalesce(transform({raw_fields(header)}, raw -> {unquote('raw')}), array())"
 
 
+def as_field(value: str, kind: str = "string") -> str:
+    """A value of the SQL type ``kind`` as it is written: quoted where it must be, and nothing for null."""
+    if kind != "string":
+        return f"coalesce(STRING({value}), '')"
+    special = " OR ".join(f"contains({value}, {literal(character)})" for character in ',"\r\n')
+    enclosed = f"""concat('"', replace({value}, '"', '""'), '"')"""
+    return f"IF({value} = '' OR {special}, {enclosed}, coalesce({value}, ''))"
+
+
+def as_further_fields(values: str) -> str:
+    """An array of texts as the rest of a line, each after its comma."""
+    return f"array_join(transform({values}, text -> concat(',', {as_field('text')})), '')"
+
+
 def normal_name(name: str) -> str:
     """Lower-cased, with each separator replaced. Nothing is trimmed or collapsed."""
     return f"translate(lower({name}), {literal(NAME_SEPARATORS)}, '{'_' * len(NAME_SEPARATORS)}')"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from spokeline.functions import urls
 from spokeline.functions.sql import exprs, literal
-from spokeline.jobs.unpacked import Recipe, with_layouts, write_enriched
+from spokeline.jobs.unpacked import Recipe, enriched_rows, layout_headers, with_layouts, write_enriched
 from spokeline.operators import validation
 from spokeline.operators.discovery import unfinished, with_source_identity
 from spokeline.plans.concurrency import concurrently
@@ -126,11 +126,12 @@ class Ingest:
         files = text_lines.inspect(materialize(with_layouts(files, self.recipe)))
 
         def write_trips() -> DataFrame:
-            with scratch_folder(self.store.spark, "enriched") as scratch:
-                rows = write_enriched(files, self.recipe, self.store.trips_path, scratch)
-                counted = outcome.join(rows.groupBy(*SOURCE_KEY).count(), SOURCE_KEY, "left")
-                n_rows = "IF(chosen, coalesce(count, 0), NULL) AS n_rows"
-                return materialize(counted.selectExpr(*outcome.columns, n_rows, run_id))
+            rows, headers = concurrently(
+                self.store.spark, lambda: enriched_rows(files, self.recipe), lambda: layout_headers(files)
+            )
+            counted = outcome.join(write_enriched(rows, headers, self.recipe, self.store.trips_path), SOURCE_KEY, "left")
+            n_rows = "IF(chosen, coalesce(n_rows, 0), NULL) AS n_rows"
+            return materialize(counted.selectExpr(*outcome.columns, n_rows, run_id))
 
         written, *_ = concurrently(
             self.store.spark,

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from spokeline.functions import csv_text
 from spokeline.functions.sql import exprs, text_array
 from spokeline.operators.columns import make_room
 from spokeline.operators.enrich import enrich
 from spokeline.operators.stations import END_SUFFIX
 from spokeline.operators.time_recovery import with_standard_times
 from spokeline.plans.concurrency import concurrently
-from spokeline.plans.joins import BROADCAST, SORT_MERGE, lookup_strategy
-from spokeline.plans.workspace import lasting_folder, materialize
+from spokeline.plans.file_tasks import expand_rows
+from spokeline.plans.joins import BROADCAST, SORT_MERGE, lookup_strategy, measured
+from spokeline.plans.workspace import materialize, spill
 from spokeline.settings import DEFAULT_ALIASES, SOURCE_KEY, System, has_station_lists
 from spokeline.sinks import csv_folders, own_columns
 from spokeline.sinks.published import publish
@@ -67,34 +69,45 @@ class Recipe:
         )
 
 
-def write_enriched(
-    files: DataFrame, recipe: Recipe, path: str, scratch: str, keep: Sequence[str] = tuple(SOURCE_KEY)
-) -> DataFrame:
-    """Write the trips of ``files`` :func:`with_layouts`, enriched, in one folder per source below ``path``.
+def enriched_rows(files: DataFrame, recipe: Recipe, keep: Sequence[str] = tuple(SOURCE_KEY)) -> DataFrame:
+    """The trips of ``files`` :func:`with_layouts`, enriched, with ``keep`` from their files."""
+    usable, stations = trip_files.usable_trip_files(files), _stations(files, recipe)
+    if lookup_strategy(stations) == BROADCAST:
+        return _enriched(usable, stations, recipe, BROADCAST, keep)
+    # Only the files that need the large lists are shuffled; the others go straight to the output.
+    listed = has_station_lists(recipe.systems)
+    with_lists = replace(recipe, systems=[s for s in recipe.systems if s.station_token is not None])
+    return _enriched(usable.where(listed), stations, with_lists, SORT_MERGE, keep).union(
+        _enriched(usable.where(f"NOT {listed}"), stations.limit(0), recipe, BROADCAST, keep)
+    )
 
-    A folder's header follows from that source's files alone: the common columns, its further station
-    attributes for both ends, and its own trip columns, each group sorted by name.
 
-    The rows are computed once, into ``scratch``, and each distinct header is written from there. They are
-    given back with ``keep`` from their files, for as long as that folder lasts.
-    """
-    usable = trip_files.usable_trip_files(files)
-    stations, layouts = concurrently(
-        files.sparkSession,
-        lambda: _stations(files, recipe),
-        lambda: usable.select("layout", "attribute_names", "own_names").distinct().collect(),
-    )
-    if lookup_strategy(stations) == BROADCAST:
-        rows = _enriched(usable, stations, recipe, BROADCAST, keep)
-    else:
-        # Only the files that need the large lists are shuffled; the others go straight to the output.
-        listed = has_station_lists(recipe.systems)
-        with_lists = replace(recipe, systems=[s for s in recipe.systems if s.station_token is not None])
-        rows = _enriched(usable.where(listed), stations, with_lists, SORT_MERGE, keep).union(
-            _enriched(usable.where(f"NOT {listed}"), stations.limit(0), recipe, BROADCAST, keep)
+def layout_headers(files: DataFrame) -> DataFrame:
+    """Each ``layout`` among ``files``, with its ``further_header`` and a null for each station attribute."""
+
+    def name(attributes: list[str], own: list[str]) -> Iterator[tuple]:
+        yield (_further_names(attributes, own),)
+
+    lists = ["attribute_names", "own_names"]
+    layouts = trip_files.usable_trip_files(files).select("layout", *lists).distinct()
+    return measured(
+        expand_rows(layouts, name, lists, ["layout", "attribute_names"], "names array<string>").selectExpr(
+            "layout",
+            f"{csv_text.as_further_fields('names')} AS further_header",
+            "array_repeat(STRING(NULL), size(attribute_names)) AS unmatched",
         )
-    further = {layout: _further_columns(attributes, own) for layout, attributes, own in layouts}
-    return own_columns.write_sources(rows, list(FILE_COLUMN_TYPES), further, path, scratch, recipe.chunk_size)
+    )
+
+
+def write_enriched(rows: DataFrame, headers: DataFrame, recipe: Recipe, path: str) -> DataFrame:
+    """Write :func:`enriched_rows` under their :func:`layout_headers`, and give each source's ``n_rows``.
+
+    Each source has a folder below ``path``, whose header follows from that source's files alone: the common
+    columns, its further station attributes for both ends, and its own trip columns, each group sorted by name.
+    """
+    values = f"concat(coalesce(attributes, unmatched), coalesce(attributes{END_SUFFIX}, unmatched), own)"
+    rows = rows.join(headers, "layout", "left").selectExpr("*", f"{values} AS further_values")
+    return own_columns.write_sources(rows, list(FILE_COLUMN_TYPES), path, recipe.chunk_size)
 
 
 def with_layouts(files: DataFrame, recipe: Recipe) -> DataFrame:
@@ -124,18 +137,14 @@ def _enriched(usable: DataFrame, stations: DataFrame, recipe: Recipe, strategy:
     return recipe.enrich(with_standard_times(records) if recipe.recover_times else records, stations, strategy)
 
 
-def _further_columns(attributes: Sequence[str], own: Sequence[str]) -> dict[str, str]:
-    """The written name and the SQL of each column beyond the common ones. Earlier groups keep their names."""
-    groups = [
-        ("attributes", attributes, "_station"),
-        (f"attributes{END_SUFFIX}", [name + END_SUFFIX for name in attributes], "_station"),
-        ("own", own, "_trip"),
-    ]
-    columns: dict[str, str] = {}
-    for array, names, suffix in groups:
-        new_names = make_room(names, {"", *SOURCE_KEY, *FILE_COLUMN_TYPES, *columns}, suffix)
-        columns |= {new_names.get(name, name): f"get({array}, {i})" for i, name in enumerate(names)}
-    return columns
+def _further_names(attributes: Sequence[str], own: Sequence[str]) -> list[str]:
+    """The written name of each column beyond the common ones. Earlier groups keep their names."""
+    groups = [(attributes, "_station"), ([name + END_SUFFIX for name in attributes], "_station"), (own, "_trip")]
+    written: list[str] = []
+    for names, suffix in groups:
+        new_names = make_room(names, {"", *SOURCE_KEY, *FILE_COLUMN_TYPES, *written}, suffix)
+        written += [new_names.get(name, name) for name in names]
+    return written
 
 
 def _stations(files: DataFrame, recipe: Recipe) -> DataFrame:
@@ -169,12 +178,13 @@ def enrich_tree(
         f"{folder}/sources_without_stations",
     )
     complete = materialize(with_layouts(described.join(incomplete, SOURCE_KEY, "left_anti"), recipe))
-    scratch = lasting_folder(files.sparkSession, "enriched")
-    rows, _ = concurrently(
+    rows, headers, _ = concurrently(
         files.sparkSession,
-        lambda: write_enriched(complete, recipe, f"{folder}/trips", scratch, [*keep, "own_names"]),
+        lambda: spill(enriched_rows(complete, recipe, [*keep, "own_names"])),
+        lambda: layout_headers(complete),
         lambda: report_unread(described, folder),
     )
+    write_enriched(rows, headers, recipe, f"{folder}/trips")
     common = list(OUTPUT_COLUMN_TYPES)
     common.insert(common.index("name"), f"{trip_files.as_listing('own_names', 'own')} AS other_columns")
     return rows.selectExpr(*keep, *common)

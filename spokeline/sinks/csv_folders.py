@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +22,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# How Spark spells the values in the names of partition folders.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_EMPTY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_sources(rows: DataFrame, path: str, chunk_size: int | None = DEFAULT_CHUNK_SIZE) -> None:
@@ -32,9 +36,26 @@ def write_sources(rows: DataFrame, path: str, chunk_size: int | None = DEFAULT_C
     Args:
         chunk_size: Most rows in one file, or None for no limit.
     """
+    check_chunk_size(chunk_size)
+    _writer(rows).option("maxRecordsPerFile", chunk_size or 0).csv(path, header=True)
+
+
+def check_chunk_size(chunk_size: int | None) -> None:
+    """Refuse a limit that no file can keep."""
     if chunk_size is not None and chunk_size < 1:
         raise ValueError(f"chunk_size must be positive, not {chunk_size}")
-    _writer(rows).option("maxRecordsPerFile", chunk_size or 0).csv(path, header=True)
+
+
+def folder_of(system_tag: str, source_id: str) -> str:
+    """The relative path of a source's folder."""
+    values = (_ESCAPED.sub(lambda match: f"%{ord(match.group()):02X}", text) for text in (system_tag, source_id))
+    return "/".join(f"{key}={value or _EMPTY}" for key, value in zip(SOURCE_KEY, values))
+
+
+def source_of(path: str) -> list[str]:
+    """SQL for the ``system_tag`` and ``source_id`` of the file at a relative ``path``."""
+    values = {key: f"regexp_extract({path}, '(?:^|/){key}=(?:{_EMPTY}/|([^/]*))', 1)" for key in SOURCE_KEY}
+    return [f"url_decode(replace({value}, '+', '%2B')) AS {key}" for key, value in values.items()]
 
 
 def blank_sources(sources: DataFrame, path: str, columns: Sequence[str]) -> None:
@@ -43,22 +64,11 @@ def blank_sources(sources: DataFrame, path: str, columns: Sequence[str]) -> None
     _writer(sources.select(*SOURCE_KEY).distinct().selectExpr("*", *header)).csv(path, header=False)
 
 
-def read_sources(
-    spark: SparkSession, path: str, schema: StructType, *, more_columns: bool = False, with_uri: bool = False
-) -> DataFrame:
-    """Read the folders back with their types.
-
-    Args:
-        more_columns: Files have further columns after those of ``schema``, which are skipped.
-        with_uri: Add ``_uri``, the path of each row's file.
-    """
-    wanted = StructType(list(schema)).add("_uri", "string") if with_uri else schema
+def read_sources(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the folders back with their types."""
     if not exists(spark, path):
-        return empty_frame(spark, wanted)
-    # Given a declared column that is never selected, the parser picks fields by position and does
-    # not take further ones for an error.
-    declared = StructType(list(schema)).add("_unread", "string") if more_columns else schema
-    return _scan(spark, path, declared).selectExpr(*map(quoted, wanted.names))
+        return empty_frame(spark, schema)
+    return _scan(spark, path, schema).selectExpr(*map(quoted, schema.names))
 
 
 def file_sizes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,83 +1,196 @@
 """CSV folders whose files begin with common columns and go on with those of their own source.
 
-Between reading and writing, a row's own values are one array in the order of its source's header. The
-plan in between is thus the same for one set of columns as for thousands, and for 3 columns as for 300.
+Spark's CSV format has one header per write and one width per scan, and the number of different headers
+grows with the sources. So Spark forms, sorts and deals out the lines, and its tasks pass them to and from
+the files as Arrow batches. The plan is the same for one header as for thousands, a row is only as wide as
+its own source, and no list of files is gathered in one process.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
-
+import csv
+import posixpath
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import IO
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from spokeline.functions import csv_text
-from spokeline.functions.sql import literal, quoted
-from spokeline.plans.concurrency import concurrently
-from spokeline.plans.joins import measured
+from spokeline.functions.sql import exprs, literal, quoted
+from spokeline.plans.file_tasks import expand_rows, task_count
+from spokeline.plans.workspace import materialize, qualify, scratch_folder
 from spokeline.settings import SOURCE_KEY
 from spokeline.sinks import csv_folders
-from spokeline.sources import file_tree, text_lines
+from spokeline.sources import file_tree, storage, text_lines
+
+_BLOCK_BYTES = 4 << 20
 
 
-def write_sources(
-    rows: DataFrame,
-    common: Sequence[str],
-    layouts: Mapping[int, Mapping[str, str]],
-    path: str,
-    scratch: str,
-    chunk_size: int | None,
-) -> DataFrame:
-    """Replace the folders of the sources in ``rows``, and give the rows as they are stored in ``scratch``.
+def write_sources(rows: DataFrame, common: Sequence[str], path: str, chunk_size: int | None) -> DataFrame:
+    """Replace the files of the sources in ``rows``, and give each source's ``n_rows``.
 
-    A write has one header, so the rows are computed once into a table that is divided by ``layout``, and
-    each part is written from there. Nothing is shuffled.
+    No folder changes until every task has finished. Replaced files are left beside ``path``, in
+    ``_<name>.replaced``. No row is shuffled, so ``rows`` should come gathered by source.
 
     Args:
-        layouts: For each layout, the names and SQL expressions of the columns after the ``common`` ones.
+        rows: The source and the ``common`` columns, then the array ``further_values`` and its part of the
+            header line, ``further_header``.
     """
-    spark, leading = rows.sparkSession, [*SOURCE_KEY, *common]
-    rows.write.partitionBy("layout").parquet(f"{scratch}/rows")
-    stored = spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
-
-    def write(layout: int, further: Mapping[str, str]) -> None:
-        values = stored.where(f"layout = {layout}").selectExpr(*leading, *further.values())
-        csv_folders.write_sources(values.toDF(*leading, *further), path, chunk_size)
-
-    concurrently(spark, *(partial(write, *layout) for layout in layouts.items()))
-    return stored
-
-
-def read_sources(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read all folders in one scan: the common columns of ``schema``, and a map ``own`` of all others.
+    csv_folders.check_chunk_size(chunk_size)
+    spark, types = rows.sparkSession, dict(rows.dtypes)
+    path = qualify(spark, path)
+    parent, name = posixpath.split(path)
+    fields = [csv_text.as_field(quoted(column), types[column]) for column in common]
+    line = f"concat(concat_ws(',', {', '.join(fields)}), {csv_text.as_further_fields('further_values')}, '\\n')"
+    lines = rows.selectExpr(*SOURCE_KEY, "further_header", f"{line} AS line").fillna("", SOURCE_KEY)
+    with scratch_folder(spark, f"_{name}.new", parent) as drafts:
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task, written = uuid.uuid4().hex, []
+            for (system, source, further, _), pieces in groupby(_pieces(batches, chunk_size), itemgetter(0)):
+                location, n_rows = f"{drafts}/{task}/part-{len(written):05d}-{task}.csv", 0
+                with storage.create_file(location) as output:
+                    output.write(f"{','.join(common)}{further}\n".encode())
+                    for _, piece in pieces:
+                        (text,) = pc.binary_join(pa.ListArray.from_arrays([0, len(piece)], piece), "")
+                        output.write(text.as_buffer())
+                        n_rows += len(piece)
+                written.append({"system_tag": system, "source_id": source, "location": location, "n_rows": n_rows})
+            if written:
+                yield pa.RecordBatch.from_pylist(written)
+
+        columns = "system_tag string, source_id string, location string, n_rows bigint"
+        files = materialize(lines.sortWithinPartitions(*SOURCE_KEY).mapInArrow(write, columns))
+        return _put_in_place(files, path, f"{parent}/_{name}.replaced/{uuid.uuid4().hex[:12]}")
+
+
+def read_sources(spark: SparkSession, path: str, schema: StructType, *, with_own: bool = True) -> DataFrame:
+    """Read all folders in one pass: the common columns of ``schema``, and a map ``own`` of all others.
 
     The map has a key for each further column in the header of the row's file.
     """
-    return _read(spark, path, schema, _own_names(spark, path, schema))
+    return _read(_files(spark, path), schema, with_own)
 
 
 def read_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read all folders as one table with every column of any of them, null where a source lacks it."""
-    headers = _own_names(spark, path, schema)
-    names = sorted(row[0] for row in headers.selectExpr("explode(names)").distinct().collect())
-    own = [f"own[{literal(name)}]" for name in names]
-    return _read(spark, path, schema, headers).selectExpr(*map(quoted, schema.names), *own).toDF(*schema.names, *names)
-
-
-def _own_names(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The ``names`` beyond the common ones in each file's header, which executors read."""
-    files = file_tree.list_files(spark, path).where("path RLIKE '^system_tag=[^/]*/[^/]*/[^._][^/]*$'")
-    names = f"filter({csv_text.header_names('header')}, (name, i) -> i >= {len(schema) - len(SOURCE_KEY)})"
+    files = _files(spark, path)
+    further = f"filter({csv_text.header_names('header')}, (name, i) -> i >= {len(schema) - len(SOURCE_KEY)})"
     headers = text_lines.with_headers(files.select("location"))
-    return measured(headers.selectExpr(f"{text_lines.uri_of('location')} AS _uri", f"{names} AS names"))
+    names = sorted(row[0] for row in headers.selectExpr(f"explode({further})").distinct().collect())
+    own = [f"own[{literal(name)}]" for name in names]
+    return _read(files, schema, True).selectExpr(*map(quoted, schema.names), *own).toDF(*schema.names, *names)
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], chunk_size: int | None) -> Iterator[tuple[tuple, pa.Array]]:
+    """Cut sorted lines where a file ends; each piece comes with its source, header and file number."""
+    current, n_rows, most = None, 0, chunk_size or 1 << 62
+    for batch in batches:
+        ends = {end for key in SOURCE_KEY for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
+        start = 0
+        for end in sorted(ends):
+            source = tuple(batch[name][start].as_py() for name in (*SOURCE_KEY, "further_header"))
+            if source != current:
+                current, n_rows = source, 0
+            while start < end:
+                length = min(end - start, most - n_rows % most)
+                yield (*source, n_rows // most), batch["line"].slice(start, length)
+                start, n_rows = start + length, n_rows + length
+
+
+def _put_in_place(files: DataFrame, path: str, replaced: str) -> DataFrame:
+    """Swap each source's new files for its old ones. A task can be repeated from any point."""
+
+    def swap(system: str, source: str, drafts: list[str]) -> Iterator[tuple]:
+        folder = csv_folders.folder_of(system, source)
+        new = {posixpath.basename(draft): draft for draft in drafts}
+        present = {name for name, _ in storage.list_folder(f"{path}/{folder}")}
+        for name in present - new.keys():
+            storage.move_file(f"{path}/{folder}/{name}", f"{replaced}/{folder}/{name}")
+        for name in new.keys() - present:
+            storage.move_file(new[name], f"{path}/{folder}/{name}")
+        yield (len(new),)
+
+    sources = (
+        files.repartition(files.sparkSession.sparkContext.defaultParallelism, *SOURCE_KEY)
+        .groupBy(*SOURCE_KEY)
+        .agg(*exprs("collect_list(location) AS drafts", "sum(n_rows) AS n_rows"))
+    )
+    return materialize(expand_rows(sources, swap, [*SOURCE_KEY, "drafts"], [*SOURCE_KEY, "n_rows"], "n_files int"))
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files that are there now, with their source, as executors list them."""
+    files = file_tree.list_files(spark, path).where("path RLIKE '^system_tag=[^/]*/source_id=[^/]*/[^._][^/]*$'")
+    return materialize(files.selectExpr(*csv_folders.source_of("path"), "location", "n_bytes"))
+
+
+def _read(files: DataFrame, schema: StructType, with_own: bool) -> DataFrame:
+    common = to_arrow_schema(schema).types[len(SOURCE_KEY) :]
+    if with_own:
+        schema = StructType([*schema, StructField("own", MapType(StringType(), StringType()))])
+    names = schema.names
+
+    def records_in(file: dict) -> Iterator[pa.Table]:
+        with storage.open_file(file["location"]) as content:
+            own = next(csv.reader([content.readline().decode()]))[len(common) :]
+            types = common + [pa.string()] * len(own) if with_own else common
+            for block in _blocks(content):
+                table = _parse(block, types)
+                source = [pa.repeat(pa.scalar(file[key], pa.string()), len(table)) for key in SOURCE_KEY]
+                further = [_as_map(own, table.columns[len(common) :], len(table))] if with_own else []
+                yield pa.Table.from_arrays([*source, *table.columns[: len(common)], *further], names)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_bytes = [], 0
+        for table in (table for batch in batches for file in batch.to_pylist() for table in records_in(file)):
+            held.append(table)
+            n_bytes += table.get_total_buffer_size()
+            if n_bytes >= _BLOCK_BYTES:
+                yield from pa.concat_tables(held).combine_chunks().to_batches()
+                held, n_bytes = [], 0
+        if held:
+            yield from pa.concat_tables(held).combine_chunks().to_batches()
+
+    return files.repartition(task_count(files)).mapInArrow(read, schema)
+
+
+def _blocks(file: IO[bytes]) -> Iterator[bytes]:
+    """The rest of a written file in blocks that end with a record, never inside quotes."""
+    while block := file.read(_BLOCK_BYTES) + file.readline():
+        parts, n_quotes = [block], block.count(b'"')
+        while n_quotes % 2 and (line := file.readline()):
+            parts.append(line)
+            n_quotes += line.count(b'"')
+        yield b"".join(parts)
+
+
+def _parse(block: bytes, types: Sequence[pa.DataType]) -> pa.Table:
+    """The leading columns of a block, one for each of ``types``."""
+    columns = {f"f{i}": kind for i, kind in enumerate(types)}
+    # The empty line keeps the start of the first value from being taken for a byte-order mark.
+    return arrow_csv.read_csv(
+        pa.BufferReader(b"\n" + block),
+        arrow_csv.ReadOptions(use_threads=False, block_size=len(block) + 2, autogenerate_column_names=True),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(
+            column_types=columns, include_columns=list(columns), null_values=[""], strings_can_be_null=True
+        ),
+    )
 
 
-def _read(spark: SparkSession, path: str, schema: StructType, headers: DataFrame) -> DataFrame:
-    slots = [f"_own_{i}" for i in range(headers.selectExpr("coalesce(max(size(names)), 0)").first()[0])]
-    widest = StructType([*schema, *(StructField(slot, StringType()) for slot in slots)])
-    rows = csv_folders.read_sources(spark, path, widest, more_columns=True, with_uri=True)
-    values = f"slice(CAST(array({', '.join(slots)}) AS ARRAY<STRING>), 1, size(names))"
-    return rows.join(headers, "_uri", "left").selectExpr(
-        *map(quoted, schema.names), f"map_from_arrays(names, {values}) AS own"
-    )
+def _as_map(names: Sequence[str], columns: Sequence[pa.ChunkedArray], n_rows: int) -> pa.MapArray:
+    row, column = np.indices((n_rows, len(names))).reshape(2, -1)
+    values = pa.chunked_array([chunk for cells in columns for chunk in cells.chunks], pa.string()).combine_chunks()
+    offsets = np.arange(n_rows + 1, dtype=np.int32) * len(names)
+    keys = pa.array(names, pa.string()).take(column)
+    return pa.MapArray.from_arrays(offsets, keys, values.take(column * n_rows + row))

@@ -7,6 +7,7 @@
     <root>/refused/       archives that could not be ingested, and why
     <root>/quarantine/    records with too many fields
     <root>/pending/       wanted URLs that have not landed, one table per system
+    <root>/_trips.replaced/   the earlier files of sources that were written again
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from spokeline.functions.sql import exprs
 from spokeline.operators.holidays import HOLIDAY_COLUMN_TYPES
 from spokeline.operators.timestamps import feature_types
 from spokeline.settings import SOURCE_KEY
-from spokeline.sinks import csv_folders, own_columns
+from spokeline.sinks import own_columns
 from spokeline.sinks.parquet_tables import ParquetTable
 from spokeline.sinks.published import publish_changes, read_published
 from spokeline.sources.storage import safe_name
@@ -61,7 +62,7 @@ class TripStore:
 
     def trips(self) -> DataFrame:
         """All enriched trips, in the columns that every file has."""
-        return csv_folders.read_sources(self.spark, self.trips_path, _schema(OUTPUT_COLUMN_TYPES), more_columns=True)
+        return own_columns.read_sources(self.spark, self.trips_path, _schema(OUTPUT_COLUMN_TYPES), with_own=False)
 
     def all_columns(self) -> DataFrame:
         """All enriched trips with every publisher's columns too, as text and matched by name."""

@@ -73,6 +73,14 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
         filesystem.move(draft, path)
 
 
+def move_file(origin: str, destination: str) -> None:
+    """Give a file another place on the same storage."""
+    filesystem, path = _resolve(destination)
+    if filesystem.type_name not in _OBJECT_STORES:
+        filesystem.create_dir(path.rpartition("/")[0], recursive=True)
+    filesystem.move(_resolve(origin)[1], path)
+
+
 def create_folder(location: str) -> None:
     """Make sure that a folder exists."""
     filesystem, path = _resolve(location)
