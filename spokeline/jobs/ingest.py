@@ -2,17 +2,18 @@
 
 A run works through its backlog in waves of whole sources. A wave first writes the folders of its sources,
 replacing whatever a stopped run left there, and only then enters them in the ledger. Running again after a
-failure at any point therefore loses and doubles nothing and repeats at most one wave. A run with nothing
-new changes nothing.
+failure at any point therefore loses and doubles nothing and repeats only the waves under way. A run with
+nothing new changes nothing.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ from spokeline.functions.sql import exprs, literal
 from spokeline.jobs.unpacked import Recipe, enriched_rows, layout_headers, with_layouts, write_enriched
 from spokeline.operators import validation
 from spokeline.operators.discovery import unfinished, with_source_identity
-from spokeline.plans.concurrency import concurrently
+from spokeline.plans.concurrency import concurrently, overlapping
 from spokeline.plans.file_tasks import byte_ranges, expand_rows
 from spokeline.plans.workspace import materialize, scratch_folder
 from spokeline.settings import SOURCE_KEY
@@ -41,12 +42,15 @@ class Ingest:
     Attributes:
         wave_bytes, wave_archives: About the most that one wave takes on. They bound the staging space and
             the lists of files, and do not change the output.
+        waves_at_once: The most waves under way, so that the small steps of one do not leave the cluster idle.
+            Together they stay within ``wave_bytes``.
     """
 
     store: TripStore
     recipe: Recipe
     wave_bytes: int = 64 << 30
     wave_archives: int = 5000
+    waves_at_once: int = 4
 
     def run(self, archives: DataFrame, *, record: bool = True) -> DataFrame:
         """Ingest each source that the ledger lacks, from its earliest landed valid archive.
@@ -58,18 +62,22 @@ class Ingest:
             record: If false, do everything but enter the sources in the ledger.
         """
         new = unfinished(with_source_identity(archives), self.store.ledger.read())
-        outcomes = []
+        recording = threading.Lock()
+
+        def ingest(wave: DataFrame) -> DataFrame:
+            with self._examined(wave) as (outcome, members):
+                outcome = self._write_chosen(outcome, members)
+            if record:
+                with recording:
+                    self.store.record(outcome)
+            return outcome
+
         with scratch_folder(self.store.spark, "landing") as landing:
             if "content" in new.columns:
                 new = with_source_identity(land_table(new, landing, only=urls.is_supported("ext")))
             else:
                 new = materialize(new)
-            for wave in self._waves(new):
-                with self._examined(wave) as (outcome, members):
-                    outcomes.append(self._write_chosen(outcome, members))
-                if record:
-                    self.store.record(outcomes[-1])
-        return reduce(DataFrame.unionByName, outcomes)
+            return self._in_waves(new, ingest)
 
     def replace_republished(self, manifest: DataFrame) -> DataFrame:
         """Rewrite each finished source whose latest valid archive differs from the one it came from.
@@ -85,15 +93,24 @@ class Ingest:
             .where("struct(landed_at, archive_id) > used")
             .selectExpr("* EXCEPT (used)", "used.archive_id AS used_archive_id")
         )
-        outcomes = [self._replace(wave, manifest) for wave in self._waves(materialize(later))]
-        return reduce(DataFrame.unionByName, outcomes)
+        recording = threading.Lock()
+
+        def replace(wave: DataFrame) -> DataFrame:
+            outcome = self._replace(wave, manifest)
+            with recording:
+                self.store.record(outcome)
+            return outcome
+
+        return self._in_waves(materialize(later), replace)
 
-    def _waves(self, archives: DataFrame) -> list[DataFrame]:
-        """Deal the sources of materialized ``archives`` into waves; there is at least one."""
+    def _in_waves(self, archives: DataFrame, handle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Deal the sources of materialized ``archives`` into at least one wave, and unite their outcomes."""
         needed = f"greatest(sum(n_bytes) / {self.wave_bytes}, count(*) / {self.wave_archives})"
-        n_waves = archives.selectExpr(f"greatest(least(ceil({needed}), count(*)), 1)").first()[0]
+        n_waves, n_bytes = archives.selectExpr(f"greatest(least(ceil({needed}), count(*)), 1)", "sum(n_bytes)").first()
+        at_once = max(1, min(self.waves_at_once, self.wave_bytes * n_waves // (n_bytes or 1)))
         wave = f"pmod(xxhash64({', '.join(SOURCE_KEY)}), {n_waves})"
-        return [archives.where(f"{wave} = {number}") for number in range(n_waves)]
+        waves = (partial(handle, archives.where(f"{wave} = {number}")) for number in range(n_waves))
+        return reduce(DataFrame.unionByName, overlapping(self.store.spark, waves, at_once))
 
     def _replace(self, later: DataFrame, manifest: DataFrame) -> DataFrame:
         with self._examined(later, latest=True) as (latest, members):
@@ -108,7 +125,6 @@ class Ingest:
             outcome = self._write_chosen(outcome, members)
         # A source that no longer has any record has not replaced its earlier files yet.
         csv_folders.blank_sources(outcome.where("n_rows = 0"), self.store.trips_path, list(FILE_COLUMN_TYPES))
-        self.store.record(outcome)
         return outcome
 
     def _examined(
@@ -123,22 +139,23 @@ class Ingest:
             self.store.report_refused(outcome)
             return outcome.selectExpr("*", "BIGINT(NULL) AS n_rows", run_id)
         files = members.where(trip_files.HAS_ROLE).join(chosen, "archive_id")
-        files = text_lines.inspect(materialize(with_layouts(files, self.recipe)))
 
-        def write_trips() -> DataFrame:
+        def write_trips(files: DataFrame) -> DataFrame:
             rows, headers = concurrently(
                 self.store.spark, lambda: enriched_rows(files, self.recipe), lambda: layout_headers(files)
             )
-            counted = outcome.join(write_enriched(rows, headers, self.recipe, self.store.trips_path), SOURCE_KEY, "left")
+            counts = write_enriched(rows, headers, self.recipe, self.store.trips_path)
             n_rows = "IF(chosen, coalesce(n_rows, 0), NULL) AS n_rows"
-            return materialize(counted.selectExpr(*outcome.columns, n_rows, run_id))
-
-        written, *_ = concurrently(
-            self.store.spark,
-            write_trips,
-            lambda: self.store.quarantine.append(trip_files.rejected_lines(files).selectExpr("*", run_id)),
-            lambda: self.store.report_refused(outcome),
-        )
+            return materialize(outcome.join(counts, SOURCE_KEY, "left").selectExpr(*outcome.columns, n_rows, run_id))
+
+        with scratch_folder(self.store.spark, "bundles") as scratch:
+            files = text_lines.inspect(materialize(with_layouts(files, self.recipe)), scratch)
+            written, *_ = concurrently(
+                self.store.spark,
+                lambda: write_trips(files),
+                lambda: self.store.report_rejected(trip_files.rejected_lines(files).selectExpr("*", run_id)),
+                lambda: self.store.report_refused(outcome),
+            )
         return written
 
 

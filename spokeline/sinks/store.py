@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,6 +57,8 @@ class TripStore:
         self.ledger = self._table("ledger", f"{_ARCHIVE}, n_rows bigint, run_id string, done_at timestamp_ntz")
         self.refused = self._table("refused", f"{_ARCHIVE}, status string, detail string")
         self.quarantine = self._table("quarantine", "file_path string, record string, run_id string")
+        # The waves of a run overlap, and a table takes one writer at a time.
+        self._refusing, self._quarantining = threading.Lock(), threading.Lock()
 
     def pending(self, system_tag: str) -> DataFrame:
         """The wanted URLs of a system that had not landed when it last ran."""
@@ -85,7 +89,13 @@ class TripStore:
     def report_refused(self, outcome: DataFrame) -> None:
         """Note the refused archives of a run, each once however often it is tried."""
         refused = outcome.where("status != 'ok'")
-        self.refused.append_if_any(refused.join(self.refused.read(), ["archive_id", "status"], "left_anti"))
+        with self._refusing:
+            self.refused.append_if_any(refused.join(self.refused.read(), ["archive_id", "status"], "left_anti"))
+
+    def report_rejected(self, lines: DataFrame) -> None:
+        """Add the lines that a run could not read to the quarantine."""
+        with self._quarantining:
+            self.quarantine.append(lines)
 
     def report_pending(self, system_tag: str, links: DataFrame) -> None:
         """Note which of a system's wanted links are still to be fetched, if that has changed."""

@@ -4,6 +4,9 @@ That source tells a line's file but not its place in it. For nearly all files th
 is the one line that equals it, and every other line is a record. :func:`inspect` finds the few files in
 which order matters, because the header recurs or a quoted field runs over a line end. Only the lines of
 those are sorted.
+
+Spark also lists each path by a task of its own and keeps them all in the application. Where small files are
+many, executors therefore first join them into a few bundles, in which each line begins with its file's key.
 """
 
 from __future__ import annotations
@@ -12,21 +15,27 @@ import codecs
 import re
 import shutil
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from typing import IO
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.functions import csv_text
 from spokeline.functions.sql import exprs, literal
-from spokeline.plans.file_tasks import expand_rows
+from spokeline.plans.columns import with_computed
+from spokeline.plans.file_tasks import expand_rows, task_count
 from spokeline.plans.joins import strategy_for_bytes
 from spokeline.plans.workspace import lasting_folder, materialize
 from spokeline.sources import storage
 
-# Names that Spark's file sources skip, decompress or cannot parse.
-_UNREADABLE_NAME = re.compile(r"\A[._]|:|\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\Z", re.IGNORECASE)
+# Files up to this size are bundled, if there are more of them than Spark lists without a job.
+_SMALL_FILE_BYTES, _FEW_FILES = 4 << 20, 32
+# Names that Spark's file sources skip, decompress or cannot parse, and those of bundles.
+_UNREADABLE_NAME = re.compile(
+    r"\A[._]|:|\.(_COPYING_|bundle|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\Z", re.IGNORECASE
+)
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 # Characters that are percent-encoded in a scan's ``_metadata.file_path``.
 _ENCODED = r"""\p{Cc}\p{Z}"#%<>?\[\\\]^`{|}"""
@@ -77,13 +86,17 @@ def with_headers(files: DataFrame) -> DataFrame:
     return expand_rows(files, look, ["location"], others, "location string, header string")
 
 
-def inspect(files: DataFrame) -> DataFrame:
+def inspect(files: DataFrame, scratch: str | None = None) -> DataFrame:
     """Scan files with a ``header`` and ``column_names`` once, and note what later reads must know.
 
     Adds ``needs_order``, and ``has_rejects`` where some line may belong in a quarantine.
+
+    Args:
+        scratch: A folder for bundles that outlasts those reads; by default one that lasts for the application.
     """
+    files = _bundled(files, scratch)
     lines = _lines(files, {"_width": "size(column_names)"}, order_matters="false")
-    findings = lines.groupBy("_uri").agg(
+    findings = lines.groupBy("_key").agg(
         *exprs(
             f"count_if(is_header) != 1 OR bool_or({csv_text.opens_quotes('line')}) AS needs_order",
             f"bool_or({csv_text.has_more_fields('line', '_width')}) AS is_overlong",
@@ -91,9 +104,7 @@ def inspect(files: DataFrame) -> DataFrame:
     )
     unseen = "IF(header IS NULL, false, raise_error(concat('Spark found no line in ', location)))"
     return materialize(
-        files.selectExpr("*", f"{uri_of('location')} AS _uri")
-        .join(findings, "_uri", "left")
-        .selectExpr(
+        files.join(findings, "_key", "left").selectExpr(
             *files.columns,
             f"coalesce(needs_order, {unseen}) AS needs_order",
             "(needs_order OR is_overlong) IS TRUE AS has_rejects",
@@ -106,41 +117,74 @@ def read_lines(files: DataFrame, carried: Mapping[str, str]) -> DataFrame:
 
     ``is_broken`` marks the lines of a quoted field that is not closed on the line where it opens.
     """
-    return _lines(files, carried, "needs_order").where("NOT is_header").drop("_uri", "is_header")
+    return _lines(files, carried, "needs_order").where("NOT is_header").drop("_key", "is_header")
+
+
+def _bundled(files: DataFrame, scratch: str | None) -> DataFrame:
+    """Add the ``_key`` by which a scan knows each file's lines, and the file ``_scanned`` for them."""
+    in_place = files.selectExpr("*", f"{uri_of('location')} AS _key", "location AS _scanned")
+    is_small = f"(header IS NOT NULL AND n_bytes <= {_SMALL_FILE_BYTES}) IS TRUE"
+    small = files.where(is_small)
+    if small.count() <= _FEW_FILES:
+        return in_place
+    folder = scratch or lasting_folder(files.sparkSession, "bundles")
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            target = f"{folder}/{uuid.uuid4().hex}.bundle"
+            with storage.create_file(target) as output:
+                for key, location in zip(batch["_key"].to_pylist(), batch["location"].to_pylist()):
+                    with storage.open_file(location) as file:
+                        text = "\n" + file.read().decode("utf-8-sig", errors="replace")
+                    output.write(text.replace("\n", f"\n{key} ").encode())
+            yield batch.append_column("_scanned", pa.repeat(target, len(batch)))
+
+    # The files of a folder stay together, so that few tasks hold the rows of a source.
+    neighbours = small.repartitionByRange(task_count(small), "location").sortWithinPartitions("location")
+    keyed = neighbours.selectExpr("*", "hex(monotonically_increasing_id()) AS _key")
+    return materialize(keyed.mapInArrow(bundle, in_place.schema)).union(in_place.where(f"NOT ({is_small})"))
 
 
 def _lines(files: DataFrame, carried: Mapping[str, str], order_matters: str) -> DataFrame:
     """Like any file source, the scan keeps its list of paths in the application; no line passes there."""
     files = files.where("header IS NOT NULL")
-    columns = [f"{uri_of('location')} AS _uri", "header AS _header"]
-    columns += [f"{sql} AS {name}" for name, sql in carried.items()]
+    columns = ["_key", "header AS _header", *(f"{sql} AS {name}" for name, sql in carried.items())]
     size = f"{_BYTES_PER_CHARACTER} * octet_length(to_json(struct({', '.join(columns)})))"
-    listed = files.selectExpr("location", order_matters, size).collect()
-    per_file = files.selectExpr(*columns).hint(strategy_for_bytes(files.sparkSession, sum(row[2] for row in listed)))
+    sizes = files.selectExpr("_scanned", f"{order_matters} AS in_order", f"{size} AS n_bytes")
+    listed = sizes.groupBy("_scanned", "in_order").sum("n_bytes").collect()
     parts = []
     for in_order in sorted({row[1] for row in listed}) or [False]:
-        paths = sorted({_GLOB_CHARACTER.sub(r"\\\g<0>", row[0]) for row in listed if row[1] == in_order})
-        lines = files.sparkSession.read.text(paths, lineSep="\n").where(r"value NOT IN ('', '\r')")
-        lines = lines.selectExpr(
-            "_metadata.file_path AS _uri",
-            "_metadata.file_block_start AS _split_start",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-        )
+        scanned = {path: n_bytes for path, ordered, n_bytes in listed if ordered == in_order}
+        per_file = files.where(f"{order_matters} = {in_order}").selectExpr(*columns)
+        lines = _scan(files.sparkSession, sorted(scanned))
         marks = _marks_by_order() if in_order else ["line = _header", "false"]
         if in_order:
             lines = lines.selectExpr("*", "monotonically_increasing_id() AS _place")
         parts.append(
-            lines.join(per_file, "_uri")
-            .selectExpr(*carried, "_uri", "line", *marks)
-            .toDF(*carried, "_uri", "line", "is_header", "is_broken")
+            lines.join(per_file.hint(strategy_for_bytes(files.sparkSession, sum(scanned.values()))), "_key")
+            .selectExpr(*carried, "_key", "line", *marks)
+            .toDF(*carried, "_key", "line", "is_header", "is_broken")
         )
     return reduce(DataFrame.union, parts)
 
 
+def _scan(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """Each non-empty ``line`` of files and bundles, with its file's ``_key``."""
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", location) for location in locations]
+    in_bundle = "endswith(_metadata.file_name, '.bundle')"
+    texts = spark.read.text(paths, lineSep="\n").selectExpr(
+        f"IF({in_bundle}, substring_index(value, ' ', 1), _metadata.file_path) AS _key",
+        "_metadata.file_block_start AS _split_start",
+        f"IF({in_bundle}, substring(value, instr(value, ' ') + 1), value) AS text",
+    )
+    lines = with_computed(texts, line=r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    return lines.where("line != ''").drop("text")
+
+
 def _marks_by_order() -> list[str]:
     """SQL for whether a line is the header, and whether it lies from an opening quote to its closing one."""
-    forward = "PARTITION BY _uri ORDER BY _split_start, _place"
-    backward = "PARTITION BY _uri ORDER BY _split_start DESC, _place DESC"
+    forward = "PARTITION BY _key ORDER BY _split_start, _place"
+    backward = "PARTITION BY _key ORDER BY _split_start DESC, _place DESC"
     odd, opens = csv_text.has_odd_quotes("line"), csv_text.opens_quotes("line")
     was_opened = f"lag(IF({odd}, {opens}, NULL)) IGNORE NULLS OVER ({forward})"
     gets_closed = f"last(IF({odd}, {csv_text.closes_quotes('line')}, NULL), true) OVER ({backward})"
