@@ -64,9 +64,9 @@ class Ingest:
         new = unfinished(with_source_identity(archives), self.store.ledger.read())
         recording = threading.Lock()
 
-        def ingest(wave: DataFrame) -> DataFrame:
+        def ingest(wave: DataFrame, n_waves: int) -> DataFrame:
             with self._examined(wave) as (outcome, members):
-                outcome = self._write_chosen(outcome, members)
+                outcome = self._write_chosen(outcome, members, n_waves)
             if record:
                 with recording:
                     self.store.record(outcome)
@@ -95,24 +95,24 @@ class Ingest:
         )
         recording = threading.Lock()
 
-        def replace(wave: DataFrame) -> DataFrame:
-            outcome = self._replace(wave, manifest)
+        def replace(wave: DataFrame, n_waves: int) -> DataFrame:
+            outcome = self._replace(wave, manifest, n_waves)
             with recording:
                 self.store.record(outcome)
             return outcome
 
         return self._in_waves(materialize(later), replace)
 
-    def _in_waves(self, archives: DataFrame, handle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _in_waves(self, archives: DataFrame, handle: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
         """Deal the sources of materialized ``archives`` into at least one wave, and unite their outcomes."""
         needed = f"greatest(sum(n_bytes) / {self.wave_bytes}, count(*) / {self.wave_archives})"
         n_waves, n_bytes = archives.selectExpr(f"greatest(least(ceil({needed}), count(*)), 1)", "sum(n_bytes)").first()
         at_once = max(1, min(self.waves_at_once, self.wave_bytes * n_waves // (n_bytes or 1)))
         wave = f"pmod(xxhash64({', '.join(SOURCE_KEY)}), {n_waves})"
-        waves = (partial(handle, archives.where(f"{wave} = {number}")) for number in range(n_waves))
+        waves = (partial(handle, archives.where(f"{wave} = {number}"), n_waves) for number in range(n_waves))
         return reduce(DataFrame.unionByName, overlapping(self.store.spark, waves, at_once))
 
-    def _replace(self, later: DataFrame, manifest: DataFrame) -> DataFrame:
+    def _replace(self, later: DataFrame, manifest: DataFrame, n_waves: int) -> DataFrame:
         with self._examined(later, latest=True) as (latest, members):
             unchanged = _same_content(latest.where("chosen"), manifest)
             outcome = materialize(
@@ -122,7 +122,7 @@ class Ingest:
                     "chosen AND unchanged IS NULL AS chosen",
                 )
             )
-            outcome = self._write_chosen(outcome, members)
+            outcome = self._write_chosen(outcome, members, n_waves)
         # A source that no longer has any record has not replaced its earlier files yet.
         csv_folders.blank_sources(outcome.where("n_rows = 0"), self.store.trips_path, list(FILE_COLUMN_TYPES))
         return outcome
@@ -132,7 +132,7 @@ class Ingest:
     ) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
         return validation.chosen_and_unpacked(archives, self.recipe.systems, self.recipe.aliases, latest=latest)
 
-    def _write_chosen(self, outcome: DataFrame, members: DataFrame) -> DataFrame:
+    def _write_chosen(self, outcome: DataFrame, members: DataFrame, n_waves: int) -> DataFrame:
         run_id = f"{literal(uuid.uuid4().hex)} AS run_id"
         chosen = outcome.where("chosen").select("archive_id", "landed_at")
         if chosen.isEmpty():
@@ -142,7 +142,9 @@ class Ingest:
 
         def write_trips(files: DataFrame) -> DataFrame:
             rows, headers = concurrently(
-                self.store.spark, lambda: enriched_rows(files, self.recipe), lambda: layout_headers(files)
+                self.store.spark,
+                lambda: enriched_rows(files, self.recipe, n_waves=n_waves),
+                lambda: layout_headers(files),
             )
             counts = write_enriched(rows, headers, self.recipe, self.store.trips_path)
             n_rows = "IF(chosen, coalesce(n_rows, 0), NULL) AS n_rows"

@@ -6,6 +6,7 @@ import pytest
 
 from spokeline.jobs.ingest import Ingest
 from spokeline.jobs.unpacked import Recipe
+from spokeline.plans import joins
 from spokeline.queries import files, ingestion
 from spokeline.sinks.store import TripStore
 from spokeline.sources import text_lines
@@ -54,3 +55,20 @@ def test_waves_overlap_and_lose_no_entry(spark, in_waves, monkeypatch):
     monkeypatch.setattr(store, "report_refused", lambda _: both_under_way.wait())
     in_waves.run(frame(spark, "archives", ARCHIVES[:20]))
     assert store.ledger.read().count() == store.quarantined().count() == 20
+
+
+@pytest.mark.parametrize(("n_archives", "shuffled"), [(10, False), (40, True)])
+def test_the_waves_of_a_run_share_the_broadcast_limit(spark, in_waves, configure, monkeypatch, n_archives, shuffled):
+    # Each list takes about 10 kB, so those of one wave fit and those of four waves do not.
+    configure({joins.BROADCAST_LIMIT_SETTING: 250_000})
+    archive = zipped({"od_1.csv": CODED, "stations.csv": f"code,name\n1,{'x' * 10_000}\n"})
+    strategies, enrich = set(), Recipe.enrich
+
+    def note_strategy(recipe, trips, stations, strategy):
+        strategies.add(strategy)
+        return enrich(recipe, trips, stations, strategy)
+
+    monkeypatch.setattr(Recipe, "enrich", note_strategy)
+    in_waves.run(frame(spark, "archives", [(*row[:-1], archive) for row in ARCHIVES[:n_archives]]))
+    assert (joins.SORT_MERGE in strategies) == shuffled
+    assert in_waves.store.trips().count() == 3 * n_archives
