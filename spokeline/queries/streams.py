@@ -38,7 +38,7 @@ def stream_csv_files(spark: SparkSession, data_dir: str, *, output_dir: str | No
     folder = output_dir or new_folder(spark, "csv-stream")
     with scratch_folder(spark, "sources") as root:
         storage.create_folder(root)
-        tree = sources.watch_tree(spark, root, folder)
+        tree = sources.watch_tree(spark, root, folder, while_running=False)
         job = sources.enrich_csv_files(tree._replace(files=file_tree.with_exported_names(tree.files)), recipe, folder)
         for delivery in deliveries(files, "landed_at"):
             file_tree.export_sources(delivery, root)

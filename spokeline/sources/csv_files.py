@@ -24,13 +24,13 @@ _BLOCK_CHARACTERS = 1 << 20
 _HEADER_LINE = r"\A\uFEFF?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
-def described(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def described(files: DataFrame, aliases: Mapping[str, str], scratch: str | None = None) -> DataFrame:
     """Add each file's ``header`` line, null for an empty file, and its ``column_names``.
 
     The other functions of this module take the result, which is materialized for stored files.
     """
     if "body" not in files.columns:
-        return text_lines.inspect(materialize(with_column_names(text_lines.with_headers(files), aliases)))
+        return text_lines.inspect(materialize(with_column_names(text_lines.with_headers(files), aliases)), scratch)
     header = f"nullif(regexp_extract(body, {literal(_HEADER_LINE)}, 1), '')"
     return with_column_names(with_computed(files, header=header), aliases)
 

@@ -41,7 +41,11 @@ GIVES_STATIONS = f"(is_station AND {STATION_HEADER_FAULT} IS NULL)"
 
 
 def describe(
-    files: DataFrame, systems: Sequence[System], aliases: Mapping[str, str], roles: Sequence[str] = ROLES
+    files: DataFrame,
+    systems: Sequence[System],
+    aliases: Mapping[str, str],
+    roles: Sequence[str] = ROLES,
+    scratch: str | None = None,
 ) -> DataFrame:
     """The trip and station files among ``files``, with their roles, header and column names.
 
@@ -49,10 +53,11 @@ def describe(
 
     Args:
         roles: Those that the job has a use for; no file has any other.
+        scratch: See :func:`spokeline.sources.text_lines.inspect`.
     """
     unwanted = {role: F.lit(False) for role in ROLES if role not in roles}
     with_roles = file_tree.with_roles(file_tree.without_junk(files), systems).withColumns(unwanted)
-    return csv_files.described(with_roles.where(HAS_ROLE), aliases)
+    return csv_files.described(with_roles.where(HAS_ROLE), aliases, scratch)
 
 
 def names_beyond(known: Sequence[str]) -> str:

@@ -6,18 +6,20 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spokeline.jobs.ingest import Ingest
 from spokeline.jobs.unpacked import Recipe
 from spokeline.operators.discovery import new_sources, unfinished
 from spokeline.plans.concurrency import concurrently
-from spokeline.plans.workspace import materialize, qualify
+from spokeline.plans.workspace import materialize, qualify, scratch_folder
 from spokeline.settings import System, has_station_lists
 from spokeline.sinks.parquet_tables import ParquetTable, empty_frame
 from spokeline.sources import file_tree, storage, trip_files
 from spokeline.streaming.jobs import StreamJob, each_batch, put_batch, rows_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_SCHEMA = "location string, path string, n_bytes bigint"
 # The files that Spark's file sources do not report.
 _OVERLOOKED = "(n_bytes = 0 OR path RLIKE '(^|/)[._]|[.]_COPYING_(/|$)')"
 
@@ -55,29 +57,47 @@ class TreeWatch(NamedTuple):
     reconcile: Callable[[], None]
 
 
-def watch_tree(spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None) -> TreeWatch:
+def watch_tree(
+    spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None, *, while_running: bool = True
+) -> TreeWatch:
     """The files that appear in a folder tree of sources, as a stream of their names and sizes.
 
     Contents are not part of the stream, so a file can be of any size and is read by many tasks. Spark
     does not report files that are empty, or named or placed below a name with a leading dot or underscore.
     Reconciling lists the tree and notes new ones in ``<folder>/overlooked``, which the stream reads too.
+
+    Args:
+        while_running: Also notice files that appear after the stream has started. For that, Spark gathers the
+            whole listing in the application before each batch. A job that is only ever drained can do without;
+            reconciling then notes every new file, on executors. Keep one choice for the life of a ``folder``.
     """
     root = qualify(spark, root)
+    overlooked = ParquetTable(spark, qualify(spark, f"{folder}/overlooked"), StructType.fromDDL(_FILE_SCHEMA))
+    storage.create_folder(overlooked.path)
+
+    def reconcile() -> None:
+        listed = file_tree.list_files(spark, root).where(_OVERLOOKED if while_running else "true")
+        new = materialize(listed.join(overlooked.read(), "path", "left_anti").select(*overlooked.schema.names))
+        if not new.isEmpty():
+            new.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(overlooked.path, mode="append")
+
+    notes = spark.readStream.schema(overlooked.schema)
+    if files_per_batch:
+        notes = notes.option("maxFilesPerTrigger", 1)
+    files = notes.parquet(overlooked.path)
+    if while_running:
+        files = _noticed(spark, root, files_per_batch).union(files)
+    return TreeWatch(file_tree.with_tree_names(files), reconcile)
+
+
+def _noticed(spark: SparkSession, root: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     noticed = reader.load(root, schema=_BINARY_FILE_SCHEMA).selectExpr(
         "path AS location", f"substring(path, {len(root) + 2}) AS path", "length AS n_bytes"
     )
-    overlooked = ParquetTable(spark, qualify(spark, f"{folder}/overlooked"), noticed.schema)
-    storage.create_folder(overlooked.path)
-
-    def reconcile() -> None:
-        listed = file_tree.list_files(spark, root).where(_OVERLOOKED)
-        overlooked.append_if_any(materialize(listed.join(overlooked.read(), "path", "left_anti")))
-
-    noted = spark.readStream.schema(overlooked.schema).parquet(overlooked.path)
-    return TreeWatch(file_tree.with_tree_names(noticed.where(f"NOT {_OVERLOOKED}").union(noted)), reconcile)
+    return noticed.where(f"NOT {_OVERLOOKED}")
 
 
 def enrich_csv_files(tree: TreeWatch, recipe: Recipe, folder: str) -> StreamJob:
@@ -88,24 +108,24 @@ def enrich_csv_files(tree: TreeWatch, recipe: Recipe, folder: str) -> StreamJob:
     """
     files, spark = tree.files, tree.files.sparkSession
 
-    def describe(batch: DataFrame) -> DataFrame:
-        return trip_files.describe(batch, recipe.systems, recipe.aliases)
+    def describe(batch: DataFrame, scratch: str | None = None) -> DataFrame:
+        return trip_files.describe(batch, recipe.systems, recipe.aliases, scratch=scratch)
 
     def enriched(described: DataFrame) -> DataFrame:
         return recipe.enrich(trip_files.read_trips(described).drop("other_columns"), None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        described = describe(batch)
-
         def put(table: str, rows_of: Callable[[DataFrame], DataFrame]) -> Callable[[], None]:
             return lambda: put_batch(rows_of(described), batch_id, f"{folder}/{table}")
 
-        concurrently(
-            spark,
-            put("rows", enriched),
-            put("refused_files", trip_files.refused_files),
-            put("quarantine", trip_files.rejected_lines),
-        )
+        with scratch_folder(spark, "bundles") as scratch:
+            described = describe(batch, scratch)
+            concurrently(
+                spark,
+                put("rows", enriched),
+                put("refused_files", trip_files.refused_files),
+                put("quarantine", trip_files.rejected_lines),
+            )
 
     def read() -> DataFrame:
         return rows_table(enriched(describe(empty_frame(spark, files.schema))), folder).read()

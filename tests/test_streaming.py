@@ -13,6 +13,7 @@ from spokeline.streaming import jobs, sources, trips
 from spokeline.streaming.replay import deliveries
 from tests.support.compare import assert_rows, records
 from tests.support.tables import SYSTEMS, frame, read_table, trip
+from tests.support.work import jobs_and_most_tasks
 
 EARLY = trip("2019-06-03 08:00", "2019-06-03 08:10", "1", "2", bike_id=7)
 STRAY = trip("2099-01-01 08:00", None, "1", "2", bike_id=7)
@@ -91,6 +92,24 @@ def test_empty_and_hidden_files_reach_the_stream_once(spark, tmp_path):
     assert_rows(refused, [("empty.csv", "missing_column")])
 
 
+def test_a_drained_tree_is_listed_without_a_task_per_file(spark, tmp_path, configure):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": 32})
+    root, folder = tmp_path / "tree", str(tmp_path / "job")
+    recipe = Recipe(SYSTEMS, frame(spark, "holiday_dates", []))
+    many, hidden = [(str(n), "t.csv") for n in range(200)], [("0", "_late.csv")]
+    for delivery in (many, hidden):
+        for source, name in delivery:
+            (root / "birch" / source).mkdir(parents=True, exist_ok=True)
+            (root / "birch" / source / name).write_text("starttime,stoptime\n,\n")
+        tree = sources.watch_tree(spark, str(root), folder, while_running=False)
+        job = sources.enrich_csv_files(tree, recipe, folder)
+        job.writer.trigger(availableNow=True)
+        query = job.start()
+        query.awaitTermination()
+        assert jobs_and_most_tasks(spark, query.runId)[1] < len(many)
+    assert_rows(job.read().select("source_id", "file_path"), many + hidden)
+
+
 def test_deliveries_are_consecutive_and_keep_equal_times_together(spark):
     rows = [trip(landed_at=datetime(2020, 1, 1 + n // 2)) for n in range(12)]
     periods = deliveries(frame(spark, "trips", rows), "landed_at")
