@@ -72,3 +72,29 @@ def test_the_waves_of_a_run_share_the_broadcast_limit(spark, in_waves, configure
     in_waves.run(frame(spark, "archives", [(*row[:-1], archive) for row in ARCHIVES[:n_archives]]))
     assert (joins.SORT_MERGE in strategies) == shuffled
     assert in_waves.store.trips().count() == 3 * n_archives
+
+
+@pytest.fixture(scope="module")
+def backlog_dir(tmp_path_factory):
+    link_class = next(system.link_class for system in SYSTEMS if system.system_tag == "alder")
+    page = "".join(f'<a class="{link_class}" href="{url}">Download</a>' for _, _, url, _, _ in ARCHIVES)
+    members = [("od_1.csv", CODED), ("stations.csv", STATIONS_BY_PK)] * N_SOURCES
+    return write_tables(
+        tmp_path_factory.mktemp("backlog"),
+        archives=ARCHIVES,
+        irregular_archives=ARCHIVES,
+        listing_pages=[(1, "alder", LANDED, page)],
+        source_files=[(n, "alder", str(n // 2), LANDED, *member) for n, member in enumerate(members)],
+    )
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingestion.ingest_irregular_sources,
+    ],
+)
+def test_every_source_is_handled_without_a_task_per_file(spark, backlog_dir, query):
+    with scheduled(spark) as work:
+        assert query(spark, backlog_dir).select("source_id").distinct().count() == N_SOURCES
+    assert work.most_tasks < N_SOURCES

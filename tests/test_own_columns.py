@@ -31,7 +31,7 @@ def test_more_headers_take_no_more_jobs(spark, tmp_path):
 
 def test_any_name_and_value_is_read_back_and_suits_sparks_reader(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(own_columns, "_BLOCK_BYTES", 3)
-    texts = ["a,b", '5" nail', "two\nlines", "a\rb", " é\\ ", "﻿mark", "NA", None]
+    texts = ["a,b", '5" nail', "two\nlines", "a\rb", " é\\ ", "\ufeffmark", "NA", None]
     expected = [("a", source, text) for source in ("", "01", "Q1%20 +é", "a/b=c:[d]{e}^#") for text in texts]
     rows = inline_table(spark, [(*row, ',"x,y"', [row[2]]) for row in expected], NOTES)
     path, schema = str(tmp_path / "t"), rows.select(*COMMON).schema
