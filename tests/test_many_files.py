@@ -92,6 +92,7 @@ def backlog_dir(tmp_path_factory):
     "query",
     [
         ingestion.ingest_irregular_sources,
+        ingestion.replace_republished_sources,
     ],
 )
 def test_every_source_is_handled_without_a_task_per_file(spark, backlog_dir, query):
