@@ -7,7 +7,7 @@ import pytest
 from spokeline.jobs.ingest import Ingest
 from spokeline.jobs.unpacked import Recipe
 from spokeline.plans import joins
-from spokeline.queries import files, ingestion
+from spokeline.queries import files, ingestion, streams
 from spokeline.sinks.store import TripStore
 from spokeline.sources import text_lines
 from tests.support.awkward_tables import CODED, STATIONS_BY_PK
@@ -93,6 +93,7 @@ def backlog_dir(tmp_path_factory):
     [
         ingestion.ingest_irregular_sources,
         ingestion.replace_republished_sources,
+        streams.stream_ingest_archives,
     ],
 )
 def test_every_source_is_handled_without_a_task_per_file(spark, backlog_dir, query):
