@@ -98,6 +98,7 @@ def backlog_dir(tmp_path_factory):
         ingestion.run_configured_job,
         ingestion.ingest_selected_links,
         files.enrich_unpacked_files,
+        ingestion.ingest_station_system,
     ],
 )
 def test_every_source_is_handled_without_a_task_per_file(spark, backlog_dir, query):
