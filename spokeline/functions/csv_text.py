@@ -63,11 +63,15 @@ def field_values(line: str) -> str:
     """The values of a line, with null for the ``NULL_WORDS``, quoted or not.
 
     They are cleaned in one loop over the array. Cleaning each column by itself generates a method
-    too long for the JVM to compile, which is several times slower.
+    too long for the JVM to compile, which is several times slower. Spark interprets that loop, so
+    a line skips it if it has no quote and no field that begins like one of the null words.
     """
     spellings = [*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS)]
-    value = f"IF({is_in('raw', spellings)}, NULL, {unquote('raw')})"
-    return f"transform({raw_fields(line)}, raw -> {value})"
+    is_null = f"octet_length(raw) <= {max(len(word.encode()) for word in spellings)} AND {is_in('raw', spellings)}"
+    cleaned = f"transform({raw_fields(line)}, raw -> IF({is_null}, NULL, {unquote('raw')}))"
+    beginnings = sorted({f",{word},"[:2] for word in NULL_WORDS})
+    may_have_null = " OR ".join(f"contains(concat(',', {line}, ','), {literal(start)})" for start in beginnings)
+    return f"""IF(contains({line}, '"') OR {may_have_null}, {cleaned}, split({line}, ','))"""
 
 
 def header_names(header: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from html.entities import name2codepoint
 
-from spokeline.functions.sql import literal
+from spokeline.functions.sql import let, literal
 
 _NAME_END = r"(?=[\s/>])"
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
@@ -19,6 +19,7 @@ _INERT = "|".join(
     [r"<!--.*?(?:-->|\z)"]
     + [rf"<{name}{_NAME_END}{_TAG_REST}.*?(?:</{name}\s*>|\z)" for name in ("script", "style")]
 )
+_INERT_START = "<(?:!--|script|style)"
 _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 
@@ -47,7 +48,8 @@ def elements(body: str, tag: str | None, *, xml: bool = False) -> str:
     content = rf"(?:[^<]++|(?!</?\2{_NAME_END})(?:{_TAG}|<))*+"
     if xml:
         content = rf"(?:(?<=/>)|{content})"
-    live = f"regexp_replace({body}, {_pattern(f'{_INERT}|({_TAG})')}, '$1')"
+    cleaned = f"regexp_replace({body}, {_pattern(f'{_INERT}|({_TAG})')}, '$1')"
+    live = f"IF({body} RLIKE {_pattern(_INERT_START)}, {cleaned}, {body})"
     pattern = _pattern(f"(?=(<({name}){_NAME_END}{_TAG_REST}{content})){_TAG}|{_TAG}")
     return f"array_remove(regexp_extract_all({live}, {pattern}, 1), '')"
 
@@ -86,7 +88,7 @@ def decode_entities(text: str) -> str:
     END"""
     character = """IF(point BETWEEN 1 AND 1114111 AND point NOT BETWEEN 55296 AND 57343,
         decode(unhex(lpad(hex(point), 8, '0')), 'UTF-32'), piece)"""
-    pieces = f"regexp_extract_all({text}, {_ENTITY_OR_TEXT}, 0)"
+    pieces = f"regexp_extract_all(encoded, {_ENTITY_OR_TEXT}, 0)"
     points = f"transform({pieces}, piece -> CAST({code_point} AS INT))"
     decoded = f"array_join(zip_with({pieces}, {points}, (piece, point) -> {character}), '')"
-    return f"IF(contains({text}, '&'), {decoded}, {text})"
+    return let("encoded", text, f"IF(contains(encoded, '&'), {decoded}, encoded)")

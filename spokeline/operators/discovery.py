@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from spokeline.functions import markup, urls
-from spokeline.functions.sql import exprs, is_in, literal
+from spokeline.functions.sql import exprs, is_in, let, literal
 from spokeline.operators.years import filter_by_year
 from spokeline.settings import SOURCE_KEY, System, system_setting
 
@@ -96,12 +96,15 @@ def selected_links(pages: DataFrame, system: System) -> DataFrame:
         return markup.decode_entities(markup.attribute("element", name))
 
     tests = [f"{value_of(name)} = {literal(value)}" for name, value in (system.link_attributes or {}).items()]
+    link = "shown" if is_bucket else value_of("href")
     if system.link_text:
-        tests.append(f"trim({text}) RLIKE {literal(system.link_text)}")
+        link = f"IF(trim(shown) RLIKE {literal(system.link_text)}, {link}, NULL)"
+    if is_bucket or system.link_text:
+        link = let("shown", text, link)
     needs_content = is_bucket or system.link_tag or system.link_text
     found = markup.elements("body", system.link_tag, xml=is_bucket) if needs_content else markup.opening_tags("body")
-    selected = f"filter({found}, element -> {' AND '.join(tests) or 'true'})"
-    targets = f"array_compact(transform({selected}, element -> {text if is_bucket else value_of('href')}))"
+    candidates = f"filter({found}, element -> {' AND '.join(tests) or 'true'})"
+    targets = f"array_compact(transform({candidates}, element -> {link}))"
     url = urls.resolve_link(literal(system.listing_url), "target") if is_bucket else "target"
     return (
         pages.where(f"system_tag = {literal(system.system_tag)}")
