@@ -30,6 +30,7 @@ _MIXED_SEPARATORS = literal(r"\A\d+([-/.])\d+(?!\1)[-/.]")
 _CLOCK = literal(
     r"[ t,_]+(\d\d?:\d\d(?::\d\d)?)(?:[.,]\d+)? ?(?:([ap])\.?m\.?)? ?(?:z|utc|gmt)?(?:[+-]\d\d:?\d\d)?\z"
 )
+_CLOCK_DIGITS = literal(r"\d\d?:\d\d(?::\d\d)?")
 _COMPACT_DATE = literal(r"\A((?:19|20)\d\d)(\d\d)(\d\d)(?=\z|[ t_]|\d{6}\z)")
 _COMPACT_CLOCK = literal(r"\A(\d{4}-\d\d-\d\d)[ t_]?(\d\d)(\d\d)(\d\d)z?\z")
 _DECORATION = literal(r"\A(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*[., ]+|(?<=\d)(?:st|nd|rd|th)\b")
@@ -99,12 +100,14 @@ def _with_readings(frame: DataFrame, text: str, numbers: bool = False) -> DataFr
     plain = f"lower(trim(IF(standard IS NULL AND trim({text}) NOT RLIKE {_MIXED_SEPARATORS}, {text}, NULL)))"
     dashed = f"regexp_replace({plain}, {_COMPACT_DATE}, '$1-$2-$3')"
     frame = with_computed(frame, odd=f"regexp_replace({dashed}, {_COMPACT_CLOCK}, '$1 $2:$3:$4')")
-    bare_date = f"regexp_replace(regexp_replace(odd, {_CLOCK}, ''), {_DECORATION}, '')"
+    frame = with_computed(frame, clock_text=f"regexp_extract(odd, {_CLOCK}, 0)")
+    bare_date = f"regexp_replace(left(odd, length(odd) - length(clock_text)), {_DECORATION}, '')"
+    fields = f"transform(regexp_extract_all({bare_date}, {_FIELD}, 0), field -> {_with_value('field')})"
     frame = with_computed(
         frame,
-        fields=f"transform(regexp_extract_all({bare_date}, {_FIELD}, 0), field -> {_meanings('field')})",
-        clock=f"CAST(regexp_extract_all(regexp_extract(odd, {_CLOCK}, 1), '[0-9]+', 0) AS ARRAY<INT>)",
-        half=f"regexp_extract(odd, {_CLOCK}, 2)",
+        fields=f"transform({fields}, field -> {_meanings('field.text', 'field.value')})",
+        clock=f"CAST(split(regexp_substr(clock_text, {_CLOCK_DIGITS}), ':') AS ARRAY<INT>)",
+        half="CASE WHEN contains(clock_text, 'p') THEN 'p' WHEN contains(clock_text, 'a') THEN 'a' ELSE '' END",
         number="odd" if numbers else NULL_TEXT,
     )
     return with_computed(
@@ -115,16 +118,22 @@ def _with_readings(frame: DataFrame, text: str, numbers: bool = False) -> DataFr
     )
 
 
-def _meanings(field: str) -> str:
+def _with_value(field: str) -> str:
+    """A field's ``text`` and its ``value`` if it is a number, so that it is matched and converted once."""
+    return f"struct({field} AS text, INT(IF({field} RLIKE '^[0-9]{{1,4}}$', {field}, NULL)) AS value)"
+
+
+def _meanings(field: str, number: str) -> str:
     """What a field would mean as the year, the month and the day; null where it cannot be that."""
-    number = f"INT(IF({field} RLIKE '^[0-9]{{1,4}}$', {field}, NULL))"
     names = enumerate(MONTH_NAMES.split(), start=1)
     named = lookup(field, {short: str(n) for n, name in names for short in (name[:3], name[:4], name)})
     return f"""struct(
         CASE WHEN {number} >= 1900 THEN {number}
              WHEN length({field}) = 2 THEN {FIRST_SHORT_YEAR} + pmod({number} - {FIRST_SHORT_YEAR}, 100)
         END AS year,
-        IF(length({field}) > 2, INT({named}), IF({number} BETWEEN 1 AND 12, {number}, NULL)) AS month,
+        CASE WHEN {number} IS NULL THEN INT({named})
+             WHEN length({field}) <= 2 AND {number} BETWEEN 1 AND 12 THEN {number}
+        END AS month,
         IF(length({field}) <= 2 AND {number} BETWEEN 1 AND 31, {number}, NULL) AS day)"""
 
 
