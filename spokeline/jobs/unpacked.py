@@ -90,7 +90,7 @@ def enriched_rows(
 
 
 def layout_headers(files: DataFrame) -> DataFrame:
-    """Each ``layout`` among ``files``, with its ``further_header`` and a null for each station attribute."""
+    """Each ``layout`` of ``files``: its ``own_names``, ``further_header`` and a null per station attribute."""
 
     def name(attributes: list[str], own: list[str]) -> Iterator[tuple]:
         yield (_further_names(attributes, own),)
@@ -98,8 +98,9 @@ def layout_headers(files: DataFrame) -> DataFrame:
     lists = ["attribute_names", "own_names"]
     layouts = trip_files.usable_trip_files(files).select("layout", *lists).distinct()
     return measured(
-        expand_rows(layouts, name, lists, ["layout", "attribute_names"], "names array<string>").selectExpr(
+        expand_rows(layouts, name, lists, ["layout", *lists], "names array<string>").selectExpr(
             "layout",
+            "own_names",
             f"{csv_text.as_further_fields('names')} AS further_header",
             "array_repeat(STRING(NULL), size(attribute_names)) AS unmatched",
         )
@@ -187,14 +188,15 @@ def enrich_tree(
     complete = materialize(with_layouts(described.join(incomplete, SOURCE_KEY, "left_anti"), recipe))
     rows, headers, _ = concurrently(
         files.sparkSession,
-        lambda: spill(enriched_rows(complete, recipe, [*keep, "own_names"])),
+        lambda: spill(enriched_rows(complete, recipe, keep)),
         lambda: layout_headers(complete),
         lambda: report_unread(described, folder),
     )
     write_enriched(rows, headers, recipe, f"{folder}/trips")
     common = list(OUTPUT_COLUMN_TYPES)
     common.insert(common.index("name"), f"{trip_files.as_listing('own_names', 'own')} AS other_columns")
-    return rows.selectExpr(*keep, *common)
+    # The names join the rows last, so that no shuffle or scratch table repeats them for each trip.
+    return rows.join(headers, "layout", "left").selectExpr(*keep, *common)
 
 
 def harmonize(
