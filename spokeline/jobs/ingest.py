@@ -24,6 +24,7 @@ from spokeline.operators import validation
 from spokeline.operators.discovery import unfinished, with_source_identity
 from spokeline.plans.concurrency import concurrently, overlapping
 from spokeline.plans.file_tasks import byte_ranges, expand_rows
+from spokeline.plans.joins import shuffled
 from spokeline.plans.workspace import materialize, scratch_folder
 from spokeline.settings import SOURCE_KEY
 from spokeline.sinks import csv_folders
@@ -89,7 +90,7 @@ class Ingest:
         )
         later = (
             with_source_identity(manifest)
-            .join(current, SOURCE_KEY)
+            .join(shuffled(current), SOURCE_KEY)
             .where("struct(landed_at, archive_id) > used")
             .selectExpr("* EXCEPT (used)", "used.archive_id AS used_archive_id")
         )
@@ -167,7 +168,7 @@ def _same_content(successors: DataFrame, manifest: DataFrame) -> DataFrame:
     Only files of equal size are read, and they are compared range by range on many tasks.
     """
     used = manifest.selectExpr("archive_id AS used_archive_id", "n_bytes", "location AS used_location")
-    pairs = materialize(successors.join(used, ["used_archive_id", "n_bytes"]))
+    pairs = materialize(successors.join(shuffled(used), ["used_archive_id", "n_bytes"]))
 
     def compare(location: str, used_location: str, start: int, end: int) -> Iterator[tuple]:
         with storage.open_file(location) as new, storage.open_file(used_location) as old:

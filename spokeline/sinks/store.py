@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from spokeline.functions.sql import exprs
 from spokeline.operators.holidays import HOLIDAY_COLUMN_TYPES
 from spokeline.operators.timestamps import feature_types
+from spokeline.plans.joins import shuffled
 from spokeline.settings import SOURCE_KEY
 from spokeline.sinks import own_columns
 from spokeline.sinks.parquet_tables import ParquetTable
@@ -90,7 +91,8 @@ class TripStore:
         """Note the refused archives of a run, each once however often it is tried."""
         refused = outcome.where("status != 'ok'")
         with self._refusing:
-            self.refused.append_if_any(refused.join(self.refused.read(), ["archive_id", "status"], "left_anti"))
+            known = shuffled(self.refused.read())
+            self.refused.append_if_any(refused.join(known, ["archive_id", "status"], "left_anti"))
 
     def report_rejected(self, lines: DataFrame) -> None:
         """Add the lines that a run could not read to the quarantine."""

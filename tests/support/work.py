@@ -1,5 +1,6 @@
-"""How much Spark has to schedule for a piece of work."""
+"""How much Spark has to schedule for a piece of work, and how much its tasks send back."""
 
+import json
 import uuid
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -23,3 +24,26 @@ def jobs_and_most_tasks(spark, group):
     jobs = tracker.getJobIdsForGroup(group)
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
     return len(jobs), max(stage.numTasks for stage in stages if stage)
+
+
+@contextmanager
+def task_results(spark, parent):
+    """Yield a list that after the block holds the bytes that each of its tasks sent to the application."""
+    jvm, context, sizes = spark._jvm, spark.sparkContext._jsc.sc(), []
+    folder = parent / f"events-{uuid.uuid4().hex}"
+    folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield sizes
+        context.listenerBus().waitUntilEmpty(120_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open() as lines:
+        sizes += [event["Task Metrics"]["Result Size"] for event in map(json.loads, lines) if "Task Metrics" in event]
