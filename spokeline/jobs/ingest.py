@@ -12,7 +12,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ from spokeline.operators import validation
 from spokeline.operators.discovery import unfinished, with_source_identity
 from spokeline.plans.concurrency import concurrently, overlapping
 from spokeline.plans.file_tasks import byte_ranges, expand_rows
-from spokeline.plans.joins import shuffled
+from spokeline.plans.joins import BroadcastAllowance, shuffled
 from spokeline.plans.workspace import materialize, scratch_folder
 from spokeline.settings import SOURCE_KEY
 from spokeline.sinks import csv_folders
@@ -45,6 +45,8 @@ class Ingest:
             the lists of files, and do not change the output.
         waves_at_once: The most waves under way, so that the small steps of one do not leave the cluster idle.
             Together they stay within ``wave_bytes``.
+        allowance: Shared by all waves, runs and stream batches, or else every station list would pass through
+            the application, a few at a time.
     """
 
     store: TripStore
@@ -52,6 +54,7 @@ class Ingest:
     wave_bytes: int = 64 << 30
     wave_archives: int = 5000
     waves_at_once: int = 4
+    allowance: BroadcastAllowance = field(default_factory=BroadcastAllowance, repr=False, compare=False)
 
     def run(self, archives: DataFrame, *, record: bool = True) -> DataFrame:
         """Ingest each source that the ledger lacks, from its earliest landed valid archive.
@@ -144,7 +147,7 @@ class Ingest:
         def write_trips(files: DataFrame) -> DataFrame:
             rows, headers = concurrently(
                 self.store.spark,
-                lambda: enriched_rows(files, self.recipe, n_waves=n_waves),
+                lambda: enriched_rows(files, self.recipe, strategy_for=partial(self.allowance.strategy, n_alike=n_waves)),
                 lambda: layout_headers(files),
             )
             counts = write_enriched(rows, headers, self.recipe, self.store.trips_path)

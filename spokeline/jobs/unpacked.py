@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Literal
 
@@ -16,7 +16,7 @@ from spokeline.operators.stations import END_SUFFIX
 from spokeline.operators.time_recovery import with_standard_times
 from spokeline.plans.concurrency import concurrently
 from spokeline.plans.file_tasks import expand_rows
-from spokeline.plans.joins import BROADCAST, SORT_MERGE, bytes_in_memory, measured, strategy_for_bytes
+from spokeline.plans.joins import BROADCAST, SORT_MERGE, lookup_strategy, measured
 from spokeline.plans.workspace import materialize, spill
 from spokeline.settings import DEFAULT_ALIASES, SOURCE_KEY, System, has_station_lists
 from spokeline.sinks import csv_folders, own_columns
@@ -70,16 +70,18 @@ class Recipe:
 
 
 def enriched_rows(
-    files: DataFrame, recipe: Recipe, keep: Sequence[str] = tuple(SOURCE_KEY), n_waves: int = 1
+    files: DataFrame,
+    recipe: Recipe,
+    keep: Sequence[str] = tuple(SOURCE_KEY),
+    strategy_for: Callable[[DataFrame], str] = lookup_strategy,
 ) -> DataFrame:
     """The trips of ``files`` :func:`with_layouts`, enriched, with ``keep`` from their files.
 
     Args:
-        n_waves: How many such sets of files the run has. They share the broadcast limit, or else every
-            station list of a backlog would pass through the application, one wave after another.
+        strategy_for: Gives the join hint for the station lists of these files.
     """
     usable, stations = trip_files.usable_trip_files(files), _stations(files, recipe)
-    if strategy_for_bytes(files.sparkSession, n_waves * bytes_in_memory(stations)) == BROADCAST:
+    if strategy_for(stations) == BROADCAST:
         return _enriched(usable, stations, recipe, BROADCAST, keep)
     # Only the files that need the large lists are shuffled; the others go straight to the output.
     listed = has_station_lists(recipe.systems)

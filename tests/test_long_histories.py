@@ -4,8 +4,11 @@ import pytest
 
 from spokeline.jobs.ingest import Ingest
 from spokeline.jobs.unpacked import Recipe
+from spokeline.plans import joins
 from spokeline.sinks.store import TripStore
 from spokeline.sources.landing import land_table
+from spokeline.streaming.replay import replay
+from spokeline.streaming.sources import ingest_archives
 from tests.support.awkward_tables import CODED, STATIONS_BY_PK
 from tests.support.tables import LANDED, SYSTEMS, frame, zipped
 from tests.support.work import task_results
@@ -62,3 +65,21 @@ def test_a_replacement_leaves_ledger_manifest_and_refusals_on_executors(spark, i
     assert {row.archive_id: row.n_rows for row in outcome.collect()} == {3: 6, 4: None, 5: None}
     assert store.refused.read().count() == N_EARLIER + 1
     assert max(sizes) < MOST_BYTES
+
+
+def test_the_batches_of_a_stream_share_the_broadcast_limit(spark, ingest, configure, monkeypatch):
+    # Each list takes about 10 kB, so those of two batches fit and the third does not.
+    configure({joins.BROADCAST_LIMIT_SETTING: 25_000})
+    archive = zipped({"od_1.csv": CODED, "stations.csv": f"code,name\n1,{'x' * 10_000}\n"})
+    downloads = [download(day, day, archive, LANDED.replace(day=day)) for day in (1, 2, 3)]
+    strategies, enrich = [], Recipe.enrich
+
+    def note_strategy(recipe, trips, stations, strategy):
+        if not stations.isEmpty():
+            strategies.append(strategy)
+        return enrich(recipe, trips, stations, strategy)
+
+    monkeypatch.setattr(Recipe, "enrich", note_strategy)
+    trips = replay(frame(spark, "archives", downloads), "landed_at", lambda new: ingest_archives(new, ingest))
+    assert (trips.count(), trips.where("length(name) = 10000").count()) == (9, 6)
+    assert strategies == [joins.BROADCAST, joins.BROADCAST, joins.SORT_MERGE]
