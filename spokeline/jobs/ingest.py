@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokeline.functions import urls
 from spokeline.functions.sql import exprs, literal
@@ -24,7 +25,7 @@ from spokeline.operators import validation
 from spokeline.operators.discovery import unfinished, with_source_identity
 from spokeline.plans.concurrency import concurrently, overlapping
 from spokeline.plans.file_tasks import byte_ranges, expand_rows
-from spokeline.plans.joins import BroadcastAllowance, shuffled
+from spokeline.plans.joins import BroadcastAllowance, measured, shuffled
 from spokeline.plans.workspace import materialize, scratch_folder
 from spokeline.settings import SOURCE_KEY
 from spokeline.sinks import csv_folders
@@ -65,7 +66,7 @@ class Ingest:
         Args:
             record: If false, do everything but enter the sources in the ledger.
         """
-        new = unfinished(with_source_identity(archives), self.store.ledger.read())
+        archives, ledger = with_source_identity(archives), self.store.ledger.read()
         recording = threading.Lock()
 
         def ingest(wave: DataFrame, n_waves: int) -> DataFrame:
@@ -77,10 +78,11 @@ class Ingest:
             return outcome
 
         with scratch_folder(self.store.spark, "landing") as landing:
-            if "content" in new.columns:
+            if "content" in archives.columns:
+                new = _of_sources(archives, unfinished(archives.select(*SOURCE_KEY).distinct(), ledger))
                 new = with_source_identity(land_table(new, landing, only=urls.is_supported("ext")))
             else:
-                new = materialize(new)
+                new = materialize(unfinished(archives, ledger))
             return self._in_waves(new, ingest)
 
     def replace_republished(self, manifest: DataFrame) -> DataFrame:
@@ -165,6 +167,12 @@ class Ingest:
         return written
 
 
+def _of_sources(archives: DataFrame, sources: DataFrame) -> DataFrame:
+    """The archives of ``sources``. While these keys fit the broadcast limit, no content is shuffled."""
+    match = F.expr("system_tag <=> _system AND source_id <=> _source")
+    return archives.join(measured(sources.toDF("_system", "_source")), match, "left_semi")
+
+
 def _same_content(successors: DataFrame, manifest: DataFrame) -> DataFrame:
     """The ``archive_id`` of each successor whose bytes equal those of its ``used_archive_id``.
 

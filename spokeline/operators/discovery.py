@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from spokeline.functions import markup, urls
 from spokeline.functions.sql import exprs, is_in, let, literal
 from spokeline.operators.years import filter_by_year
+from spokeline.plans.joins import shuffled
 from spokeline.settings import SOURCE_KEY, System, system_setting
 
 _PAGE = ["page_id", "system_tag", "fetched_at"]
@@ -139,7 +140,7 @@ def with_source_identity(frame: DataFrame) -> DataFrame:
 
 def unfinished(frame: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows whose source the ledger does not hold."""
-    return frame.join(ledger.select(*SOURCE_KEY).distinct(), SOURCE_KEY, "left_anti")
+    return frame.join(shuffled(ledger.select(*SOURCE_KEY).distinct()), SOURCE_KEY, "left_anti")
 
 
 def new_sources(

@@ -83,3 +83,16 @@ def test_the_batches_of_a_stream_share_the_broadcast_limit(spark, ingest, config
     trips = replay(frame(spark, "archives", downloads), "landed_at", lambda new: ingest_archives(new, ingest))
     assert (trips.count(), trips.where("length(name) = 10000").count()) == (9, 6)
     assert strategies == [joins.BROADCAST, joins.BROADCAST, joins.SORT_MERGE]
+
+
+@pytest.mark.parametrize("as_manifest", [False, True])
+def test_a_further_run_leaves_the_ledger_on_executors(spark, ingest, tmp_path, as_manifest):
+    finished = frame(spark, "ingest_ledger", [("alder", "old", LANDED)])
+    ingest.store.adopt(finished.union(history(spark, finished)))
+    archives = frame(spark, "archives", [download(1, "old"), download(2, "new"), download(3, "new")])
+    if as_manifest:
+        archives = land_table(archives, str(tmp_path / "landing"))
+    with task_results(spark, tmp_path) as sizes:
+        outcome = ingest.run(archives)
+    assert sorted((row.archive_id, row.n_rows) for row in outcome.collect()) == [(2, 3), (3, None)]
+    assert max(sizes) < MOST_BYTES
