@@ -12,7 +12,7 @@ from spokeline.jobs.ingest import Ingest
 from spokeline.operators import discovery
 from spokeline.operators.years import with_matched_years
 from spokeline.plans.concurrency import concurrently
-from spokeline.plans.joins import measured
+from spokeline.plans.joins import measured, shuffled
 from spokeline.plans.workspace import materialize, scratch_folder
 from spokeline.settings import SOURCE_KEY, System
 from spokeline.sources.landing import land_table
@@ -79,7 +79,7 @@ def _triage(links: DataFrame, years: DataFrame | None, ledger: DataFrame) -> Dat
     if years is not None:
         links, other_year = with_matched_years(links, years), "size(matched_years) = 0"
     finished = ledger.selectExpr(*SOURCE_KEY, "true AS finished").distinct()
-    return links.join(finished, SOURCE_KEY, "left").selectExpr(
+    return links.join(shuffled(finished), SOURCE_KEY, "left").selectExpr(
         *SOURCE_KEY,
         "url",
         "listed_no",

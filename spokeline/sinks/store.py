@@ -80,7 +80,7 @@ class TripStore:
     def adopt(self, finished: DataFrame) -> None:
         """Take over the ledger of earlier runs, so that their sources are not ingested again."""
         known = self.ledger.read()
-        entries = finished.join(known, SOURCE_KEY, "left_anti")
+        entries = finished.join(shuffled(known), SOURCE_KEY, "left_anti")
         self.ledger.append_if_any(entries.unionByName(known.limit(0), allowMissingColumns=True))
 
     def record(self, outcome: DataFrame) -> None:

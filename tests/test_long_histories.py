@@ -5,12 +5,13 @@ import pytest
 from spokeline.jobs.ingest import Ingest
 from spokeline.jobs.unpacked import Recipe
 from spokeline.plans import joins
+from spokeline.queries.ingestion import run_configured_job
 from spokeline.sinks.store import TripStore
 from spokeline.sources.landing import land_table
 from spokeline.streaming.replay import replay
 from spokeline.streaming.sources import ingest_archives
 from tests.support.awkward_tables import CODED, STATIONS_BY_PK
-from tests.support.tables import LANDED, SYSTEMS, frame, zipped
+from tests.support.tables import LANDED, SYSTEMS, frame, write_tables, zipped
 from tests.support.work import task_results
 
 N_EARLIER = 30_000
@@ -96,3 +97,18 @@ def test_a_further_run_leaves_the_ledger_on_executors(spark, ingest, tmp_path, a
         outcome = ingest.run(archives)
     assert sorted((row.archive_id, row.n_rows) for row in outcome.collect()) == [(2, 3), (3, None)]
     assert max(sizes) < MOST_BYTES
+
+
+def test_a_configured_job_leaves_the_ledger_on_executors(spark, tmp_path):
+    landed = download(1, "2020-01")
+    tables = write_tables(
+        tmp_path,
+        systems=[vars(SYSTEMS[0])],
+        archives=[landed],
+        listing_pages=[(1, "alder", LANDED, f'<a class="{SYSTEMS[0].link_class}" href="{landed[2]}">Download</a>')],
+        ingest_ledger=history(spark, frame(spark, "ingest_ledger", [])).collect(),
+    )
+    with task_results(spark, tmp_path) as sizes:
+        runs = [run_configured_job(spark, tables, output_dir=str(tmp_path / "out")).collect() for _ in range(2)]
+    assert [(row.status, row.n_rows) for (row,) in runs] == [("written", 3), ("done_before", None)]
+    assert max(sizes) < MOST_BYTES
