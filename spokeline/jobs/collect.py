@@ -58,7 +58,7 @@ def collect_system(
     wanted = triaged.where("skipped IS NULL").drop("skipped")
     with scratch_folder(store.spark, "landing") as folder:
         manifest = land(wanted, folder)
-        pending = wanted.join(manifest, _URL_KEY, "left_anti").select(*_URL_KEY, "source_id")
+        pending = wanted.join(shuffled(manifest), _URL_KEY, "left_anti").select(*_URL_KEY, "source_id")
         outcome, _ = concurrently(
             store.spark,
             lambda: ingest.run(manifest),
@@ -67,7 +67,7 @@ def collect_system(
     fate = """CASE WHEN bool_or(chosen) THEN 'written'
                    WHEN bool_or(status = 'ok') THEN 'superseded' ELSE 'refused' END AS fate"""
     fates = outcome.groupBy(*_URL_KEY).agg(*exprs(fate, "max(n_rows) AS n_rows"))
-    return triaged.join(fates, _URL_KEY, "left").selectExpr(
+    return triaged.join(shuffled(fates), _URL_KEY, "left").selectExpr(
         *_URL_KEY, "source_id", "coalesce(skipped, fate, 'pending') AS status", "n_rows"
     )
 

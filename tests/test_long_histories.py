@@ -1,13 +1,17 @@
 """Long histories, which must not pass through the application again with every wave, batch or run."""
 
+from dataclasses import replace
+
 import pytest
 
+from spokeline.jobs.collect import collect_system
 from spokeline.jobs.ingest import Ingest
 from spokeline.jobs.unpacked import Recipe
 from spokeline.plans import joins
 from spokeline.queries.ingestion import run_configured_job
 from spokeline.sinks.store import TripStore
 from spokeline.sources.landing import land_table
+from spokeline.sources.tables import inline_table
 from spokeline.streaming.replay import replay
 from spokeline.streaming.sources import ingest_archives
 from tests.support.awkward_tables import CODED, STATIONS_BY_PK
@@ -112,3 +116,15 @@ def test_a_configured_job_leaves_the_ledger_on_executors(spark, tmp_path):
         runs = [run_configured_job(spark, tables, output_dir=str(tmp_path / "out")).collect() for _ in range(2)]
     assert [(row.status, row.n_rows) for (row,) in runs] == [("written", 3), ("done_before", None)]
     assert max(sizes) < MOST_BYTES
+
+
+def test_links_are_accounted_for_on_executors(spark, ingest, with_history, tmp_path):
+    landed, awaited = download(1, "landed"), download(2, "awaited")
+    manifest = with_history(land_table(frame(spark, "archives", [landed]), str(tmp_path / "landing")))
+    links = inline_table(spark, [landed[:3], awaited[:3]], "listed_no int, system_tag string, url string")
+    in_one_wave = replace(ingest, wave_archives=2 * N_EARLIER)
+    with task_results(spark, tmp_path) as sizes:
+        report = collect_system(in_one_wave, SYSTEMS[0], links, None, lambda *_: manifest).collect()
+    assert sorted((row.source_id, row.status) for row in report) == [("awaited", "pending"), ("landed", "written")]
+    assert [row.source_id for row in ingest.store.pending("alder").collect()] == ["awaited"]
+    assert max(sizes) < MOST_BYTES
