@@ -11,10 +11,11 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from spokeline.llm.texts import Texts, eight_bytes, positions_in, run_bounds, scramble
+from spokeline.llm.texts import Texts, positions_in, run_bounds
 
 # Stands for the left byte of suffixes that have different ones, or none.
 DIVERSE = -1
+_MULTIPLIER = 0x9E3779B5
 
 
 class SuffixArray(NamedTuple):
@@ -28,14 +29,16 @@ class SuffixArray(NamedTuple):
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each run of ``width`` bytes, made by doubling."""
-    done = min(width, 8)
-    hashes = eight_bytes(data)[: max(len(data) - done + 1, 0)] & np.uint64((1 << 8 * done) - 1)
+    """A cheap 32-bit hash of each run of ``width`` bytes, made by doubling. Different runs may share one."""
+    hashes, spare, done = data.astype(np.uint32), np.empty(len(data), np.uint32), 1
     while done < width:
         step = min(done, width - done)
-        hashes = scramble(hashes[:-step]) + hashes[step:]
-        done += step
-    return scramble(hashes)
+        ahead = hashes[step:]
+        longer = np.multiply(hashes[:-step], np.uint32(pow(_MULTIPLIER, done, 1 << 32)), out=spare[: len(ahead)])
+        longer += ahead
+        hashes, spare, done = longer, hashes, done + step
+    hashes *= np.uint32(_MULTIPLIER)
+    return hashes
 
 
 def build(strings: Texts, copies: np.ndarray, min_length: int) -> SuffixArray:
@@ -49,7 +52,8 @@ def build(strings: Texts, copies: np.ndarray, min_length: int) -> SuffixArray:
     string = strings.rows_at(position)
     left = np.where(position > strings.offsets[string], strings.bytes[position - 1].astype(np.int16), DIVERSE)
     heads = window_hashes(strings.bytes, min_length)[position]
-    by_head = np.argsort(heads)
+    # Sorting numbers that carry their own index is faster than an argsort.
+    by_head = np.sort(heads.astype(np.int64) << 32 | np.arange(len(heads))) & 0xFFFFFFFF
     bounds = run_bounds(heads[by_head])
     lowest, highest = (ufunc.reduceat(left[by_head], bounds[:-1]) for ufunc in (np.minimum, np.maximum))
     repeated = np.add.reduceat(copies[string[by_head]], bounds[:-1]) > 1

@@ -1,20 +1,20 @@
 """Exact removal of repeated byte strings, with a suffix array that is spread over the cluster.
 
-A *window* is any ``min_bytes`` consecutive bytes of a text. Its *anchor* is the least hash among its
-short seeds, so equal windows have equal anchors wherever they stand. Neighbouring windows with one
+A *window* is any ``min_bytes`` consecutive bytes of a text. Its *anchor* names the short seed in it that has
+the least hash, so equal windows have equal anchors wherever they stand. Neighbouring windows with one
 anchor form a *tile* of less than twice ``min_bytes``. Hence:
 
 1. A tile whose anchor occurs once holds no repeat, and its bytes are never shuffled.
-2. Equal tiles are merged before the shuffle, so a passage costs the same in a billion documents as in two.
-3. All tiles of an anchor meet in one task, whose suffix array has every occurrence of their windows.
-   Where an anchor has too many different tiles, those are cut again with longer seeds, until at worst
-   each window is its own anchor.
+2. All tiles of an anchor meet in one task, whose suffix array has every occurrence of their windows.
+   Those of a rare anchor bring their places along, so that task can tell where each repeat stands.
+3. Equal tiles of a common anchor are merged before the shuffle, so a passage in a billion documents costs
+   that task no more than one in two. Where an anchor still has too many different tiles, those are cut
+   again with longer seeds, until at worst each window is its own anchor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from spokeline.functions.sql import exprs
 from spokeline.llm import suffix_array
-from spokeline.llm.staging import id_and_text, lookup, shuffled, stage, staged
+from spokeline.llm.staging import id_and_text, lookup, shuffled, stage
 from spokeline.llm.texts import (
     Slices,
     Texts,
@@ -30,6 +30,7 @@ from spokeline.llm.texts import (
     as_lists,
     blocks,
     covered,
+    hash_slices,
     in_row,
     list_items,
     listed_for_row,
@@ -44,18 +45,14 @@ from spokeline.llm.texts import (
 MIN_BYTES = 100
 MAX_TILES_PER_ANCHOR = 1024
 _SHORT_BLOCK_BYTES = 1 << 16
+_LONG_BLOCK_BYTES = 1 << 23
+_MIN_ANCHOR_BUCKETS = 4096
+_SPAN_START_UNIT = 1 << 32
 _PLACE = "struct<doc_id: bigint, text_hash: bigint, start: int>"
 # A large corpus has too many tiles for a 64-bit id.
 _TILE_ID = "unhex(md5(tile)) AS tile_id"
 
 
-class _Repeats(NamedTuple):
-    """``places`` has the ``starts`` of each tile in each text; ``members`` the repeats in each tile."""
-
-    places: DataFrame
-    members: DataFrame
-
-
 def remove_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, *, max_tiles_per_anchor: int = MAX_TILES_PER_ANCHOR
 ) -> DataFrame:
@@ -69,22 +66,14 @@ def remove_repeats(
     empty. Rows with equal id and text are one document and get equal results; different texts of one
     id are ordered by their hash. A row without an id takes no part and keeps its text.
     """
-    places, members = _find_repeats(docs, min_bytes, max_tiles_per_anchor)
-    # Where a tile recurs, all its repeats have occurred before. At its first place only some have.
-    is_later = "(first.doc_id, first.text_hash, first.start + offset) > group_first"
-    per_tile = members.groupBy("tile_id").agg(
-        *exprs(
-            "min(first) AS first",
-            "struct(min(offset) AS start, max(offset + length) AS stop) AS whole",
-            f"collect_set(IF({is_later}, struct(offset AS start, offset + length AS stop), NULL)) AS parts",
-        )
-    )
+    # Sets of numbers are much cheaper to collect than sets of structs.
     spans = (
-        places.join(shuffled(per_tile), "tile_id")
-        .selectExpr("*", "explode(starts) AS place")
-        .selectExpr("*", "inline(IF((doc_id, text_hash, place) = first, parts, array(whole)))")
+        _occurrences(docs, min_bytes, max_tiles_per_anchor, nested=False)
+        .where("(doc_id, text_hash, start) > group_first")
+        .selectExpr("doc_id", "text_hash", f"start * {_SPAN_START_UNIT} + length AS span")
+        .repartition("doc_id", "text_hash")
         .groupBy("doc_id", "text_hash")
-        .agg(*exprs("collect_set(struct(place + start AS start, place + stop AS stop)) AS spans"))
+        .agg(*exprs("collect_set(span) AS spans"))
     )
     joined = _hashed(docs).join(shuffled(spans), ["doc_id", "text_hash"], "left")
     returns = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, stop: int>>, kept binary"
@@ -101,13 +90,7 @@ def repeat_groups(
     its occurrences. Left out are only some repeats in which each window also occurs elsewhere; among near
     copies their number grows with the square of the copies. Odd rows are treated as in :func:`remove_repeats`.
     """
-    places, members = _find_repeats(docs, min_bytes, max_tiles_per_anchor)
-    occurrences = stage(
-        places.selectExpr("tile_id", "doc_id", "text_hash", "explode(starts) AS place")
-        .distinct()
-        .join(members, "tile_id")
-        .selectExpr("group_first", "length", "doc_id", "text_hash", "place + offset AS start")
-    )
+    occurrences = stage(_occurrences(docs, min_bytes, max_tiles_per_anchor, nested=True).distinct())
     # The pieces of one repeat in consecutive tiles have the same occurrences, but for a common shift.
     copies = "bit_xor(xxhash64(doc_id, text_hash, start - group_first.start)) AS copies"
     along = "PARTITION BY copies ORDER BY group_first.start, length DESC ROWS BETWEEN UNBOUNDED PRECEDING"
@@ -176,27 +159,49 @@ def _hashed(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).selectExpr("*", "xxhash64(text) AS text_hash")
 
 
-def _find_repeats(docs: DataFrame, min_bytes: int, max_tiles_per_anchor: int) -> _Repeats:
+def _occurrences(docs: DataFrame, min_bytes: int, max_tiles: int, *, nested: bool) -> DataFrame:
+    """The ``start`` and ``length`` of the tiles' maximal repeats in each text, and the first place of each.
+
+    Unless ``nested``, only enough of them are given to cover all that the later occurrences cover.
+    """
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte")
     seed_bytes = max(min(min_bytes, 8), min_bytes * 8 // 25)
     places = _shared_tiles(_hashed(docs).where("doc_id IS NOT NULL"), min_bytes, seed_bytes)
-    first = "struct(doc_id, text_hash, array_min(starts) AS start) AS first"
-    tiles = places.selectExpr("anchor", "tile", "size(starts) AS copies", first)
-    return _Repeats(
-        places.selectExpr(_TILE_ID, "doc_id", "text_hash", "starts"),
-        _members(tiles, min_bytes, seed_bytes, max_tiles_per_anchor),
+    common = lookup(places.groupBy("anchor").agg(*exprs("sum(size(starts)) AS n")).where(f"n > {max_tiles}"))
+    singly = (
+        places.join(common, "anchor", "left_anti")
+        .selectExpr("*", "explode(starts) AS start", "binary(NULL) AS tile_id")
+        .selectExpr("anchor", "tile", "tile_id", "1L AS copies", "struct(doc_id, text_hash, start) AS first")
     )
+    repeat = ["offset", "length", "group_first"]
+    found = _scan(singly, min_bytes, nested).select("first.*", *repeat)
+    if not common.isEmpty():
+        places = stage(places.join(common, "anchor", "left_semi"))
+        first = "struct(doc_id, text_hash, array_min(starts) AS start) AS first"
+        tiles = places.selectExpr("anchor", "tile", "size(starts) AS copies", first)
+        members = _members(tiles, min_bytes, seed_bytes, max_tiles, nested)
+        if not nested:
+            found = found.union(members.select("first.*", *repeat))
+            # Together, the repeats of a tile that recurs make up all of it, so one row can stand for them.
+            whole = exprs("min(offset) AS offset", "max(offset + length) AS length", "min(first) AS group_first")
+            members = members.where("copies > 1").groupBy("tile_id").agg(*whole)
+        found = found.union(
+            places.selectExpr(_TILE_ID, "doc_id", "text_hash", "starts")
+            .join(shuffled(members.select("tile_id", *repeat)), "tile_id")
+            .selectExpr("doc_id", "text_hash", "explode(starts) AS start", *repeat)
+        )
+    return found.selectExpr("group_first", "length", "doc_id", "text_hash", "start + offset AS start")
 
 
-def _members(tiles: DataFrame, min_bytes: int, seed_bytes: int, max_tiles: int) -> DataFrame:
+def _members(tiles: DataFrame, min_bytes: int, seed_bytes: int, max_tiles: int, nested: bool) -> DataFrame:
     """Merge equal tiles and :func:`_scan` them, those of crowded anchors by way of their pieces."""
     tiles = stage(tiles.groupBy("anchor", "tile").agg(*exprs("sum(copies) AS copies", "min(first) AS first")))
     crowded = lookup(tiles.groupBy("anchor").count().where(f"count > {max_tiles}"))
     tiles = tiles.selectExpr("*", _TILE_ID)
     if seed_bytes == min_bytes or crowded.isEmpty():
-        return stage(_scan(tiles, min_bytes))
-    members = stage(_scan(tiles.join(crowded, "anchor", "left_anti"), min_bytes))
+        return stage(_scan(tiles, min_bytes, nested))
+    members = stage(_scan(tiles.join(crowded, "anchor", "left_anti"), min_bytes, nested))
     longer_seed = min(2 * seed_bytes, min_bytes)
 
     def cut_again(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -210,23 +215,18 @@ def _members(tiles: DataFrame, min_bytes: int, seed_bytes: int, max_tiles: int)
     returns = f"whole_id binary, copies bigint, first {_PLACE}, shift int, anchor bigint, tile binary"
     pieces = shuffled(map_partitions(tiles.join(crowded, "anchor", "left_semi"), cut_again, returns))
     shifted = "struct(first.doc_id, first.text_hash, first.start + shift AS start) AS first"
-    in_pieces = _members(pieces.selectExpr("anchor", "tile", "copies", shifted), min_bytes, longer_seed, max_tiles)
+    as_tiles = pieces.selectExpr("anchor", "tile", "copies", shifted)
+    in_pieces = _members(as_tiles, min_bytes, longer_seed, max_tiles, nested)
     return members.union(
-        pieces.selectExpr(_TILE_ID, "whole_id", "first", "shift")
-        .join(in_pieces.drop("first"), "tile_id")
-        .selectExpr("whole_id", "first", "shift + offset", "length", "group_first")
+        pieces.selectExpr(_TILE_ID, "whole_id", "copies", "first", "shift")
+        .join(shuffled(in_pieces.drop("copies", "first")), "tile_id")
+        .selectExpr("whole_id", "copies", "first", "shift + offset", "length", "group_first")
     )
 
 
 def _shared_tiles(docs: DataFrame, min_bytes: int, seed_bytes: int) -> DataFrame:
     """Each text's distinct tiles with their ``starts``, but for those whose anchor occurs nowhere else."""
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for block in blocks(batches, size=_SHORT_BLOCK_BYTES):
-            tiles, anchor = _tiles(Texts(block["text"]), min_bytes, seed_bytes)
-            _, first, counts = np.unique(in_row(anchor, tiles.row), return_index=True, return_counts=True)
-            yield [anchor[first].view(np.int64), block["doc_id"].take(tiles.row[first]), counts]
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in blocks(batches, size=_SHORT_BLOCK_BYTES):
             texts = Texts(block["text"])
@@ -243,64 +243,148 @@ def _shared_tiles(docs: DataFrame, min_bytes: int, seed_bytes: int) -> DataFrame
                 owner = block.select(["doc_id", "text_hash"]).take(row[one])
                 yield [*owner.columns, anchor[part][one].view(np.int64), content.take(one), starts]
 
-    with staged(map_partitions(docs.drop("text_hash"), anchors, "anchor bigint, doc_id bigint, n_tiles int")) as uses:
-        shared = shuffled(uses.groupBy("anchor").agg(*exprs("sum(n_tiles) AS n")).where("n > 1").drop("n"))
-        wanted = shuffled(uses.join(shared, "anchor").groupBy("doc_id").agg(*exprs("collect_set(anchor) AS anchors")))
+    # A text's anchors come from many tasks, so collecting them before the shuffle would merge hardly any.
+    by_text = _shared_anchors(docs, min_bytes, seed_bytes).repartition("doc_id").groupBy("doc_id")
+    wanted = shuffled(by_text.agg(*exprs("collect_set(anchor) AS anchors")))
     returns = "doc_id bigint, text_hash bigint, anchor bigint, tile binary, starts array<int>"
     return stage(map_partitions(docs.join(wanted, "doc_id"), cut, returns))
 
 
+def _shared_anchors(docs: DataFrame, min_bytes: int, seed_bytes: int) -> DataFrame:
+    """Each ``anchor`` of several tiles, with the ``doc_id`` of every text that has it.
+
+    Anchors are too many to shuffle one by one, so a block of texts sends one list to each bucket. An anchor that
+    recurs within the block is ``known`` to be shared. Only one of those uses goes to the anchor's own bucket and
+    the others are spread evenly, so even the most common anchor gathers just one use per block.
+    """
+    n_buckets = max(_MIN_ANCHOR_BUCKETS, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def uses_in(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tiles, anchor = _tiles(Texts(block["text"]), min_bytes, seed_bytes)
+        bounds = run_bounds(in_row(anchor, tiles.row))
+        first = bounds[:-1]
+        return anchor[first].view(np.int64), block["doc_id"].to_numpy()[tiles.row[first]], np.diff(bounds) > 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for block in blocks(batches, size=_LONG_BLOCK_BYTES):
+            parts = map(uses_in, blocks([block], size=_SHORT_BLOCK_BYTES))
+            anchor, doc_id, known = map(np.concatenate, zip(*parts))
+            one_of_each, recurs = _distinct(anchor)
+            bucket = np.arange(len(anchor)) % n_buckets
+            bucket[one_of_each] = anchor[one_of_each] % n_buckets
+            order = np.argsort(bucket)
+            bounds = run_bounds(bucket[order])
+            lists = (as_lists(values[order], np.diff(bounds)) for values in (anchor, doc_id, known | recurs))
+            yield [bucket[order[bounds[:-1]]], *lists]
+
+    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for block in whole_groups(blocks(batches, "anchor", _SHORT_BLOCK_BYTES), "bucket"):
+            anchor, doc_id, known = (np.asarray(block[name].flatten()) for name in ("anchor", "doc_id", "known"))
+            shared = known | _distinct(anchor)[1]
+            yield [anchor[shared], doc_id[shared]]
+
+    returns = "bucket bigint, anchor array<bigint>, doc_id array<bigint>, known array<boolean>"
+    uses = map_partitions(docs.select("doc_id", "text"), deal, returns).repartition("bucket")
+    return map_partitions(uses.sortWithinPartitions("bucket"), keep_shared, "anchor bigint, doc_id bigint")
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct value, and which values occur more than once."""
+    order = np.argsort(values)
+    bounds = run_bounds(values[order])
+    one_of_each, recurs = order[bounds[:-1]], np.ones(len(values), bool)
+    recurs[one_of_each] = np.diff(bounds) > 1
+    return one_of_each, recurs
+
+
 def _tiles(texts: Texts, min_bytes: int, seed_bytes: int) -> tuple[Slices, np.ndarray]:
-    """Cut texts into tiles, and give the anchor of each. Of equal seeds, a window takes the leftmost."""
-    seeds = suffix_array.window_hashes(texts.bytes, seed_bytes)
-    least = (seeds << np.uint64(32)) | np.arange(len(seeds), dtype=np.uint64)
-    done, seeds_per_window = 1, min_bytes - seed_bytes + 1
-    while done < seeds_per_window:
-        step = min(done, seeds_per_window - done)
-        least = np.minimum(least[:-step], least[step:])
-        done += step
-    bounds = np.union1d(run_bounds(least), np.minimum(texts.offsets, len(least)))
+    """Cut texts into tiles, and give the anchor of each: a 64-bit hash of the seed that its windows take."""
+    seed = _least_in_windows(suffix_array.window_hashes(texts.bytes, seed_bytes), min_bytes - seed_bytes + 1)
+    changes = np.ones(len(seed) + 1, bool)
+    changes[1:-1] = seed[1:] != seed[:-1]
+    changes[np.minimum(texts.offsets, len(seed))] = True
+    bounds = np.flatnonzero(changes)
     start = bounds[:-1]
     row = texts.rows_at(start)
     stop = np.minimum(bounds[1:] + min_bytes - 1, texts.offsets[row + 1])
     whole = stop - start >= min_bytes
-    anchor = seeds[least[start[whole]] & np.uint64(0xFFFFFFFF)]
-    return Slices(start[whole], stop[whole], row[whole]), anchor
+    seed = seed[start[whole]].astype(np.int64)
+    return Slices(start[whole], stop[whole], row[whole]), hash_slices(texts.bytes, seed, seed + seed_bytes)
 
 
-def _scan(strings: DataFrame, min_bytes: int) -> DataFrame:
-    """A row for each maximal repeat and string that holds it, with the repeat's first place of all."""
+def _least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The position of the least in each run of ``width`` hashes, judged by their high bits. Ties go to the left.
+
+    The low bits are given to the distance from the run's start, so that a plain minimum carries it along.
+    """
+    distance = np.uint32((1 << (width - 1).bit_length()) - 1)
+    least, spare, done = hashes & ~distance, np.empty_like(hashes), 1
+    while done < width:
+        step = min(done, width - done)
+        behind = least[:-step]
+        ahead = np.add(least[step:], np.uint32(step), out=spare[: len(behind)])
+        least, spare, done = np.minimum(behind, ahead, out=ahead), least, done + step
+    least &= distance
+    least += np.arange(len(least), dtype=np.uint32)
+    return least
+
+
+def _scan(strings: DataFrame, min_bytes: int, nested: bool) -> DataFrame:
+    """A row for each maximal repeat and row that holds it, with the repeat's first place of all.
+
+    Equal strings enter the suffix array once. Unless ``nested``, a repeat shorter than its string is given only
+    for the string's earliest row, and only if it has occurred before and lies within no other such repeat.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in whole_groups(blocks(batches, "tile"), "anchor"):
-            copies = block["copies"].to_numpy()
-            array = suffix_array.build(Texts(block["tile"]), copies, min_bytes)
+            encoded = block["tile"].dictionary_encode()
+            tiles, tile_of_row = Texts(encoded.dictionary), encoded.indices.to_numpy()
+            first = [part.to_numpy() for part in block["first"].flatten()]
+            rows = np.lexsort((*reversed(first), tile_of_row))
+            bounds = run_bounds(tile_of_row[rows])
+            copies = np.add.reduceat(block["copies"].to_numpy()[rows], bounds[:-1])
+            array = suffix_array.build(tiles, copies, min_bytes)
             found = list(suffix_array.maximal_repeats(array, copies, min_bytes))
             if not found:
                 continue
             length, low, high = np.array(found).T
-            doc_id, text_hash, start = (part.to_numpy()[array.string] for part in block["first"].flatten())
+            doc_id, text_hash, start = (part[rows[bounds[array.string]]] for part in first)
             start = start + array.offset
             by_place = np.lexsort((start, text_hash, doc_id))
             rank, sizes = positions_in(low, high - low), high - low
             earliest = by_place[np.minimum.reduceat(np.argsort(by_place)[rank], offsets_of(sizes)[:-1])]
             places = pa.StructArray.from_arrays([doc_id, text_hash, start], ["doc_id", "text_hash", "start"])
+            string, length, earliest = array.string[rank], np.repeat(length, sizes), np.repeat(earliest, sizes)
+            offset, n_rows = array.offset[rank], np.diff(bounds)[string]
+            if not nested:
+                needed = _outermost(tiles.offsets[string] + offset, np.where(rank == earliest, 0, length))
+                n_rows = np.where(length == np.diff(tiles.offsets)[string], n_rows, needed)
             yield [
-                *block.select(["tile_id", "first"]).take(array.string[rank]).columns,
-                array.offset[rank],
-                np.repeat(length, sizes),
-                places.take(np.repeat(earliest, sizes)),
+                *block.select(["tile_id", "copies", "first"]).take(rows[positions_in(bounds[string], n_rows)]).columns,
+                np.repeat(offset, n_rows),
+                np.repeat(length, n_rows),
+                places.take(np.repeat(earliest, n_rows)),
             ]
 
-    returns = f"tile_id binary, first {_PLACE}, offset int, length int, group_first {_PLACE}"
+    returns = f"tile_id binary, copies bigint, first {_PLACE}, offset int, length int, group_first {_PLACE}"
     return map_partitions(strings.repartition("anchor").sortWithinPartitions("anchor"), scan, returns)
 
 
+def _outermost(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Which ranges are not empty and lie within no other."""
+    order = np.lexsort((-length, start))
+    reaches_further = np.empty(len(order), bool)
+    reaches_further[order] = np.diff(np.maximum.accumulate((start + length)[order]), prepend=0) > 0
+    return reaches_further & (length > 0)
+
+
 def _cut_spans(block: pa.RecordBatch) -> list:
     texts = Texts(block["text"])
     spans, row = list_items(block["spans"])
-    start, stop = (part.to_numpy() + texts.offsets[row] for part in spans.flatten())
-    removed = covered(start, stop, len(texts.bytes))
+    start, length = np.divmod(spans.to_numpy(), _SPAN_START_UNIT)
+    start += texts.offsets[row]
+    removed = covered(start, start + length, len(texts.bytes))
     runs, n_bytes = texts.runs(removed), np.diff(texts.offsets)
     origin = texts.offsets[runs.row]
     ranges = pa.StructArray.from_arrays([runs.start - origin, runs.stop - origin], ["start", "stop"])

@@ -29,7 +29,16 @@ def jobs_and_most_tasks(spark, group):
 @contextmanager
 def task_results(spark, parent):
     """Yield a list that after the block holds the bytes that each of its tasks sent to the application."""
-    jvm, context, sizes = spark._jvm, spark.sparkContext._jsc.sc(), []
+    sizes = []
+    with task_metrics(spark, parent) as tasks:
+        yield sizes
+    sizes += [task["Result Size"] for task in tasks]
+
+
+@contextmanager
+def task_metrics(spark, parent):
+    """Yield a list that after the block holds what the event log records of each of its tasks."""
+    jvm, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), []
     folder = parent / f"events-{uuid.uuid4().hex}"
     folder.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -40,10 +49,10 @@ def task_results(spark, parent):
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(log)
     try:
-        yield sizes
+        yield tasks
         context.listenerBus().waitUntilEmpty(120_000)
     finally:
         context.removeSparkListener(log)
         log.stop()
     with (folder / "events").open() as lines:
-        sizes += [event["Task Metrics"]["Result Size"] for event in map(json.loads, lines) if "Task Metrics" in event]
+        tasks += [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
