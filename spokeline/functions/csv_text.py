@@ -6,6 +6,7 @@ headers all differ need both, so lines are split into arrays instead.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from spokeline.functions.sql import is_in, literal, lookup
@@ -16,8 +17,10 @@ NULL_WORDS = ("", "NA", "N/A", "NULL", "NaN")
 NAME_SEPARATORS = " -."
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = literal(rf'("{_QUOTED_TEXT}"|[^,]*+),')
-_UNCLOSED = literal(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
+_FIELD_REGEX = re.compile(rf'("{_QUOTED_TEXT}"|[^,]*+),')
+_UNCLOSED_REGEX = re.compile(rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}')
+_FIELD = literal(_FIELD_REGEX.pattern)
+_UNCLOSED = literal(rf"\A{_UNCLOSED_REGEX.pattern}\z")
 _UNOPENED = literal(rf'\A{_QUOTED_TEXT}"(?:,|\z)')
 
 
@@ -49,6 +52,16 @@ def closes_quotes(line: str) -> str:
     return f"{line} RLIKE {_UNOPENED}"
 
 
+def text_has_more_fields(line: str, width: int) -> bool:
+    """:func:`has_more_fields` for a line that a Python task has in hand."""
+    return line.count(",") >= width and len(_FIELD_REGEX.findall(f"{line},")) > width
+
+
+def text_opens_quotes(line: str) -> bool:
+    """:func:`opens_quotes` for a line that a Python task has in hand."""
+    return line.count('"') % 2 == 1 and _UNCLOSED_REGEX.fullmatch(line) is not None
+
+
 def _occurrences(line: str, character: str) -> str:
     return f"(octet_length({line}) - octet_length(replace({line}, {literal(character)})))"
 

@@ -157,7 +157,7 @@ class Ingest:
             return materialize(outcome.join(counts, SOURCE_KEY, "left").selectExpr(*outcome.columns, n_rows, run_id))
 
         with scratch_folder(self.store.spark, "bundles") as scratch:
-            files = text_lines.inspect(materialize(with_layouts(files, self.recipe)), scratch)
+            files = text_lines.inspect(materialize(with_layouts(files, self.recipe)), scratch, trip_files.ROLES)
             written, *_ = concurrently(
                 self.store.spark,
                 lambda: write_trips(files),

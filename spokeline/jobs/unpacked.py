@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from spokeline.functions import csv_text
-from spokeline.functions.sql import exprs, text_array
+from spokeline.functions.sql import text_array
 from spokeline.operators.columns import make_room
 from spokeline.operators.enrich import enrich
 from spokeline.operators.stations import END_SUFFIX
@@ -56,13 +56,17 @@ class Recipe:
             raise ValueError(f"station_columns must be a list of names or {ALL_STATION_COLUMNS!r}")
 
     def enrich(self, trips: DataFrame, stations: DataFrame | None, strategy: str | None = None) -> DataFrame:
-        """Enrich trips from files. If ``strategy`` shuffles them, they are gathered by source again."""
+        """Enrich trips from files. If ``strategy`` shuffles them, they are gathered by source again.
+
+        The ``stations`` must be distinct, as :func:`~spokeline.sources.trip_files.read_stations` gives them.
+        """
         return enrich(
             trips,
             stations,
             self.holidays,
             self.systems,
             strategy=strategy,
+            stations_distinct=True,
             by_source=strategy == SORT_MERGE,
             day_first=self.day_first,
             strict=self.strict,
@@ -121,22 +125,24 @@ def write_enriched(rows: DataFrame, headers: DataFrame, recipe: Recipe, path: st
 
 
 def with_layouts(files: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add the ``attribute_names`` and ``own_names`` of each file's source, and their hash ``layout``."""
+    """Add the ``attribute_names`` and ``own_names`` of each file's source, and their hash ``layout``.
+
+    ``files`` is computed once. A file that belongs to no source is left out.
+    """
     attributes = trip_files.names_beyond(trip_files.STATION_COLUMNS)
     if recipe.station_columns != ALL_STATION_COLUMNS:
         attributes = f"array_intersect({attributes}, {text_array(recipe.station_columns)})"
 
     def united(role: str, names: str) -> str:
-        return f"array_sort(array_distinct(flatten(collect_set(IF({role}, {names}, NULL)))))"
+        lists = f"collect_set(IF({role}, {names}, NULL)) OVER (PARTITION BY {', '.join(SOURCE_KEY)})"
+        return f"array_sort(array_distinct(flatten({lists})))"
 
-    layouts = files.groupBy(*SOURCE_KEY).agg(
-        *exprs(
-            f"{united(trip_files.GIVES_STATIONS, attributes)} AS attribute_names",
-            f"{united(trip_files.GIVES_TRIPS, trip_files.names_beyond(trip_files.TRIP_COLUMNS))} AS own_names",
-        )
+    named = files.dropna(subset=SOURCE_KEY).selectExpr(
+        "*",
+        f"{united(trip_files.GIVES_STATIONS, attributes)} AS attribute_names",
+        f"{united(trip_files.GIVES_TRIPS, trip_files.names_beyond(trip_files.TRIP_COLUMNS))} AS own_names",
     )
-    layout = "xxhash64(to_json(array(attribute_names, own_names))) AS layout"
-    return files.join(layouts.selectExpr("*", layout), SOURCE_KEY)
+    return named.selectExpr("*", "xxhash64(to_json(array(attribute_names, own_names))) AS layout")
 
 
 def _enriched(usable: DataFrame, stations: DataFrame, recipe: Recipe, strategy: str, keep: Sequence[str]) -> DataFrame:

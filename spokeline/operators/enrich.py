@@ -20,6 +20,7 @@ def enrich(
     systems: Sequence[System],
     *,
     strategy: str | None = None,
+    stations_distinct: bool = False,
     by_source: bool = False,
     day_first: bool = False,
     strict: bool = False,
@@ -35,13 +36,14 @@ def enrich(
         trips: A table or stream with ``system_tag``, ``source_id`` and canonical column names.
         stations: The station list of each source, or None to join no stations.
         strategy: Join hint for the stations; by default it follows from their measured size.
+        stations_distinct: The stations already have clean codes and no row twice.
         by_source: Gather the rows of a source in few tasks, as a write by source needs. This happens
             while the rows are still narrow, and a large source is still split.
         day_first: Read dates with slashes as day, month, year.
         strict: Fail on an unreadable time instead of giving it null features.
     """
     if stations is not None:
-        trips = attach_stations(trips, stations, systems, strategy)
+        trips = attach_stations(trips, stations, systems, strategy, already_distinct=stations_distinct)
     if by_source:
         trips = trips.hint("rebalance", *SOURCE_KEY)
     trips = rename(trips, make_room(trips.columns, HOLIDAY_COLUMNS))

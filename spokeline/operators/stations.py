@@ -54,7 +54,9 @@ def located_stations(stations: DataFrame) -> DataFrame:
     )
 
 
-def join_stations(trips: DataFrame, stations: DataFrame, strategy: str | None = None) -> DataFrame:
+def join_stations(
+    trips: DataFrame, stations: DataFrame, strategy: str | None = None, *, already_distinct: bool = False
+) -> DataFrame:
     """Add every attribute of the start station, then of the end station with the suffix ``_end``.
 
     A list applies only to the trips of its own source. Codes match as clean codes, and null
@@ -64,10 +66,12 @@ def join_stations(trips: DataFrame, stations: DataFrame, strategy: str | None =
     Args:
         stations: ``system_tag``, ``source_id``, ``code`` and any attributes.
         strategy: Join hint; by default it follows from the measured size of ``stations``.
+        already_distinct: The ``stations`` come from :func:`distinct_stations`, which need not shuffle them again.
     """
     require_columns(trips, [*SOURCE_KEY, *TRIP_CODES])
     require_columns(stations, [*SOURCE_KEY, "code"])
-    lookup = distinct_stations(stations).hint(strategy or lookup_strategy(stations))
+    distinct = stations if already_distinct else distinct_stations(stations)
+    lookup = distinct.hint(strategy or lookup_strategy(stations))
     joined = _make_room_for(trips, stations)
     for code_column, suffix in zip(TRIP_CODES, ("", END_SUFFIX)):
         joined = join_station(joined, lookup, code_column, suffix)
@@ -95,7 +99,12 @@ def join_station(trips: DataFrame, stations: DataFrame, code_column: str, suffix
 
 
 def attach_stations(
-    trips: DataFrame, stations: DataFrame, systems: Sequence[System], strategy: str | None = None
+    trips: DataFrame,
+    stations: DataFrame,
+    systems: Sequence[System],
+    strategy: str | None = None,
+    *,
+    already_distinct: bool = False,
 ) -> DataFrame:
     """:func:`join_stations` for a mix of systems with and without station lists.
 
@@ -106,9 +115,9 @@ def attach_stations(
     stations = stations.where(listed)
     strategy = strategy or lookup_strategy(stations)
     if strategy == BROADCAST or all(system.station_token is not None for system in systems):
-        joined = join_stations(trips, stations, strategy)
+        joined = join_stations(trips, stations, strategy, already_distinct=already_distinct)
     else:
-        joined = join_stations(trips.where(listed), stations, strategy).unionByName(
+        joined = join_stations(trips.where(listed), stations, strategy, already_distinct=already_distinct).unionByName(
             _make_room_for(trips.where(f"NOT {listed}"), stations), allowMissingColumns=True
         )
     own_name = make_room(trips.columns, _added_columns(stations)).get("name")

@@ -37,11 +37,12 @@ def chosen_and_unpacked(
     The archive that wins if it is sound is staged while it is checked, and the others are only read. Where
     it is refused, the one that takes its place is read a second time.
     """
-    ranked = archives.selectExpr("*", f"{_wins_among(urls.is_supported('ext'), latest)} AS is_expected")
+    expected = f"{_wins_among(urls.is_supported('ext'), latest)} AS is_expected"
     chosen = _wins_among("status = 'ok'", latest)
     with scratch_folder(archives.sparkSession, "staging") as staging:
-        members = _described(unpack(ranked, staging, only="is_expected"), systems, aliases)
-        outcome = materialize(with_status(ranked, members, systems).selectExpr("*", f"{chosen} AS chosen"))
+        members = _described(unpack(archives.selectExpr("*", expected), staging, only="is_expected"), systems, aliases)
+        # Side by side, the two rankings share one shuffle by source.
+        outcome = materialize(with_status(archives, members, systems).selectExpr("*", expected, f"{chosen} AS chosen"))
         members = members.where("location IS NOT NULL")
         substitutes = outcome.where("chosen AND NOT is_expected")
         if not substitutes.isEmpty():

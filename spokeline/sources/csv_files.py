@@ -101,7 +101,7 @@ def read_records(
 
 def rejected_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each ``record``, as written, that has more fields than its header or is part of a broken one."""
-    suspects = files if "body" in files.columns else files.where("has_rejects")
+    suspects = files if "body" in files.columns else text_lines.suspects(files)
     lines = read_lines(suspects, {**{name: name for name in keep}, "_width": "size(column_names)"})
     rejected = lines.where(f"is_broken OR {csv_text.has_more_fields('line', '_width')}")
     return rejected.selectExpr(*keep, "line AS record")

@@ -7,6 +7,7 @@ those are sorted.
 
 Spark also lists each path by a task of its own and keeps them all in the application. Where small files are
 many, executors therefore first join them into a few bundles, in which each line begins with its file's key.
+They inspect these files on the way, and keep apart what different reads need, as a bundle is scanned whole.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ import re
 import shutil
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from functools import reduce
 from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from spokeline.functions import csv_text
 from spokeline.functions.sql import exprs, literal
@@ -41,6 +45,8 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _ENCODED = r"""\p{Cc}\p{Z}"#%<>?\[\\\]^`{|}"""
 # A value takes at most about this many times the bytes of its JSON text in memory.
 _BYTES_PER_CHARACTER = 4
+# What an inspection notes of a file. Its lines are in ``_scanned``, and all that may be rejected in ``_suspects``.
+_NOTES = pa.schema({"_scanned": "string", "_suspects": "string", "needs_order": "bool", "has_rejects": "bool"})
 
 
 def read_header(location: str) -> str | None:
@@ -86,15 +92,39 @@ def with_headers(files: DataFrame) -> DataFrame:
     return expand_rows(files, look, ["location"], others, "location string, header string")
 
 
-def inspect(files: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Scan files with a ``header`` and ``column_names`` once, and note what later reads must know.
+def inspect(files: DataFrame, scratch: str | None = None, read_by: Sequence[str] = ()) -> DataFrame:
+    """Go through files with a ``header`` and ``column_names`` once, and note what later reads must know.
 
     Adds ``needs_order``, and ``has_rejects`` where some line may belong in a quarantine.
 
     Args:
         scratch: A folder for bundles that outlasts those reads; by default one that lasts for the application.
+        read_by: Flags by which those reads choose their files. Files that differ in one share no bundle.
     """
-    files = _bundled(files, scratch)
+    is_small = f"(header IS NOT NULL AND n_bytes <= {_SMALL_FILE_BYTES}) IS TRUE"
+    n_small, n_files = files.selectExpr(f"count_if({is_small})", "count(*)").first()
+    if n_small <= _FEW_FILES:
+        return _left_in_place(files)
+    bundled = _bundled(files.where(is_small), scratch, read_by)
+    return bundled if n_small == n_files else bundled.unionByName(_left_in_place(files.where(f"NOT ({is_small})")))
+
+
+def read_lines(files: DataFrame, carried: Mapping[str, str]) -> DataFrame:
+    """Each non-empty ``line`` below the header of an inspected file.
+
+    ``is_broken`` marks the lines of a quoted field that is not closed on the line where it opens.
+    """
+    return _lines(files, carried, "needs_order").where("NOT is_header").drop("_key", "is_header")
+
+
+def suspects(files: DataFrame) -> DataFrame:
+    """The inspected files that may have rejects. A read of the result can leave out their sound lines."""
+    return files.where("has_rejects").selectExpr("* EXCEPT (_scanned)", "_suspects AS _scanned")
+
+
+def _left_in_place(files: DataFrame) -> DataFrame:
+    """Add the ``_key`` by which a scan knows each file's lines, and take the ``_NOTES`` from such a scan."""
+    files = files.selectExpr("*", f"{uri_of('location')} AS _key", "location AS _scanned", "location AS _suspects")
     lines = _lines(files, {"_width": "size(column_names)"}, order_matters="false")
     findings = lines.groupBy("_key").agg(
         *exprs(
@@ -112,37 +142,59 @@ def inspect(files: DataFrame, scratch: str | None = None) -> DataFrame:
     )
 
 
-def read_lines(files: DataFrame, carried: Mapping[str, str]) -> DataFrame:
-    """Each non-empty ``line`` below the header of an inspected file.
-
-    ``is_broken`` marks the lines of a quoted field that is not closed on the line where it opens.
-    """
-    return _lines(files, carried, "needs_order").where("NOT is_header").drop("_key", "is_header")
-
-
-def _bundled(files: DataFrame, scratch: str | None) -> DataFrame:
-    """Add the ``_key`` by which a scan knows each file's lines, and the file ``_scanned`` for them."""
-    in_place = files.selectExpr("*", f"{uri_of('location')} AS _key", "location AS _scanned")
-    is_small = f"(header IS NOT NULL AND n_bytes <= {_SMALL_FILE_BYTES}) IS TRUE"
-    small = files.where(is_small)
-    if small.count() <= _FEW_FILES:
-        return in_place
+def _bundled(files: DataFrame, scratch: str | None, read_by: Sequence[str]) -> DataFrame:
+    """Copy small files into bundles under a short ``_key``, and take the ``_NOTES`` on the way."""
     folder = scratch or lasting_folder(files.sparkSession, "bundles")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            target = f"{folder}/{uuid.uuid4().hex}.bundle"
-            with storage.create_file(target) as output:
-                for key, location in zip(batch["_key"].to_pylist(), batch["location"].to_pylist()):
-                    with storage.open_file(location) as file:
-                        text = "\n" + file.read().decode("utf-8-sig", errors="replace")
-                    output.write(text.replace("\n", f"\n{key} ").encode())
-            yield batch.append_column("_scanned", pa.repeat(target, len(batch)))
+            columns = batch.select(["_key", "location", "header", "column_names", *read_by]).columns
+            with _Bundles(folder) as bundles:
+                notes = [_copy(bundles, *(cell.as_py() for cell in file)) for file in zip(*columns)]
+            added = [pa.array(cells, field.type) for cells, field in zip(zip(*notes), _NOTES)]
+            yield pa.record_batch(batch.columns + added, names=batch.schema.names + _NOTES.names)
 
     # The files of a folder stay together, so that few tasks hold the rows of a source.
-    neighbours = small.repartitionByRange(task_count(small), "location").sortWithinPartitions("location")
+    neighbours = files.repartitionByRange(task_count(files), "location").sortWithinPartitions("location")
     keyed = neighbours.selectExpr("*", "hex(monotonically_increasing_id()) AS _key")
-    return materialize(keyed.mapInArrow(bundle, in_place.schema)).union(in_place.where(f"NOT ({is_small})"))
+    return materialize(keyed.mapInArrow(bundle, StructType([*keyed.schema, *from_arrow_schema(_NOTES)])))
+
+
+class _Bundles(ExitStack):
+    """One bundle in ``folder`` for each kind of lines that is added. All are complete when the block ends."""
+
+    def __init__(self, folder: str):
+        super().__init__()
+        self._folder, self._open = folder, {}
+
+    def add(self, kind: tuple, key: str, lines: Sequence[str]) -> str:
+        """Write the lines of one file, and give the location of their bundle."""
+        if kind not in self._open:
+            location = f"{self._folder}/{uuid.uuid4().hex}.bundle"
+            self._open[kind] = location, self.enter_context(storage.create_file(location))
+        location, output = self._open[kind]
+        output.write(f"\n{key} ".join(["", *lines]).encode())
+        return location
+
+
+def _copy(bundles: _Bundles, key: str, location: str, header: str, column_names: list[str], *flags: bool) -> tuple:
+    """Add a small file to the bundles, and give its ``_NOTES``."""
+    with storage.open_file(location) as file:
+        lines = file.read().decode("utf-8-sig", errors="replace").split("\n")
+    n_headers, opens_quotes, overlong = 0, False, []
+    for written in lines:
+        line = written.removesuffix("\r")
+        n_headers += line == header
+        opens_quotes = opens_quotes or csv_text.text_opens_quotes(line)
+        if csv_text.text_has_more_fields(line, len(column_names)):
+            overlong.append(written)
+    needs_order = n_headers != 1 or opens_quotes
+    scanned = bundles.add((needs_order, *flags), key, lines)
+    if needs_order:
+        return scanned, scanned, True, True
+    if overlong:
+        return scanned, bundles.add(("overlong",), key, overlong), False, True
+    return scanned, None, False, False
 
 
 def _lines(files: DataFrame, carried: Mapping[str, str], order_matters: str) -> DataFrame:
