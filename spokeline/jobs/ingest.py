read_trip_store: count archives and files while they are stored

Symptom: Every wave of an ingest scanned its lists of archives and files again just to count them, and worked out new ledger and refusal entries twice.
Evidence: On 0.04 GB the query ran 162 stages with 97 scans, 69 exchanges and 68 hash aggregates, and read 1,279,069 rows. ingest_ledger and the list of refusals were each scanned twice.
Fix: Take those totals in the pass that stores each list, size all waves at the start of a run, and compute the entries to append once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2550 -> 2176 s, shuffle 1.64 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 2.96 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 11535 -> 11002 s, shuffle 10.07 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 38.87 -> 17.85 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 2453 -> 2313 s, shuffle 1.64 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 2.96 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ from spokeline.jobs.unpacked import Recipe, enriched_rows, layout_headers, with_
 from spokeline.operators import validation
 from spokeline.operators.discovery import unfinished, with_source_identity
 from spokeline.plans.concurrency import concurrently, overlapping
-from spokeline.plans.file_tasks import byte_ranges, expand_rows
+from spokeline.plans.file_tasks import byte_ranges, expand_rows, work_of
 from spokeline.plans.joins import BroadcastAllowance, measured, shuffled
-from spokeline.plans.workspace import materialize, scratch_folder
+from spokeline.plans.workspace import materialize, observed, scratch_folder, totals_of
 from spokeline.settings import SOURCE_KEY
 from spokeline.sinks import csv_folders
 from spokeline.sinks.store import FILE_COLUMN_TYPES, TripStore
@@ -34,6 +35,14 @@ from spokeline.sources import storage, text_lines, trip_files
 from spokeline.sources.landing import land_table
 
 
+class _Wave(NamedTuple):
+    """The ``archives`` of one of ``n_waves``, and the ``work`` of unpacking them."""
+
+    archives: DataFrame
+    work: int
+    n_waves: int
+
+
 @dataclass(frozen=True)
 class Ingest:
     """Ingests the archives of a landing manifest, or of a table with their ``content``, into ``store``.
@@ -69,9 +78,9 @@ class Ingest:
         archives, ledger = with_source_identity(archives), self.store.ledger.read()
         recording = threading.Lock()
 
-        def ingest(wave: DataFrame, n_waves: int) -> DataFrame:
-            with self._examined(wave) as (outcome, members):
-                outcome = self._write_chosen(outcome, members, n_waves)
+        def ingest(wave: _Wave) -> DataFrame:
+            with self._examined(wave) as (outcome, members, n_chosen):
+                outcome = self._write_chosen(outcome, members, n_chosen, wave.n_waves)
             if record:
                 with recording:
                     self.store.record(outcome)
@@ -101,47 +110,53 @@ class Ingest:
         )
         recording = threading.Lock()
 
-        def replace(wave: DataFrame, n_waves: int) -> DataFrame:
-            outcome = self._replace(wave, manifest, n_waves)
+        def replace(wave: _Wave) -> DataFrame:
+            outcome = self._replace(wave, manifest)
             with recording:
                 self.store.record(outcome)
             return outcome
 
         return self._in_waves(materialize(later), replace)
 
-    def _in_waves(self, archives: DataFrame, handle: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    def _in_waves(self, archives: DataFrame, handle: Callable[[_Wave], DataFrame]) -> DataFrame:
         """Deal the sources of materialized ``archives`` into at least one wave, and unite their outcomes."""
         needed = f"greatest(sum(n_bytes) / {self.wave_bytes}, count(*) / {self.wave_archives})"
-        n_waves, n_bytes = archives.selectExpr(f"greatest(least(ceil({needed}), count(*)), 1)", "sum(n_bytes)").first()
+        work = work_of(urls.is_supported("ext"))
+        totals = archives.selectExpr(f"greatest(least(ceil({needed}), count(*)), 1)", "sum(n_bytes)", work)
+        n_waves, n_bytes, all_work = totals.first()
         at_once = max(1, min(self.waves_at_once, self.wave_bytes * n_waves // (n_bytes or 1)))
         wave = f"pmod(xxhash64({', '.join(SOURCE_KEY)}), {n_waves})"
-        waves = (partial(handle, archives.where(f"{wave} = {number}"), n_waves) for number in range(n_waves))
-        return reduce(DataFrame.unionByName, overlapping(self.store.spark, waves, at_once))
+        shares = dict(archives.groupBy(F.expr(wave)).agg(F.expr(work)).collect()) if n_waves > 1 else {0: all_work}
+        waves = (_Wave(archives.where(f"{wave} = {n}"), shares.get(n, 0), n_waves) for n in range(n_waves))
+        outcomes = overlapping(self.store.spark, (partial(handle, each) for each in waves), at_once)
+        return reduce(DataFrame.unionByName, outcomes)
 
-    def _replace(self, later: DataFrame, manifest: DataFrame, n_waves: int) -> DataFrame:
-        with self._examined(later, latest=True) as (latest, members):
+    def _replace(self, later: _Wave, manifest: DataFrame) -> DataFrame:
+        with self._examined(later, latest=True) as (latest, members, _):
             unchanged = _same_content(latest.where("chosen"), manifest)
-            outcome = materialize(
-                latest.join(unchanged, "archive_id", "left").selectExpr(
-                    "* EXCEPT (chosen, unchanged)",
-                    "chosen AS is_latest",
-                    "chosen AND unchanged IS NULL AS chosen",
-                )
+            compared = latest.join(unchanged, "archive_id", "left").selectExpr(
+                "* EXCEPT (chosen, unchanged)",
+                "chosen AS is_latest",
+                "chosen AND unchanged IS NULL AS chosen",
             )
-            outcome = self._write_chosen(outcome, members, n_waves)
+            compared = observed(compared, "count_if(chosen)")
+            outcome = materialize(compared)
+            (n_chosen,) = totals_of(compared)
+            outcome = self._write_chosen(outcome, members, n_chosen, later.n_waves)
         # A source that no longer has any record has not replaced its earlier files yet.
         csv_folders.blank_sources(outcome.where("n_rows = 0"), self.store.trips_path, list(FILE_COLUMN_TYPES))
         return outcome
 
     def _examined(
-        self, archives: DataFrame, *, latest: bool = False
-    ) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
-        return validation.chosen_and_unpacked(archives, self.recipe.systems, self.recipe.aliases, latest=latest)
+        self, wave: _Wave, *, latest: bool = False
+    ) -> AbstractContextManager[tuple[DataFrame, DataFrame, int]]:
+        systems, aliases = self.recipe.systems, self.recipe.aliases
+        return validation.chosen_and_unpacked(wave.archives, systems, aliases, latest=latest, work=wave.work)
 
-    def _write_chosen(self, outcome: DataFrame, members: DataFrame, n_waves: int) -> DataFrame:
+    def _write_chosen(self, outcome: DataFrame, members: DataFrame, n_chosen: int, n_waves: int) -> DataFrame:
         run_id = f"{literal(uuid.uuid4().hex)} AS run_id"
         chosen = outcome.where("chosen").select("archive_id", "landed_at")
-        if chosen.isEmpty():
+        if not n_chosen:
             self.store.report_refused(outcome)
             return outcome.selectExpr("*", "BIGINT(NULL) AS n_rows", run_id)
         files = members.where(trip_files.HAS_ROLE).join(chosen, "archive_id")
@@ -157,7 +172,9 @@ class Ingest:
             return materialize(outcome.join(counts, SOURCE_KEY, "left").selectExpr(*outcome.columns, n_rows, run_id))
 
         with scratch_folder(self.store.spark, "bundles") as scratch:
-            files = text_lines.inspect(materialize(with_layouts(files, self.recipe)), scratch, trip_files.ROLES)
+            counted = observed(with_layouts(files, self.recipe), *text_lines.file_totals())
+            files = materialize(counted)
+            files = text_lines.inspect(files, scratch, trip_files.ROLES, totals_of(counted))
             written, *_ = concurrently(
                 self.store.spark,
                 lambda: write_trips(files),

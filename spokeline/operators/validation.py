@@ -11,7 +11,8 @@ from spokeline.functions import urls
 from spokeline.functions.sql import exprs
 from spokeline.operators.stations import TRIP_CODES
 from spokeline.operators.timestamps import TRIP_TIMES
-from spokeline.plans.workspace import materialize, new_folder, scratch_folder
+from spokeline.plans.file_tasks import work_of
+from spokeline.plans.workspace import materialize, new_folder, observed, scratch_folder, totals_of
 from spokeline.settings import SOURCE_KEY, System, has_station_lists
 from spokeline.sources import csv_files, file_tree
 from spokeline.sources.archives import unpack
@@ -26,28 +27,41 @@ def validated(archives: DataFrame, systems: Sequence[System], aliases: Mapping[s
 
 @contextmanager
 def chosen_and_unpacked(
-    archives: DataFrame, systems: Sequence[System], aliases: Mapping[str, str], *, latest: bool = False
-) -> Iterator[tuple[DataFrame, DataFrame]]:
+    archives: DataFrame,
+    systems: Sequence[System],
+    aliases: Mapping[str, str],
+    *,
+    latest: bool = False,
+    work: int | None = None,
+) -> Iterator[tuple[DataFrame, DataFrame, int]]:
     """Check a landing manifest that has the source identity, and unpack one archive of each source.
 
     Yields the archives :func:`with_status` and ``chosen``, which is true for the earliest (or ``latest``)
-    landed ``ok`` archive of each source, and staged members with roles and column names. Their files stay in
-    scratch space until the block ends.
+    landed ``ok`` archive of each source; staged members with roles and column names; and how many archives are
+    chosen. The members' files stay in scratch space until the block ends.
 
     The archive that wins if it is sound is staged while it is checked, and the others are only read. Where
     it is refused, the one that takes its place is read a second time.
+
+    Args:
+        work: See :func:`~spokeline.sources.archives.unpack`.
     """
     expected = f"{_wins_among(urls.is_supported('ext'), latest)} AS is_expected"
     chosen = _wins_among("status = 'ok'", latest)
+    is_substitute = "chosen AND NOT is_expected"
     with scratch_folder(archives.sparkSession, "staging") as staging:
-        members = _described(unpack(archives.selectExpr("*", expected), staging, only="is_expected"), systems, aliases)
+        members = unpack(archives.selectExpr("*", expected), staging, only="is_expected", work=work)
+        members = _described(members, systems, aliases)
         # Side by side, the two rankings share one shuffle by source.
-        outcome = materialize(with_status(archives, members, systems).selectExpr("*", expected, f"{chosen} AS chosen"))
+        ranked = with_status(archives, members, systems).selectExpr("*", expected, f"{chosen} AS chosen")
+        ranked = observed(ranked, "count_if(chosen)", f"count_if({is_substitute})", work_of(is_substitute))
+        outcome = materialize(ranked)
+        n_chosen, n_substitutes, further_work = totals_of(ranked)
         members = members.where("location IS NOT NULL")
-        substitutes = outcome.where("chosen AND NOT is_expected")
-        if not substitutes.isEmpty():
-            members = members.union(_described(unpack(substitutes, staging), systems, aliases))
-        yield outcome.drop("is_expected"), members
+        if n_substitutes:
+            substitutes = unpack(outcome.where(is_substitute), staging, work=further_work)
+            members = members.union(_described(substitutes, systems, aliases))
+        yield outcome.drop("is_expected"), members, n_chosen
 
 
 def with_status(archives: DataFrame, members: DataFrame, systems: Sequence[System]) -> DataFrame:

@@ -21,11 +21,11 @@ _OPEN_COST_BYTES = 64 << 10
 _BATCH_BYTES = 8 << 20
 
 
-def byte_ranges(files: DataFrame, most_per_file: int = 1 << 24) -> DataFrame:
+def byte_ranges(files: DataFrame, most_per_file: int = 1 << 24, work: int | None = None) -> DataFrame:
     """Cut files of ``n_bytes`` into rows with ``range_start`` and ``range_end``, spread over tasks.
 
-    A large file is shared by many tasks and small files are packed together. ``files`` is read
-    twice, so it should be stored or materialized.
+    A large file is shared by many tasks and small files are packed together. Unless their ``work`` is
+    known, ``files`` is read twice, so it should be stored or materialized.
 
     Args:
         most_per_file: A file that would have more ranges gets longer ones instead.
@@ -35,13 +35,19 @@ def byte_ranges(files: DataFrame, most_per_file: int = 1 << 24) -> DataFrame:
     return (
         files.selectExpr("*", f"explode(sequence(0L, greatest(n_bytes - 1, 0), {step})) AS range_start")
         .selectExpr("*", f"range_start + {step} AS range_end")
-        .repartition(task_count(files))
+        .repartition(task_count(files, work))
     )
 
 
-def task_count(files: DataFrame) -> int:
-    """How many tasks should share files of ``n_bytes``."""
-    work = files.selectExpr(f"coalesce(sum(n_bytes + {_OPEN_COST_BYTES}), 0)").first()[0]
+def work_of(wanted: str = "true") -> str:
+    """SQL for the work of reading the ``wanted`` files of ``n_bytes``: their bytes, and a charge for opening each."""
+    return f"coalesce(sum(IF({wanted}, n_bytes + {_OPEN_COST_BYTES}, 0)), 0)"
+
+
+def task_count(files: DataFrame, work: int | None = None) -> int:
+    """How many tasks should share files of ``n_bytes``. They are scanned unless their :func:`work_of` is given."""
+    if work is None:
+        work = files.selectExpr(work_of()).first()[0]
     busy_cores = min(files.sparkSession.sparkContext.defaultParallelism, work // _OPEN_COST_BYTES)
     return max(1, busy_cores, math.ceil(work / _TASK_BYTES))
 

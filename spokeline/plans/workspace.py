@@ -9,9 +9,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeline.functions.sql import exprs
 from spokeline.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_TOTALS = "totals"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,6 +65,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed(frame: DataFrame, *totals: str) -> DataFrame:
+    """Have the SQL aggregates ``totals`` taken while ``frame`` is materialized, so that they need no scan."""
+    return frame.observe(_TOTALS, *exprs(*totals))
+
+
+def totals_of(frame: DataFrame) -> list[int]:
+    """The totals of an :func:`observed` frame that has been materialized; a sum of no rows is 0.
+
+    An ``Observation`` would wait for them on the listener bus, and for ever if a busy bus drops the event.
+    """
+    row = frame._jdf.queryExecution().observedMetrics().apply(_TOTALS)
+    return [row.get(i) or 0 for i in range(row.size())]
+
+
 def spill(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table, which is removed when the application ends.
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from spokeline.functions.sql import quoted
 from spokeline.plans.joins import in_partitions
-from spokeline.plans.workspace import exists, materialize
+from spokeline.plans.workspace import exists, materialize, observed, totals_of
 from spokeline.sinks import swap
 
 DEFAULT_BUCKETS = 16
@@ -62,8 +62,10 @@ class ParquetTable:
         self._writer(rows).save(self.path)
 
     def append_if_any(self, rows: DataFrame) -> None:
-        """Append rows that are cheap to compute twice; with none, not even an empty file is added."""
-        if not rows.isEmpty():
+        """Append rows, which are computed once; with none, not even an empty file is added."""
+        counted = observed(self._in_order(rows), "count(*)")
+        rows = materialize(counted)
+        if any(totals_of(counted)):
             self.append(rows)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:

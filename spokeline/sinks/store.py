@@ -85,7 +85,9 @@ class TripStore:
 
     def record(self, outcome: DataFrame) -> None:
         """Enter the chosen archives of a run in the ledger. Their output must be complete."""
-        self.ledger.append_if_any(outcome.where("chosen").selectExpr("*", "localtimestamp() AS done_at"))
+        chosen = outcome.where("chosen")
+        if not chosen.isEmpty():
+            self.ledger.append(chosen.selectExpr("*", "localtimestamp() AS done_at"))
 
     def report_refused(self, outcome: DataFrame) -> None:
         """Note the refused archives of a run, each once however often it is tried."""

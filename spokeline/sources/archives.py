@@ -49,7 +49,9 @@ class _Member(NamedTuple):
     fault: str | None = None
 
 
-def unpack(archives: DataFrame, staging: str, *, only: str = "true", with_digests: bool = False) -> DataFrame:
+def unpack(
+    archives: DataFrame, staging: str, *, only: str = "true", with_digests: bool = False, work: int | None = None
+) -> DataFrame:
     """Write the members of each supported archive to ``<staging>/<archive_id>/``.
 
     Gives one row per member: ``archive_id``, the source, ``file_path`` as stored in the archive,
@@ -64,6 +66,7 @@ def unpack(archives: DataFrame, staging: str, *, only: str = "true", with_digest
         only: SQL for the archives whose members are written. The others are read through all the same,
             and their members get no ``location``.
         with_digests: Fill ``sha256``, and copy a bare CSV too instead of leaving it where it landed.
+        work: The :func:`~spokeline.plans.file_tasks.work_of` the supported archives, if it is known.
     """
     staging = qualify(archives.sparkSession, staging)
 
@@ -82,7 +85,7 @@ def unpack(archives: DataFrame, staging: str, *, only: str = "true", with_digest
                 yield _stage(content, name, 0, folder, with_digests)
 
     return expand_rows(
-        byte_ranges(archives.where(urls.is_supported("ext")), _MOST_RANGES),
+        byte_ranges(archives.where(urls.is_supported("ext")), _MOST_RANGES, work),
         unpack_range,
         ["archive_id", "file_name", "ext", "location", "n_bytes", "range_start", "range_end", only],
         keep=["archive_id", *SOURCE_KEY],

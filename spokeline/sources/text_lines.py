@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from spokeline.functions import csv_text
 from spokeline.functions.sql import exprs, literal
 from spokeline.plans.columns import with_computed
-from spokeline.plans.file_tasks import expand_rows, task_count
+from spokeline.plans.file_tasks import expand_rows, task_count, work_of
 from spokeline.plans.joins import strategy_for_bytes
 from spokeline.plans.workspace import lasting_folder, materialize
 from spokeline.sources import storage
@@ -92,7 +92,14 @@ def with_headers(files: DataFrame) -> DataFrame:
     return expand_rows(files, look, ["location"], others, "location string, header string")
 
 
-def inspect(files: DataFrame, scratch: str | None = None, read_by: Sequence[str] = ()) -> DataFrame:
+def file_totals() -> list[str]:
+    """SQL for what :func:`inspect` must know in advance: how many files are small, of how many, and their work."""
+    return [f"count_if({_is_small()})", "count(*)", work_of(_is_small())]
+
+
+def inspect(
+    files: DataFrame, scratch: str | None = None, read_by: Sequence[str] = (), totals: Sequence[int] = ()
+) -> DataFrame:
     """Go through files with a ``header`` and ``column_names`` once, and note what later reads must know.
 
     Adds ``needs_order``, and ``has_rejects`` where some line may belong in a quarantine.
@@ -100,12 +107,13 @@ def inspect(files: DataFrame, scratch: str | None = None, read_by: Sequence[str]
     Args:
         scratch: A folder for bundles that outlasts those reads; by default one that lasts for the application.
         read_by: Flags by which those reads choose their files. Files that differ in one share no bundle.
+        totals: The :func:`file_totals`, if they are known.
     """
-    is_small = f"(header IS NOT NULL AND n_bytes <= {_SMALL_FILE_BYTES}) IS TRUE"
-    n_small, n_files = files.selectExpr(f"count_if({is_small})", "count(*)").first()
+    is_small = _is_small()
+    n_small, n_files, work = totals or files.selectExpr(*file_totals()).first()
     if n_small <= _FEW_FILES:
         return _left_in_place(files)
-    bundled = _bundled(files.where(is_small), scratch, read_by)
+    bundled = _bundled(files.where(is_small), scratch, read_by, work)
     return bundled if n_small == n_files else bundled.unionByName(_left_in_place(files.where(f"NOT ({is_small})")))
 
 
@@ -122,6 +130,10 @@ def suspects(files: DataFrame) -> DataFrame:
     return files.where("has_rejects").selectExpr("* EXCEPT (_scanned)", "_suspects AS _scanned")
 
 
+def _is_small() -> str:
+    return f"(header IS NOT NULL AND n_bytes <= {_SMALL_FILE_BYTES}) IS TRUE"
+
+
 def _left_in_place(files: DataFrame) -> DataFrame:
     """Add the ``_key`` by which a scan knows each file's lines, and take the ``_NOTES`` from such a scan."""
     files = files.selectExpr("*", f"{uri_of('location')} AS _key", "location AS _scanned", "location AS _suspects")
@@ -142,7 +154,7 @@ def _left_in_place(files: DataFrame) -> DataFrame:
     )
 
 
-def _bundled(files: DataFrame, scratch: str | None, read_by: Sequence[str]) -> DataFrame:
+def _bundled(files: DataFrame, scratch: str | None, read_by: Sequence[str], work: int) -> DataFrame:
     """Copy small files into bundles under a short ``_key``, and take the ``_NOTES`` on the way."""
     folder = scratch or lasting_folder(files.sparkSession, "bundles")
 
@@ -155,7 +167,7 @@ def _bundled(files: DataFrame, scratch: str | None, read_by: Sequence[str]) -> D
             yield pa.record_batch(batch.columns + added, names=batch.schema.names + _NOTES.names)
 
     # The files of a folder stay together, so that few tasks hold the rows of a source.
-    neighbours = files.repartitionByRange(task_count(files), "location").sortWithinPartitions("location")
+    neighbours = files.repartitionByRange(task_count(files, work), "location").sortWithinPartitions("location")
     keyed = neighbours.selectExpr("*", "hex(monotonically_increasing_id()) AS _key")
     return materialize(keyed.mapInArrow(bundle, StructType([*keyed.schema, *from_arrow_schema(_NOTES)])))
 

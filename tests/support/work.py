@@ -38,7 +38,25 @@ def task_results(spark, parent):
 @contextmanager
 def task_metrics(spark, parent):
     """Yield a list that after the block holds what the event log records of each of its tasks."""
-    jvm, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), []
+    tasks = []
+    with logged_events(spark, parent) as events:
+        yield tasks
+    tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+@contextmanager
+def executed_plans(spark, parent):
+    """Yield a list that after the block holds the physical plan of each of its actions."""
+    plans = []
+    with logged_events(spark, parent) as events:
+        yield plans
+    plans += [event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")]
+
+
+@contextmanager
+def logged_events(spark, parent):
+    """Yield a list that after the block holds its entries in the event log."""
+    jvm, context, events = spark._jvm, spark.sparkContext._jsc.sc(), []
     folder = parent / f"events-{uuid.uuid4().hex}"
     folder.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -49,10 +67,10 @@ def task_metrics(spark, parent):
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(log)
     try:
-        yield tasks
+        yield events
         context.listenerBus().waitUntilEmpty(120_000)
     finally:
         context.removeSparkListener(log)
         log.stop()
     with (folder / "events").open() as lines:
-        tasks += [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+        events += map(json.loads, lines)

@@ -10,7 +10,7 @@ from spokeline.jobs import ingest
 from spokeline.jobs.unpacked import Recipe, with_layouts
 from spokeline.operators import validation
 from spokeline.plans.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
-from spokeline.plans.workspace import materialize
+from spokeline.plans.workspace import materialize, observed, totals_of
 from spokeline.queries.ingestion import read_trip_store, replace_republished_sources, resume_ingest
 from spokeline.settings import DEFAULT_ALIASES
 from spokeline.sinks import own_columns
@@ -19,7 +19,7 @@ from spokeline.sources import csv_files, file_tree, text_lines
 from spokeline.sources.tables import inline_table
 from tests.support.compare import assert_rows
 from tests.support.tables import LANDED, SYSTEMS, frame, write_tables, zipped
-from tests.support.work import task_metrics
+from tests.support.work import executed_plans, task_metrics
 
 TRIP_HEADER = "start_date,end_date,start_station_code,end_station_code\n"
 TRIP = "2019-07-04 08:00,2019-07-04 08:10,1,2\n"
@@ -58,6 +58,32 @@ def test_each_line_is_scanned_only_by_the_reads_that_use_it(spark, tmp_path):
     assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 5.2 * n_sources * n_lines
 
 
+def test_counts_and_sizes_take_no_scans_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_lines, "_FEW_FILES", 0)
+    sound, no_stations = {"od_1.csv": TRIP_HEADER + TRIP, "stations.csv": "code\n1\n"}, {"od_1.csv": TRIP_HEADER}
+    tables = write_tables(
+        tmp_path,
+        archives=[download(1, "a", no_stations), download(2, "a", sound), download(3, "done", sound)],
+        irregular_archives=[download(4, "b", no_stations), download(5, "b", sound), download(6, "empty", {})],
+        ingest_ledger=[("alder", "done", None)] * 2,
+    )
+    store = TripStore(spark, str(tmp_path / "store"))
+    with executed_plans(spark, tmp_path) as plans:
+        assert_rows(read_trip_store(spark, tables, output_dir=store.root).select("source_id"), [("a",), ("b",)])
+    assert_rows(store.refused.read().select("archive_id"), [(1,), (4,), (6,)])
+    assert_rows(store.ledger.read().select("source_id", "n_rows"), [("a", 1), ("b", 1), *[("done", None)] * 2])
+    # Each run sizes its waves, and the reader its tasks.
+    assert sum("SinglePartition, ENSURE" in plan and "n_bytes" in plan for plan in plans) == 3
+    assert sum("ingest_ledger.parquet" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize(("rows", "totals"), [([], [0, 0]), ([(None,)], [1, 0]), ([(2,), (2,), (None,)], [3, 4])])
+def test_totals_take_in_null_and_repeated_rows(spark, rows, totals):
+    counted = observed(inline_table(spark, rows, "n int").repartition(2), "count(*)", "sum(n)")
+    assert_rows(materialize(counted), rows)
+    assert totals_of(counted) == totals
+
+
 @pytest.mark.parametrize("small_bytes", [1 << 20, 20])
 def test_bundling_finds_the_same_faults_as_a_scan(spark, tmp_path, monkeypatch, small_bytes):
     # The files are made up for the test, and most are damaged on purpose.
