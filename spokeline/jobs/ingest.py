replace_republished_sources: unpack only archives that replace a source

Symptom: The replacement unpacked and validated every later archive again, although the first run had just done so, and staged republished archives whose bytes had not changed.
Evidence: On 0.02 GB the query ran 125 stages with 74 scans, 56 exchanges and 25 sorts and shuffled 13.7 MB. Unpacking, status join and ranking all ran a second time.
Fix: replace_republished can take a run's outcome and keep its statuses. It compares bytes first and unpacks only the archives that differ.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1417 -> 1356 s, shuffle 1.04 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 1.73 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 6194 -> 5816 s, shuffle 6.43 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 25.29 -> 10.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 1 GB of input CPU 1517 -> 1440 s, shuffle 1.04 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 1.73 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -94,29 +94,33 @@ class Ingest:
                 new = materialize(unfinished(archives, ledger))
             return self._in_waves(new, ingest)
 
-    def replace_republished(self, manifest: DataFrame) -> DataFrame:
+    def replace_republished(self, manifest: DataFrame, *, checked: bool = False) -> DataFrame:
         """Rewrite each finished source whose latest valid archive differs from the one it came from.
 
         In the outcome, ``is_latest`` marks those latest archives whether they differ or not.
+
+        Args:
+            checked: ``manifest`` is the outcome of a :meth:`run` over a landing manifest. The statuses in it
+                stand, so only the archives that replace a source are unpacked again.
         """
         current = self.store.current_entries().selectExpr(
             *SOURCE_KEY, "struct(landed_at, archive_id) AS used"
         )
+        archives = manifest.drop("chosen", "n_rows", "run_id") if checked else with_source_identity(manifest)
         later = (
-            with_source_identity(manifest)
-            .join(shuffled(current), SOURCE_KEY)
+            archives.join(shuffled(current), SOURCE_KEY)
             .where("struct(landed_at, archive_id) > used")
             .selectExpr("* EXCEPT (used)", "used.archive_id AS used_archive_id")
         )
         recording = threading.Lock()
 
         def replace(wave: _Wave) -> DataFrame:
-            outcome = self._replace(wave, manifest)
+            outcome = self._replace(wave, manifest, checked)
             with recording:
                 self.store.record(outcome)
             return outcome
 
-        return self._in_waves(materialize(later), replace)
+        return self._in_waves(materialize(validation.with_latest_chosen(later) if checked else later), replace)
 
     def _in_waves(self, archives: DataFrame, handle: Callable[[_Wave], DataFrame]) -> DataFrame:
         """Deal the sources of materialized ``archives`` into at least one wave, and unite their outcomes."""
@@ -131,18 +135,16 @@ class Ingest:
         outcomes = overlapping(self.store.spark, (partial(handle, each) for each in waves), at_once)
         return reduce(DataFrame.unionByName, outcomes)
 
-    def _replace(self, later: _Wave, manifest: DataFrame) -> DataFrame:
-        with self._examined(later, latest=True) as (latest, members, _):
-            unchanged = _same_content(latest.where("chosen"), manifest)
-            compared = latest.join(unchanged, "archive_id", "left").selectExpr(
-                "* EXCEPT (chosen, unchanged)",
-                "chosen AS is_latest",
-                "chosen AND unchanged IS NULL AS chosen",
-            )
-            compared = observed(compared, "count_if(chosen)")
-            outcome = materialize(compared)
-            (n_chosen,) = totals_of(compared)
-            outcome = self._write_chosen(outcome, members, n_chosen, later.n_waves)
+    def _replace(self, later: _Wave, manifest: DataFrame, checked: bool) -> DataFrame:
+        if checked:
+            outcome, n_chosen, work = _compared(later.archives, manifest)
+            changed = outcome.where("chosen")
+            with validation.unpacked(changed, self.recipe.systems, self.recipe.aliases, work) as members:
+                outcome = self._write_chosen(outcome, members, n_chosen, later.n_waves)
+        else:
+            with self._examined(later, latest=True) as (latest, members, _):
+                outcome, n_chosen, _ = _compared(latest, manifest)
+                outcome = self._write_chosen(outcome, members, n_chosen, later.n_waves)
         # A source that no longer has any record has not replaced its earlier files yet.
         csv_folders.blank_sources(outcome.where("n_rows = 0"), self.store.trips_path, list(FILE_COLUMN_TYPES))
         return outcome
@@ -190,13 +192,27 @@ def _of_sources(archives: DataFrame, sources: DataFrame) -> DataFrame:
     return archives.join(measured(sources.toDF("_system", "_source")), match, "left_semi")
 
 
+def _compared(later: DataFrame, manifest: DataFrame) -> tuple[DataFrame, int, int]:
+    """Mark the ``chosen`` archives as ``is_latest``, and leave chosen only those whose bytes have changed.
+
+    Also gives how many these are, and the work of unpacking them.
+    """
+    unchanged = _same_content(later.where("chosen"), manifest)
+    outcome = later.join(unchanged, "archive_id", "left").selectExpr(
+        "* EXCEPT (chosen, unchanged)", "chosen AS is_latest", "chosen AND unchanged IS NULL AS chosen"
+    )
+    counted = observed(outcome, "count_if(chosen)", work_of("chosen"))
+    return materialize(counted), *totals_of(counted)
+
+
 def _same_content(successors: DataFrame, manifest: DataFrame) -> DataFrame:
     """The ``archive_id`` of each successor whose bytes equal those of its ``used_archive_id``.
 
     Only files of equal size are read, and they are compared range by range on many tasks.
     """
     used = manifest.selectExpr("archive_id AS used_archive_id", "n_bytes", "location AS used_location")
-    pairs = materialize(successors.join(shuffled(used), ["used_archive_id", "n_bytes"]))
+    counted = observed(successors.join(shuffled(used), ["used_archive_id", "n_bytes"]), work_of())
+    pairs, (work,) = materialize(counted), totals_of(counted)
 
     def compare(location: str, used_location: str, start: int, end: int) -> Iterator[tuple]:
         with storage.open_file(location) as new, storage.open_file(used_location) as old:
@@ -205,7 +221,7 @@ def _same_content(successors: DataFrame, manifest: DataFrame) -> DataFrame:
             yield (new.read(end - start) == old.read(end - start),)
 
     ranges = expand_rows(
-        byte_ranges(pairs),
+        byte_ranges(pairs, work=work),
         compare,
         ["location", "used_location", "range_start", "range_end"],
         keep=["archive_id"],

@@ -64,6 +64,21 @@ def chosen_and_unpacked(
         yield outcome.drop("is_expected"), members, n_chosen
 
 
+def with_latest_chosen(archives: DataFrame) -> DataFrame:
+    """Add ``chosen`` to archives :func:`with_status`: true for the latest landed ``ok`` one of each source."""
+    chosen = _wins_among("status = 'ok'", latest=True)
+    return archives.selectExpr("*", f"{chosen} AS chosen")
+
+
+@contextmanager
+def unpacked(
+    archives: DataFrame, systems: Sequence[System], aliases: Mapping[str, str], work: int | None = None
+) -> Iterator[DataFrame]:
+    """Yield the members of archives that are known to be ``ok``, staged as by :func:`chosen_and_unpacked`."""
+    with scratch_folder(archives.sparkSession, "staging") as staging:
+        yield _described(unpack(archives, staging, work=work), systems, aliases)
+
+
 def with_status(archives: DataFrame, members: DataFrame, systems: Sequence[System]) -> DataFrame:
     """Add each archive's ``status``, and as ``detail`` the fault or the first file to blame.
 

@@ -246,9 +246,9 @@ def replace_republished_sources(spark: SparkSession, data_dir: str) -> DataFrame
     tables = Tables(spark, data_dir)
     ingest = Ingest(_store(spark, None), Recipe(tables.systems, tables["holiday_dates"], tables.aliases))
     with _landed(tables) as manifest:
-        first = ingest.run(manifest).where("chosen")
-        latest = ingest.replace_republished(manifest).where("is_latest")
-    before = first.selectExpr(*SOURCE_KEY, "archive_id", "n_rows AS n_rows_before")
+        examined = ingest.run(manifest)
+        latest = ingest.replace_republished(examined, checked=True).where("is_latest")
+    before = examined.where("chosen").selectExpr(*SOURCE_KEY, "archive_id", "n_rows AS n_rows_before")
     after = latest.selectExpr(*SOURCE_KEY, "archive_id AS latest_id", "chosen", "n_rows")
     return before.join(after, SOURCE_KEY, "left").selectExpr(
         *SOURCE_KEY,

@@ -16,6 +16,7 @@ from spokeline.settings import DEFAULT_ALIASES
 from spokeline.sinks import own_columns
 from spokeline.sinks.store import TripStore
 from spokeline.sources import csv_files, file_tree, text_lines
+from spokeline.sources.landing import land_table
 from spokeline.sources.tables import inline_table
 from tests.support.compare import assert_rows
 from tests.support.tables import LANDED, SYSTEMS, frame, write_tables, zipped
@@ -128,6 +129,42 @@ def test_a_replacement_works_out_its_lists_of_archives_and_files_once(spark, tmp
     assert [plan.count("Join ") for plan in lists if "collect_set" in plan] == [1, 1]
 
 
+def test_a_replacement_unpacks_only_the_archives_that_replace_a_source(spark, tmp_path, monkeypatch):
+    one, two = ({"od_1.csv": TRIP_HEADER + TRIP * n, "stations.csv": "code\n1\n"} for n in (1, 2))
+    landings = [("a", one), ("a", one), ("a", two), ("a", {}), ("b", one), ("b", one)]
+    tables = write_tables(tmp_path, archives=[download(n, *landing) for n, landing in enumerate(landings)])
+    opened, unpack = [], validation.unpack
+
+    def note_archives(archives, *arguments, **options):
+        opened.append(sorted(row.archive_id for row in archives.collect()))
+        return unpack(archives, *arguments, **options)
+
+    monkeypatch.setattr(validation, "unpack", note_archives)
+    expected = [("alder", "a", 0, 2, True, 1, 2), ("alder", "b", 4, 5, False, 1, 1)]
+    assert_rows(replace_republished_sources(spark, tables), expected)
+    assert opened == [[0, 1, 2, 3, 4, 5], [2]]
+
+
+def test_reused_statuses_replace_the_same_odd_sources_as_a_new_check(spark, tmp_path):
+    none, one, two = ({"od_1.csv": TRIP_HEADER + TRIP * n, "stations.csv": "code\n1\n"} for n in range(3))
+    downloads = [
+        *(download(1, "emptied", one), download(2, "emptied", none)),
+        *(download(3, "repeated", one), download(4, "repeated", two), download(4, "repeated", two)),
+        *((*download(5, "undated", one)[:3], None, zipped(one)), download(6, "undated", two)),
+        *(download(7, "", one), download(8, "", one), download(9, "", {})),
+    ]
+    manifest = land_table(frame(spark, "archives", downloads), str(tmp_path / "landing"))
+    recipe, results = Recipe(SYSTEMS, frame(spark, "holiday_dates", [])), []
+    for checked in (False, True):
+        job = ingest.Ingest(TripStore(spark, str(tmp_path / str(checked))), recipe)
+        examined = job.run(manifest)
+        outcome = job.replace_republished(examined if checked else manifest, checked=checked).drop("run_id")
+        tables = (outcome.select(*sorted(outcome.columns)), job.store.trips(), job.store.refused.read())
+        results.append([sorted(table.collect(), key=repr) for table in tables])
+    assert {row.archive_id for row in results[0][0] if row.chosen} == {2, 4, 6}
+    assert results[0] == results[1]
+
+
 def test_layouts_keep_repeated_and_empty_files_and_drop_those_without_a_source(spark):
     times = ["start_date", "end_date"]
     rows = [
