@@ -233,7 +233,7 @@ def resume_ingest(
     stopped = ingest.run(tables["archives"].where(landed_before(written_before)), record=False)
     ingest.store.record(stopped.where(landed_before(recorded_before)))
     ingest.run(tables["archives"])
-    counts = ingest.store.trips().groupBy(*SOURCE_KEY, "start_dt").count()
+    counts = ingest.store.trips("start_dt").groupBy(*SOURCE_KEY, "start_dt").count()
     return counts.withColumnRenamed("count", "n_rows")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import csv
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import IO
@@ -73,12 +73,17 @@ def write_sources(rows: DataFrame, common: Sequence[str], path: str, chunk_size:
         return _put_in_place(files, path, f"{parent}/_{name}.replaced/{uuid.uuid4().hex[:12]}")
 
 
-def read_sources(spark: SparkSession, path: str, schema: StructType, *, with_own: bool = True) -> DataFrame:
+def read_sources(
+    spark: SparkSession, path: str, schema: StructType, *, with_own: bool = True, only: Sequence[str] = ()
+) -> DataFrame:
     """Read all folders in one pass: the common columns of ``schema``, and a map ``own`` of all others.
 
     The map has a key for each further column in the header of the row's file.
+
+    Args:
+        only: The common columns to give, if not all. Spark cannot pass a later ``select`` on to the reader.
     """
-    return _read(_files(spark, path), schema, with_own)
+    return _read(_files(spark, path), schema, with_own, only)
 
 
 def read_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -134,16 +139,20 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return materialize(files.selectExpr(*csv_folders.source_of("path"), "location", "n_bytes"))
 
 
-def _read(files: DataFrame, schema: StructType, with_own: bool) -> DataFrame:
-    common = to_arrow_schema(schema).types[len(SOURCE_KEY) :]
+def _read(files: DataFrame, schema: StructType, with_own: bool, only: Sequence[str] = ()) -> DataFrame:
+    written, all_types = schema.names[len(SOURCE_KEY) :], to_arrow_schema(schema)
+    if unknown := set(only) - set(written):
+        raise ValueError(f"Not among the common columns: {', '.join(sorted(unknown))}")
+    common = {written.index(name): all_types.field(name).type for name in only or written}
+    schema = StructType([*schema[: len(SOURCE_KEY)], *(schema[written[at]] for at in common)])
     if with_own:
         schema = StructType([*schema, StructField("own", MapType(StringType(), StringType()))])
     names = schema.names
 
     def records_in(file: dict) -> Iterator[pa.Table]:
         with storage.open_file(file["location"]) as content:
-            own = next(csv.reader([content.readline().decode()]))[len(common) :]
-            types = common + [pa.string()] * len(own) if with_own else common
+            own = next(csv.reader([content.readline().decode()]))[len(written) :]
+            types = common | {len(written) + i: pa.string() for i in range(len(own))} if with_own else common
             for block in _blocks(content):
                 table = _parse(block, types)
                 source = [pa.repeat(pa.scalar(file[key], pa.string()), len(table)) for key in SOURCE_KEY]
@@ -174,9 +183,9 @@ def _blocks(file: IO[bytes]) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def _parse(block: bytes, types: Sequence[pa.DataType]) -> pa.Table:
-    """The leading columns of a block, one for each of ``types``."""
-    columns = {f"f{i}": kind for i, kind in enumerate(types)}
+def _parse(block: bytes, types: Mapping[int, pa.DataType]) -> pa.Table:
+    """The columns of a block at the positions that ``types`` has, in that order."""
+    columns = {f"f{i}": kind for i, kind in types.items()}
     # The empty line keeps the start of the first value from being taken for a byte-order mark.
     return arrow_csv.read_csv(
         pa.BufferReader(b"\n" + block),

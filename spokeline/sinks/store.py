@@ -65,9 +65,10 @@ class TripStore:
         """The wanted URLs of a system that had not landed when it last ran."""
         return read_published(self.spark, self._pending_path(system_tag))
 
-    def trips(self) -> DataFrame:
-        """All enriched trips, in the columns that every file has."""
-        return own_columns.read_sources(self.spark, self.trips_path, _schema(OUTPUT_COLUMN_TYPES), with_own=False)
+    def trips(self, *only: str) -> DataFrame:
+        """All enriched trips, in the columns that every file has, or with their source and ``only`` those named."""
+        schema = _schema(OUTPUT_COLUMN_TYPES)
+        return own_columns.read_sources(self.spark, self.trips_path, schema, with_own=False, only=only)
 
     def all_columns(self) -> DataFrame:
         """All enriched trips with every publisher's columns too, as text and matched by name."""

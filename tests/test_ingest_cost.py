@@ -165,6 +165,27 @@ def test_reused_statuses_replace_the_same_odd_sources_as_a_new_check(spark, tmp_
     assert results[0] == results[1]
 
 
+def test_the_count_after_a_restart_reads_back_only_the_start_dates(spark, tmp_path):
+    members = {"od_1.csv": f"{TRIP_HEADER}{TRIP}{TRIP},,,\n", "stations.csv": 'code,name\n1,"Pier, east"\n'}
+    counts = resume_ingest(spark, write_tables(tmp_path, archives=[download(1, "", members)]))
+    assert_rows(counts, [("alder", "", date(2019, 7, 4), 2), ("alder", "", None, 1)])
+    assert "end_station_code" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_named_columns_are_read_back_with_null_empty_and_repeated_rows(spark, tmp_path):
+    rows = [("a", "1", 'x,"y"\n', None, 1), ("a", "1", None, "", None), ("a", "1", None, "", None)]
+    table = inline_table(spark, rows, "system_tag string, source_id string, note string, code string, n int")
+    lines = table.selectExpr("*", "'' AS further_header", "CAST(array() AS ARRAY<STRING>) AS further_values")
+    path = str(tmp_path / "trips")
+    own_columns.write_sources(lines, ["note", "code", "n"], path, None)
+    everything = own_columns.read_sources(spark, path, table.schema, with_own=False)
+    for only in (["code"], ["n", "note"]):
+        named = own_columns.read_sources(spark, path, table.schema, with_own=False, only=only)
+        assert named.columns == ["system_tag", "source_id", *only]
+        assert sorted(named.collect(), key=repr) == sorted(everything.select(named.columns).collect(), key=repr)
+    assert own_columns.read_sources(spark, str(tmp_path / "nothing"), table.schema, only=["n"]).isEmpty()
+
+
 def test_layouts_keep_repeated_and_empty_files_and_drop_those_without_a_source(spark):
     times = ["start_date", "end_date"]
     rows = [
